@@ -22,7 +22,7 @@ def read_integer(text: Column, data_type: str = "bigint") -> Column:
     """A sign and digits, with any fraction cut off: ``12.7`` is 12; ``1e2`` and overflows are null."""
     # Text that starts and ends with a digit has no padding, so the cast alone judges it correctly.
     # That spares nearly all values the regular expression, which costs several times the cast.
-    unpadded = (text >= "0") & (text < ":") & F.substring(text, -1, 1).between("0", "9")
+    unpadded = (text >= "0") & (text < ":") & F.substring(text, -1, 1).isin(*"0123456789")
     return F.coalesce(
         F.when(unpadded, text.try_cast(data_type)),
         F.when(text.rlike(_INTEGER), F.substring_index(text, ".", 1).try_cast(data_type)),

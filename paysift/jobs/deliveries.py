@@ -5,14 +5,15 @@ original copy has a null ``delivered_at`` and is older than every other. Both jo
 in whatever order, and however often, deliveries are applied.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysift.functions.readings import read_integer
 from paysift.functions.times import epoch_micros
 from paysift.operators.cleaning import clean_transactions
-from paysift.operators.lookups import lookup
-from paysift.operators.parsing import drop_non_records, parse_records, split_fields
-from paysift.schema import CLEAN_COLUMNS, LINE, SOURCE
+from paysift.operators.lookups import checkpoint, lookup
+from paysift.operators.parsing import drop_non_records, id_text, parse_records, split_fields
+from paysift.schema import CLEAN_COLUMNS, CLEAN_TYPES, LINE, RAW_ID, SOURCE
 from paysift.sources.storage import join
 from paysift.sources.tables import local_table
 from paysift.sources.versioned import Partitioning, VersionedTable
@@ -58,28 +59,27 @@ class KeyedTransactions:
     No id is ever deleted. Clean records without a usable id are kept in ``without_id``.
     """
 
-    def __init__(self, spark, folder: str):
+    def __init__(self, spark: SparkSession, folder: str):
         self.table = VersionedTable(spark, join(folder, "table"), Partitioning.by_range("transaction_id"))
         self.without_id = VersionedTable(spark, join(folder, "without_id"))
 
     def merge(self, lines: DataFrame) -> None:
         """Update known ids and insert new ones. Readers see the earlier table until the merge is complete."""
-        clean = clean_transactions(drop_non_records(split_fields(_as_deliveries(lines)))).select(*_COLUMNS, LINE)
-        has_id = F.col("transaction_id").isNotNull()
-        self.without_id.upsert(clean.where(~has_id), [SOURCE, DELIVERED])
-        self.table.merge(clean.where(has_id), _latest_versions)
+        deliveries = _as_deliveries(lines)
+        has_no_id = read_integer(id_text(), CLEAN_TYPES[RAW_ID]).isNull()
+        self.without_id.merge(checkpoint(_clean_with_line(deliveries.where(has_no_id))), [SOURCE, DELIVERED])
+        with_id = _clean_with_line(deliveries).where(F.col("transaction_id").isNotNull())
+        self.table.merge(with_id, ["transaction_id"], _latest_versions)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(LINE)
 
 
-def _latest_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    precedence = [DELIVERED, SOURCE, LINE]
-    others = [name for name in CLEAN_COLUMNS if name != "transaction_id"]
-    return (
-        stored.unionByName(changes)
-        .groupBy("transaction_id")
-        .agg(F.max(F.struct(*precedence, *others)).alias("latest"))
-        .select("transaction_id", "latest.*")
-        .select(*changes.columns)
-    )
+def _clean_with_line(deliveries: DataFrame) -> DataFrame:
+    return clean_transactions(drop_non_records(split_fields(deliveries))).select(*_COLUMNS, LINE)
+
+
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    # The line determines the typed columns, so they are parsed again afterwards instead of being shuffled.
+    latest = versions.groupBy("transaction_id").agg(F.max(F.struct(DELIVERED, SOURCE, LINE)).alias("latest"))
+    return _clean_with_line(latest.select("latest.*"))

@@ -2,7 +2,7 @@
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -38,10 +38,14 @@ def size_in_memory(rows: DataFrame) -> Column:
     return F.coalesce(F.sum(size), F.lit(0))
 
 
+def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    """Whether a table of this :func:`size_in_memory` may be sent to every executor."""
+    return size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def join_side(saved: DataFrame, size_bytes: int) -> DataFrame:
     """Mark a checkpointed table for broadcast if its measured size allows, else for a shuffle join."""
-    limit = int(saved.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(saved) if size_bytes <= limit else saved.hint("merge")
+    return F.broadcast(saved) if fits_broadcast(saved.sparkSession, size_bytes) else saved.hint("merge")
 
 
 def lookup(rows: DataFrame) -> DataFrame:

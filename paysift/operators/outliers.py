@@ -1,30 +1,28 @@
 """An outlier score for payments that uses no labels."""
 
-from itertools import combinations_with_replacement
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.times import day_of
-from paysift.operators.lookups import lookup, measured_checkpoint
+from paysift.operators.lookups import checkpoint, lookup
 
 SIGNALS = ("amount", "hour", "terminal", "terminal_day", "pace")
 
 # A history this long counts as much as the overall average that it is blended with.
 _PRIOR_PAYMENTS = 5
-# Added to the diagonal of the correlation matrix, which a constant signal would make singular.
-_RIDGE = 1e-3
-# The 99th percentile of the chi distribution with one degree of freedom per signal.
-SUSPECT_SCORE = 3.884
-
+# Keeps the correlation matrix invertible when two signals say the same.
+_LEAST_VARIANCE = 1e-3
 _NO_DAY = -(2**31)
 
+# The customary limit for an outlier, in standard deviations.
+OUTLIER_LIMIT = 3.5
+
 
-def outlier_scores(payments: DataFrame) -> DataFrame:
-    """Add to each payment an ``outlier_score``, the ``main_signal`` behind it, and ``is_suspect``.
+def outlier_scores(payments: DataFrame, limit: float = OUTLIER_LIMIT) -> DataFrame:
+    """Add to each payment an ``outlier_score``, the ``main_signal`` behind it, and a ``verdict``.
 
-    Five signals describe a payment, and the score is their Mahalanobis distance from the average:
+    Five signals describe a payment. Each grows as the payment gets larger, rarer or busier:
 
     * ``amount``: its size against the customer's other payments.
     * ``hour``: how rare its hour of the day is.
@@ -32,44 +30,41 @@ def outlier_scores(payments: DataFrame) -> DataFrame:
     * ``terminal_day``: the terminal's other amounts that day against its usual ones.
     * ``pace``: the customer's number of payments that day against their usual number.
 
-    Each is also returned in standard deviations, as ``<signal>_z``. One that cannot be computed for
-    want of a time or a terminal counts as average. A far-out payment is *suspect* if it stands out by
-    being larger, rarer or busier than usual; a tiny amount is only noise.
+    They are standardised and decorrelated, so that nothing counts twice, and returned as ``<signal>_z``.
+    One that cannot be computed for want of a time or a terminal counts as average. The score is the
+    Mahalanobis distance over the signals that lie above average: a familiar terminal at midday does
+    not make a payment unusual. The verdict is ``suspect`` for a score beyond ``limit``, ``noise`` for
+    an amount as far below the customer's usual ones, such as a zero, and otherwise ``ordinary``.
     """
-    means = {f"mean_{name}": F.avg(name) for name in SIGNALS}
-    counts = {f"n_{name}": F.count(name) for name in SIGNALS}
-    pairs = list(combinations_with_replacement(SIGNALS, 2))
-    covariances = {f"{a}*{b}": F.covar_pop(a, b) for a, b in pairs}
-    signals, measured = measured_checkpoint(_with_signals(payments), **means, **counts, **covariances)
-
-    deviation = {name: (measured[f"{name}*{name}"] or 0.0) ** 0.5 or 1.0 for name in SIGNALS}
-    correlation = np.eye(len(SIGNALS)) * (1 + _RIDGE)
-    for a, b in pairs:
-        if a != b:
-            i, j = SIGNALS.index(a), SIGNALS.index(b)
-            correlation[i, j] = correlation[j, i] = (measured[f"{a}*{b}"] or 0.0) / (deviation[a] * deviation[b])
-    # Correlations taken pair by pair need not fit together, so small eigenvalues are raised to the ridge.
-    eigenvalues, eigenvectors = np.linalg.eigh(correlation)
-    whitening = eigenvectors / np.sqrt(np.maximum(eigenvalues, _RIDGE))
-
-    z = {
-        f"{name}_z": F.coalesce((F.col(name) - (measured[f"mean_{name}"] or 0.0)) / deviation[name], F.lit(0.0))
-        for name in SIGNALS
-    }
-    axes = [sum(float(weight) * F.col(name) for weight, name in zip(axis, z)) for axis in whitening.T]
-    strongest = F.greatest(
-        *(F.struct(F.abs(f"{name}_z").alias("size"), F.col(f"{name}_z").alias("z"), F.lit(name).alias("name")) for name in SIGNALS)
-    )
-    score = F.sqrt(sum(F.pow(axis, 2) for axis in axes))
+    signals = checkpoint(_with_signals(payments))
+    z = {f"{name}_z": value for name, value in zip(SIGNALS, _whitened(signals))}
+    score = F.sqrt(sum(F.pow(F.greatest(name, F.lit(0.0)), 2) for name in z))
+    strongest = F.greatest(*(F.struct(F.col(f"{name}_z").alias("z"), F.lit(name).alias("name")) for name in SIGNALS))
+    verdict = F.when(score > limit, "suspect").when(F.col("amount_z") < -limit, "noise").otherwise("ordinary")
     return signals.withColumns(z).select(
         *payments.columns,
         *z,
         score.alias("outlier_score"),
         strongest["name"].alias("main_signal"),
-        ((score > SUSPECT_SCORE) & (strongest["z"] > 0)).alias("is_suspect"),
+        verdict.alias("verdict"),
     )
 
 
+def _whitened(signals: DataFrame) -> list[Column]:
+    """Uncorrelated signals of unit variance that stay as close to the given ones as possible."""
+    moments = signals.agg(
+        F.array(*(F.avg(name) for name in SIGNALS)),
+        F.array(*(F.array(*(F.covar_pop(min(a, b), max(a, b)) for b in SIGNALS)) for a in SIGNALS)),
+    ).first()
+    means, covariance = (np.nan_to_num(np.array(values, dtype=float)) for values in moments)
+    deviations = np.sqrt(np.diag(covariance))
+    deviations[deviations < 1e-9] = 1.0
+    variances, axes = np.linalg.eigh(covariance / np.outer(deviations, deviations))
+    whitening = (axes / np.sqrt(np.maximum(variances, _LEAST_VARIANCE))) @ axes.T / deviations
+    centred = [F.coalesce(F.col(name) - mean, F.lit(0.0)) for name, mean in zip(SIGNALS, means.tolist())]
+    return [sum(value * weight for value, weight in zip(centred, weights)) for weights in whitening.tolist()]
+
+
 def _with_signals(payments: DataFrame) -> DataFrame:
     time, size = F.col("tx_datetime"), F.col("size")
     rows = payments.withColumns(

@@ -3,12 +3,10 @@
 A listing has one row per ``store_name`` and ``object_key``. A key that ends in a slash only marks a folder.
 """
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.operators.lookups import lookup
+from paysift.operators.lookups import checkpoint, lookup
 
 WORKING_STORE = "cluster"
 PUBLISHED_STORE = "published"
@@ -68,20 +66,25 @@ def snapshot_folders(objects: DataFrame, store: str = WORKING_STORE, prefix: str
 
     A folder is complete if a success marker and a Parquet file lie directly in it.
     """
-    pattern = rf"(?s)^{re.escape(prefix)}([^/_]+)_([^/]+)/(.*)"
-    run_label, stem, rest = (F.regexp_extract("object_key", pattern, group) for group in (1, 2, 3))
-    has_marker = F.bool_or(F.col("rest") == "_SUCCESS")
-    has_data = F.bool_or(F.col("rest").endswith(".parquet") & ~F.col("rest").contains("/"))
+    path, rest = F.col("path"), F.col("rest")
+    folder = F.substring_index(path, "/", 1)
+    has_marker = F.bool_or(rest == "_SUCCESS")
+    has_data = F.bool_or(rest.endswith(".parquet") & ~rest.contains("/"))
+    run_label, stem = (F.regexp_extract("folder", "(?s)^([^_]+)_(.+)", group) for group in (1, 2))
     return (
         _below(objects, store, prefix)
-        .where(F.col("object_key").rlike(pattern))
-        .select(run_label.alias("run_label"), stem.alias("stem"), rest.alias("rest"), "size_bytes")
-        .groupBy("run_label", "stem")
+        .withColumn("path", F.substr("object_key", F.lit(len(prefix) + 1)))
+        .where(path.contains("/"))
+        .select(folder.alias("folder"), F.substr(path, F.length(folder) + 2).alias("rest"), "size_bytes")
+        .groupBy("folder")
         .agg(
             F.count("*").alias("n_objects"),
             F.sum("size_bytes").alias("total_bytes"),
             (has_marker & has_data).alias("is_complete"),
         )
+        .withColumns({"run_label": run_label, "stem": stem})
+        .where(F.col("run_label") != "")
+        .select("run_label", "stem", "n_objects", "total_bytes", "is_complete")
     )
 
 
@@ -103,6 +106,7 @@ def run_completeness(folders: DataFrame, stems: DataFrame) -> DataFrame:
 
 def superseded_folders(folders: DataFrame) -> DataFrame:
     """The :func:`snapshot_folders` that a later complete one of the same file has replaced."""
+    folders = checkpoint(folders)
     latest = folders.where("is_complete").groupBy("stem").agg(F.max("run_label").alias("latest_label"))
     return (
         folders.join(lookup(latest), "stem")

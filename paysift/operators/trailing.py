@@ -7,14 +7,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysift.functions.times import epoch_micros, floor_div, micros
-from paysift.operators.lookups import join_side, lookup, measured_checkpoint, size_in_memory
+from paysift.functions.times import epoch_micros, micros
+from paysift.operators.lookups import checkpoint, join_side, lookup, measured_checkpoint, size_in_memory
 
 # Spark sums a sliding frame anew for every row, so its cost grows with the square of a key's rows.
-BUSY_KEY_ROWS = 1_000
+BUSY_KEY_ROWS = 2_000
+
+# A busy key is cut into blocks of the longest of these lengths that leaves about this many rows in each.
+BLOCK_ROWS = 100_000
+_BLOCK_LENGTHS = (timedelta(days=1), timedelta(hours=1), timedelta(minutes=5))
 
 _DAY = micros(timedelta(days=1))
-_BLOCK = micros(timedelta(hours=1))
 
 
 @dataclass(frozen=True)
@@ -25,7 +28,8 @@ class _Windows:
     delay: int
 
     def results(self) -> list[tuple[str, str, int]]:
-        return [(f"{measure}_{days}d", measure, days) for measure in self.measures for days in self.days]
+        """Each result's name, its measure, and its window's length in microseconds."""
+        return [(f"{measure}_{days}d", measure, days * _DAY) for measure in self.measures for days in self.days]
 
 
 def trailing_totals(
@@ -36,6 +40,7 @@ def trailing_totals(
     days: Sequence[int],
     delay: timedelta = timedelta(0),
     busy_key_rows: int = BUSY_KEY_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Add ``<measure>_<n>d`` for each measure column and window length, and ``micros_since_last``.
 
@@ -44,18 +49,18 @@ def trailing_totals(
     Keys and times must not be null.
 
     Ordinary keys take one shuffle and Spark's range frames. Keys with more than ``busy_key_rows`` rows
-    are split by the hour. Both ways only ever add, so one huge value cannot blur the sums after it,
-    as it would in a difference of running totals.
+    are split into blocks of time. Both ways only ever add, so one huge value cannot blur the sums after
+    it, as it would in a difference of running totals.
     """
     windows = _Windows(key, measures, days, micros(delay))
     timed = rows.withColumn("at", epoch_micros(F.col(time)))
-    busy = rows.groupBy(key).count().where(F.col("count") > busy_key_rows).select(key)
+    busy = _busy_keys(timed, key, busy_key_rows, block_rows)
     busy, measured = measured_checkpoint(busy, size_bytes=size_in_memory(busy))
     if measured["size_bytes"]:
         busy = join_side(busy, measured["size_bytes"])
-        busy_rows = timed.join(busy, key, "left_semi")
+        busy_rows = timed.join(busy, key)
         totals = _by_frames(timed.join(busy, key, "left_anti"), windows).unionByName(
-            busy_rows.join(lookup(_by_blocks(busy_rows, windows)), [key, "at"])
+            busy_rows.join(lookup(_by_blocks(busy_rows, windows)), [key, "at"]).drop("block_length")
         )
     else:
         totals = _by_frames(timed, windows)
@@ -66,6 +71,18 @@ def trailing_totals(
     )
 
 
+def _busy_keys(timed: DataFrame, key: str, busy_key_rows: int, block_rows: int) -> DataFrame:
+    *longer, shortest = map(micros, _BLOCK_LENGTHS)
+    rows_per_micro = F.count("*") / (F.max("at") - F.min("at") + 1)
+    block_length = F.coalesce(*(F.when(rows_per_micro * n <= block_rows, n) for n in longer), F.lit(shortest))
+    return (
+        timed.groupBy(key)
+        .agg(F.count("*").alias("n_rows"), block_length.alias("block_length"))
+        .where(F.col("n_rows") > busy_key_rows)
+        .drop("n_rows")
+    )
+
+
 def _or_zero(value: Column) -> Column:
     return F.coalesce(value, F.lit(0))
 
@@ -73,76 +90,81 @@ def _or_zero(value: Column) -> Column:
 def _by_frames(timed: DataFrame, windows: _Windows) -> DataFrame:
     by_time = Window.partitionBy(windows.key).orderBy("at")
     sums = {
-        name: _or_zero(F.sum(measure).over(by_time.rangeBetween(1 - windows.delay - days * _DAY, -windows.delay)))
-        for name, measure, days in windows.results()
+        name: _or_zero(F.sum(measure).over(by_time.rangeBetween(1 - windows.delay - length, -windows.delay)))
+        for name, measure, length in windows.results()
     }
     previous = F.max("at").over(by_time.rangeBetween(Window.unboundedPreceding, -1))
     return timed.withColumns({**sums, "previous_at": previous})
 
 
 def _by_blocks(timed: DataFrame, windows: _Windows) -> DataFrame:
-    """The results for each key and time, ordering no more than an hour of a key's times in one task.
+    """The results for each key and time, ordering no more than one block of a key's times in a task.
 
     A row enters the windows at one moment and leaves each of them at a later one. A window therefore
-    holds what has entered during this hour so far, all that entered in the whole hours before, and
-    what is still to leave during this hour.
+    holds what is still to leave during this block, what has entered during it so far, and all that
+    entered in the whole blocks between.
     """
-    key = windows.key
-    moments = _moments(timed, windows)
+    key, delay = windows.key, windows.delay
+    times = checkpoint(
+        timed.groupBy(key, "block_length", "at").agg(*(F.sum(name).alias(name) for name in windows.measures))
+    )
+    lengths = [length for _, _, length in windows.results()]
+    own_time = F.when(F.col("shift") == 0, F.col("at"))
+
+    def shifted_by(shift: int, measure: str) -> Column:
+        return F.sum(F.when(F.col("shift") == shift, F.col(measure)))
 
     by_block = Window.partitionBy(key).orderBy("block")
-    blocks = (
-        moments.groupBy(key, "block")
-        .agg(F.max("row_at").alias("row_at"), *(F.sum(measure).alias(measure) for measure in windows.measures))
+    between = (
+        _moments(times, {0, delay})
+        .groupBy(key, "block")
+        .agg(F.max(own_time).alias("last_at"), *(shifted_by(delay, name).alias(name) for name in windows.measures))
         .select(
             key,
             "block",
-            F.max("row_at").over(by_block.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_at"),
+            F.max("last_at").over(by_block.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_at"),
             *(
-                F.sum(measure).over(by_block.rangeBetween(1 - days * _DAY // _BLOCK, -1)).alias(f"whole_{name}")
-                for name, measure, days in windows.results()
+                F.sum(measure).over(by_block.rangeBetween(1 - length, -1)).alias(f"between_{name}")
+                for name, measure, length in windows.results()
             ),
         )
     )
 
     block = Window.partitionBy(key, "block")
-    before = block.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    after = block.orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
-    sums = [
-        (
-            _or_zero(F.col(measure))
-            + _or_zero(F.sum(measure).over(before))
-            + _or_zero(F.col(f"whole_{name}"))
-            + _or_zero(F.sum(f"leaving_{name}").over(after))
-        ).alias(name)
-        for name, measure, _ in windows.results()
-    ]
-    previous = F.coalesce(F.max("row_at").over(before), "earlier_at").alias("previous_at")
-    return (
-        moments.join(blocks, [key, "block"])
-        .select(key, F.col("row_at").alias("at_row"), previous, *sums)
-        .where(F.col("at_row").isNotNull())
-        .withColumnRenamed("at_row", "at")
+    later = block.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+    so_far = block.orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = block.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    within = (
+        _moments(times, {0, delay, *(delay + length for length in lengths)})
+        .withColumns(
+            {
+                f"leaving_{name}": shifted_by(delay + length, measure).over(later)
+                for name, measure, length in windows.results()
+            }
+        )
+        .where(F.col("shift").isin(0, delay))
+        .withColumns(
+            {"previous_at": F.max(own_time).over(earlier)}
+            | {f"entered_{name}": shifted_by(delay, name).over(so_far) for name in windows.measures}
+        )
+        .where(F.col("shift") == 0)
+    )
+    return within.join(between, [key, "block"]).select(
+        key,
+        "at",
+        F.coalesce("previous_at", "earlier_at").alias("previous_at"),
+        *(
+            sum(_or_zero(F.col(part)) for part in (f"leaving_{name}", f"between_{name}", f"entered_{measure}")).alias(name)
+            for name, measure, _ in windows.results()
+        ),
     )
 
 
-def _moments(timed: DataFrame, windows: _Windows) -> DataFrame:
-    """One row for each moment at which a key has a row (``row_at``), or at which rows enter or leave."""
-    shifts = sorted({0, windows.delay, *(windows.delay + days * _DAY for days in windows.days)})
-    shift = F.col("shift")
+def _moments(times: DataFrame, shifts: set[int]) -> DataFrame:
+    """Each time moved by every ``shift``, with the start of the ``block`` in which it then lies."""
     return (
-        timed.select(
-            windows.key, "at", *windows.measures, F.explode(F.lit(shifts).cast("array<bigint>")).alias("shift")
-        )
-        .withColumn("at", F.col("at") + shift)
-        .groupBy(windows.key, "at")
-        .agg(
-            F.max(F.when(shift == 0, F.col("at"))).alias("row_at"),
-            *(F.sum(F.when(shift == windows.delay, F.col(measure))).alias(measure) for measure in windows.measures),
-            *(
-                F.sum(F.when(shift == windows.delay + days * _DAY, F.col(measure))).alias(f"leaving_{name}")
-                for name, measure, days in windows.results()
-            ),
-        )
-        .withColumn("block", floor_div(F.col("at"), _BLOCK))
+        times.withColumn("shift", F.explode(F.lit(sorted(shifts)).cast("array<bigint>")))
+        .withColumn("at", F.col("at") + F.col("shift"))
+        .withColumn("block", F.col("at") - F.pmod("at", "block_length"))
+        .drop("block_length")
     )

@@ -71,9 +71,14 @@ def folder_name() -> Column:
     return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
+def _base_name(path: str) -> str:
+    return str(path).rstrip("/").rpartition("/")[2]
+
+
+def _named_lines(text: DataFrame, is_plain_file: Column) -> DataFrame:
+    """``is_plain_file`` tells a file that merely has the name of a part from a real part."""
     file_name = F.col("_metadata.file_name")
-    name = F.when(file_name.startswith(_PART_PREFIX), folder_name()).otherwise(file_name)
+    name = F.when(file_name.startswith(_PART_PREFIX) & ~is_plain_file, folder_name()).otherwise(file_name)
     return text.select(decoded(name).alias(SOURCE), F.col("value").alias(LINE))
 
 
@@ -82,7 +87,9 @@ def read_lines(spark: SparkSession, paths: str | os.PathLike | Iterable[str], **
     paths = [paths] if isinstance(paths, (str, os.PathLike)) else list(paths)
     if not paths:
         return local_table(spark, [], SCHEMAS["tx_lines"])
-    return _named_lines(spark.read.options(**options).text([literal_path(path) for path in paths]))
+    named_like_parts = [name for name in map(_base_name, paths) if name.startswith(_PART_PREFIX)]
+    text = spark.read.options(**options).text([literal_path(path) for path in paths])
+    return _named_lines(text, decoded(F.col("_metadata.file_name")).isin(named_like_parts))
 
 
 def read_folder(spark: SparkSession, folder: str, names: Iterable[str] | None = None) -> DataFrame:
@@ -99,4 +106,5 @@ def read_transactions(spark: SparkSession, paths: str | os.PathLike | Iterable[s
 
 def stream_lines(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
     """The lines of the files that arrive in ``folder``. A batch always holds whole files."""
-    return _named_lines(spark.readStream.text(join(literal_path(folder), pattern)))
+    text = spark.readStream.text(join(literal_path(folder), pattern))
+    return _named_lines(text, decoded(folder_name()) == _base_name(Storage(spark).qualified(folder)))

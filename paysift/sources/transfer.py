@@ -24,7 +24,8 @@ def copy_files(spark: SparkSession, source: str, destination: str) -> list[str]:
     if either copy is in parts, the old one is kept under ``_replaced`` rather than deleted.
     """
     storage = Storage(spark)
-    names = list(file_sizes(spark, source))
+    sizes = file_sizes(spark, source)
+    names = list(sizes)
     if storage.qualified(source) == storage.qualified(destination):
         raise ValueError(f"Cannot copy {source} onto itself")
     if compressed := [name for name in names if name.endswith(_COMPRESSED)]:
@@ -38,6 +39,8 @@ def copy_files(spark: SparkSession, source: str, destination: str) -> list[str]:
         lines = read_lines(spark, [join(source, name) for name in names], lineSep="\n")
         lines.write.partitionBy(SOURCE).text(staging, compression="none")
         written = storage.partitions(staging)
+        if lost := [name for name in names if sizes[name] and name not in written]:
+            raise OSError(f"No lines could be read from {', '.join(lost)}")
         for name in names:
             copy, in_parts = _finished_copy(storage, staging, written.get(name))
             target = join(destination, name)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from paysift.functions.times import floor_div, period_no
+from paysift.operators.lookups import fits_broadcast, join_side, measured_checkpoint, size_in_memory
 from paysift.sources.storage import Storage, join, literal_path
 from paysift.sources.tables import local_table
 
@@ -33,6 +34,7 @@ class Partitioning:
 
     The name states the parameters, so that a table cannot be continued with another layout by mistake.
     ``regroup`` shuffles rows by partition before writing, which avoids a small file per task and partition.
+    Adaptive execution spreads a large partition over many tasks.
     """
 
     name: str
@@ -45,9 +47,9 @@ class Partitioning:
         return cls("part", F.lit("all"))
 
     @classmethod
-    def by_column(cls, column: str, regroup: bool = True) -> "Partitioning":
-        """One partition per value of a text column that is never null or empty."""
-        return cls(column, F.col(column), regroup)
+    def by_column(cls, column: str) -> "Partitioning":
+        """One partition per value of a text column that is never null or empty, and by which rows arrive."""
+        return cls(column, F.col(column), regroup=False)
 
     @classmethod
     def by_period(cls, column: str, length: timedelta) -> "Partitioning":
@@ -94,10 +96,6 @@ class VersionedTable:
         """The partitions to which the latest update wrote rows."""
         return self._current().get("written", [])
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions to which ``rows`` belong."""
-        return [row[0] for row in rows.select(self.partitioning.value.cast("string")).distinct().collect()]
-
     def folders(self, partitions: Iterable[str | int] | None = None) -> list[str]:
         """The plain Parquet folders now in force. All others under ``data`` are safe to remove once unread."""
         return self._folders(self._current(), partitions)
@@ -123,26 +121,60 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows."""
-        self._commit(rows, [], notes)
+        self._commit(self._placed(rows), [], notes, rows.schema)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole content."""
-        self._commit(rows, self.partitions(), notes)
+        self.replace(rows, self.partitions(), **notes)
 
     def replace(self, rows: DataFrame, partitions: Iterable[str | int] | None = None, **notes: Any) -> None:
         """Put ``rows`` in the place of some partitions, by default those to which they belong."""
-        self._commit(rows, partitions, notes)
-
-    def _commit(self, rows: DataFrame, dropped: Iterable[str | int] | None, notes: dict[str, Any]) -> None:
+        self._commit(self._placed(rows), partitions, notes, rows.schema)
+
+    def merge(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        **notes: Any,
+    ) -> None:
+        """Insert the rows with new keys, and update the stored rows with known ones. Null keys are equal.
+
+        ``changes`` has the table's columns, and its keys determine its partitions. Its rows take the place
+        of the stored ones, or ``combine`` reduces both together. Only the touched partitions are read.
+        If the changed keys can be broadcast, the other rows in them are copied without a shuffle.
+        """
+        if not self.partitions():
+            self.replace(combine(changes) if combine else changes, **notes)
+            return
+        changed = changes.select(*keys).distinct()
+        changed, measured = measured_checkpoint(changed, size_bytes=size_in_memory(changed))
+        touched = [row[0] for row in changed.select(self.partitioning.value.cast("string")).distinct().collect()]
+        changed = join_side(changed.toDF(*(f"new_{key}" for key in keys)), measured["size_bytes"])
+        same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(f"new_{key}")) for key in keys))
+
+        stored = self.read(touched)
+        others = stored.join(changed, same_key, "left_anti")
+        merged = combine(stored.join(changed, same_key, "left_semi").unionByName(changes)) if combine else changes
+        if fits_broadcast(self.spark, measured["size_bytes"]):
+            placed = self._placed(others, regroup=False).unionByName(self._placed(merged))
+        else:
+            placed = self._placed(others.unionByName(merged))
+        self._commit(placed, touched, notes, stored.schema)
+
+    def _placed(self, rows: DataFrame, regroup: bool = True) -> DataFrame:
+        placed = rows.withColumn(self.partitioning.name, self.partitioning.value)
+        return placed.hint("rebalance", self.partitioning.name) if regroup and self.partitioning.regroup else placed
+
+    def _commit(
+        self, placed: DataFrame, dropped: Iterable[str | int] | None, notes: dict[str, Any], schema: StructType
+    ) -> None:
         previous, name = self._current(), self.partitioning.name
         if previous.get("partitioning", name) != name:
             raise ValueError(f"{self.path} is partitioned by {previous['partitioning']}, not by {name}")
 
         number = previous["number"] + 1
         version = f"version={number:08d}-{uuid.uuid4().hex[:8]}"
-        placed = rows.withColumn(name, self.partitioning.value)
-        if self.partitioning.regroup:
-            placed = placed.hint("rebalance", name)
         placed.write.partitionBy(name).parquet(join(self.path, "data", version))
 
         written = self._storage.partitions(join(self.path, "data", version))
@@ -152,29 +184,10 @@ class VersionedTable:
             folders[value] = [*folders.get(value, []), join(version, folder)]
         commit = {
             "number": number,
-            "schema": rows.schema.toNullable().jsonValue(),
+            "schema": schema.toNullable().jsonValue(),
             "partitioning": name,
             "folders": folders,
             "written": sorted(written),
             "notes": previous["notes"] | notes,
         }
         self._storage.create_document(join(self.path, "commits", f"{number:012d}.json"), commit)
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes: Any) -> None:
-        """Rewrite the partitions that ``changes`` touches as ``combine(stored rows, changes)``.
-
-        ``changes`` has the table's columns, and is evaluated twice unless the table is empty.
-        """
-        touched = self.partitions_of(changes) if self.partitions() else []
-        stored = self.read(touched) if touched else local_table(self.spark, [], changes.schema.toNullable())
-        self.replace(combine(stored, changes), touched, **notes)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], **notes: Any) -> None:
-        """Let the rows of ``changes`` take the place of the stored rows with their key; nulls are equal."""
-
-        def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            changed = changes.select(*(F.col(key).alias(f"new_{key}") for key in keys))
-            same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(f"new_{key}")) for key in keys))
-            return stored.join(changed, same_key, "left_anti").unionByName(changes)
-
-        self.merge(changes, combine, **notes)

@@ -41,7 +41,7 @@ def terminal_alerts(payments: DataFrame, folder: str, period: timedelta = PARTIT
             F.when(is_fraud(), F.col("tx_amount")).otherwise(0.0).alias("fraud_amount"),
         )
         if is_new(days, batch_no):
-            days.merge(changes, lambda stored, new: _totals(stored.unionByName(new), "day"), batch_no=batch_no)
+            days.merge(changes, ["terminal_id", "day"], lambda rows: _totals(rows, "day"), batch_no=batch_no)
         affected = {int(touched) - back for touched in days.last_written() for back in reach}
         needed = days.read(first + ahead for first in affected for ahead in reach)
         alerts.replace(_alerts(needed).where(alerts.partitioning.value.isin(affected)), affected)

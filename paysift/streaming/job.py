@@ -70,6 +70,6 @@ def upsert_job(aggregates: DataFrame, folder: str, keys: Sequence[str], partitio
     table = VersionedTable(aggregates.sparkSession, join(folder, "table"), partitioning)
 
     def store(changed: DataFrame, batch_no: int) -> None:
-        table.upsert(checkpoint(changed), keys)
+        table.merge(checkpoint(changed), keys)
 
     return StreamJob([batch_writer(aggregates, folder, store).outputMode("update")], table.read)

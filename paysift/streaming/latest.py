@@ -37,16 +37,15 @@ def latest_payments(payments: DataFrame, folder: str) -> StreamJob:
             without_id.append(batch.where(~has_id), batch_no=batch_no)
         if is_new(table, batch_no):
             versions = batch.where(has_id).withColumn("n_deliveries", F.lit(1).cast("bigint"))
-            table.merge(versions, _latest_versions, batch_no=batch_no)
+            table.merge(versions, ["transaction_id"], _latest_versions, batch_no=batch_no)
 
     return StreamJob([batch_writer(payments, folder, merge)], table.read)
 
 
-def _latest_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def _latest_versions(versions: DataFrame) -> DataFrame:
     return (
-        stored.unionByName(changes)
-        .groupBy("transaction_id")
+        versions.groupBy("transaction_id")
         .agg(F.max(F.struct(*_PRECEDENCE)).alias("latest"), F.sum("n_deliveries").alias("n_deliveries"))
         .select("transaction_id", "latest.*", "n_deliveries")
-        .select(*changes.columns)
+        .select(*versions.columns)
     )
