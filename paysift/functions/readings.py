@@ -6,6 +6,7 @@ time-zone suffixes), so each cast is guarded by the rule it stands for.
 """
 
 import sys
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,8 +42,9 @@ def read_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
 
 
+@cache
 def read_as(field: str, data_type: str) -> Column:
-    """The reading of a raw field by the rule that belongs to ``data_type``."""
+    """The reading of a raw field by the rule that belongs to ``data_type``. Built once, as it is large."""
     text = F.col(field)
     if data_type == "double":
         return read_amount(text)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from paysift.operators.cleaning import Trim, clean_transactions
 from paysift.schema import CLEAN_COLUMNS, SOURCE
 from paysift.sources.datasets import DATASET, SUFFIX, dataset_of, read_datasets, refuse_existing, write_datasets
-from paysift.sources.storage import join
+from paysift.sources.storage import join_path
 from paysift.sources.text import file_sizes, read_transactions
 from paysift.sources.transfer import copy_files
 
@@ -37,13 +37,13 @@ def backfill(
     The files go to ``<working_folder>/raw`` and the datasets to ``<working_folder>/cleaned``. If a dataset
     exists there or in ``published_folder``, the job raises ``FileExistsError`` before it does any work.
     """
-    raw_folder, cleaned_folder = join(working_folder, "raw"), join(working_folder, "cleaned")
+    raw_folder, cleaned_folder = join_path(working_folder, "raw"), join_path(working_folder, "cleaned")
     expected = [splitext(name)[0] + SUFFIX for name in file_sizes(spark, source_folder)]
     for folder in (cleaned_folder, published_folder):
         refuse_existing(spark, folder, expected)
 
     copy_files(spark, source_folder, raw_folder)
-    raw = read_transactions(spark, [join(raw_folder, name) for name in file_sizes(spark, raw_folder)])
+    raw = read_transactions(spark, [join_path(raw_folder, name) for name in file_sizes(spark, raw_folder)])
     datasets = clean_into_datasets(raw, cleaned_folder, trim)
     return (
         publish(spark, cleaned_folder, datasets, published_folder)

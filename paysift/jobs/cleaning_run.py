@@ -21,7 +21,7 @@ from paysift.operators.cleaning import Trim, amount_bounds, clean_transactions,
 from paysift.operators.lookups import checkpoint
 from paysift.schema import CLEAN_COLUMNS, SOURCE
 from paysift.sources.runs import STEM, RunSnapshot
-from paysift.sources.storage import Storage, join
+from paysift.sources.storage import Storage, join_path
 from paysift.sources.tables import local_table
 from paysift.sources.text import file_sizes, read_transactions
 
@@ -78,8 +78,8 @@ class CleaningRun:
         self.spark = spark
         self._snapshot = RunSnapshot(spark, output_folder, run_time)
         self.folder = self._snapshot.folder
-        self._progress = join(self.folder, "_progress")
-        self._report = join(self.folder, "_report.json")
+        self._progress = join_path(self.folder, "_progress")
+        self._report = join_path(self.folder, "_report.json")
         self._storage = Storage(spark)
 
     def is_finished(self) -> bool:
@@ -144,7 +144,7 @@ class CleaningRun:
         log.info("Finished %s", self.folder)
 
     def _clean(self, input_folder: str, names: Sequence[str], trim: Trim | None, attempt: int) -> list[Outcome]:
-        raw = read_transactions(self.spark, [join(input_folder, name) for name in names])
+        raw = read_transactions(self.spark, [join_path(input_folder, name) for name in names])
         kept = clean_transactions(raw)
         if trim is None:
             per_file = raw.groupBy(SOURCE).agg(F.count("*").alias("n_records"))
@@ -153,7 +153,7 @@ class CleaningRun:
             kept = trim_amount_outliers(kept, per_file)
         rows_in = dict(per_file.select(SOURCE, "n_records").collect())
 
-        self._snapshot.write_files(kept)
+        self._snapshot.write_files(kept, map(_stem, names))
         rows_out = dict(self._read(names).groupBy(SOURCE).count().collect())
         status = {name: "ok" if name in rows_out else "no_valid_rows" for name in names}
         return [Outcome(name, status[name], rows_in.get(name, 0), rows_out.get(name, 0), attempt) for name in names]
@@ -167,11 +167,11 @@ class CleaningRun:
         if not self._storage.exists(self._progress):
             return []
         steps = self._storage.entries(self._progress)
-        return [self._storage.read_document(join(self._progress, step.name)) for step in steps]
+        return [self._storage.read_document(join_path(self._progress, step.name)) for step in steps]
 
     def _record(self, attempt: int, outcomes: Sequence[Outcome]) -> None:
         step = {"attempt": attempt, "finished": [outcome._asdict() for outcome in outcomes]}
-        self._storage.create_document(join(self._progress, f"{len(self._steps()):06d}.json"), step)
+        self._storage.create_document(join_path(self._progress, f"{len(self._steps()):06d}.json"), step)
         for name, status, rows_in, rows_out, _ in outcomes:
             level = logging.INFO if status == "ok" else logging.WARNING
             log.log(level, "%s: %s, kept %d of %d records", name, status, rows_out, rows_in)

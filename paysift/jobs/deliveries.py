@@ -14,7 +14,7 @@ from paysift.operators.cleaning import clean_transactions
 from paysift.operators.lookups import checkpoint, lookup
 from paysift.operators.parsing import drop_non_records, id_text, parse_records, split_fields
 from paysift.schema import CLEAN_COLUMNS, CLEAN_TYPES, LINE, RAW_ID, SOURCE
-from paysift.sources.storage import join
+from paysift.sources.storage import join_path
 from paysift.sources.tables import local_table
 from paysift.sources.versioned import Partitioning, VersionedTable
 
@@ -60,8 +60,8 @@ class KeyedTransactions:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, join(folder, "table"), Partitioning.by_range("transaction_id"))
-        self.without_id = VersionedTable(spark, join(folder, "without_id"))
+        self.table = VersionedTable(spark, join_path(folder, "table"), Partitioning.by_range("transaction_id"))
+        self.without_id = VersionedTable(spark, join_path(folder, "without_id"))
 
     def merge(self, lines: DataFrame) -> None:
         """Update known ids and insert new ones. Readers see the earlier table until the merge is complete."""

@@ -17,7 +17,7 @@ from paysift.operators.cleaning import (
 )
 from paysift.operators.lookups import checkpoint, lookup
 from paysift.schema import CLEAN_COLUMNS, LINE, SOURCE
-from paysift.sources.storage import join
+from paysift.sources.storage import join_path
 from paysift.sources.tables import write_table
 from paysift.sources.versioned import Partitioning, VersionedTable
 
@@ -44,8 +44,8 @@ def quarantine(lines: DataFrame, folder: str) -> Validated:
     judged = judge_lines(lines)
     is_clean = F.col("reason").isNull()
     stored = Validated(
-        write_table(judged.where(is_clean).select(SOURCE, *CLEAN_COLUMNS), join(folder, "accepted")),
-        write_table(judged.where(~is_clean).select(SOURCE, LINE, "reason"), join(folder, "quarantine")),
+        write_table(judged.where(is_clean).select(SOURCE, *CLEAN_COLUMNS), join_path(folder, "accepted")),
+        write_table(judged.where(~is_clean).select(SOURCE, LINE, "reason"), join_path(folder, "quarantine")),
     )
     n_lines, n_accepted, n_rejected = lines.count(), stored.accepted.count(), stored.rejected.count()
     if n_accepted + n_rejected != n_lines:
@@ -68,7 +68,9 @@ def store_by_event_month(raw: DataFrame, table_path: str) -> VersionedTable:
 def monthly_totals(stored: DataFrame) -> DataFrame:
     """The rows, contributing files and money of each month in :func:`store_by_event_month`."""
     return stored.groupBy(EVENT_MONTH).agg(
-        F.count("*").alias("n_rows"), F.count_distinct(SOURCE).alias("n_files"), F.sum("tx_amount").alias("total_amount")
+        F.count("*").alias("n_rows"),
+        F.count_distinct(SOURCE).alias("n_files"),
+        F.sum("tx_amount").alias("total_amount"),
     )
 
 

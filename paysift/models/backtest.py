@@ -11,7 +11,7 @@ from paysift.functions.times import month_of
 from paysift.models.baseline import REPORT_FILE
 from paysift.models.logistic import FEATURES, TrainingSet, count_cases, in_parallel, logistic, with_features
 from paysift.operators.features import LABEL_DELAY
-from paysift.sources.storage import Storage, join
+from paysift.sources.storage import Storage, join_path
 from paysift.sources.tables import local_table
 
 log = logging.getLogger(__name__)
@@ -37,13 +37,13 @@ def monthly_backtest(payments: DataFrame, folder: str, label_delay: timedelta =
         if not training.has_both_classes:
             return None
         model = training.with_threshold(training.fit())
-        model.save(spark, join(folder, f"{month:%Y-%m}.json"))
+        model.save(spark, join_path(folder, f"{month:%Y-%m}.json"))
         report = {"month_start": month.isoformat(), **model.evaluate(cases.where(F.col("month_start") == month))}
         log.info("Backtest: %s", report)
         return (month, training.n_rows, model.intercept, *(model.weights[name] for name in FEATURES)), report
 
     replays = [result for result in in_parallel(spark, replay, months) if result is not None]
-    Storage(spark).create_document(join(folder, REPORT_FILE), [report for _, report in replays])
+    Storage(spark).create_document(join_path(folder, REPORT_FILE), [report for _, report in replays])
 
     weights = {name: f"{name}_weight" for name in FEATURES}
     schema = "month_start date, n_train bigint, intercept double, " + ", ".join(f"{c} double" for c in weights.values())
@@ -52,5 +52,6 @@ def monthly_backtest(payments: DataFrame, folder: str, label_delay: timedelta =
     return (
         with_features(rows)
         .join(models, "month_start")
-        .select("month_start", "n_train", *payments.columns, is_fraud().alias("is_fraud"), probability.alias("probability"))
+        .withColumns({"is_fraud": is_fraud(), "probability": probability})
+        .select("month_start", "n_train", *payments.columns, "is_fraud", "probability")
     )

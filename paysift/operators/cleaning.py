@@ -5,6 +5,7 @@ placeholder for unknown ones. Trimming then *keeps* the clean records whose amou
 quantiles of their own file. Neither shuffles the records.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -99,7 +100,7 @@ def amount_bounds(raw: DataFrame, trim: Trim = Trim()) -> DataFrame:
 
 def sketched_bounds(amount: str, trim: Trim) -> list[Column]:
     """Aggregates ``lower_amount`` and ``upper_amount`` from one quantile sketch."""
-    both = F.percentile_approx(amount, [trim.lower, trim.upper], -int(-1 // trim.relative_error))
+    both = F.percentile_approx(amount, [trim.lower, trim.upper], math.ceil(1 / trim.relative_error))
     return [both[0].alias("lower_amount"), both[1].alias("upper_amount")]
 
 

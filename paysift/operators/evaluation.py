@@ -129,6 +129,7 @@ def missed_fraud_loss(
     payments: DataFrame, scores: DataFrame, threshold: float = ALERT_SCORE, limit: float = LOSS_LIMIT
 ) -> DataFrame:
     """The fraud that each detector let through, by month and to date. Fraud it never scored is missed too."""
+    # The detectors in use are a handful of names, and the result has a row for each of them in every month.
     detectors = [row.model_name for row in scores.select("model_name").distinct().collect()]
     alerts = (
         scores.where(F.col("score") >= threshold)

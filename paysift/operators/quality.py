@@ -3,12 +3,13 @@
 from collections.abc import Iterable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.readings import clean_reading, reading
 from paysift.functions.times import day_of, floor_div
 from paysift.operators.identifiers import distinct_ids_per_file
+from paysift.operators.lookups import measured_checkpoint
 from paysift.operators.parsing import cast_for_analysis, fill_blank_terminal, split_fields, with_columns_once
 from paysift.operators.summaries import summary_rows
 from paysift.schema import CLEAN_TYPES, RAW_ID, SECONDS_PER_DAY, SOURCE
@@ -168,12 +169,9 @@ def unknown_customer_scenarios(raw: DataFrame) -> DataFrame:
         .groupBy(reading("tx_fraud_scenario").alias("tx_fraud_scenario"))
         .agg(F.count_if(unknown).alias("n_unknown"), F.count_if(~unknown).alias("n_known"))
     )
-    all_scenarios = Window.partitionBy()
+    counts, totals = measured_checkpoint(counts, unknown=F.sum("n_unknown"), known=F.sum("n_known"))
     return counts.withColumns(
-        {
-            f"share_{kind}": F.try_divide(f"n_{kind}", F.sum(f"n_{kind}").over(all_scenarios))
-            for kind in ("unknown", "known")
-        }
+        {f"share_{kind}": F.try_divide(f"n_{kind}", F.lit(totals[kind] or 0)) for kind in ("unknown", "known")}
     )
 
 

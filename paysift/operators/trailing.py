@@ -149,14 +149,15 @@ def _by_blocks(timed: DataFrame, windows: _Windows) -> DataFrame:
         )
         .where(F.col("shift") == 0)
     )
+    sums = [
+        _or_zero(F.col(f"leaving_{name}")) + _or_zero(F.col(f"between_{name}")) + _or_zero(F.col(f"entered_{measure}"))
+        for name, measure, _ in windows.results()
+    ]
     return within.join(between, [key, "block"]).select(
         key,
         "at",
         F.coalesce("previous_at", "earlier_at").alias("previous_at"),
-        *(
-            sum(_or_zero(F.col(part)) for part in (f"leaving_{name}", f"between_{name}", f"entered_{measure}")).alias(name)
-            for name, measure, _ in windows.results()
-        ),
+        *(value.alias(name) for value, (name, _, _) in zip(sums, windows.results())),
     )
 
 

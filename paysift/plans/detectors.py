@@ -91,7 +91,8 @@ MISSED_FRAUD_LOSS_SQL = """
 WITH judged AS (
   SELECT model_name, date_trunc('month', tx_datetime)::DATE AS month_start, tx_amount,
          NOT EXISTS (SELECT 1 FROM tx_scores s
-                     WHERE s.model_name = m.model_name AND s.transaction_id = p.transaction_id AND score >= 0.5) AS missed
+                     WHERE s.model_name = m.model_name AND s.transaction_id = p.transaction_id
+                       AND score >= 0.5) AS missed
   FROM payments p, (SELECT DISTINCT model_name FROM tx_scores) m
   WHERE tx_datetime IS NOT NULL AND tx_fraud_scenario > 0)
 SELECT *, sum(missed_amount) OVER (PARTITION BY model_name ORDER BY month_start) AS missed_to_date,

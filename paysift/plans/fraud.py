@@ -45,7 +45,8 @@ def terminal_fraud_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TERMINAL_FRAUD_EPISODES_SQL = """
 WITH fraud AS (
-  SELECT *, tx_datetime > lag(tx_datetime) OVER (PARTITION BY terminal_id ORDER BY tx_datetime) + INTERVAL 7 DAY AS opens
+  SELECT *, tx_datetime > lag(tx_datetime) OVER (PARTITION BY terminal_id ORDER BY tx_datetime) + INTERVAL 7 DAY
+            AS opens
   FROM payments WHERE tx_fraud_scenario > 0 AND terminal_id IS NOT NULL AND tx_datetime IS NOT NULL),
 episodes AS (
   SELECT terminal_id, min(tx_datetime) AS started_at, max(tx_datetime) AS ended_at, count(*) AS n_fraud,
@@ -65,7 +66,7 @@ def daily_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_FRAUD_TREND_SQL = """
 WITH calendar AS (
-  SELECT CAST(unnest(generate_series(min(tx_datetime)::DATE, max(tx_datetime)::DATE, INTERVAL 1 DAY)) AS DATE) AS tx_date
+  SELECT unnest(generate_series(min(tx_datetime)::DATE, max(tx_datetime)::DATE, INTERVAL 1 DAY))::DATE AS tx_date
   FROM payments),
 daily AS (
   SELECT tx_date, count(tx_datetime) AS n_payments, count(tx_fraud_scenario) AS n_labelled,

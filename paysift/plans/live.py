@@ -10,7 +10,7 @@ from paysift.models.baseline import MODEL_FILE, train_on_all
 from paysift.plans import inputs
 from paysift.plans.definitions import DERIVED_DAY, RECORDS
 from paysift.sources.scratch import scratch_folder
-from paysift.sources.storage import join
+from paysift.sources.storage import join_path
 from paysift.sources.tables import stream_table
 from paysift.streaming import alerts, bursts, latest, monitors, outcomes, scoring
 
@@ -127,7 +127,7 @@ FROM payments p LEFT JOIN tx_scores s
 def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments after the feed's first 60 days, scored on arrival by a model trained on those days."""
     folder = scratch_folder(spark, "live-scoring")
-    model_path = join(folder, MODEL_FILE)
+    model_path = join_path(folder, MODEL_FILE)
     history = inputs.payments(spark, data_dir)
     received = epoch_micros(F.col("received_at"))
     cutoff = (history.agg(F.min(received)).first()[0] or 0) + micros(TRAINING_PERIOD)

@@ -213,7 +213,8 @@ def missing_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MISSING_ID_RANGES_SQL = f"""
-WITH {RECORDS}, ids AS (SELECT DISTINCT CAST(transaction_id AS BIGINT) AS id FROM typed WHERE transaction_id IS NOT NULL)
+WITH {RECORDS},
+ids AS (SELECT DISTINCT CAST(transaction_id AS BIGINT) AS id FROM typed WHERE transaction_id IS NOT NULL)
 SELECT *, last_missing - first_missing + 1 AS n_missing
 FROM (SELECT lag(id) OVER (ORDER BY id) + 1 AS first_missing, id - 1 AS last_missing FROM ids) WHERE n_missing > 0
 """

@@ -112,5 +112,6 @@ def superseded_snapshot_folders(spark: SparkSession, data_dir: str) -> DataFrame
 SUPERSEDED_SNAPSHOT_FOLDERS_SQL = f"""
 WITH {_FOLDERS}
 SELECT run_label, stem, n_objects, total_bytes FROM folders f
-WHERE EXISTS (SELECT 1 FROM folders later WHERE later.is_complete AND later.stem = f.stem AND later.run_label > f.run_label)
+WHERE EXISTS (SELECT 1 FROM folders later
+              WHERE later.is_complete AND later.stem = f.stem AND later.run_label > f.run_label)
 """

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.schema import CLEAN_SCHEMA
-from paysift.sources.storage import Storage, join, literal_path
+from paysift.sources.storage import Storage, join_path, literal_path
 from paysift.sources.tables import local_table
 from paysift.sources.text import decoded, folder_name, stem_of
 
@@ -38,13 +38,13 @@ def write_datasets(rows: DataFrame, folder: str) -> list[str]:
         written = storage.partitions(staging)
         refuse_existing(rows.sparkSession, folder, written)
         for dataset, partition in written.items():
-            storage.rename(join(staging, partition), join(folder, dataset))
+            storage.rename(join_path(staging, partition), join_path(folder, dataset))
     return list(written)
 
 
 def read_datasets(spark: SparkSession, folder: str, datasets: Iterable[str]) -> DataFrame:
     """The rows of some datasets in ``folder``, each with the name of its ``dataset``."""
-    paths = [literal_path(join(folder, dataset)) for dataset in datasets]
+    paths = [literal_path(join_path(folder, dataset)) for dataset in datasets]
     if not paths:
         return local_table(spark, [], f"{DATASET} string, {CLEAN_SCHEMA}")
     return spark.read.schema(CLEAN_SCHEMA).parquet(*paths).select(decoded(folder_name()).alias(DATASET), "*")

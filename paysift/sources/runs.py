@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, SOURCE
-from paysift.sources.storage import Storage, join, literal_path
+from paysift.sources.storage import Storage, join_path, literal_path
 from paysift.sources.tables import local_table
 from paysift.sources.text import stem_of
 
@@ -24,7 +24,7 @@ class RunSnapshot:
         if run_time.tzinfo is not None:
             run_time = run_time.astimezone(timezone.utc)
         self.spark = spark
-        self.folder = join(output_folder, f"run_id={run_time:%Y%m%dT%H%M%S}")
+        self.folder = join_path(output_folder, f"run_id={run_time:%Y%m%dT%H%M%S}")
 
     def _writer(self, clean: DataFrame) -> DataFrameWriter:
         return clean.select(stem_of(F.col(SOURCE)).alias(STEM), *CLEAN_COLUMNS).write.partitionBy(STEM)
@@ -33,9 +33,19 @@ class RunSnapshot:
         """Store the clean records of all files at once. A run that exists already is refused."""
         self._writer(clean).mode("errorifexists").parquet(self.folder)
 
-    def write_files(self, clean: DataFrame) -> None:
-        """Store the clean records of some files, in place of anything this run wrote for them before."""
-        self._writer(clean).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder)
+    def write_files(self, clean: DataFrame, stems: Iterable[str]) -> None:
+        """Store the clean records of some files, each by one rename, and leave the run's other files alone.
+
+        Whatever a stopped attempt left under those ``stems`` is set aside, even if they now have no records.
+        """
+        storage = Storage(self.spark)
+        with storage.staging_folder(self.folder) as staging:
+            self._writer(clean).parquet(staging)
+            stored = storage.partitions(self.folder)
+            for stem in stored.keys() & set(stems):
+                storage.set_aside(join_path(self.folder, stored[stem]))
+            for partition in storage.partitions(staging).values():
+                storage.rename(join_path(staging, partition), join_path(self.folder, partition))
 
     def read(self, stems: Iterable[str] | None = None) -> DataFrame:
         """The records of all files, or of those with given stems, each with its stem as ``source``."""
@@ -44,6 +54,6 @@ class RunSnapshot:
         schema = f"{STEM} string, {CLEAN_SCHEMA}"
         if not wanted:
             return local_table(self.spark, [], schema)
-        folders = [literal_path(join(self.folder, stored[stem])) for stem in sorted(wanted)]
+        folders = [literal_path(join_path(self.folder, stored[stem])) for stem in sorted(wanted)]
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         return reader.parquet(*folders).select(STEM, *CLEAN_COLUMNS)

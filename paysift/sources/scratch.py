@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from paysift.sources.storage import join
+from paysift.sources.storage import join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -25,4 +25,4 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return join_path(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")

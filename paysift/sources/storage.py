@@ -15,6 +15,8 @@ from urllib.parse import unquote
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+REPLACED_FOLDER = "_replaced"
+
 
 class Entry(NamedTuple):
     """A file or folder within a folder."""
@@ -24,7 +26,7 @@ class Entry(NamedTuple):
     is_folder: bool
 
 
-def join(folder: str, *names: str) -> str:
+def join_path(folder: str, *names: str) -> str:
     """A path or URI below ``folder``."""
     return "/".join([str(folder).rstrip("/"), *names])
 
@@ -69,7 +71,7 @@ class Storage:
 
     def last_match(self, folder: str, pattern: str) -> str | None:
         """The greatest name in ``folder`` that matches a wildcard pattern."""
-        system, location = self._open(join(literal_path(folder), pattern))
+        system, location = self._open(join_path(literal_path(folder), pattern))
         matches = system.globStatus(location)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
@@ -90,6 +92,12 @@ class Storage:
         context = files.FileContext.getFileContext(system.getUri(), self._configuration)
         context.rename(location, self._path(str(target)), overwrite)
 
+    def set_aside(self, path: str) -> None:
+        """Free a name without deleting anything: what has it moves to the hidden folder ``_replaced`` beside it."""
+        folder, _, name = str(path).rpartition("/")
+        self.make_folder(join_path(folder, REPLACED_FOLDER))
+        self.rename(path, join_path(folder, REPLACED_FOLDER, f"{name}.{uuid.uuid4().hex[:8]}"))
+
     def create_marker(self, path: str) -> None:
         """Create an empty file."""
         system, location = self._open(path)
@@ -98,7 +106,7 @@ class Storage:
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A new hidden path in ``parent`` to write to and rename from. What is left in it is removed."""
-        folder = join(parent, f"_staging-{uuid.uuid4().hex}")
+        folder = join_path(parent, f"_staging-{uuid.uuid4().hex}")
         try:
             yield folder
         finally:
@@ -107,13 +115,15 @@ class Storage:
 
     def partitions(self, folder: str) -> dict[str, str]:
         """The ``column=value`` folders that a partitioned write left in ``folder``, by value."""
+        if not self.exists(folder):
+            return {}
         names = [entry.name for entry in self.entries(folder) if entry.is_folder]
         return {unquote(name.partition("=")[2]): name for name in names}
 
     def create_document(self, path: str, content: Any) -> None:
         """Write a new JSON file that appears whole or not at all."""
         folder, _, name = str(path).rpartition("/")
-        draft = join(folder or ".", f".{name}.{uuid.uuid4().hex}")
+        draft = join_path(folder or ".", f".{name}.{uuid.uuid4().hex}")
         system, location = self._open(draft)
         stream = system.create(location, False)
         try:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from paysift.sources.storage import join, literal_path
+from paysift.sources.storage import join_path, literal_path
 
 _TRANSACTION = (
     "transaction_id bigint, tx_datetime timestamp_ntz, customer_id bigint, terminal_id bigint, "
@@ -26,10 +26,13 @@ SCHEMAS = {
     ),
 }
 
+# By default a file stream ignores a file that was last changed a week before the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables."""
-    return spark.read.schema(SCHEMAS[name]).parquet(literal_path(join(data_dir, f"{name}.parquet")))
+    return spark.read.schema(SCHEMAS[name]).parquet(literal_path(join_path(data_dir, f"{name}.parquet")))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str | int) -> DataFrame:
@@ -38,8 +41,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str |
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` sets the size of a batch.
     """
     # As a pattern, the path matches a table that is a single file as well as one that is a folder.
-    pattern = join(literal_path(data_dir), f"{{{name}.parquet}}")
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    pattern = join_path(literal_path(data_dir), f"{{{name}.parquet}}")
+    return spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE | options).parquet(pattern)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

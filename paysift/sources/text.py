@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from paysift.operators.parsing import parse_records
 from paysift.schema import LINE, SOURCE
-from paysift.sources.storage import Storage, join, literal_path
-from paysift.sources.tables import SCHEMAS, local_table
+from paysift.sources.storage import Storage, join_path, literal_path
+from paysift.sources.tables import ANY_FILE_AGE, SCHEMAS, local_table
 
 # Tells a file in parts from an ordinary folder.
 PARTS_MARKER = "_PARTS"
@@ -32,10 +32,10 @@ def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     storage = Storage(spark)
     sizes = {}
     for entry in storage.entries(folder):
-        path = join(folder, entry.name)
+        path = join_path(folder, entry.name)
         if not entry.is_folder:
             sizes[entry.name] = entry.size_bytes
-        elif storage.exists(join(path, PARTS_MARKER)):
+        elif storage.exists(join_path(path, PARTS_MARKER)):
             sizes[entry.name] = sum(part.size_bytes for part in storage.entries(path))
     return sizes
 
@@ -96,7 +96,7 @@ def read_folder(spark: SparkSession, folder: str, names: Iterable[str] | None =
     """The lines of all files in ``folder``, or of those among ``names`` that are there."""
     present = file_sizes(spark, folder).keys()
     wanted = present if names is None else present & set(names)
-    return read_lines(spark, [join(folder, name) for name in sorted(wanted)])
+    return read_lines(spark, [join_path(folder, name) for name in sorted(wanted)])
 
 
 def read_transactions(spark: SparkSession, paths: str | os.PathLike | Iterable[str]) -> DataFrame:
@@ -106,5 +106,5 @@ def read_transactions(spark: SparkSession, paths: str | os.PathLike | Iterable[s
 
 def stream_lines(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
     """The lines of the files that arrive in ``folder``. A batch always holds whole files."""
-    text = spark.readStream.text(join(literal_path(folder), pattern))
+    text = spark.readStream.options(**ANY_FILE_AGE).text(join_path(literal_path(folder), pattern))
     return _named_lines(text, decoded(folder_name()) == _base_name(Storage(spark).qualified(folder)))

@@ -6,13 +6,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 from paysift.schema import SOURCE
-from paysift.sources.storage import Storage, join
+from paysift.sources.storage import Storage, join_path
 from paysift.sources.text import PARTS_MARKER, file_sizes, read_lines
 
 log = logging.getLogger(__name__)
 
-REPLACED_FOLDER = "_replaced"
-
 _COMPRESSED = (".gz", ".bz2", ".lz4", ".snappy", ".deflate", ".zst")
 
 
@@ -33,23 +31,21 @@ def copy_files(spark: SparkSession, source: str, destination: str) -> list[str]:
 
     storage.make_folder(destination)
     existing = {entry.name: entry for entry in storage.entries(destination)}
-    replaced = join(destination, REPLACED_FOLDER, uuid.uuid4().hex)
     with storage.staging_folder(destination) as staging:
         # Splitting at line feeds alone leaves carriage returns as they are.
-        lines = read_lines(spark, [join(source, name) for name in names], lineSep="\n")
+        lines = read_lines(spark, [join_path(source, name) for name in names], lineSep="\n")
         lines.write.partitionBy(SOURCE).text(staging, compression="none")
         written = storage.partitions(staging)
         if lost := [name for name in names if sizes[name] and name not in written]:
             raise OSError(f"No lines could be read from {', '.join(lost)}")
         for name in names:
             copy, in_parts = _finished_copy(storage, staging, written.get(name))
-            target = join(destination, name)
+            target = join_path(destination, name)
             if name in existing and not (in_parts or existing[name].is_folder):
                 storage.replace_file(copy, target)
                 continue
             if name in existing:
-                storage.make_folder(replaced)
-                storage.rename(target, join(replaced, name))
+                storage.set_aside(target)
             storage.rename(copy, target)
     log.info("Copied %d files from %s to %s", len(names), source, destination)
     return names
@@ -58,12 +54,12 @@ def copy_files(spark: SparkSession, source: str, destination: str) -> list[str]:
 def _finished_copy(storage: Storage, staging: str, partition: str | None) -> tuple[str, bool]:
     """The staged file or folder that holds one file's lines, and whether it is a folder."""
     if partition is None:
-        empty = join(staging, uuid.uuid4().hex)
+        empty = join_path(staging, uuid.uuid4().hex)
         storage.create_marker(empty)
         return empty, False
-    folder = join(staging, partition)
+    folder = join_path(staging, partition)
     parts = storage.entries(folder)
     if len(parts) == 1:
-        return join(folder, parts[0].name), False
-    storage.create_marker(join(folder, PARTS_MARKER))
+        return join_path(folder, parts[0].name), False
+    storage.create_marker(join_path(folder, PARTS_MARKER))
     return folder, True

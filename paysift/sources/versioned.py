@@ -24,7 +24,7 @@ from pyspark.sql.types import StringType, StructType
 
 from paysift.functions.times import floor_div, period_no
 from paysift.operators.lookups import fits_broadcast, join_side, measured_checkpoint, size_in_memory
-from paysift.sources.storage import Storage, join, literal_path
+from paysift.sources.storage import Storage, join_path, literal_path
 from paysift.sources.tables import local_table
 
 
@@ -76,11 +76,11 @@ class VersionedTable:
         self._storage = Storage(spark)
 
     def _current(self) -> dict[str, Any]:
-        commits = join(self.path, "commits")
+        commits = join_path(self.path, "commits")
         latest = self._storage.last_match(commits, "[0-9]*.json")
         if latest is None:
             return {"number": 0, "folders": {}, "notes": {}}
-        return self._storage.read_document(join(commits, latest))
+        return self._storage.read_document(join_path(commits, latest))
 
     def exists(self) -> bool:
         return self._current()["number"] > 0
@@ -102,7 +102,7 @@ class VersionedTable:
 
     def _folders(self, commit: dict[str, Any], partitions: Iterable[str | int] | None) -> list[str]:
         wanted = commit["folders"] if partitions is None else sorted({str(value) for value in partitions})
-        return [join(self.path, "data", folder) for value in wanted for folder in commit["folders"].get(value, [])]
+        return [join_path(self.path, "data", folder) for value in wanted for folder in commit["folders"].get(value, [])]
 
     def read(self, partitions: Iterable[str | int] | None = None) -> DataFrame:
         """The table as of now, or some partitions of it. Later updates do not affect the result."""
@@ -116,7 +116,7 @@ class VersionedTable:
         columns = list(schema.names)
         for name in {"version", commit["partitioning"]}.difference(columns):
             schema = schema.add(name, StringType())
-        reader = self.spark.read.schema(schema).option("basePath", join(self.path, "data"))
+        reader = self.spark.read.schema(schema).option("basePath", join_path(self.path, "data"))
         return reader.parquet(*map(literal_path, folders)).select(*columns)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
@@ -175,13 +175,13 @@ class VersionedTable:
 
         number = previous["number"] + 1
         version = f"version={number:08d}-{uuid.uuid4().hex[:8]}"
-        placed.write.partitionBy(name).parquet(join(self.path, "data", version))
+        placed.write.partitionBy(name).parquet(join_path(self.path, "data", version))
 
-        written = self._storage.partitions(join(self.path, "data", version))
+        written = self._storage.partitions(join_path(self.path, "data", version))
         dropped = set(written if dropped is None else map(str, dropped))
         folders = {value: kept for value, kept in previous["folders"].items() if value not in dropped}
         for value, folder in written.items():
-            folders[value] = [*folders.get(value, []), join(version, folder)]
+            folders[value] = [*folders.get(value, []), join_path(version, folder)]
         commit = {
             "number": number,
             "schema": schema.toNullable().jsonValue(),
@@ -190,4 +190,4 @@ class VersionedTable:
             "written": sorted(written),
             "notes": previous["notes"] | notes,
         }
-        self._storage.create_document(join(self.path, "commits", f"{number:012d}.json"), commit)
+        self._storage.create_document(join_path(self.path, "commits", f"{number:012d}.json"), commit)

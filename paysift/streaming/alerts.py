@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions.fraud import is_fraud
 from paysift.functions.times import period_start
-from paysift.sources.storage import join
+from paysift.sources.storage import join_path
 from paysift.sources.versioned import Partitioning, VersionedTable
 from paysift.streaming.job import PARTITION_PERIOD, StreamJob, batch_writer, is_new
 
@@ -28,8 +28,8 @@ def terminal_alerts(payments: DataFrame, folder: str, period: timedelta = PARTIT
     the spans around those days are derived anew, so that an alert that later rows undo disappears.
     """
     spark = payments.sparkSession
-    days = VersionedTable(spark, join(folder, "days"), Partitioning.by_period("day", period))
-    alerts = VersionedTable(spark, join(folder, "table"), Partitioning.by_period("span_start", period))
+    days = VersionedTable(spark, join_path(folder, "days"), Partitioning.by_period("day", period))
+    alerts = VersionedTable(spark, join_path(folder, "table"), Partitioning.by_period("span_start", period))
     reach = range(math.ceil((SPAN_DAYS - 1) * _DAY / period) + 1)
 
     def update(batch: DataFrame, batch_no: int) -> None:

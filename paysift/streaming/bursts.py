@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paysift.functions.times import period_no
 from paysift.operators.lookups import lookup
 from paysift.operators.sessions import session_slots, slot_of
-from paysift.sources.storage import join
+from paysift.sources.storage import join_path
 from paysift.sources.versioned import Partitioning, VersionedTable
 from paysift.streaming.job import PARTITION_PERIOD, StreamJob, batch_writer, is_new
 
@@ -27,8 +27,8 @@ def customer_bursts(payments: DataFrame, folder: str, period: timedelta = PARTIT
     """
     spark = payments.sparkSession
     by_end = Partitioning.by_period("ended_at", period)
-    runs = VersionedTable(spark, join(folder, "runs"), by_end)
-    bursts = VersionedTable(spark, join(folder, "table"), by_end)
+    runs = VersionedTable(spark, join_path(folder, "runs"), by_end)
+    bursts = VersionedTable(spark, join_path(folder, "table"), by_end)
 
     def update(batch: DataFrame, batch_no: int) -> None:
         time = F.col("tx_datetime")

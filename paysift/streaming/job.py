@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from paysift.operators.lookups import checkpoint
-from paysift.sources.storage import join
+from paysift.sources.storage import join_path
 from paysift.sources.versioned import Partitioning, VersionedTable
 
 # How much time one partition of a stored table covers. Choose less for a busier feed.
@@ -51,13 +51,13 @@ class StreamJob:
 
 def batch_writer(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A query that passes each batch and its number to ``handle``."""
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", join(folder, "progress"))
+    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", join_path(folder, "progress"))
 
 
 def parquet_writer(stream: DataFrame, folder: str, name: str) -> DataStreamWriter:
     """A query that appends to the Parquet table ``<folder>/<name>``, whose log makes it exactly once."""
-    writer = stream.writeStream.format("parquet").option("path", join(folder, name))
-    return writer.option("checkpointLocation", join(folder, f"{name}_progress"))
+    writer = stream.writeStream.format("parquet").option("path", join_path(folder, name))
+    return writer.option("checkpointLocation", join_path(folder, f"{name}_progress"))
 
 
 def is_new(table: VersionedTable, batch_no: int) -> bool:
@@ -67,7 +67,7 @@ def is_new(table: VersionedTable, batch_no: int) -> bool:
 
 def upsert_job(aggregates: DataFrame, folder: str, keys: Sequence[str], partitioning: Partitioning) -> StreamJob:
     """Keep the groups of a streaming aggregation in a table, rewriting those that a batch changed."""
-    table = VersionedTable(aggregates.sparkSession, join(folder, "table"), partitioning)
+    table = VersionedTable(aggregates.sparkSession, join_path(folder, "table"), partitioning)
 
     def store(changed: DataFrame, batch_no: int) -> None:
         table.merge(checkpoint(changed), keys)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.sources.storage import join
+from paysift.sources.storage import join_path
 from paysift.sources.versioned import Partitioning, VersionedTable
 from paysift.streaming.job import StreamJob, batch_writer, is_new
 
@@ -28,8 +28,8 @@ def latest_payments(payments: DataFrame, folder: str) -> StreamJob:
     id are set aside in ``<folder>/without_id``.
     """
     spark = payments.sparkSession
-    table = VersionedTable(spark, join(folder, "table"), Partitioning.by_range("transaction_id"))
-    without_id = VersionedTable(spark, join(folder, WITHOUT_ID_TABLE))
+    table = VersionedTable(spark, join_path(folder, "table"), Partitioning.by_range("transaction_id"))
+    without_id = VersionedTable(spark, join_path(folder, WITHOUT_ID_TABLE))
     has_id = F.col("transaction_id").isNotNull()
 
     def merge(batch: DataFrame, batch_no: int) -> None:

@@ -41,7 +41,8 @@ def hourly_fraud_totals(payments: DataFrame, folder: str, allowed_delay: timedel
             F.count_if(is_late).alias("n_late"),
         )
     )
-    diverted = payments.where(time.isNull() | is_late).withColumn("reason", F.when(is_late, "late").otherwise("no_time"))
+    reason = F.when(is_late, "late").otherwise("no_time")
+    diverted = payments.where(time.isNull() | is_late).withColumn("reason", reason)
     job = upsert_job(totals, folder, ["hour_start"], Partitioning.whole())
     return replace(job, writers=[*job.writers, parquet_writer(diverted, folder, DIVERTED_TABLE)])
 

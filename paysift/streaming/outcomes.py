@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.times import epoch_micros, floor_div, micros, period_no
-from paysift.sources.storage import join
+from paysift.sources.storage import join_path
 from paysift.sources.versioned import Partitioning, VersionedTable
 from paysift.streaming.job import PARTITION_PERIOD, StreamJob, batch_writer, is_new
 
@@ -51,8 +51,8 @@ def score_outcomes(
     if period < DEADLINE:
         raise ValueError(f"A partition must cover at least {DEADLINE}")
     spark = payments.sparkSession
-    events = VersionedTable(spark, join(folder, "events"), Partitioning.by_period("at", period))
-    outcomes = VersionedTable(spark, join(folder, "table"), Partitioning.by_period("received_at", period))
+    events = VersionedTable(spark, join_path(folder, "events"), Partitioning.by_period("at", period))
+    outcomes = VersionedTable(spark, join_path(folder, "table"), Partitioning.by_period("received_at", period))
     both = payments.select("transaction_id", F.col("received_at").alias("at"), "tx_amount").unionByName(
         scores.where(F.col("score").isNotNull()).withColumnRenamed("scored_at", "at"), allowMissingColumns=True
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from paysift.functions.fraud import is_fraud
 from paysift.models.logistic import FraudModel
-from paysift.sources.storage import join, literal_path
+from paysift.sources.storage import join_path, literal_path
 from paysift.streaming.job import StreamJob, parquet_writer
 
 
@@ -14,5 +14,5 @@ def fraud_scoring(payments: DataFrame, model_path: str, folder: str) -> StreamJo
     scored = FraudModel.load(spark, model_path).score(payments).withColumn("is_fraud", is_fraud())
     return StreamJob(
         [parquet_writer(scored, folder, "table")],
-        lambda: spark.read.schema(scored.schema).parquet(literal_path(join(folder, "table"))),
+        lambda: spark.read.schema(scored.schema).parquet(literal_path(join_path(folder, "table"))),
     )

@@ -10,10 +10,11 @@ import pyarrow.parquet as pq
 
 from paysift.sources.tables import SCHEMAS
 
-INTEGERS = ["", " ", "007", "+5", "-0", "12.7", "-12.7", "5.", ".5", "1e2", " 8 ", "\t8", "8\t", "8\x7f", "٣", "x", '"4"']
+INTEGERS = ["", " ", "007", "+5", "-0", "12.7", "-12.7", "5.", ".5", "1e2", " 8 ", "\t8", "8\t", "8\x7f"]
+INTEGERS += ["٣", "x", '"4"']
 INTEGERS += ["-999999", "-999999.0", "-5", "32768", "2147483647", "2147483648", "-2147483648", "9223372036854775808"]
 AMOUNTS = ["", "0", "0.00", "-0.0", "-3", "5.", ".5", "1.2E+2", " 63.90 ", "100", "100.50", "10", "9.99", "1e12", "1"]
-AMOUNTS += ["NaN", "Infinity", "-inf", "1e999", "1d", "2f", "0x1p3", "1_0", "\t4", "4 ", "4 ", "n/a", "."]
+AMOUNTS += ["NaN", "Infinity", "-inf", "1e999", "1d", "2f", "0x1p3", "1_0", "\t4", "4\u00a0", "4\u2028", "n/a", "."]
 TIMES = ["", "2024-03-10 02:30:00", "2024-03-10T02:30:00", " 2024-03-01 00:00:00 ", "2024-03-31 00:00:00"]
 TIMES += ["2024-03-05 24:00:00", "2024-02-30 10:00:00", "2024-03-05 10:00:60", "2024-3-5 10:00:00", "2024-03-05"]
 TIMES += ["2024-03-05 10:00:00Z", "2024-03-05 10:00:00.5", "1969-12-31 23:59:59", "0000-01-01 00:00:00", "05.03.2024"]
@@ -31,7 +32,9 @@ _ARROW_TYPES = {
 }
 
 
-def line(no=1, time="2024-03-01 00:00:10", customer=5, terminal=7, amount="42.50", seconds=10, day=0, scenario=0) -> str:
+def line(
+    no=1, time="2024-03-01 00:00:10", customer=5, terminal=7, amount="42.50", seconds=10, day=0, scenario=0
+) -> str:
     """A raw line that is well formed unless an argument says otherwise."""
     return ",".join(map(str, (no, time, customer, terminal, amount, seconds, day, int(scenario != 0), scenario)))
 
@@ -59,6 +62,10 @@ def write_files(folder: Path, files: Mapping[str, Iterable[str]]) -> str:
     return str(folder)
 
 
+def _amount(chance: random.Random) -> float:
+    return chance.lognormvariate(3.8, 0.7)
+
+
 def _lines(chance: random.Random, count: int) -> list[str]:
     lines = ["", "# banner", ",", ",,,,,,,,", "id,time,customer,terminal,amount,s,d,f,scenario"]
     for _ in range(count):
@@ -69,7 +76,7 @@ def _lines(chance: random.Random, count: int) -> list[str]:
             START + timedelta(seconds=seconds + chance.choice([0] * 9 + [3600])),
             chance.randrange(6),
             chance.randrange(4),
-            f"{chance.lognormvariate(3.8, 0.7):.{chance.choice([0, 2])}f}",
+            f"{_amount(chance):.{chance.choice([0, 2])}f}",
             seconds,
             seconds // 86_400 - (chance.random() < 0.1),
             scenario,
@@ -77,7 +84,8 @@ def _lines(chance: random.Random, count: int) -> list[str]:
         for no in range(len(fields)):
             if chance.random() < 0.12:
                 fields[no] = chance.choice({1: TIMES, 4: AMOUNTS}.get(no, INTEGERS))
-        lines += [",".join([*fields, "extra"][: chance.choice([9] * 20 + list(range(1, 11)))])] * chance.choice([1, 1, 2])
+        n_fields = chance.choice([9] * 20 + list(range(1, 11)))
+        lines += [",".join([*fields, "extra"][:n_fields])] * chance.choice([1, 1, 2])
     return lines
 
 
@@ -98,14 +106,15 @@ def payments(count: int = 2_600, seed: int = 1) -> list[tuple]:
         )
         delay = chance.choice([-5, 0, 1, 1, 1, 86_400, 86_401, 2_000_000])
         terminal = chance.choice([0, 0, 0, 1, 2, 3, chance.randrange(4, 60)])
+        fraud_rate = 0.2 if terminal else 0.02
         row = (
             _maybe(chance, chance.randrange(-5, count) * chance.choice([1, 1, 1, 2**24])),
             _maybe(chance, time),
             chance.choice([1] * 12 + [-7, 0, chance.randrange(2, 90), chance.randrange(2, 90)]),
             _maybe(chance, terminal),
-            chance.choice([0.0, -4.0, 50.0, 250_000.0] + [round(chance.lognormvariate(3.8, 0.7), 2) for _ in range(20)]),
+            chance.choice([0.0, -4.0, 50.0, 250_000.0] + [round(_amount(chance), 2) for _ in range(20)]),
             _maybe(chance, chance.randrange(3)),
-            _maybe(chance, chance.choice([1, 2, 3] if chance.random() < (0.2 if terminal else 0.02) else [0, 0, 0, -1])),
+            _maybe(chance, chance.choice([1, 2, 3] if chance.random() < fraud_rate else [0, 0, 0, -1])),
             time + timedelta(seconds=delay),
         )
         rows += [row] * chance.choice([1, 1, 1, 2])
@@ -169,11 +178,11 @@ def tables() -> dict[str, list[tuple]]:
         ("2024-03-31.txt", 3): ["ERROR export failed"],
         ("2024-08-28.txt", 2): _lines(chance, 60),
     }
-    listed = ["2024-03-31.txt", "2024-04-30.txt", "2024-05-30.txt", "2024-03-01.txt", "2024-06-29.txt", "2025-01-01.txt"]
+    listed = ["2024-03-31", "2024-04-30", "2024-05-30", "2024-03-01", "2024-06-29", "2025-01-01"]
     paid = payments()
     return {
         "tx_lines": [(name, text) for name, lines in files.items() for text in lines],
-        "tx_files": [(name, 7 * no) for no, name in enumerate(listed, start=1)],
+        "tx_files": [(f"{day}.txt", 7 * no) for no, day in enumerate(listed, start=1)],
         "tx_resent_lines": [
             (name, START + timedelta(days=day), text) for (name, day), lines in deliveries.items() for text in lines
         ],

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import shutil
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -80,6 +81,7 @@ def test_a_retry_finishes_a_stopped_run(spark, raw_folder, tmp_path):
         clean_files(spark, raw_folder, LISTED, output, RUN_TIME, bytes_per_group=1)
     stopped = CleaningRun(spark, output, RUN_TIME)
     Path(stopped.folder, "source=007", "part-torn.parquet").write_bytes(b"PAR1 made-up half of a file")
+    shutil.copytree(Path(stopped.folder, "source=a"), Path(stopped.folder, "source=unusable"))
     finished_file = fingerprint(Path(stopped.folder, "source=a"))
     assert not stopped.is_finished() and stopped.rows().count() == 91
 

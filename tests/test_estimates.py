@@ -81,7 +81,8 @@ def test_active_keys_beyond_the_size_of_the_sketch(spark):
     chance, start = random.Random(0), datetime(1969, 12, 1)
     days = [0, 1, 29, 30, 31, 59, 60, 95]
     rows = [(start + timedelta(days=day), chance.randrange(10**5), day or None) for day in days for _ in range(22_000)]
-    payments = local_table(spark, [*rows, (None, 1, 1)], "tx_datetime timestamp_ntz, customer_id long, terminal_id long")
+    schema = "tx_datetime timestamp_ntz, customer_id long, terminal_id long"
+    payments = local_table(spark, [*rows, (None, 1, 1)], schema)
 
     found = active_keys(payments).collect()
     assert len(found) == len(days)

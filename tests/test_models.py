@@ -95,7 +95,8 @@ def test_the_threshold_is_the_lowest_within_the_budget_and_ignores_test_labels(s
 
     baseline.train_baseline(with_other_labels(payments, split_bucket() < 2000), tmp_path / "flipped")
     unaffected = FraudModel.load(spark, tmp_path / "flipped" / baseline.MODEL_FILE)
-    assert [unaffected.threshold, *unaffected.weights.values()] == pytest.approx([model.threshold, *model.weights.values()])
+    assert unaffected.weights == pytest.approx(model.weights)
+    assert unaffected.threshold == pytest.approx(model.threshold)
 
 
 def test_a_seed_fixes_the_drawn_settings():

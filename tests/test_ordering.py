@@ -41,7 +41,8 @@ def test_values_at_ranks_are_exact_however_close_or_far_apart(spark):
     shares = [Fraction(0), Fraction(1, 20), Fraction(1, 2), Fraction(19, 20), Fraction(1)]
     ranks = {f"at_{no}": quantile_rank(float(share)) for no, share in enumerate(shares)}
 
-    found = {name: rest for name, *rest in values_at_ranks(table, ["name"], F.col("value"), ranks, F.col("n")).collect()}
+    result = values_at_ranks(table, ["name"], F.col("value"), ranks, F.col("n"))
+    found = {name: rest for name, *rest in result.collect()}
     assert found.pop("nulls") == [2, 0, *[None] * len(shares)]
     for name in groups:
         values = sorted(value for group, value, n in rows if group == name for _ in range(n))
@@ -68,7 +69,9 @@ def test_trailing_totals_are_the_same_for_ordinary_and_busy_keys(spark, delay, b
     rows = [
         (
             skewed_key(chance),
-            START + timedelta(days=chance.randrange(20), minutes=30 * chance.randrange(6), microseconds=chance.randint(-1, 1)),
+            START
+            + timedelta(days=chance.randrange(20), minutes=30 * chance.randrange(6))
+            + timedelta(microseconds=chance.randint(-1, 1)),
             chance.choice([None, 0.0, 0.01, 12.34, 56.78]),
         )
         for _ in range(500)

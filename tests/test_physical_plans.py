@@ -51,12 +51,14 @@ def test_a_hot_key_is_split_when_its_lookup_cannot_be_broadcast(spark, configure
         }
     )
     rows = spark.range(0, 60_000, 1, 8).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 999))
-    joined = rows.withColumn("payload", F.md5(F.col("id").cast("string"))).join(lookup(rows.groupBy("key").count()), "key")
+    wide = rows.withColumn("payload", F.md5(F.col("id").cast("string")))
+    joined = wide.join(lookup(rows.groupBy("key").count()), "key")
     assert "skew=true" in final_plan(joined)
 
 
 def test_a_preview_is_limited_before_the_shuffle(spark, sample_dir):
-    assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", final_plan(profiling.first_rows(spark, sample_dir)), re.S)
+    plan = final_plan(profiling.first_rows(spark, sample_dir))
+    assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
 
 
 def test_scans_read_only_the_columns_and_rows_they_need(spark, sample_dir):

@@ -11,7 +11,7 @@ from paysift.plans.definitions import RECORDS
 from paysift.sources.tables import SCHEMAS, local_table, read_table
 from paysift.sources.versioned import Partitioning, VersionedTable
 from tests.awkward import START, line
-from tests.comparing import assert_matches_sql, assert_same_rows, connect
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stored import fingerprint, stop_before_commit
 
 
@@ -75,10 +75,9 @@ def test_transactions_are_merged_alike_in_any_order(spark, awkward_dir, tmp_path
         transactions.merge(lines)
     assert_matches_sql(transactions.read(), storing.UPSERT_RESENT_TRANSACTIONS_SQL, awkward_dir)
 
-    with connect(awkward_dir) as connection:
-        without_id = connection.sql(f"WITH {RECORDS} SELECT raw_line FROM clean WHERE transaction_id IS NULL").fetchall()
-    set_aside = transactions.without_id.read()
-    assert_same_rows(set_aside.where("delivered_at IS NULL").select("raw_line"), without_id)
+    set_aside = transactions.without_id.read().where("delivered_at IS NULL").select("raw_line")
+    without_id = f"WITH {RECORDS} SELECT raw_line FROM clean WHERE transaction_id IS NULL"
+    assert_matches_sql(set_aside, without_id, awkward_dir)
 
 
 def test_a_stopped_merge_leaves_the_earlier_table(spark, tmp_path):

@@ -1,5 +1,6 @@
 """The streaming jobs end with the batch result, whatever the order, the batches and the stops."""
 
+import os
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -85,9 +86,10 @@ def test_a_restart_loses_and_doubles_nothing(feed, tmp_path, build, table, sql):
 
 
 def test_latest_payments_survive_a_restart_and_set_aside_rows_without_an_id(spark, feed, tmp_path):
-    result = run_with_a_stop(feed, "payments", lambda: latest.latest_payments(feed.stream("payments"), tmp_path / "job"))
+    folder = tmp_path / "job"
+    result = run_with_a_stop(feed, "payments", lambda: latest.latest_payments(feed.stream("payments"), folder))
     assert_matches_sql(result, live.STREAM_LATEST_PAYMENTS_SQL, feed.folder)
-    set_aside = VersionedTable(spark, tmp_path / "job" / latest.WITHOUT_ID_TABLE).read()
+    set_aside = VersionedTable(spark, folder / latest.WITHOUT_ID_TABLE).read()
     assert_matches_sql(set_aside, "FROM payments WHERE transaction_id IS NULL", feed.folder)
 
 
@@ -189,6 +191,8 @@ def test_a_refresh_adds_only_new_files_and_survives_a_stop(spark, tmp_path, conf
 
     configure({"spark.sql.files.maxPartitionBytes": "2k"})
     copy_files(spark, write_files(tmp_path / "sent", {"b.txt": [line(amount=n) for n in range(1001, 1101)]}), inbox)
+    write_files(inbox, {"years-old.txt": [line()]})
+    os.utime(inbox / "years-old.txt", (0, 0))
     with stop_before_commit():
         refresh()
     assert_same_rows(refresh(), clean_transactions(parse_records(read_folder(spark, inbox)), Trim()))
