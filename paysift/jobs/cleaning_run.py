@@ -7,8 +7,10 @@ Beside the records of each file, the run's folder holds::
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
+from functools import reduce
 from os.path import splitext
 from typing import NamedTuple
 
@@ -159,9 +161,14 @@ class CleaningRun:
         return [Outcome(name, status[name], rows_in.get(name, 0), rows_out.get(name, 0), attempt) for name in names]
 
     def _read(self, names: Sequence[str]) -> DataFrame:
-        stems = {_stem(name): name for name in names}
-        names_by_stem = local_table(self.spark, stems.items(), f"{STEM} string, {SOURCE} string")
-        return self._snapshot.read(stems).join(names_by_stem, STEM).select(SOURCE, *CLEAN_COLUMNS)
+        stems = defaultdict(list)
+        for stem, extension in map(splitext, names):
+            stems[extension].append(stem)
+        named = (
+            self._snapshot.read(stems[extension]).select(F.concat(STEM, F.lit(extension)).alias(SOURCE), *CLEAN_COLUMNS)
+            for extension in list(stems) or [""]
+        )
+        return reduce(DataFrame.unionByName, named)
 
     def _steps(self) -> list[dict]:
         if not self._storage.exists(self._progress):

@@ -16,6 +16,7 @@ from paysift.operators.cleaning import (
     trim_amount_outliers,
 )
 from paysift.operators.lookups import checkpoint, lookup
+from paysift.operators.summaries import before_sketching
 from paysift.schema import CLEAN_COLUMNS, LINE, SOURCE
 from paysift.sources.storage import join_path
 from paysift.sources.tables import write_table
@@ -81,7 +82,7 @@ def compare_approximate_trims(raw: DataFrame, output_path: str) -> DataFrame:
     ]
     # A sketch depends on the order in which it is merged, so the bounds are fixed before they are used twice.
     bounds = checkpoint(
-        raw.select(SOURCE, bounding_amount().alias("amount"))
+        before_sketching(raw.select(SOURCE, bounding_amount().alias("amount")))
         .groupBy(SOURCE)
         .agg(F.count("amount").alias("n_amounts"), F.array(*per_setting).alias("settings"))
         .where(F.col("n_amounts") > 0)

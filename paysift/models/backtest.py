@@ -11,6 +11,7 @@ from paysift.functions.times import month_of
 from paysift.models.baseline import REPORT_FILE
 from paysift.models.logistic import FEATURES, TrainingSet, count_cases, in_parallel, logistic, with_features
 from paysift.operators.features import LABEL_DELAY
+from paysift.operators.lookups import lookup
 from paysift.sources.storage import Storage, join_path
 from paysift.sources.tables import local_table
 
@@ -51,7 +52,7 @@ def monthly_backtest(payments: DataFrame, folder: str, label_delay: timedelta =
     probability = logistic(F.col("intercept"), {name: F.col(column) for name, column in weights.items()})
     return (
         with_features(rows)
-        .join(models, "month_start")
+        .join(lookup(models), "month_start")
         .withColumns({"is_fraud": is_fraud(), "probability": probability})
         .select("month_start", "n_train", *payments.columns, "is_fraud", "probability")
     )

@@ -16,6 +16,7 @@ from paysift.functions.readings import clean_reading
 from paysift.operators.lookups import lookup
 from paysift.operators.parsing import split_fields, with_columns_once
 from paysift.operators.quantiles import quantile_rank, values_at_ranks
+from paysift.operators.summaries import before_sketching
 from paysift.schema import CLEAN_TYPES, RAW_ID, REDUNDANT_FIELDS, SOURCE, UNKNOWN_CUSTOMER
 
 _FILTERED_FIELDS = ("customer_id", "tx_amount")
@@ -88,7 +89,7 @@ def amount_bounds(raw: DataFrame, trim: Trim = Trim()) -> DataFrame:
     The bounds are amounts that occur in the file. They are null if it has no amount that counts.
     """
     if trim.relative_error:
-        amounts = raw.select(SOURCE, bounding_amount().alias("amount"))
+        amounts = before_sketching(raw.select(SOURCE, bounding_amount().alias("amount")))
         return amounts.groupBy(SOURCE).agg(
             F.count("*").alias("n_records"), F.count("amount").alias("n_amounts"), *sketched_bounds("amount", trim)
         )

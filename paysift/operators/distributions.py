@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from itertools import combinations
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,20 +71,21 @@ def pair_densities(raw: DataFrame, fields: Sequence[str] = CHARTED_FIELDS, n_bin
     )
 
 
-def terminal_fraud_profile(raw: DataFrame) -> DataFrame:
-    """Each terminal's records and amounts per scenario. Blank terminals are grouped under -1."""
-    fields = ["terminal_id", "tx_fraud_scenario", "tx_amount"]
+def scenario_profile(raw: DataFrame, kind: Literal["terminal", "customer"] = "terminal") -> DataFrame:
+    """Each terminal's or customer's records and amounts per scenario. Blank terminals are grouped under -1."""
+    key = f"{kind}_id"
+    fields = [key, "tx_fraud_scenario", "tx_amount"]
     return (
         with_readings(fill_blank_terminal(raw), *fields)
         .dropna(subset=fields)
-        .groupBy("terminal_id", "tx_fraud_scenario")
+        .groupBy(key, "tx_fraud_scenario")
         .agg(
             F.count("*").alias("n_records"),
             F.min("tx_amount").alias("min_amount"),
             F.avg("tx_amount").alias("mean_amount"),
             F.max("tx_amount").alias("max_amount"),
         )
-        .withColumn("terminal_share", F.col("n_records") / F.sum("n_records").over(Window.partitionBy("terminal_id")))
+        .withColumn(f"{kind}_share", F.col("n_records") / F.sum("n_records").over(Window.partitionBy(key)))
     )
 
 

@@ -18,6 +18,12 @@ EPISODE_GAP = timedelta(days=7)
 CAPACITY_PER_SECOND = 400
 
 
+def by_key_kind(payments: DataFrame) -> DataFrame:
+    """Each payment once for its terminal and once for its customer, as ``key_kind`` and a non-null ``id``."""
+    both_keys = [F.struct(F.lit(kind).alias("key_kind"), F.col(key).alias("id")) for kind, key in KEY_COLUMNS.items()]
+    return payments.select("*", F.inline(F.array(*both_keys))).where(F.col("id").isNotNull())
+
+
 def customer_fraud_profile(payments: DataFrame) -> DataFrame:
     """Each customer's fraud, and its amounts beside those of the customer's ordinary payments."""
     fraud_time = F.when(is_fraud(), F.col("tx_datetime"))
@@ -34,10 +40,8 @@ def customer_fraud_profile(payments: DataFrame) -> DataFrame:
 
 def fraud_concentration(payments: DataFrame, top_pcts: Sequence[int] = (1, 5, 10, 25)) -> DataFrame:
     """The share of all fraud, and of all payments, that the worst terminals and customers account for."""
-    both_keys = [F.struct(F.lit(kind).alias("key_kind"), F.col(key).alias("id")) for kind, key in KEY_COLUMNS.items()]
     per_key = (
-        payments.select(F.inline(F.array(*both_keys)), "tx_fraud_scenario")
-        .where(F.col("id").isNotNull())
+        by_key_kind(payments)
         .groupBy("key_kind", "id")
         .agg(F.count_if(is_fraud()).alias("fraud"), F.count("*").alias("rows"), F.lit(1).alias("keys"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions.readings import read_amount, read_integer, reading
 from paysift.operators.parsing import id_text, is_record
-from paysift.operators.summaries import summary_rows
+from paysift.operators.summaries import before_sketching, summary_rows
 from paysift.schema import LINE, RAW_FIELDS, SOURCE
 
 CORRELATED_FIELDS = ("tx_amount", "tx_time_seconds", "tx_time_days", "tx_fraud", "tx_fraud_scenario")
@@ -76,7 +76,7 @@ def field_quartiles(raw: DataFrame, accuracy: int = 20_000) -> DataFrame:
                 "q75": quartiles[2],
             }
         )
-    return summary_rows(numbers, summaries)
+    return summary_rows(before_sketching(numbers), summaries)
 
 
 def field_correlations(raw: DataFrame, fields: Sequence[str] = CORRELATED_FIELDS) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.times import day_of, floor_div, month_name, month_of
-from paysift.operators.fraud_patterns import KEY_COLUMNS
+from paysift.operators.fraud_patterns import by_key_kind
+from paysift.operators.summaries import before_sketching
 
 _PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -20,7 +21,8 @@ def amount_percentiles(payments: DataFrame, accuracy: int = 1_000) -> DataFrame:
     )
     estimates = F.percentile_approx("tx_amount", list(_PERCENTILES.values()), accuracy)
     return (
-        labelled.groupingSets([["tx_fraud_scenario", "month"], ["tx_fraud_scenario"]], "tx_fraud_scenario", "month")
+        before_sketching(labelled)
+        .groupingSets([["tx_fraud_scenario", "month"], ["tx_fraud_scenario"]], "tx_fraud_scenario", "month")
         .agg(F.count("*").alias("n_rows"), estimates.alias("estimates"))
         .select(
             "tx_fraud_scenario",
@@ -38,7 +40,7 @@ def active_keys(payments: DataFrame) -> DataFrame:
     """
     keys = {"customers": "customer_id", "terminals": "terminal_id"}
     daily = (
-        payments.where(F.col("tx_datetime").isNotNull())
+        before_sketching(payments.where(F.col("tx_datetime").isNotNull()))
         .groupBy(day_of(F.col("tx_datetime")).alias("tx_date"))
         .agg(
             F.count("*").alias("n_payments"),
@@ -69,11 +71,9 @@ def heavy_hitters(payments: DataFrame, share: float = 0.01) -> DataFrame:
     sketch tracks so many ids that its counts are off by less than a tenth of ``share``.
     """
     n_reported, n_tracked = int(2 / share), int(40 / share)
-    both_keys = [F.struct(F.lit(kind).alias("key_kind"), F.col(key).alias("id")) for kind, key in KEY_COLUMNS.items()]
     top = F.call_function("approx_top_k", F.col("id"), F.lit(n_reported), F.lit(n_tracked))
     return (
-        payments.select(F.inline(F.array(*both_keys)))
-        .where(F.col("id").isNotNull())
+        before_sketching(by_key_kind(payments))
         .groupBy("key_kind")
         .agg(F.count("*").alias("n_rows"), top.alias("top"))
         .select("key_kind", F.inline("top").alias("key_id", "estimated_rows"), "n_rows")

@@ -1,10 +1,17 @@
-"""Reports with a fixed set of rows."""
+"""Helpers for aggregating a whole table into a few rows."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MAX_SKETCHES = 10_000
+
+
+def before_sketching(rows: DataFrame) -> DataFrame:
+    """Bound the number of tasks, without a shuffle. Each makes a sketch, and one task has to merge them all."""
+    return rows.coalesce(_MAX_SKETCHES)
+
 
 def summary_rows(rows: DataFrame, summaries: Sequence[Mapping[str, Column]]) -> DataFrame:
     """Aggregate a whole table in one pass, and give each set of named aggregates a row of its own.

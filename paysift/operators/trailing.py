@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.times import epoch_micros, micros
-from paysift.operators.lookups import checkpoint, join_side, lookup, measured_checkpoint, size_in_memory
+from paysift.operators.lookups import checkpoint, fits_broadcast, join_side, lookup, measured_checkpoint, size_in_memory
 
 # Spark sums a sliding frame anew for every row, so its cost grows with the square of a key's rows.
 BUSY_KEY_ROWS = 2_000
@@ -56,14 +56,16 @@ def trailing_totals(
     timed = rows.withColumn("at", epoch_micros(F.col(time)))
     busy = _busy_keys(timed, key, busy_key_rows, block_rows)
     busy, measured = measured_checkpoint(busy, size_bytes=size_in_memory(busy))
-    if measured["size_bytes"]:
+    if not measured["size_bytes"]:
+        totals = _by_frames(timed, windows)
+    elif fits_broadcast(rows.sparkSession, measured["size_bytes"]):
         busy = join_side(busy, measured["size_bytes"])
-        busy_rows = timed.join(busy, key)
-        totals = _by_frames(timed.join(busy, key, "left_anti"), windows).unionByName(
-            busy_rows.join(lookup(_by_blocks(busy_rows, windows)), [key, "at"]).drop("block_length")
-        )
+        ordinary = _by_frames(timed.join(busy, key, "left_anti"), windows)
+        totals = ordinary.unionByName(_by_blocks(timed.join(busy, key), windows))
     else:
-        totals = _by_frames(timed, windows)
+        # Sorting out so many busy keys would itself shuffle by key, so every key goes by blocks.
+        dense = lookup(busy.where(F.col("block_length") < _DAY))
+        totals = _by_blocks(timed.join(dense, key, "left").fillna({"block_length": _DAY}), windows)
     return totals.select(
         *rows.columns,
         *(name for name, _, _ in windows.results()),
@@ -73,11 +75,11 @@ def trailing_totals(
 
 def _busy_keys(timed: DataFrame, key: str, busy_key_rows: int, block_rows: int) -> DataFrame:
     *longer, shortest = map(micros, _BLOCK_LENGTHS)
-    rows_per_micro = F.count("*") / (F.max("at") - F.min("at") + 1)
-    block_length = F.coalesce(*(F.when(rows_per_micro * n <= block_rows, n) for n in longer), F.lit(shortest))
+    span = F.max("at") - F.min("at") + 1
+    small_enough = [F.when(F.count("*") * F.least(length / span, F.lit(1.0)) <= block_rows, length) for length in longer]
     return (
         timed.groupBy(key)
-        .agg(F.count("*").alias("n_rows"), block_length.alias("block_length"))
+        .agg(F.count("*").alias("n_rows"), F.coalesce(*small_enough, F.lit(shortest)).alias("block_length"))
         .where(F.col("n_rows") > busy_key_rows)
         .drop("n_rows")
     )
@@ -98,7 +100,7 @@ def _by_frames(timed: DataFrame, windows: _Windows) -> DataFrame:
 
 
 def _by_blocks(timed: DataFrame, windows: _Windows) -> DataFrame:
-    """The results for each key and time, ordering no more than one block of a key's times in a task.
+    """The same as :func:`_by_frames`, ordering no more than one block of a key's times in a task.
 
     A row enters the windows at one moment and leaves each of them at a later one. A window therefore
     holds what is still to leave during this block, what has entered during it so far, and all that
@@ -153,12 +155,13 @@ def _by_blocks(timed: DataFrame, windows: _Windows) -> DataFrame:
         _or_zero(F.col(f"leaving_{name}")) + _or_zero(F.col(f"between_{name}")) + _or_zero(F.col(f"entered_{measure}"))
         for name, measure, _ in windows.results()
     ]
-    return within.join(between, [key, "block"]).select(
+    per_time = within.join(between, [key, "block"]).select(
         key,
         "at",
         F.coalesce("previous_at", "earlier_at").alias("previous_at"),
         *(value.alias(name) for value, (name, _, _) in zip(sums, windows.results())),
     )
+    return timed.drop("block_length").join(lookup(per_time), [key, "at"])
 
 
 def _moments(times: DataFrame, shifts: set[int]) -> DataFrame:

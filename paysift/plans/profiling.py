@@ -128,7 +128,7 @@ PAIR_DENSITY_BY_SCENARIO_SQL = f"WITH {RECORDS}, {_BINNED} " + " UNION ALL ".joi
 
 def terminal_fraud_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which terminals concentrate fraud, of which kind and at what amounts."""
-    return distributions.terminal_fraud_profile(inputs.raw(spark, data_dir))
+    return distributions.scenario_profile(inputs.raw(spark, data_dir), "terminal")
 
 
 TERMINAL_FRAUD_PROFILE_SQL = f"""

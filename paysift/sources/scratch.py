@@ -11,16 +11,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
+    """The folder that the session names for checkpoints. Only a local session may do without one."""
     context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="paysift-")
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-            folder = tempfile.mkdtemp(prefix="paysift-")
         context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -27,14 +27,17 @@ from paysift.operators.lookups import fits_broadcast, join_side, measured_checkp
 from paysift.sources.storage import Storage, join_path, literal_path
 from paysift.sources.tables import local_table
 
+# A partition may consist of this many small pieces before it is worth bringing them together.
+_MAX_PIECES = 32
+
 
 @dataclass(frozen=True)
 class Partitioning:
     """How rows map to partitions: the unit in which a table is rewritten.
 
     The name states the parameters, so that a table cannot be continued with another layout by mistake.
-    ``regroup`` shuffles rows by partition before writing, which avoids a small file per task and partition.
-    Adaptive execution spreads a large partition over many tasks.
+    With ``regroup``, rows that a wide shuffle has scattered are brought together before they are written,
+    which avoids a small file per task and partition. Adaptive execution splits large partitions again.
     """
 
     name: str
@@ -120,8 +123,9 @@ class VersionedTable:
         return reader.parquet(*map(literal_path, folders)).select(*columns)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows."""
-        self._commit(self._placed(rows), [], notes, rows.schema)
+        """Add rows. A partition that many appends have left in pieces is compacted in the same commit."""
+        crowded = [value for value, folders in self._current()["folders"].items() if len(folders) >= _MAX_PIECES]
+        self.replace(self.read(crowded).unionByName(rows) if crowded else rows, crowded, **notes)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole content."""
@@ -164,7 +168,10 @@ class VersionedTable:
 
     def _placed(self, rows: DataFrame, regroup: bool = True) -> DataFrame:
         placed = rows.withColumn(self.partitioning.name, self.partitioning.value)
-        return placed.hint("rebalance", self.partitioning.name) if regroup and self.partitioning.regroup else placed
+        is_scattered = int(self.spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_PIECES
+        if regroup and self.partitioning.regroup and is_scattered:
+            return placed.hint("rebalance", self.partitioning.name)
+        return placed
 
     def _commit(
         self, placed: DataFrame, dropped: Iterable[str | int] | None, notes: dict[str, Any], schema: StructType

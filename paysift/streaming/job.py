@@ -21,7 +21,7 @@ from paysift.sources.storage import join_path
 from paysift.sources.versioned import Partitioning, VersionedTable
 
 # How much time one partition of a stored table covers. Choose less for a busier feed.
-PARTITION_PERIOD = timedelta(days=7)
+PARTITION_PERIOD = timedelta(days=1)
 
 
 @dataclass(frozen=True)

@@ -63,8 +63,15 @@ def test_running_totals_carry_over_between_slices(spark):
 
 
 @pytest.mark.parametrize("delay", [timedelta(0), timedelta(days=1), timedelta(hours=7, microseconds=1)], ids=str)
-@pytest.mark.parametrize("busy_key_rows, block_rows", [(10**6, 1), (60, 10**6), (0, 0.1)])
-def test_trailing_totals_are_the_same_for_ordinary_and_busy_keys(spark, delay, busy_key_rows, block_rows):
+@pytest.mark.parametrize(
+    "busy_key_rows, block_rows, broadcast_limit",
+    [(10**6, 1, 10**6), (60, 10**6, 10**6), (0, 0.1, 10**6), (60, 2, -1)],
+    ids=["none busy", "one busy", "all in short blocks", "too many busy"],
+)
+def test_trailing_totals_are_the_same_for_ordinary_and_busy_keys(
+    spark, configure, delay, busy_key_rows, block_rows, broadcast_limit
+):
+    configure({"spark.paysift.broadcastLimitBytes": broadcast_limit})
     chance = random.Random(2)
     rows = [
         (

@@ -1,6 +1,8 @@
 """The plans have the shape that large inputs need."""
 
 import re
+import tempfile
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from paysift import Trim, clean_transactions, read_transactions
 from paysift.jobs.exports import store_by_event_month
 from paysift.operators.lookups import lookup
 from paysift.plans import fraud, inputs, profiling, stores
-from paysift.sources.scratch import shared_folder
+from paysift.sources.scratch import scratch_folder
 from tests.awkward import line, write_files
 
 
@@ -72,7 +74,21 @@ def test_one_month_is_read_without_the_others(spark, awkward_dir, tmp_path):
     assert re.search(r"PartitionFilters: \[[^\]]*event_month", final_plan(march))
 
 
-def test_working_space_is_the_folder_that_the_session_names(spark):
-    named = spark.conf.get("spark.checkpoint.dir", None)
-    assert shared_folder(spark) == spark.sparkContext.getCheckpointDir()
-    assert not named or named.removeprefix("file:").strip("/") in shared_folder(spark)
+def session_on(master: str, setting: str | None) -> Mock:
+    session = Mock(sparkContext=Mock(master=master))
+    session.conf.get.return_value = setting
+    session.sparkContext.getCheckpointDir.return_value = None
+    return session
+
+
+def test_working_space_is_the_shared_folder_that_the_session_names():
+    session = session_on("yarn", "hdfs:///shared")
+    assert scratch_folder(session, "work").startswith("hdfs:///shared/work-")
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
+def test_only_a_local_session_falls_back_to_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    assert scratch_folder(session_on("local[8]", None), "work").startswith(str(tmp_path))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(session_on("spark://somewhere:7077", None), "work")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paysift.jobs import deliveries, exports
 from paysift.plans import cleaning, inputs, storing
 from paysift.plans.definitions import RECORDS
+from paysift.sources import versioned
 from paysift.sources.tables import SCHEMAS, local_table, read_table
 from paysift.sources.versioned import Partitioning, VersionedTable
 from tests.awkward import START, line
@@ -41,6 +42,22 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path, config
     assert table.notes() == {"step": 1, "other": "x"}
 
 
+def test_many_appends_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_MAX_PIECES", 3)
+    table = VersionedTable(spark, tmp_path)
+    for no in range(5):
+        table.append(spark.range(no, no + 1))
+    assert len(table.folders()) == 2
+    assert_same_rows(table.read(), [(no,) for no in range(5)])
+
+
+def test_a_wide_shuffle_does_not_leave_a_file_per_task(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": 40})
+    table = VersionedTable(spark, tmp_path, Partitioning.by_range("id", width=500))
+    table.overwrite(spark.range(1_000).repartition(40))
+    assert len(table.read().inputFiles()) == 2
+
+
 def test_a_table_refuses_another_layout_and_reading_before_a_commit(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         VersionedTable(spark, tmp_path).read()
