@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paysift.jobs import deliveries, exports
 from paysift.jobs.backfill import backfill
 from paysift.jobs.cleaning_run import clean_files
 from paysift.jobs.inspection import profile_folder
@@ -58,6 +60,32 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return backfill(spark, args.source, args.working, args.published, _trim(args))
 
 
+def _delivered(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    time = F.lit(args.delivered_at and args.delivered_at.isoformat()).cast("timestamp_ntz")
+    return read_folder(spark, args.input).withColumn(deliveries.DELIVERED, time)
+
+
+def _replace(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load raw files into a clean table, in the place of earlier deliveries of the same files."""
+    deliveries.replace_files(_delivered(spark, args), args.table)
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge raw files into a table with the latest version of each transaction."""
+    deliveries.KeyedTransactions(spark, args.folder).merge(_delivered(spark, args))
+
+
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the clean records of a raw folder, and its rejected lines with the reason."""
+    return exports.quarantine(read_folder(spark, args.input), args.output).rejected.groupBy("reason").count()
+
+
+def _monthly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rebuild one table of all clean records of a raw folder, stored by month of payment."""
+    table = exports.store_by_event_month(parse_records(read_folder(spark, args.input)), args.table)
+    return exports.monthly_totals(table.read())
+
+
 def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a folder of raw files from one store to another."""
     copy_files(spark, args.source, args.destination)
@@ -133,6 +161,15 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("--resume", action="store_true", help="do nothing, instead of failing, if the run is finished")
     command(_refresh, trims=True, input=raw, table="the clean table", progress="folder for saved progress")
     command(_backfill, trims=True, source=raw, working="folder to stage and clean in", published="folder to publish to")
+    for loading in (
+        command(_replace, input=raw, table="the clean table"),
+        command(_merge, input=raw, folder="folder for the table and the records without an id"),
+    ):
+        loading.add_argument(
+            "--delivered-at", type=datetime.fromisoformat, help="when the files came again; omit it for the originals"
+        )
+    command(_quarantine, input=raw, output="new folder for the accepted and the rejected table")
+    command(_monthly, input=raw, table="the table to rebuild")
     command(_copy, source=raw, destination="folder to copy to")
     command(_profile, input=raw)
     command(_train, tables=tables, output="folder for the models").add_argument("method", choices=_TRAININGS)

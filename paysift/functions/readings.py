@@ -2,7 +2,10 @@
 
 A reading is null when the text does not fit its rule; no text raises an error. Spaces around the
 text are ignored. Spark's casts alone are too lenient (they accept ``1d``, ``0x1p3``, tabs and
-time-zone suffixes), so each cast is guarded by the rule it stands for.
+time-zone suffixes), so each rule is a regular expression that guards a cast.
+
+A regular expression costs several times the cast, so ordinary values take a shortcut. They start with
+a digit, and they still cast after an ending is added that nothing but a digit could precede.
 """
 
 import sys
@@ -14,32 +17,47 @@ from pyspark.sql import functions as F
 from paysift.schema import CLEAN_TYPES, WIDE_TYPES
 
 _INTEGER = r"^ *[+-]?[0-9]+(?:\.[0-9]*)? *\z"
-_PLAIN_AMOUNT = r"^[0-9]{1,18}(?:\.[0-9]*)?\z"
 _AMOUNT = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 _TIME = r"^ *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2} *\z"
+_TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
+
+
+def _starts_with_digit(text: Column, least: str = "0") -> Column:
+    return (text >= least) & (text < ":")
+
+
+def _cast_with_ending(text: Column, ending: str, data_type: str) -> Column:
+    return F.concat(text, F.lit(ending)).try_cast(data_type)
 
 
 def read_integer(text: Column, data_type: str = "bigint") -> Column:
     """A sign and digits, with any fraction cut off: ``12.7`` is 12; ``1e2`` and overflows are null."""
-    # Text that starts and ends with a digit has no padding, so the cast alone judges it correctly.
-    # That spares nearly all values the regular expression, which costs several times the cast.
-    unpadded = (text >= "0") & (text < ":") & F.substring(text, -1, 1).isin(*"0123456789")
+    tenfold = _cast_with_ending(text, "0", "bigint")
     return F.coalesce(
-        F.when(unpadded, text.try_cast(data_type)),
-        F.when(text.rlike(_INTEGER), F.substring_index(text, ".", 1).try_cast(data_type)),
-    )
+        F.when(_starts_with_digit(text), F.call_function("div", tenfold, F.lit(10))),
+        F.when(text.rlike(_INTEGER), F.substring_index(text, ".", 1).try_cast("bigint")),
+    ).try_cast(data_type)
 
 
 def read_amount(text: Column) -> Column:
     """A finite decimal number with optional sign, point and exponent, as the nearest double."""
+    # Anything shorter than a time is finite without an exponent. Times are kept out because a failed cast is slow.
+    is_ordinary = _starts_with_digit(text) & (F.octet_length(text) < _TIME_LENGTH)
     number = text.try_cast("double")
-    finite = text.rlike(_PLAIN_AMOUNT) | (text.rlike(_AMOUNT) & (F.abs(number) <= sys.float_info.max))
-    return F.when(finite, number)
+    return F.coalesce(
+        F.when(is_ordinary, _cast_with_ending(text, "e0", "double")),
+        F.when(text.rlike(_AMOUNT) & (F.abs(number) <= sys.float_info.max), number),
+    )
 
 
 def read_time(text: Column) -> Column:
     """A real ``yyyy-MM-dd HH:mm:ss``, where ``T`` may stand for the space, without a time zone."""
-    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
+    # After a year of four digits, only two digits in every other part make up the full length.
+    is_ordinary = _starts_with_digit(text, "1") & (F.instr(text, "-") == 5) & (F.octet_length(text) == _TIME_LENGTH)
+    return F.coalesce(
+        F.when(is_ordinary, _cast_with_ending(text, ".0", "timestamp_ntz")),
+        F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz")),
+    )
 
 
 @cache

@@ -76,7 +76,8 @@ def trailing_totals(
 def _busy_keys(timed: DataFrame, key: str, busy_key_rows: int, block_rows: int) -> DataFrame:
     *longer, shortest = map(micros, _BLOCK_LENGTHS)
     span = F.max("at") - F.min("at") + 1
-    small_enough = [F.when(F.count("*") * F.least(length / span, F.lit(1.0)) <= block_rows, length) for length in longer]
+    rows_per_block = {length: F.count("*") * F.least(length / span, F.lit(1.0)) for length in longer}
+    small_enough = [F.when(n_rows <= block_rows, length) for length, n_rows in rows_per_block.items()]
     return (
         timed.groupBy(key)
         .agg(F.count("*").alias("n_rows"), F.coalesce(*small_enough, F.lit(shortest)).alias("block_length"))

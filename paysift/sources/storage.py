@@ -12,7 +12,6 @@ from contextlib import contextmanager
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 REPLACED_FOLDER = "_replaced"
@@ -83,17 +82,10 @@ class Storage:
         if not system.rename(location, self._path(str(target))):
             raise OSError(f"Could not rename {source} to {target}")
 
-    def replace_file(self, source: str, target: str) -> None:
-        """Rename a file over another in one step, so that readers see the old one or the new one."""
-        files = self._jvm.org.apache.hadoop.fs
-        system, location = self._open(source)
-        overwrite = SparkContext._gateway.new_array(files.Options.Rename, 1)
-        overwrite[0] = files.Options.Rename.OVERWRITE
-        context = files.FileContext.getFileContext(system.getUri(), self._configuration)
-        context.rename(location, self._path(str(target)), overwrite)
-
     def set_aside(self, path: str) -> None:
         """Free a name without deleting anything: what has it moves to the hidden folder ``_replaced`` beside it."""
+        if not self.exists(path):
+            return
         folder, _, name = str(path).rpartition("/")
         self.make_folder(join_path(folder, REPLACED_FOLDER))
         self.rename(path, join_path(folder, REPLACED_FOLDER, f"{name}.{uuid.uuid4().hex[:8]}"))

@@ -1,11 +1,11 @@
-"""Copying raw files from one store to another."""
+"""Writing raw text files, and copying them from one store to another."""
 
 import logging
-import uuid
+from collections.abc import Collection
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from paysift.schema import SOURCE
+from paysift.schema import LINE, SOURCE
 from paysift.sources.storage import Storage, join_path
 from paysift.sources.text import PARTS_MARKER, file_sizes, read_lines
 
@@ -14,52 +14,50 @@ log = logging.getLogger(__name__)
 _COMPRESSED = (".gz", ".bz2", ".lz4", ".snappy", ".deflate", ".zst")
 
 
-def copy_files(spark: SparkSession, source: str, destination: str) -> list[str]:
-    """Copy the text files in ``source`` to ``destination`` under their own names, and return the names.
+def write_lines(lines: DataFrame, folder: str, expected: Collection[str] = ()) -> None:
+    """Write each ``source_file``'s lines to a text file of that name, in one job and without a shuffle.
 
-    All files are copied in one Spark job without a shuffle, and each then appears by a single rename.
-    A file that several tasks shared becomes a folder of parts. A file of the same name is replaced;
-    if either copy is in parts, the old one is kept under ``_replaced`` rather than deleted.
+    Each file appears by a single rename. One whose lines lie in several tasks becomes a folder of
+    parts. A file of the same name is replaced, and kept under ``_replaced`` rather than deleted.
+    If one of the ``expected`` files has no lines, ``OSError`` is raised and nothing is replaced.
     """
+    storage = Storage(lines.sparkSession)
+    with storage.staging_folder(folder) as staging:
+        lines.select(SOURCE, LINE).write.partitionBy(SOURCE).text(staging, compression="none")
+        written = storage.partitions(staging)
+        if lost := sorted(set(expected) - written.keys()):
+            raise OSError(f"No lines could be read from {', '.join(lost)}")
+        for name, partition in written.items():
+            finished = _as_one_file(storage, join_path(staging, partition))
+            storage.set_aside(join_path(folder, name))
+            storage.rename(finished, join_path(folder, name))
+
+
+def copy_files(spark: SparkSession, source: str, destination: str) -> list[str]:
+    """Copy the text files in ``source`` to ``destination`` by :func:`write_lines`, and return their names."""
     storage = Storage(spark)
     sizes = file_sizes(spark, source)
-    names = list(sizes)
     if storage.qualified(source) == storage.qualified(destination):
         raise ValueError(f"Cannot copy {source} onto itself")
-    if compressed := [name for name in names if name.endswith(_COMPRESSED)]:
+    if compressed := [name for name in sizes if name.endswith(_COMPRESSED)]:
         raise ValueError(f"Only uncompressed text can be copied line by line, not {', '.join(compressed)}")
 
     storage.make_folder(destination)
-    existing = {entry.name: entry for entry in storage.entries(destination)}
-    with storage.staging_folder(destination) as staging:
-        # Splitting at line feeds alone leaves carriage returns as they are.
-        lines = read_lines(spark, [join_path(source, name) for name in names], lineSep="\n")
-        lines.write.partitionBy(SOURCE).text(staging, compression="none")
-        written = storage.partitions(staging)
-        if lost := [name for name in names if sizes[name] and name not in written]:
-            raise OSError(f"No lines could be read from {', '.join(lost)}")
-        for name in names:
-            copy, in_parts = _finished_copy(storage, staging, written.get(name))
-            target = join_path(destination, name)
-            if name in existing and not (in_parts or existing[name].is_folder):
-                storage.replace_file(copy, target)
-                continue
-            if name in existing:
-                storage.set_aside(target)
-            storage.rename(copy, target)
-    log.info("Copied %d files from %s to %s", len(names), source, destination)
-    return names
-
-
-def _finished_copy(storage: Storage, staging: str, partition: str | None) -> tuple[str, bool]:
-    """The staged file or folder that holds one file's lines, and whether it is a folder."""
-    if partition is None:
-        empty = join_path(staging, uuid.uuid4().hex)
-        storage.create_marker(empty)
-        return empty, False
-    folder = join_path(staging, partition)
+    with_lines = [name for name, size in sizes.items() if size]
+    # Splitting at line feeds alone leaves carriage returns as they are.
+    lines = read_lines(spark, [join_path(source, name) for name in with_lines], lineSep="\n")
+    write_lines(lines, destination, with_lines)
+    for empty in sizes.keys() - with_lines:
+        storage.set_aside(join_path(destination, empty))
+        storage.create_marker(join_path(destination, empty))
+    log.info("Copied %d files from %s to %s", len(sizes), source, destination)
+    return list(sizes)
+
+
+def _as_one_file(storage: Storage, folder: str) -> str:
+    """The only part in ``folder``, or else the folder itself, marked as a file in parts."""
     parts = storage.entries(folder)
     if len(parts) == 1:
-        return join_path(folder, parts[0].name), False
+        return join_path(folder, parts[0].name)
     storage.create_marker(join_path(folder, PARTS_MARKER))
-    return folder, True
+    return folder

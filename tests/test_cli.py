@@ -1,11 +1,15 @@
 """The commands reach their jobs."""
 
+from datetime import datetime
+
 import pytest
 
 from paysift.cli import main
+from paysift.jobs.deliveries import KeyedTransactions
 from paysift.plans.catalog import reports
 from paysift.sources.versioned import VersionedTable
 from tests.awkward import line, write_files
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -41,6 +45,24 @@ def test_backfill(run, raw_folder, tmp_path):
     assert "|a.parquet|91|" in summary.replace(" ", "")
 
 
+def test_files_that_are_sent_again(spark, run, tmp_path):
+    originals = write_files(tmp_path / "first", {"a.txt": [line(1, amount=10), line(2, amount=20)]})
+    resent = write_files(tmp_path / "again", {"a.txt": [line(2, amount=25)]})
+    for delivery in (["--input", resent, "--delivered-at", "2024-02-01T10:00"], ["--input", originals]):
+        run("replace", *delivery, "--table", tmp_path / "files")
+        run("merge", *delivery, "--folder", tmp_path / "ids")
+
+    columns, corrected = ["transaction_id", "tx_amount", "delivered_at"], (2, 25.0, datetime(2024, 2, 1, 10))
+    assert_same_rows(VersionedTable(spark, tmp_path / "files").read().select(columns), [corrected])
+    assert_same_rows(KeyedTransactions(spark, tmp_path / "ids").read().select(columns), [(1, 10.0, None), corrected])
+
+
+def test_quarantine_and_monthly(run, tmp_path):
+    folder = write_files(tmp_path / "raw", {"a.txt": ["banner", line(1), line(2)]})
+    assert "|not_a_record|1|" in run("quarantine", "--input", folder, "--output", tmp_path / "q").replace(" ", "")
+    assert "|2|1|85.0|" in run("monthly", "--input", folder, "--table", tmp_path / "m").replace(" ", "")
+
+
 def test_train_then_score_files_and_the_feed(spark, run, raw_folder, awkward_dir, tmp_path):
     model = tmp_path / "m" / "model.json"
     run("train", "baseline", "--tables", awkward_dir, "--output", model.parent)
