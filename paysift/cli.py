@@ -9,12 +9,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.jobs import deliveries, exports
+from paysift.jobs import deliveries, exports, run_history
 from paysift.jobs.backfill import backfill
 from paysift.jobs.cleaning_run import clean_files
 from paysift.jobs.inspection import profile_folder
 from paysift.models.backtest import monthly_backtest
 from paysift.models.baseline import score_raw_records, train_baseline
+from paysift.models.history import compare_with_history
 from paysift.models.search import random_search
 from paysift.operators.cleaning import Trim
 from paysift.operators.parsing import parse_records
@@ -25,7 +26,12 @@ from paysift.sources.transfer import copy_files
 from paysift.streaming import alerts, bursts, latest, monitors, outcomes, scoring
 from paysift.streaming.refresh import refresh_clean_table
 
-_TRAININGS = {"baseline": train_baseline, "search": random_search, "backtest": monthly_backtest}
+_TRAININGS = {
+    "baseline": train_baseline,
+    "search": random_search,
+    "backtest": monthly_backtest,
+    "history": compare_with_history,
+}
 
 # Each streaming job, and the tables that it reads.
 _STREAMS = {
@@ -50,6 +56,16 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run.report()
 
 
+def _current(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store each file's most recent snapshot as one table."""
+    write_table(run_history.current_records(spark, args.runs), args.output)
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show what the newest run changed in each file's records."""
+    return run_history.latest_changes(spark, args.runs)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the raw files that are new since the last refresh to the clean table."""
     refresh_clean_table(spark, args.input, args.table, args.progress, _trim(args))
@@ -97,7 +113,7 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Train, tune or backtest the baseline, and save the models with their report."""
+    """Train, tune or backtest the baseline, or compare it with the history model, and save the results."""
     return _TRAININGS[args.method](read_table(spark, args.tables, "payments"), args.output)
 
 
@@ -149,8 +165,8 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--no-trim", action="store_true", help="keep every clean record")
         return sub
 
-    raw, tables = "folder of raw files", "folder of input tables"
-    clean = command(_clean, trims=True, input=raw, output="folder that holds the runs")
+    raw, tables, runs = "folder of raw files", "folder of input tables", "folder that holds the runs"
+    clean = command(_clean, trims=True, input=raw, output=runs)
     clean.add_argument("--files", nargs="+", help="the names to clean; by default all in the folder")
     clean.add_argument(
         "--run-time",
@@ -159,6 +175,8 @@ def _parser() -> argparse.ArgumentParser:
         help="labels the run; a retry must give the same time",
     )
     clean.add_argument("--resume", action="store_true", help="do nothing, instead of failing, if the run is finished")
+    command(_current, runs=runs, output="the Parquet table to create")
+    command(_changes, runs=runs)
     command(_refresh, trims=True, input=raw, table="the clean table", progress="folder for saved progress")
     command(_backfill, trims=True, source=raw, working="folder to stage and clean in", published="folder to publish to")
     for loading in (

@@ -79,7 +79,7 @@ class CleaningRun:
     def __init__(self, spark: SparkSession, output_folder: str, run_time: datetime):
         self.spark = spark
         self._snapshot = RunSnapshot(spark, output_folder, run_time)
-        self.folder = self._snapshot.folder
+        self.folder, self.run_time = self._snapshot.folder, self._snapshot.run_time
         self._progress = join_path(self.folder, "_progress")
         self._report = join_path(self.folder, "_report.json")
         self._storage = Storage(spark)
@@ -95,9 +95,10 @@ class CleaningRun:
         """:meth:`outcomes` as a table."""
         return local_table(self.spark, self.outcomes(), _REPORT_SCHEMA)
 
-    def rows(self) -> DataFrame:
-        """The records of the finished files. Whatever a stopped attempt left half written is not read."""
-        return self._read([outcome.source_file for outcome in self.outcomes() if outcome.rows_out])
+    def rows(self, names: Iterable[str] | None = None) -> DataFrame:
+        """The records of all finished files, or of those among ``names``. Half-written files are not read."""
+        stored = {outcome.source_file for outcome in self.outcomes() if outcome.rows_out}
+        return self._read(sorted(stored if names is None else stored.intersection(names)))
 
     def totals(self) -> DataFrame:
         """Each stored file's number of records and total amount, and the attempt that wrote it."""

@@ -13,6 +13,13 @@ from paysift.sources.text import stem_of
 
 STEM = "source"
 
+_LABEL = "%Y%m%dT%H%M%S"
+
+
+def run_times(spark: SparkSession, output_folder: str) -> list[datetime]:
+    """The times of the runs that have begun to write to the folder, in order."""
+    return sorted(datetime.strptime(label, _LABEL) for label in Storage(spark).partitions(output_folder, "run_id"))
+
 
 class RunSnapshot:
     """What one run stores. Other runs in the same output folder are never touched.
@@ -24,7 +31,8 @@ class RunSnapshot:
         if run_time.tzinfo is not None:
             run_time = run_time.astimezone(timezone.utc)
         self.spark = spark
-        self.folder = join_path(output_folder, f"run_id={run_time:%Y%m%dT%H%M%S}")
+        self.run_time = run_time.replace(microsecond=0, tzinfo=None)
+        self.folder = join_path(output_folder, f"run_id={run_time:{_LABEL}}")
 
     def _writer(self, clean: DataFrame) -> DataFrameWriter:
         return clean.select(stem_of(F.col(SOURCE)).alias(STEM), *CLEAN_COLUMNS).write.partitionBy(STEM)

@@ -105,11 +105,12 @@ class Storage:
             system, location = self._open(folder)
             system.delete(location, True)
 
-    def partitions(self, folder: str) -> dict[str, str]:
+    def partitions(self, folder: str, column: str = "") -> dict[str, str]:
         """The ``column=value`` folders that a partitioned write left in ``folder``, by value."""
         if not self.exists(folder):
             return {}
-        names = [entry.name for entry in self.entries(folder) if entry.is_folder]
+        prefix = column and f"{column}="
+        names = [entry.name for entry in self.entries(folder) if entry.is_folder and entry.name.startswith(prefix)]
         return {unquote(name.partition("=")[2]): name for name in names}
 
     def create_document(self, path: str, content: Any) -> None:

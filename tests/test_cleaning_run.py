@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from paysift import Trim, clean_files, clean_transactions
 from paysift.jobs.backfill import backfill
 from paysift.jobs.cleaning_run import CleaningRun, UnreadableFilesError
+from paysift.jobs.run_history import current_records, latest_changes
 from paysift.operators.parsing import parse_records
 from paysift.schema import CLEAN_COLUMNS
 from paysift.sources.runs import RunSnapshot
@@ -125,3 +126,20 @@ def test_the_backfill_publishes_one_dataset_per_file_and_overwrites_none(spark,
         with pytest.raises(FileExistsError, match="a.parquet"):
             backfill(spark, raw_folder, working, target)
     assert fingerprint(tmp_path) == before
+
+
+def test_readers_get_each_file_from_the_last_finished_run_that_wrote_it(spark, tmp_path):
+    output, times = tmp_path / "out", [RUN_TIME + timedelta(hours=5 * no) for no in range(3)]
+    with pytest.raises(FileNotFoundError, match="No finished run"):
+        current_records(spark, output)
+
+    first = {"a.txt": [line(1), line(2)], "b.txt": [line(3)], "c.txt": [line(4)]}
+    second = {"a.txt": [line(2), line(5), line(5)], "b.txt": ["# export failed"]}
+    for time, files in zip(times, (first, second)):
+        clean_files(spark, write_files(tmp_path / f"raw-{time:%H}", files), None, output, time, trim=None)
+    CleaningRun(spark, output, times[2]).attempt(write_files(tmp_path / "unfinished", {"c.txt": [line(6)]}), None)
+    (output / "notes").mkdir()
+
+    expected = [(times[1], "a.txt", no) for no in (2, 5, 5)] + [(times[0], "b.txt", 3), (times[0], "c.txt", 4)]
+    assert_same_rows(current_records(spark, output).select("run_time", "source_file", "transaction_id"), expected)
+    assert_same_rows(latest_changes(spark, output), [("a.txt", times[1], times[0], 1, 2, 1)])

@@ -26,12 +26,16 @@ def raw_folder(tmp_path):
     return write_files(tmp_path / "raw", {"a.txt": [line(amount=n) for n in range(1, 101)]})
 
 
-def test_clean(run, raw_folder, tmp_path):
+def test_clean_and_read_the_runs(spark, run, raw_folder, tmp_path):
     command = ["clean", "--input", raw_folder, "--output", tmp_path / "runs", "--run-time", "2024-02-01T10:00"]
     report = run(*command, "--files", "a.txt", "b.txt", "--trim", 0.1, 0.9).replace(" ", "")
     assert "|a.txt|ok|100|81|1|" in report and "|b.txt|missing_or_empty|" in report
     assert run(*command, "--resume").replace(" ", "") == report
 
+    assert "|NULL|0|81|0|" in run("changes", "--runs", tmp_path / "runs").replace(" ", "")
+    run("current", "--runs", tmp_path / "runs", "--output", tmp_path / "current")
+    assert spark.read.parquet(str(tmp_path / "current")).count() == 81
+
 
 def test_copy_profile_and_refresh(spark, run, raw_folder, tmp_path):
     run("copy", "--source", raw_folder, "--destination", tmp_path / "inbox")

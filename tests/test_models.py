@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from paysift.functions.fraud import split_bucket
 from paysift.models import baseline
 from paysift.models.backtest import monthly_backtest
+from paysift.models.history import compare_with_history
 from paysift.models.logistic import FraudModel, TrainingSet, count_cases
 from paysift.models.search import draw_settings, random_search
 from paysift.operators.outliers import outlier_scores
@@ -146,6 +147,39 @@ def test_the_backtest_uses_no_label_younger_than_a_week(spark, awkward_dir, tmp_
     assert_same_rows(flipped, true)
 
 
+@pytest.fixture(scope="module")
+def compromised_terminals(spark):
+    """Fraud of ordinary amounts on three terminals, each for 60 days, and rows with missing or odd values."""
+    chance, start, rows = random.Random(1), datetime(2024, 3, 1), []
+    for no in range(6_000):
+        day, terminal = chance.uniform(0, 120), chance.randrange(20)
+        scenario = 2 if terminal < 3 and 20 * terminal <= day < 20 * terminal + 60 else 0
+        time = start + timedelta(days=day)
+        rows.append((no, time, chance.randrange(150), terminal, chance.uniform(30, 70), None, scenario, time))
+    rows += rows[:20]
+    rows += [(None, start, -1, 4, 50.0, None, 1, start), (6_001, None, 1, 4, 50.0, None, 1, start)]
+    rows += [(6_002, start, 1, None, -5.0, None, 0, start), (6_003, start, 1, 4, 1e9, None, None, start)]
+    return local_table(spark, rows, SCHEMAS["payments"])
+
+
+def test_history_finds_fraud_that_amounts_do_not_show(compromised_terminals, tmp_path):
+    plain, with_history = compare_with_history(compromised_terminals, tmp_path).orderBy("model_name").collect()
+    assert plain.roc_area < 0.6 and with_history.roc_area > 0.85
+    assert with_history.fraud_recall > 0.7 and with_history.false_alarm_rate < 0.07
+
+    tested = baseline.experiment_rows(compromised_terminals).where("split_name = 'test'")
+    assert {row.tp + row.fp + row.fn + row.tn for row in (plain, with_history)} == {tested.count()}
+    scored = FraudModel.load(tested.sparkSession, tmp_path / "baseline.json").score(tested).toPandas()
+    assert plain.roc_area == pytest.approx(roc_area(scored.probability, scored.tx_fraud_scenario > 0))
+
+
+def test_history_holds_no_test_labels(spark, compromised_terminals, tmp_path):
+    compare_with_history(compromised_terminals, tmp_path / "true")
+    compare_with_history(with_other_labels(compromised_terminals, split_bucket() < 2000), tmp_path / "flipped")
+    true, flipped = (FraudModel.load(spark, tmp_path / name / "history.json") for name in ("true", "flipped"))
+    assert flipped.weights == pytest.approx(true.weights, abs=1e-3)
+
+
 def test_raw_files_are_scored_whatever_is_unreadable(spark, sample_dir):
     scored = modelling.score_raw_files(spark, sample_dir)
     clean = "SELECT source_file, transaction_id, tx_amount, tx_fraud_scenario > 0 FROM clean"
