@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysift.functions.readings import read_amount, read_integer, reading
+from paysift.functions.readings import read_as, read_integer, reading
 from paysift.operators.parsing import id_text, is_record
 from paysift.operators.summaries import before_sketching, summary_rows
 from paysift.schema import LINE, RAW_FIELDS, SOURCE
@@ -40,7 +40,7 @@ def describe_fields(raw: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataF
     The alphabetical extremes are shown too. They reveal blanks and words, but say nothing about
     size: as text, ``999.92`` is greater than ``1500.00``.
     """
-    numbers = raw.withColumns({f"{field}_number": read_amount(F.col(field)) for field in fields})
+    numbers = raw.withColumns({f"{field}_number": read_as(field, "double") for field in fields})
     return summary_rows(
         numbers,
         [
@@ -63,7 +63,7 @@ def describe_fields(raw: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataF
 def field_quartiles(raw: DataFrame, accuracy: int = 20_000) -> DataFrame:
     """Quartiles of the numeric fields, from sketches whose rank is off by at most one part in ``accuracy``."""
     fields = [field for field in RAW_FIELDS if field != "tx_datetime"]
-    numbers = raw.select(*(read_amount(F.col(field)).alias(field) for field in fields))
+    numbers = raw.select(*(read_as(field, "double").alias(field) for field in fields))
     summaries = []
     for field in fields:
         quartiles = F.percentile_approx(field, [0.25, 0.5, 0.75], accuracy)

@@ -2,6 +2,7 @@
 
 import json
 import random
+import threading
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -13,7 +14,7 @@ from paysift.functions.fraud import split_bucket
 from paysift.models import baseline
 from paysift.models.backtest import monthly_backtest
 from paysift.models.history import compare_with_history
-from paysift.models.logistic import FraudModel, TrainingSet, count_cases
+from paysift.models.logistic import FraudModel, TrainingSet, count_cases, in_parallel
 from paysift.models.search import draw_settings, random_search
 from paysift.operators.outliers import outlier_scores
 from paysift.plans import definitions, fraud, inputs, live, modelling
@@ -100,6 +101,17 @@ def test_the_threshold_is_the_lowest_within_the_budget_and_ignores_test_labels(s
     assert unaffected.threshold == pytest.approx(model.threshold)
 
 
+def test_parallel_fits_keep_their_job_properties_apart(spark):
+    context, all_set = spark.sparkContext, threading.Barrier(4, timeout=60)
+
+    def set_and_read(name: str) -> str:
+        context.setLocalProperty("fit", name)
+        all_set.wait()
+        return context.getLocalProperty("fit")
+
+    assert in_parallel(spark, set_and_read, "abcd") == list("abcd")
+
+
 def test_a_seed_fixes_the_drawn_settings():
     assert draw_settings(12, seed=5) == draw_settings(12, seed=5) != draw_settings(12, seed=6)
     assert len(set(draw_settings(12, seed=5))) == 12
