@@ -4,7 +4,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from paysift.sources.scratch import shared_folder
 
@@ -28,16 +28,25 @@ def measured_checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame,
 
 
 def size_in_memory(rows: DataFrame) -> Column:
-    """An aggregate for the bytes that a flat table takes up as the build side of a hash join."""
-    size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
-    for field in rows.schema:
-        if not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"Cannot measure the nested column {field.name}")
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+    """An aggregate for the bytes that a table takes up as the build side of a hash join."""
+    size = sum((_field_size(rows[field.name], field.dataType) for field in rows.schema), F.lit(_BYTES_PER_ROW))
     return F.coalesce(F.sum(size), F.lit(0))
 
 
+def _field_size(value: Column, kind: DataType) -> Column:
+    fixed = F.lit(_BYTES_PER_FIELD).cast("bigint")
+    if isinstance(kind, (StringType, BinaryType)):
+        return fixed + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_field_size(value[field.name], field.dataType) for field in kind), fixed * 2)
+    if isinstance(kind, ArrayType):
+        elements = F.aggregate(value, fixed, lambda size, element: size + _field_size(element, kind.elementType))
+        return fixed + F.coalesce(elements, F.lit(0))
+    if isinstance(kind, AtomicType):
+        return fixed
+    raise TypeError(f"Cannot measure a column of type {kind.simpleString()}")
+
+
 def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     """Whether a table of this :func:`size_in_memory` may be sent to every executor."""
     return size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
