@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from paysift.functions.fraud import is_fraud
 from paysift.functions.times import month_of
 from paysift.models.baseline import REPORT_FILE
-from paysift.models.logistic import FEATURES, TrainingSet, count_cases, in_parallel, logistic, with_features
+from paysift.models.logistic import FEATURES, TrainingSet, count_cases, logistic, with_features
 from paysift.operators.features import LABEL_DELAY
 from paysift.operators.lookups import lookup
-from paysift.sources.storage import Storage, join_path
+from paysift.sources.storage import Storage, in_parallel, join_path
 from paysift.sources.tables import local_table
 
 log = logging.getLogger(__name__)

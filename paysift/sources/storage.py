@@ -7,14 +7,23 @@ documents pass through here; rows are always read and written by Spark tasks.
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, TypeVar
 from urllib.parse import unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 REPLACED_FOLDER = "_replaced"
+# Written last into a folder, it says that all of the folder's data have arrived.
+SUCCESS_MARKER = "_SUCCESS"
+
+_THREADS = 8
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 
 class Entry(NamedTuple):
@@ -35,6 +44,20 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
+def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Work on several items side by side, where each mostly waits for a store or for a small Spark job.
+
+    After a failure, the items that have not begun are dropped.
+    """
+    pool = ThreadPoolExecutor(_THREADS)
+    try:
+        # Each wrapper holds one copy of Spark's job properties, which threads must not share.
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in running]
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 class Storage:
     """The file systems of one Spark session."""
 
@@ -68,11 +91,17 @@ class Storage:
         found = (Entry(s.getPath().getName(), s.getLen(), s.isDirectory()) for s in system.listStatus(location))
         return sorted(entry for entry in found if not entry.name.startswith((".", "_")))
 
-    def last_match(self, folder: str, pattern: str) -> str | None:
-        """The greatest name in ``folder`` that matches a wildcard pattern."""
-        system, location = self._open(join_path(literal_path(folder), pattern))
-        matches = system.globStatus(location)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def files_below(self, folder: str) -> Iterator[tuple[str, int, int]]:
+        """Every file at any depth, hidden ones too: its path within ``folder``, size, and milliseconds since 1970."""
+        system, location = self._open(folder)
+        prefix_length = len(system.makeQualified(location).toString().rstrip("/")) + 1
+        pending = [location]
+        while pending:
+            for status in system.listStatus(pending.pop()):
+                if status.isDirectory():
+                    pending.append(status.getPath())
+                else:
+                    yield status.getPath().toString()[prefix_length:], status.getLen(), status.getModificationTime()
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken yet."""
@@ -90,6 +119,15 @@ class Storage:
         self.make_folder(join_path(folder, REPLACED_FOLDER))
         self.rename(path, join_path(folder, REPLACED_FOLDER, f"{name}.{uuid.uuid4().hex[:8]}"))
 
+    def put_in_place(self, staged: str, target: str, marker: Any) -> None:
+        """Rename a finished folder to ``target``, whatever lay there, and then mark it as complete."""
+        self.set_aside(target)
+        self.rename(staged, target)
+        self.create_document(join_path(target, SUCCESS_MARKER), marker)
+
+    def is_complete(self, folder: str) -> bool:
+        return self.exists(join_path(folder, SUCCESS_MARKER))
+
     def create_marker(self, path: str) -> None:
         """Create an empty file."""
         system, location = self._open(path)
@@ -115,20 +153,27 @@ class Storage:
 
     def create_document(self, path: str, content: Any) -> None:
         """Write a new JSON file that appears whole or not at all."""
+        self.create_file(path, json.dumps(content, indent=1).encode())
+
+    def read_document(self, path: str) -> Any:
+        return json.loads(self.read_bytes(path))
+
+    def create_file(self, path: str, content: bytes) -> None:
+        """Write a new small file that appears whole or not at all."""
         folder, _, name = str(path).rpartition("/")
         draft = join_path(folder or ".", f".{name}.{uuid.uuid4().hex}")
         system, location = self._open(draft)
         stream = system.create(location, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, path)
 
-    def read_document(self, path: str) -> Any:
+    def read_bytes(self, path: str) -> bytes:
         system, location = self._open(path)
         stream = system.open(location)
         try:
-            return json.loads(bytes(self._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(stream)))
+            return bytes(self._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(stream))
         finally:
             stream.close()

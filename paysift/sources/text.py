@@ -1,8 +1,4 @@
-"""Raw text files: finding them, and reading their lines together with the name of their file.
-
-A file is either a plain file or, where it was too large for one task to write, a folder of parts
-under the file's name. Hadoop tools read both alike, and so does this module.
-"""
+"""Raw text files: finding them, and reading their lines together with the name of their file."""
 
 import os
 from collections.abc import Iterable
@@ -15,11 +11,6 @@ from paysift.schema import LINE, SOURCE
 from paysift.sources.storage import Storage, join_path, literal_path
 from paysift.sources.tables import ANY_FILE_AGE, SCHEMAS, local_table
 
-# Tells a file in parts from an ordinary folder.
-PARTS_MARKER = "_PARTS"
-
-_PART_PREFIX = "part-"
-
 
 def stem_of(name: Column) -> Column:
     """A file name without its extension."""
@@ -28,16 +19,8 @@ def stem_of(name: Column) -> Column:
 
 
 def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The size in bytes of each file in ``folder``, by name. Other folders and hidden files are left out."""
-    storage = Storage(spark)
-    sizes = {}
-    for entry in storage.entries(folder):
-        path = join_path(folder, entry.name)
-        if not entry.is_folder:
-            sizes[entry.name] = entry.size_bytes
-        elif storage.exists(join_path(path, PARTS_MARKER)):
-            sizes[entry.name] = sum(part.size_bytes for part in storage.entries(path))
-    return sizes
+    """The size in bytes of each file in ``folder``, by name. Folders and hidden files are left out."""
+    return {entry.name: entry.size_bytes for entry in Storage(spark).entries(folder) if not entry.is_folder}
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,25 +54,16 @@ def folder_name() -> Column:
     return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
 
 
-def _base_name(path: str) -> str:
-    return str(path).rstrip("/").rpartition("/")[2]
-
-
-def _named_lines(text: DataFrame, is_plain_file: Column) -> DataFrame:
-    """``is_plain_file`` tells a file that merely has the name of a part from a real part."""
-    file_name = F.col("_metadata.file_name")
-    name = F.when(file_name.startswith(_PART_PREFIX) & ~is_plain_file, folder_name()).otherwise(file_name)
-    return text.select(decoded(name).alias(SOURCE), F.col("value").alias(LINE))
+def _named_lines(text: DataFrame) -> DataFrame:
+    return text.select(decoded(F.col("_metadata.file_name")).alias(SOURCE), F.col("value").alias(LINE))
 
 
 def read_lines(spark: SparkSession, paths: str | os.PathLike | Iterable[str], **options: str) -> DataFrame:
-    """Every line of one or more text files, in a single scan that splits large files between tasks."""
+    """Every line of some text files or folders of them, in a single scan that splits large files between tasks."""
     paths = [paths] if isinstance(paths, (str, os.PathLike)) else list(paths)
     if not paths:
         return local_table(spark, [], SCHEMAS["tx_lines"])
-    named_like_parts = [name for name in map(_base_name, paths) if name.startswith(_PART_PREFIX)]
-    text = spark.read.options(**options).text([literal_path(path) for path in paths])
-    return _named_lines(text, decoded(F.col("_metadata.file_name")).isin(named_like_parts))
+    return _named_lines(spark.read.options(**options).text([literal_path(path) for path in paths]))
 
 
 def read_folder(spark: SparkSession, folder: str, names: Iterable[str] | None = None) -> DataFrame:
@@ -106,5 +80,4 @@ def read_transactions(spark: SparkSession, paths: str | os.PathLike | Iterable[s
 
 def stream_lines(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
     """The lines of the files that arrive in ``folder``. A batch always holds whole files."""
-    text = spark.readStream.options(**ANY_FILE_AGE).text(join_path(literal_path(folder), pattern))
-    return _named_lines(text, decoded(folder_name()) == _base_name(Storage(spark).qualified(folder)))
+    return _named_lines(spark.readStream.options(**ANY_FILE_AGE).text(join_path(literal_path(folder), pattern)))

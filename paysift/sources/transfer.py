@@ -1,4 +1,7 @@
-"""Writing raw text files, and copying them from one store to another."""
+"""Writing raw text files, and copying them from one store to another.
+
+A plain file has one writer, so the work is spread by file: each is streamed by a task of its own.
+"""
 
 import logging
 from collections.abc import Collection
@@ -6,37 +9,32 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from paysift.schema import LINE, SOURCE
-from paysift.sources.storage import Storage, join_path
-from paysift.sources.text import PARTS_MARKER, file_sizes, read_lines
+from paysift.sources.storage import Storage, in_parallel, join_path
+from paysift.sources.text import file_sizes, read_lines
 
 log = logging.getLogger(__name__)
 
 _COMPRESSED = (".gz", ".bz2", ".lz4", ".snappy", ".deflate", ".zst")
+_MOST_OPEN_FILES = 64
 
 
-def write_lines(lines: DataFrame, folder: str, expected: Collection[str] = ()) -> None:
-    """Write each ``source_file``'s lines to a text file of that name, in one job and without a shuffle.
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Write each ``source_file``'s lines, in any order, to one plain text file of that name.
 
-    Each file appears by a single rename. One whose lines lie in several tasks becomes a folder of
-    parts. A file of the same name is replaced, and kept under ``_replaced`` rather than deleted.
-    If one of the ``expected`` files has no lines, ``OSError`` is raised and nothing is replaced.
+    Each file appears by a single rename. A file of the same name is replaced, and kept under
+    ``_replaced`` rather than deleted.
     """
-    storage = Storage(lines.sparkSession)
-    with storage.staging_folder(folder) as staging:
-        lines.select(SOURCE, LINE).write.partitionBy(SOURCE).text(staging, compression="none")
-        written = storage.partitions(staging)
-        if lost := sorted(set(expected) - written.keys()):
-            raise OSError(f"No lines could be read from {', '.join(lost)}")
-        for name, partition in written.items():
-            finished = _as_one_file(storage, join_path(staging, partition))
-            storage.set_aside(join_path(folder, name))
-            storage.rename(finished, join_path(folder, name))
+    _write_files(lines.select(SOURCE, LINE).repartition(SOURCE), folder)
+
 
+def copy_files(spark: SparkSession, source: str, destination: str, names: Collection[str] | None = None) -> list[str]:
+    """Copy the text files in ``source``, or those among ``names``, with their lines in order. Returns the names.
 
-def copy_files(spark: SparkSession, source: str, destination: str) -> list[str]:
-    """Copy the text files in ``source`` to ``destination`` by :func:`write_lines`, and return their names."""
+    There is one pass and no shuffle. Earlier copies are replaced as by :func:`write_lines`. If a file
+    that has bytes yields no lines, ``OSError`` is raised and nothing is replaced.
+    """
     storage = Storage(spark)
-    sizes = file_sizes(spark, source)
+    sizes = {name: size for name, size in file_sizes(spark, source).items() if names is None or name in names}
     if storage.qualified(source) == storage.qualified(destination):
         raise ValueError(f"Cannot copy {source} onto itself")
     if compressed := [name for name in sizes if name.endswith(_COMPRESSED)]:
@@ -44,9 +42,10 @@ def copy_files(spark: SparkSession, source: str, destination: str) -> list[str]:
 
     storage.make_folder(destination)
     with_lines = [name for name, size in sizes.items() if size]
+    whole_files = _streaming_whole_files(spark, max(sizes.values(), default=0))
     # Splitting at line feeds alone leaves carriage returns as they are.
-    lines = read_lines(spark, [join_path(source, name) for name in with_lines], lineSep="\n")
-    write_lines(lines, destination, with_lines)
+    lines = read_lines(whole_files, [join_path(source, name) for name in with_lines], lineSep="\n")
+    _write_files(lines, destination, with_lines)
     for empty in sizes.keys() - with_lines:
         storage.set_aside(join_path(destination, empty))
         storage.create_marker(join_path(destination, empty))
@@ -54,10 +53,29 @@ def copy_files(spark: SparkSession, source: str, destination: str) -> list[str]:
     return list(sizes)
 
 
-def _as_one_file(storage: Storage, folder: str) -> str:
-    """The only part in ``folder``, or else the folder itself, marked as a file in parts."""
-    parts = storage.entries(folder)
-    if len(parts) == 1:
-        return join_path(folder, parts[0].name)
-    storage.create_marker(join_path(folder, PARTS_MARKER))
-    return folder
+def _streaming_whole_files(spark: SparkSession, largest_bytes: int) -> SparkSession:
+    """A session like ``spark`` that neither splits a file between tasks nor sorts rows before writing them."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        session.conf.set(name, largest_bytes + 1)
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", _MOST_OPEN_FILES)
+    return session
+
+
+def _write_files(lines: DataFrame, folder: str, expected: Collection[str] = ()) -> None:
+    """The lines of a file must all lie in one task."""
+    storage = Storage(lines.sparkSession)
+    with storage.staging_folder(folder) as staging:
+        lines.write.option("maxRecordsPerFile", 0).partitionBy(SOURCE).text(staging, compression="none")
+        written = storage.partitions(staging)
+        if lost := sorted(set(expected) - written.keys()):
+            raise OSError(f"No lines could be read from {', '.join(lost)}")
+
+        def put_in_place(name: str) -> None:
+            (part,) = storage.entries(join_path(staging, written[name]))
+            storage.set_aside(join_path(folder, name))
+            storage.rename(join_path(staging, written[name], part.name), join_path(folder, name))
+
+        in_parallel(lines.sparkSession, put_in_place, written)

@@ -17,15 +17,15 @@ def fingerprint(folder: str | Path) -> dict[str, int]:
 @contextmanager
 def stop_before_commit(number: int = 1, within: str = "") -> Iterator[None]:
     """Expects a job to fail: its ``number``-th document whose path contains ``within`` is never written."""
-    create_document, seen = Storage.create_document, []
+    create_file, seen = Storage.create_file, []
 
     def create_or_stop(storage: Storage, path: str, content) -> None:
         if within in str(path):
             seen.append(path)
             if len(seen) == number:
-                raise ConnectionError("stopped on purpose")
-        create_document(storage, path, content)
+                raise RuntimeError("stopped on purpose")
+        create_file(storage, path, content)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(Storage, "create_document", create_or_stop)
+        patch.setattr(Storage, "create_file", create_or_stop)
         yield

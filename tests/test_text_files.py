@@ -8,7 +8,7 @@ from paysift import read_transactions
 from paysift.jobs.inspection import profile_folder
 from paysift.sources.tables import local_table
 from paysift.sources.text import file_manifest, file_sizes, read_folder
-from paysift.sources.transfer import copy_files
+from paysift.sources.transfer import copy_files, write_lines
 from tests.awkward import line, write_files
 from tests.comparing import assert_same_rows
 
@@ -72,17 +72,22 @@ def test_a_copy_keeps_names_and_bytes_and_replaces_earlier_copies(spark, folder,
     assert read_folder(spark, destination, ["empty.txt", "part-one.txt"]).count() == 1
 
 
-def test_a_large_file_is_copied_by_many_tasks_and_still_reads_as_one(spark, tmp_path, configure):
+def test_a_file_of_many_splits_is_copied_as_one_plain_file(spark, tmp_path, configure):
     files = {"large.txt": [line(no) for no in range(500)], "small.txt": [line()]}
     source, destination = write_files(tmp_path / "source", files), tmp_path / "copy"
-    lines = [(name, text) for name, texts in files.items() for text in texts]
-
-    for split_size in ("4k", "4k", "128m"):
-        configure({"spark.sql.files.maxPartitionBytes": split_size})
-        copy_files(spark, source, destination)
-        assert (destination / "large.txt").is_dir() == (split_size == "4k")
-        assert file_sizes(spark, destination) == file_sizes(spark, source)
-        assert_same_rows(read_folder(spark, destination), lines)
+    configure({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.maxRecordsPerFile": 100})
+    assert read_folder(spark, source).rdd.getNumPartitions() > 5
+
+    copy_files(spark, source, destination)
+    assert visible(destination) == visible(Path(source))
+    assert spark.read.text(str(destination)).count() == read_transactions(spark, destination).count() == 501
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "4k"
+
+
+def test_scattered_lines_are_written_as_one_plain_file_each(spark, tmp_path, many_tasks):
+    write_lines(local_table(spark, LINES, "source_file string, raw_line string").repartition(5), tmp_path / "out")
+    assert file_sizes(spark, tmp_path / "out").keys() == {name for name, _ in LINES}
+    assert_same_rows(read_folder(spark, tmp_path / "out"), LINES)
 
 
 def test_impossible_copies_fail_clearly(spark, folder, tmp_path):
