@@ -3,22 +3,22 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from paysift.functions.times import day_of, month_name
 from paysift.operators.cleaning import (
     Trim,
-    bounding_amount,
     clean_transactions,
     judge_lines,
+    sketch_amounts,
     sketched_bounds,
     trim_amount_outliers,
+    within_bounds,
 )
-from paysift.operators.lookups import checkpoint, lookup
-from paysift.operators.summaries import before_sketching
+from paysift.operators.lookups import lookup
 from paysift.schema import CLEAN_COLUMNS, LINE, SOURCE
-from paysift.sources.storage import join_path
+from paysift.sources.storage import Storage, join_path, literal_path
 from paysift.sources.tables import write_table
 from paysift.sources.versioned import Partitioning, VersionedTable
 
@@ -40,15 +40,33 @@ class Validated(NamedTuple):
 def quarantine(lines: DataFrame, folder: str) -> Validated:
     """Store the clean records as typed rows, and all other lines with the reason for rejecting them.
 
-    Raises ``RuntimeError`` if the stored rows do not add up to the input.
+    The lines are read and parsed once. Raises ``RuntimeError`` if the stored rows do not add up to them.
     """
-    judged = judge_lines(lines)
+    spark, storage, read = lines.sparkSession, Storage(lines.sparkSession), Observation()
+    columns = {"accepted": [SOURCE, *CLEAN_COLUMNS], "quarantine": [SOURCE, LINE, "reason"]}
+    if taken := [name for name in columns if storage.exists(join_path(folder, name))]:
+        raise FileExistsError(f"Refusing to overwrite {', '.join(taken)} in {folder}")
     is_clean = F.col("reason").isNull()
+    judged = judge_lines(lines.observe(read, F.count("*").alias("n_lines"))).select(
+        F.when(is_clean, "accepted").otherwise("quarantine").alias("table"),
+        SOURCE,
+        *(F.when(is_clean, F.col(name)).alias(name) for name in CLEAN_COLUMNS),
+        F.when(~is_clean, F.col(LINE)).alias(LINE),
+        "reason",
+    )
+    with storage.staging_folder(folder) as staging:
+        judged.write.partitionBy("table").parquet(staging)
+        for name, own in columns.items():
+            if not storage.exists(staged := join_path(staging, f"table={name}")):
+                judged.select(*own).limit(0).write.parquet(staged)
+            storage.rename(staged, join_path(folder, name))
     stored = Validated(
-        write_table(judged.where(is_clean).select(SOURCE, *CLEAN_COLUMNS), join_path(folder, "accepted")),
-        write_table(judged.where(~is_clean).select(SOURCE, LINE, "reason"), join_path(folder, "quarantine")),
+        *(
+            spark.read.schema(judged.select(*own).schema).parquet(literal_path(join_path(folder, name)))
+            for name, own in columns.items()
+        )
     )
-    n_lines, n_accepted, n_rejected = lines.count(), stored.accepted.count(), stored.rejected.count()
+    n_lines, n_accepted, n_rejected = read.get["n_lines"], stored.accepted.count(), stored.rejected.count()
     if n_accepted + n_rejected != n_lines:
         raise RuntimeError(f"{n_accepted} accepted and {n_rejected} rejected lines do not add up to {n_lines}")
     log.info("Accepted %d and rejected %d of %d lines", n_accepted, n_rejected, n_lines)
@@ -78,19 +96,16 @@ def monthly_totals(stored: DataFrame) -> DataFrame:
 def compare_approximate_trims(raw: DataFrame, output_path: str) -> DataFrame:
     """Store what the tight approximate bounds keep, and report each file's bounds and yield per setting."""
     per_setting = [
-        F.struct(F.lit(name).alias("setting"), *sketched_bounds("amount", trim)) for name, trim in TRIM_SETTINGS.items()
+        F.struct(F.lit(name).alias("setting"), *sketched_bounds(trim)) for name, trim in TRIM_SETTINGS.items()
     ]
     # A sketch depends on the order in which it is merged, so the bounds are fixed before they are used twice.
-    bounds = checkpoint(
-        before_sketching(raw.select(SOURCE, bounding_amount().alias("amount")))
-        .groupBy(SOURCE)
-        .agg(F.count("amount").alias("n_amounts"), F.array(*per_setting).alias("settings"))
+    bounds = lookup(
+        sketch_amounts(raw, min(trim.relative_error for trim in TRIM_SETTINGS.values()))
         .where(F.col("n_amounts") > 0)
-        .select(SOURCE, "n_amounts", F.inline("settings"))
+        .select(SOURCE, "n_amounts", F.inline(F.array(*per_setting)))
     )
     clean = clean_transactions(raw)
     write_table(trim_amount_outliers(clean, bounds.where(F.col("setting") == "tight")), output_path)
 
-    within = F.col("tx_amount").between(F.col("lower_amount"), F.col("upper_amount"))
-    kept = clean.join(lookup(bounds), SOURCE).groupBy(SOURCE, "setting").agg(F.count_if(within).alias("n_kept"))
+    kept = clean.join(bounds, SOURCE).groupBy(SOURCE, "setting").agg(F.count_if(within_bounds()).alias("n_kept"))
     return bounds.join(kept, [SOURCE, "setting"], "left").fillna(0, ["n_kept"])

@@ -5,7 +5,6 @@ placeholder for unknown ones. Trimming then *keeps* the clean records whose amou
 quantiles of their own file. Neither shuffles the records.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,7 @@ from paysift.functions.readings import clean_reading
 from paysift.operators.lookups import lookup
 from paysift.operators.parsing import split_fields, with_columns_once
 from paysift.operators.quantiles import quantile_rank, values_at_ranks
-from paysift.operators.summaries import before_sketching
+from paysift.operators.summaries import FINEST_RANK_ERROR, merged_sketches, quantile_of, quantile_sketch
 from paysift.schema import CLEAN_TYPES, RAW_ID, REDUNDANT_FIELDS, SOURCE, UNKNOWN_CUSTOMER
 
 _FILTERED_FIELDS = ("customer_id", "tx_amount")
@@ -87,33 +86,50 @@ def amount_bounds(raw: DataFrame, trim: Trim = Trim()) -> DataFrame:
     """Each file's ``lower_amount`` and ``upper_amount``, with its numbers of records and of amounts.
 
     The bounds are amounts that occur in the file. They are null if it has no amount that counts.
+    The table is computed at once and is ready to be joined, as by :func:`lookup`.
     """
-    if trim.relative_error:
-        amounts = before_sketching(raw.select(SOURCE, bounding_amount().alias("amount")))
-        return amounts.groupBy(SOURCE).agg(
-            F.count("*").alias("n_records"), F.count("amount").alias("n_amounts"), *sketched_bounds("amount", trim)
-        )
+    if trim.relative_error >= FINEST_RANK_ERROR:
+        sketched = sketch_amounts(raw, trim.relative_error)
+        return lookup(sketched.select(SOURCE, "n_records", "n_amounts", *sketched_bounds(trim)))
     ranks = {"lower_amount": quantile_rank(trim.lower), "upper_amount": quantile_rank(trim.upper)}
     return values_at_ranks(raw, [SOURCE], bounding_amount(), ranks).withColumnsRenamed(
         {"n_rows": "n_records", "n_values": "n_amounts"}
     )
 
 
-def sketched_bounds(amount: str, trim: Trim) -> list[Column]:
-    """Aggregates ``lower_amount`` and ``upper_amount`` from one quantile sketch."""
-    both = F.percentile_approx(amount, [trim.lower, trim.upper], math.ceil(1 / trim.relative_error))
-    return [both[0].alias("lower_amount"), both[1].alias("upper_amount")]
+def sketch_amounts(raw: DataFrame, rank_error: float) -> DataFrame:
+    """Each file's ``n_records`` and ``n_amounts``, and a ``sketch`` of its amounts, from one scan."""
+    summaries = {
+        "n_records": (F.count("*"), F.sum),
+        "n_amounts": (F.count("amount"), F.sum),
+        "sketch": quantile_sketch("amount", rank_error),
+    }
+    return merged_sketches(raw.select(SOURCE, bounding_amount().alias("amount")), [SOURCE], summaries)
+
+
+def sketched_bounds(trim: Trim) -> list[Column]:
+    """``lower_amount`` and ``upper_amount`` from :func:`sketch_amounts`. A tail within the error is not cut."""
+    lower = 0.0 if trim.lower <= trim.relative_error else trim.lower
+    upper = 1.0 if 1 - trim.upper <= trim.relative_error else trim.upper
+    return [
+        quantile_of("sketch", "n_amounts", lower).alias("lower_amount"),
+        quantile_of("sketch", "n_amounts", upper).alias("upper_amount"),
+    ]
 
 
 def with_bounds(typed: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Add the bounds of its file to each record; they are null for a file without any."""
-    return typed.join(lookup(bounds.select(SOURCE, "lower_amount", "upper_amount")), SOURCE, "left")
+    """Add the :func:`amount_bounds` of its file to each record; they are null for a file without any."""
+    return typed.join(bounds.select(SOURCE, "lower_amount", "upper_amount"), SOURCE, "left")
+
+
+def within_bounds() -> Column:
+    """Whether the amount lies within the bounds that :func:`with_bounds` added, ends included."""
+    return F.col("tx_amount").between(F.col("lower_amount"), F.col("upper_amount"))
 
 
 def trim_amount_outliers(typed: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Keep the records whose amount lies within their file's bounds, ends included."""
-    within = F.col("tx_amount").between(F.col("lower_amount"), F.col("upper_amount"))
-    return with_bounds(typed, bounds).where(within).select(*typed.columns)
+    """Keep the records whose amount lies within their file's bounds."""
+    return with_bounds(typed, bounds).where(within_bounds()).select(*typed.columns)
 
 
 def clean_transactions(raw: DataFrame, trim: Trim | None = None) -> DataFrame:
@@ -138,13 +154,18 @@ def clean_transactions(raw: DataFrame, trim: Trim | None = None) -> DataFrame:
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Every line with its clean columns and the first ``reason`` to reject it, null if it is clean."""
+    return judge_records(split_fields(lines))
+
+
+def judge_records(raw: DataFrame) -> DataFrame:
+    """:func:`judge_lines` for lines that are split already."""
     before_typing = F.when(F.col("tx_datetime").isNull(), "not_a_record").when(~has_terminal(), "no_terminal")
     after_typing = (
         F.when(F.col("tx_amount").isNull(), "bad_amount")
         .when(F.col("customer_id").isNull(), "bad_customer")
         .when(F.col("customer_id") == UNKNOWN_CUSTOMER, "unknown_customer")
     )
-    fields = drop_redundant_columns(split_fields(lines)).withColumn("reason", before_typing)
+    fields = drop_redundant_columns(raw).withColumn("reason", before_typing)
     return fix_id_name(cast_columns(fields)).withColumn("reason", F.coalesce("reason", after_typing))
 
 

@@ -5,12 +5,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.bins import magnitude_bin
 from paysift.functions.readings import reading
-from paysift.operators.lookups import lookup, measured_checkpoint
+from paysift.operators.lookups import checkpoint, lookup, measured_checkpoint
 from paysift.operators.parsing import with_columns_once
 from paysift.schema import SOURCE
 
@@ -21,25 +21,31 @@ _PROGRESS = f"{_RESULT}, n_rounds int, finished boolean"
 def clip_amounts(raw: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Remove amounts more than ``deviations`` standard deviations from the mean, until none is left.
 
-    Clipping takes many rounds, but few scans. A scan reduces each file to the moments of a bounded
-    number of narrow bins, and the rounds run on those for as long as every cut falls between two bins.
-    A cut through a bin is applied to the amounts themselves by a further scan, so the result is exact.
+    The records are scanned once, into a count for each file and amount. Those are reduced to the moments
+    of a bounded number of narrow bins, and the rounds run on the bins for as long as every cut falls
+    between two. A cut through a bin is applied to the counted amounts, so the result is exact.
     """
-    amounts = (
+    amounts = checkpoint(
         with_columns_once(raw, {"amount": reading("tx_amount")})
         .where(F.col("amount").isNotNull())
-        .select(SOURCE, "amount")
+        .groupBy(SOURCE, "amount")
+        .agg(F.count("*").alias("copies"))
     )
-    amount = F.col("amount")
+    amount, copies, in_bin = F.col("amount"), F.col("copies"), Window.partitionBy(SOURCE, "bin")
     remaining = amounts.withColumns({"n_amounts": F.lit(None).cast("bigint"), "n_rounds": F.lit(0)})
     results = None
     while True:
-        bins = remaining.groupBy(SOURCE, "n_amounts", "n_rounds", magnitude_bin(amount).alias("bin")).agg(
-            F.count("*").alias("n"),
-            F.min(amount).alias("low"),
-            F.max(amount).alias("high"),
-            F.avg(amount).alias("mean"),
-            F.var_pop(amount).alias("variance"),
+        bins = (
+            remaining.withColumn("bin", magnitude_bin(amount))
+            .withColumn("share", copies / F.sum(copies).over(in_bin))
+            .withColumn("mean", F.sum(F.col("share") * amount).over(in_bin))
+            .groupBy(SOURCE, "bin", "n_amounts", "n_rounds", "mean")
+            .agg(
+                F.sum(copies).alias("n"),
+                F.min(amount).alias("low"),
+                F.max(amount).alias("high"),
+                F.sum(F.col("share") * F.pow(amount - F.col("mean"), 2)).alias("variance"),
+            )
         )
         progress, measured = measured_checkpoint(
             bins.groupBy(SOURCE).applyInArrow(_clipper(deviations), _PROGRESS), n_open=F.count_if(~F.col("finished"))

@@ -7,6 +7,7 @@ from paysift.functions.readings import read_integer
 from paysift.operators.lookups import checkpoint, lookup
 from paysift.operators.parsing import id_text, is_record, with_columns_once
 from paysift.schema import LINE, SOURCE
+from paysift.sources.tables import local_table
 
 ALL_FILES = "all"
 
@@ -26,10 +27,13 @@ def distinct_ids_per_file(lines: DataFrame) -> DataFrame:
 
 def id_uniqueness(lines: DataFrame) -> DataFrame:
     """Whether the id texts are unique in each file and, in the row named ``all``, across the files."""
-    overall = lines.where(is_record()).agg(F.lit(ALL_FILES).alias(SOURCE), *_id_counts())
+    counts = lines.where(is_record()).rollup(SOURCE).agg(*_id_counts())
+    # A rollup of nothing has no row for the total.
+    nothing = local_table(lines.sparkSession, [(None, 0, 0)], counts.schema.toNullable())
     return (
-        distinct_ids_per_file(lines)
-        .unionByName(overall)
+        counts.union(nothing)
+        .groupBy(F.coalesce(SOURCE, F.lit(ALL_FILES)).alias(SOURCE))
+        .agg(*(F.sum(name).alias(name) for name in ("n_records", "n_distinct_ids")))
         .withColumn("all_unique", F.col("n_records") == F.col("n_distinct_ids"))
     )
 

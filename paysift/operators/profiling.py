@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from paysift.functions.readings import read_as, read_integer, reading
 from paysift.operators.parsing import id_text, is_record
-from paysift.operators.summaries import before_sketching, summary_rows
+from paysift.operators.summaries import FINEST_RANK_ERROR, merged_sketches, quantile_of, quantile_sketch, summary_rows
 from paysift.schema import LINE, RAW_FIELDS, SOURCE
+from paysift.sources.tables import local_table
 
 CORRELATED_FIELDS = ("tx_amount", "tx_time_seconds", "tx_time_days", "tx_fraud", "tx_fraud_scenario")
 
@@ -60,23 +61,20 @@ def describe_fields(raw: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataF
     )
 
 
-def field_quartiles(raw: DataFrame, accuracy: int = 20_000) -> DataFrame:
-    """Quartiles of the numeric fields, from sketches whose rank is off by at most one part in ``accuracy``."""
+def field_quartiles(raw: DataFrame, rank_error: float = FINEST_RANK_ERROR) -> DataFrame:
+    """Quartiles of the numeric fields, from sketches whose ranks are off by at most that share of the values."""
     fields = [field for field in RAW_FIELDS if field != "tx_datetime"]
-    numbers = raw.select(*(read_as(field, "double").alias(field) for field in fields))
-    summaries = []
-    for field in fields:
-        quartiles = F.percentile_approx(field, [0.25, 0.5, 0.75], accuracy)
-        summaries.append(
-            {
-                "field_name": F.lit(field),
-                "n_values": F.count(field),
-                "q25": quartiles[0],
-                "q50": quartiles[1],
-                "q75": quartiles[2],
-            }
-        )
-    return summary_rows(before_sketching(numbers), summaries)
+    values = F.array(*(F.struct(F.lit(f).alias("field_name"), read_as(f, "double").alias("value")) for f in fields))
+    # A null for every field gives each its row, even without any record.
+    numbers = raw.select(F.inline(values)).union(
+        local_table(raw.sparkSession, [(field, None) for field in fields], "field_name string, value double")
+    )
+    summaries = {"n_values": (F.count("value"), F.sum), "sketch": quantile_sketch("value", rank_error)}
+    return merged_sketches(numbers, ["field_name"], summaries).select(
+        "field_name",
+        "n_values",
+        *(quantile_of("sketch", "n_values", percent / 100).alias(f"q{percent}") for percent in (25, 50, 75)),
+    )
 
 
 def field_correlations(raw: DataFrame, fields: Sequence[str] = CORRELATED_FIELDS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions.bins import magnitude_bin
 from paysift.functions.times import floor_div
-from paysift.operators.lookups import lookup, measured_checkpoint
+from paysift.operators.lookups import fits_broadcast, lookup, measured_checkpoint, size_in_memory
 
 Rank = Callable[[Column], Column]
 
@@ -28,7 +28,8 @@ def values_at_ranks(
 
     ``ranks`` maps each result column to a function from the number of values to the rank wanted.
     ``value`` is a finite double or null, and ``weight`` says how many rows a row stands for. The
-    result also counts the group's rows (``n_rows``) and its non-null values (``n_values``).
+    result also counts the group's rows (``n_rows``) and its non-null values (``n_values``). It is
+    computed at once and is ready to be joined, as by :func:`lookup`.
 
     One scan counts the values per bin, which finds the bin that holds each rank. For money that bin
     nearly always holds one distinct value, and the search is over. Otherwise a further scan splits
@@ -38,14 +39,15 @@ def values_at_ranks(
     is_open = F.col("low") < F.col("high")
     targets = _locate(values, group, ranks)
     while True:
-        targets, measured = measured_checkpoint(targets, n_open=F.count_if(is_open))
+        targets, measured = measured_checkpoint(targets, n_open=F.count_if(is_open), size=size_in_memory(targets))
         if not measured["n_open"]:
             break
         narrowed = _narrow(values, group, lookup(targets.where(is_open)))
         targets = targets.where(F.col("low").eqNullSafe(F.col("high"))).unionByName(narrowed)
-    return targets.groupBy(*group, "n_rows", "n_values").agg(
+    found = targets.groupBy(*group, "n_rows", "n_values").agg(
         *(F.max(F.when(F.col("target") == name, F.col("low"))).alias(name) for name in ranks)
     )
+    return F.broadcast(found) if fits_broadcast(rows.sparkSession, measured["size"]) else lookup(found)
 
 
 def _bin_summary() -> list[Column]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions.times import day_of, floor_div, month_name, month_of
 from paysift.operators.fraud_patterns import by_key_kind
-from paysift.operators.summaries import before_sketching
+from paysift.operators.summaries import merged_sketches, quantile_of, quantile_sketch
 
 _PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -14,22 +14,18 @@ _THETA_LOG_SIZE = 14
 _TRAILING_DAYS = 30
 
 
-def amount_percentiles(payments: DataFrame, accuracy: int = 1_000) -> DataFrame:
-    """Amount percentiles per scenario, by month and overall, with ranks off by at most one part in ``accuracy``."""
-    labelled = payments.dropna(subset=["tx_datetime", "tx_fraud_scenario"]).withColumn(
-        "month", month_of(F.col("tx_datetime"))
-    )
-    estimates = F.percentile_approx("tx_amount", list(_PERCENTILES.values()), accuracy)
-    return (
-        before_sketching(labelled)
-        .groupingSets([["tx_fraud_scenario", "month"], ["tx_fraud_scenario"]], "tx_fraud_scenario", "month")
-        .agg(F.count("*").alias("n_rows"), estimates.alias("estimates"))
-        .select(
-            "tx_fraud_scenario",
-            F.coalesce(month_name(F.col("month")), F.lit("all")).alias("period_name"),
-            "n_rows",
-            *(F.col("estimates")[no].alias(name) for no, name in enumerate(_PERCENTILES)),
-        )
+def amount_percentiles(payments: DataFrame, rank_error: float = 0.002) -> DataFrame:
+    """Amount percentiles per scenario, by month and overall, with ranks off by at most that share of the rows."""
+    periods = F.array(month_name(month_of(F.col("tx_datetime"))), F.lit("all"))
+    labelled = payments.dropna(subset=["tx_datetime", "tx_fraud_scenario"]).withColumn("period_name", F.explode(periods))
+    keys = ["tx_fraud_scenario", "period_name"]
+    summaries = {
+        "n_rows": (F.count("*"), F.sum),
+        "n_amounts": (F.count("tx_amount"), F.sum),
+        "sketch": quantile_sketch("tx_amount", rank_error),
+    }
+    return merged_sketches(labelled, keys, summaries).select(
+        *keys, "n_rows", *(quantile_of("sketch", "n_amounts", p).alias(name) for name, p in _PERCENTILES.items())
     )
 
 
@@ -39,15 +35,12 @@ def active_keys(payments: DataFrame) -> DataFrame:
     Theta sketches keep the smallest hashes, so neither repeats nor the order of rows change an estimate.
     """
     keys = {"customers": "customer_id", "terminals": "terminal_id"}
-    daily = (
-        before_sketching(payments.where(F.col("tx_datetime").isNotNull()))
-        .groupBy(day_of(F.col("tx_datetime")).alias("tx_date"))
-        .agg(
-            F.count("*").alias("n_payments"),
-            *(F.theta_sketch_agg(key, _THETA_LOG_SIZE).alias(name) for name, key in keys.items()),
-        )
-        .withColumn("day_no", F.unix_date("tx_date"))
-    )
+    summaries = {"n_payments": (F.count("*"), F.sum)} | {
+        name: (F.theta_sketch_agg(key, _THETA_LOG_SIZE), lambda sketches: F.theta_union_agg(sketches, _THETA_LOG_SIZE))
+        for name, key in keys.items()
+    }
+    dated = payments.where(F.col("tx_datetime").isNotNull()).withColumn("tx_date", day_of(F.col("tx_datetime")))
+    daily = merged_sketches(dated, ["tx_date"], summaries).withColumn("day_no", F.unix_date("tx_date"))
     # A day is also sent to the next stretch of 30 days, which then has all that its windows need.
     own_stretch = floor_div(F.col("day_no"), _TRAILING_DAYS)
     trailing = Window.partitionBy("stretch").orderBy("day_no").rangeBetween(1 - _TRAILING_DAYS, Window.currentRow)
@@ -71,11 +64,16 @@ def heavy_hitters(payments: DataFrame, share: float = 0.01) -> DataFrame:
     sketch tracks so many ids that its counts are off by less than a tenth of ``share``.
     """
     n_reported, n_tracked = int(2 / share), int(40 / share)
-    top = F.call_function("approx_top_k", F.col("id"), F.lit(n_reported), F.lit(n_tracked))
+    summaries = {
+        "n_rows": (F.count("*"), F.sum),
+        "sketch": (
+            F.call_function("approx_top_k_accumulate", F.col("id"), F.lit(n_tracked)),
+            lambda sketches: F.call_function("approx_top_k_combine", F.col(sketches), F.lit(n_tracked)),
+        ),
+    }
     return (
-        before_sketching(by_key_kind(payments))
-        .groupBy("key_kind")
-        .agg(F.count("*").alias("n_rows"), top.alias("top"))
+        merged_sketches(by_key_kind(payments), ["key_kind"], summaries)
+        .withColumn("top", F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(n_reported)))
         .select("key_kind", F.inline("top").alias("key_id", "estimated_rows"), "n_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("n_rows"))
     )

@@ -1,16 +1,45 @@
 """Helpers for aggregating a whole table into a few rows."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MAX_SKETCHES = 10_000
+# An aggregate over rows, and the aggregate that merges a column of its results.
+Mergeable = tuple[Column, Callable[[str], Column]]
 
+# What the largest KLL sketch that Spark offers keeps to, with room to spare.
+FINEST_RANK_ERROR = 0.0001
 
-def before_sketching(rows: DataFrame) -> DataFrame:
-    """Bound the number of tasks, without a shuffle. Each makes a sketch, and one task has to merge them all."""
-    return rows.coalesce(_MAX_SKETCHES)
+_FAN_IN = 512
+_LEAST_KLL_SIZE, _MOST_KLL_SIZE = 200, 65_535
+
+
+def merged_sketches(rows: DataFrame, keys: Sequence[str], summaries: Mapping[str, Mergeable]) -> DataFrame:
+    """A grouping by ``keys`` whose partial results are merged in two levels.
+
+    Every task of the scan makes a sketch per group. Merging them all at once would leave one task with
+    as many sketches as the scan had tasks, so they are first merged in a bounded number of lots.
+    """
+    return (
+        rows.withColumn("lot", F.spark_partition_id() % _FAN_IN)
+        .groupBy(*keys, "lot")
+        .agg(*(first.alias(name) for name, (first, _) in summaries.items()))
+        .groupBy(*keys)
+        .agg(*(merge(name).alias(name) for name, (_, merge) in summaries.items()))
+    )
+
+
+def quantile_sketch(column: str, rank_error: float) -> Mergeable:
+    """A KLL sketch of doubles. It is sized so that ``rank_error`` is about twice its 99% error bound."""
+    size = min(max(math.ceil(6.5 / rank_error), _LEAST_KLL_SIZE), _MOST_KLL_SIZE)
+    return F.kll_sketch_agg_double(column, size), lambda sketches: F.kll_merge_agg_double(sketches, size)
+
+
+def quantile_of(sketch: str, n_values: str, probability: float) -> Column:
+    """One of the values in a :func:`quantile_sketch`; null if the column ``n_values`` says that it has none."""
+    return F.when(F.col(n_values) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(float(probability))))
 
 
 def summary_rows(rows: DataFrame, summaries: Sequence[Mapping[str, Column]]) -> DataFrame:
