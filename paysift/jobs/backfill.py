@@ -1,52 +1,59 @@
 """The one-off backfill of a whole raw folder."""
 
-import logging
-from os.path import splitext
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysift.jobs.publishing import publish
 from paysift.operators.cleaning import Trim, clean_transactions
 from paysift.schema import CLEAN_COLUMNS, SOURCE
-from paysift.sources.datasets import DATASET, SUFFIX, dataset_of, read_datasets, refuse_existing, write_datasets
+from paysift.sources.datasets import (
+    DATASET,
+    SUFFIX,
+    complete_datasets,
+    dataset_of,
+    read_datasets,
+    refuse_existing,
+    write_datasets,
+)
+from paysift.sources.runs import file_stem
 from paysift.sources.storage import join_path
 from paysift.sources.text import file_sizes, read_transactions
 from paysift.sources.transfer import copy_files
 
-log = logging.getLogger(__name__)
-
 
 def clean_into_datasets(raw: DataFrame, folder: str, trim: Trim | None = Trim()) -> list[str]:
     """Clean each file of the raw table into its own new dataset in ``folder``, and return their names."""
     return write_datasets(clean_transactions(raw, trim).select(dataset_of(F.col(SOURCE)), *CLEAN_COLUMNS), folder)
 
 
-def publish(spark: SparkSession, folder: str, datasets: list[str], published_folder: str) -> DataFrame:
-    """Copy cleaned datasets to a second location, and return the rows as read back from there."""
-    refuse_existing(spark, published_folder, datasets)
-    published = write_datasets(read_datasets(spark, folder, datasets), published_folder)
-    log.info("Published %d datasets to %s", len(published), published_folder)
-    return read_datasets(spark, published_folder, published)
-
-
 def backfill(
-    spark: SparkSession, source_folder: str, working_folder: str, published_folder: str, trim: Trim | None = Trim()
+    spark: SparkSession,
+    source_folder: str,
+    working_folder: str,
+    published_folder: str,
+    trim: Trim | None = Trim(),
+    resume: bool = False,
 ) -> DataFrame:
     """Stage the raw files, clean and trim each into its own dataset, publish those, and summarise them.
 
     The files go to ``<working_folder>/raw`` and the datasets to ``<working_folder>/cleaned``. If a dataset
     exists there or in ``published_folder``, the job raises ``FileExistsError`` before it does any work.
+    With ``resume`` it goes on after a stop instead, and leaves the finished datasets as they are.
     """
     raw_folder, cleaned_folder = join_path(working_folder, "raw"), join_path(working_folder, "cleaned")
-    expected = [splitext(name)[0] + SUFFIX for name in file_sizes(spark, source_folder)]
-    for folder in (cleaned_folder, published_folder):
-        refuse_existing(spark, folder, expected)
+    datasets = {name: file_stem(name) + SUFFIX for name in file_sizes(spark, source_folder)}
+    if not resume:
+        for folder in (cleaned_folder, published_folder):
+            refuse_existing(spark, folder, datasets.values())
 
-    copy_files(spark, source_folder, raw_folder)
-    raw = read_transactions(spark, [join_path(raw_folder, name) for name in file_sizes(spark, raw_folder)])
-    datasets = clean_into_datasets(raw, cleaned_folder, trim)
+    cleaned = set(complete_datasets(spark, cleaned_folder, datasets.values()))
+    pending = {name for name, dataset in datasets.items() if dataset not in cleaned}
+    copy_files(spark, source_folder, raw_folder, pending)
+    staged = [join_path(raw_folder, name) for name in file_sizes(spark, raw_folder) if name in pending]
+    cleaned.update(clean_into_datasets(read_transactions(spark, staged), cleaned_folder, trim))
+    publish(spark, cleaned_folder, published_folder, sorted(cleaned))
     return (
-        publish(spark, cleaned_folder, datasets, published_folder)
+        read_datasets(spark, published_folder, sorted(cleaned))
         .groupBy(DATASET)
         .agg(
             F.count("*").alias("n_rows"),

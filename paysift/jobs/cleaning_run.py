@@ -1,37 +1,38 @@
 """The scheduled run: clean a list of raw files into a new, run-labelled snapshot.
 
-Beside the records of each file, the run's folder holds::
+Each file's outcome is recorded in its own folder as soon as its records are in place. The run's folder
+also holds::
 
-    _progress/*.json   the attempts, and the files that each one finished
-    _report.json       every file's outcome; it marks the run as finished
+    _attempts/<number>.json   the files that each attempt set out to clean
+    _report.json              every file's outcome; it marks the run as finished
 """
 
 import logging
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from os.path import splitext
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.operators.cleaning import Trim, amount_bounds, clean_transactions, trim_amount_outliers
-from paysift.operators.lookups import checkpoint
+from paysift.operators.cleaning import Trim, amount_bounds, judge_records, with_bounds, within_bounds
 from paysift.schema import CLEAN_COLUMNS, SOURCE
-from paysift.sources.runs import STEM, RunSnapshot
+from paysift.sources.runs import STEM, RunSnapshot, file_stem
 from paysift.sources.storage import Storage, join_path
 from paysift.sources.tables import local_table
 from paysift.sources.text import file_sizes, read_transactions
 
 log = logging.getLogger(__name__)
 
-# The most input that a stop can cost. Files are cleaned together, and recorded, in groups of this size.
-BYTES_PER_GROUP = 2 * 1024**4
+# Files are cleaned together in groups of this size, which is the most work that a stop can cost.
+BYTES_PER_GROUP = 16 * 1024**3
 
+_READ_ERROR = "FAILED_READ_FILE"
 _REPORT_SCHEMA = f"{SOURCE} string, status string, rows_in bigint, rows_out bigint, attempt int"
 
 
@@ -80,7 +81,7 @@ class CleaningRun:
         self.spark = spark
         self._snapshot = RunSnapshot(spark, output_folder, run_time)
         self.folder, self.run_time = self._snapshot.folder, self._snapshot.run_time
-        self._progress = join_path(self.folder, "_progress")
+        self._attempts = join_path(self.folder, "_attempts")
         self._report = join_path(self.folder, "_report.json")
         self._storage = Storage(spark)
 
@@ -89,7 +90,12 @@ class CleaningRun:
 
     def outcomes(self) -> list[Outcome]:
         """The files that are finished so far."""
-        return sorted(Outcome(**outcome) for step in self._steps() for outcome in step["finished"])
+        recorded = self._storage.read_document(self._report) if self.is_finished() else self._snapshot.markers()
+        return sorted(Outcome(**outcome) for outcome in recorded)
+
+    def file_names(self) -> set[str]:
+        """The files that any attempt set out to clean, finished or not."""
+        return {name for path in self._attempt_paths() for name in self._storage.read_document(path)}
 
     def report(self) -> DataFrame:
         """:meth:`outcomes` as a table."""
@@ -118,22 +124,21 @@ class CleaningRun:
         sizes = file_sizes(self.spark, input_folder)
         finished = {outcome.source_file for outcome in self.outcomes()}
         pending = [name for name in dict.fromkeys(sizes if file_names is None else file_names) if name not in finished]
-        if len({_stem(name) for name in [*finished, *pending]}) < len(finished) + len(pending):
+        if len({file_stem(name) for name in [*finished, *pending]}) < len(finished) + len(pending):
             raise ValueError("Two file names differ only in their extension, and would share a snapshot")
 
-        attempt = 1 + max((step["attempt"] for step in self._steps()), default=0)
-        absent = [Outcome(name, "missing_or_empty", 0, 0, attempt) for name in pending if not sizes.get(name)]
-        self._record(attempt, absent)
-
-        groups = list(_groups([name for name in pending if sizes.get(name)], sizes, bytes_per_group))
-        failures = {}
+        marker = partial(_outcome, sizes=sizes, attempt=self.begin_attempt(pending))
+        groups, failures = list(_groups(pending, sizes, bytes_per_group)), {}
         while groups:
             names = groups.pop(0)
+            raw = read_transactions(self.spark, [join_path(input_folder, name) for name in names if sizes.get(name)])
             try:
-                self._record(attempt, self._clean(input_folder, names, trim, attempt))
+                self._snapshot.write_files(*_judged(raw, trim), names, marker)
             except (Py4JJavaError, PySparkException) as error:
+                if _READ_ERROR not in str(error):
+                    raise
                 if len(names) > 1:
-                    log.warning("A group of %d files failed; trying each half on its own", len(names))
+                    log.warning("One of %d files could not be read; trying each half on its own", len(names))
                     groups[:0] = [names[: len(names) // 2], names[len(names) // 2 :]]
                 else:
                     log.error("%s: failed: %s", names[0], error)
@@ -141,26 +146,17 @@ class CleaningRun:
         if failures:
             raise UnreadableFilesError(f"Could not clean {', '.join(failures)}") from next(iter(failures.values()))
 
+    def begin_attempt(self, file_names: Sequence[str]) -> int:
+        """Record which files an attempt is about to clean, and return its number."""
+        attempt = len(self._attempt_paths()) + 1
+        self._storage.create_document(join_path(self._attempts, f"{attempt:06d}.json"), list(file_names))
+        return attempt
+
     def finish(self) -> None:
         """Store the report, after which the run can no longer change."""
         self._storage.create_document(self._report, [outcome._asdict() for outcome in self.outcomes()])
         log.info("Finished %s", self.folder)
 
-    def _clean(self, input_folder: str, names: Sequence[str], trim: Trim | None, attempt: int) -> list[Outcome]:
-        raw = read_transactions(self.spark, [join_path(input_folder, name) for name in names])
-        kept = clean_transactions(raw)
-        if trim is None:
-            per_file = raw.groupBy(SOURCE).agg(F.count("*").alias("n_records"))
-        else:
-            per_file = checkpoint(amount_bounds(raw, trim))
-            kept = trim_amount_outliers(kept, per_file)
-        rows_in = dict(per_file.select(SOURCE, "n_records").collect())
-
-        self._snapshot.write_files(kept, map(_stem, names))
-        rows_out = dict(self._read(names).groupBy(SOURCE).count().collect())
-        status = {name: "ok" if name in rows_out else "no_valid_rows" for name in names}
-        return [Outcome(name, status[name], rows_in.get(name, 0), rows_out.get(name, 0), attempt) for name in names]
-
     def _read(self, names: Sequence[str]) -> DataFrame:
         stems = defaultdict(list)
         for stem, extension in map(splitext, names):
@@ -171,31 +167,33 @@ class CleaningRun:
         )
         return reduce(DataFrame.unionByName, named)
 
-    def _steps(self) -> list[dict]:
-        if not self._storage.exists(self._progress):
-            return []
-        steps = self._storage.entries(self._progress)
-        return [self._storage.read_document(join_path(self._progress, step.name)) for step in steps]
+    def _attempt_paths(self) -> list[str]:
+        entries = self._storage.entries(self._attempts) if self._storage.exists(self._attempts) else []
+        return [join_path(self._attempts, entry.name) for entry in entries]
+
 
-    def _record(self, attempt: int, outcomes: Sequence[Outcome]) -> None:
-        step = {"attempt": attempt, "finished": [outcome._asdict() for outcome in outcomes]}
-        self._storage.create_document(join_path(self._progress, f"{len(self._steps()):06d}.json"), step)
-        for name, status, rows_in, rows_out, _ in outcomes:
-            level = logging.INFO if status == "ok" else logging.WARNING
-            log.log(level, "%s: %s, kept %d of %d records", name, status, rows_out, rows_in)
+def _judged(raw: DataFrame, trim: Trim | None) -> tuple[DataFrame, Column]:
+    """Every record with its clean columns, and the condition under which it is kept."""
+    records, is_clean = judge_records(raw), F.col("reason").isNull()
+    if trim is None:
+        return records, is_clean
+    return with_bounds(records, amount_bounds(raw, trim)), is_clean & within_bounds()
 
 
-def _stem(file_name: str) -> str:
-    return splitext(file_name)[0]
+def _outcome(name: str, rows_in: int, rows_out: int, sizes: Mapping[str, int], attempt: int) -> dict:
+    status = "ok" if rows_out else "no_valid_rows" if sizes.get(name) else "missing_or_empty"
+    level = logging.INFO if rows_out else logging.WARNING
+    log.log(level, "%s: %s, kept %d of %d records", name, status, rows_out, rows_in)
+    return Outcome(name, status, rows_in, rows_out, attempt)._asdict()
 
 
 def _groups(names: Sequence[str], sizes: Mapping[str, int], limit: int) -> Iterator[list[str]]:
     group, group_bytes = [], 0
     for name in names:
-        if group and group_bytes + sizes[name] > limit:
+        if group and group_bytes + sizes.get(name, 0) > limit:
             yield group
             group, group_bytes = [], 0
         group.append(name)
-        group_bytes += sizes[name]
+        group_bytes += sizes.get(name, 0)
     if group:
         yield group

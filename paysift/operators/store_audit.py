@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.operators.lookups import checkpoint, lookup
+from paysift.sources.text import decoded
 
 WORKING_STORE = "cluster"
 PUBLISHED_STORE = "published"
 OUTPUT_PREFIX = "processed_data/"
 
+_OWN_RUN = r"^run_id=(\d{8}T[\d.]+)/"
+
 
 def _below(objects: DataFrame, store: str, prefix: str) -> DataFrame:
     return objects.where((F.col("store_name") == store) & F.col("object_key").startswith(prefix))
@@ -64,6 +67,7 @@ def sync_plan(
 def snapshot_folders(objects: DataFrame, store: str = WORKING_STORE, prefix: str = OUTPUT_PREFIX) -> DataFrame:
     """One row per folder ``<prefix><run label>_<file stem>/``, with its size and whether it is complete.
 
+    The folders ``<prefix>run_id=<run label>/source=<file stem>/`` of this library's runs count alike.
     A folder is complete if a success marker and a Parquet file lie directly in it.
     """
     path, rest = F.col("path"), F.col("rest")
@@ -74,6 +78,7 @@ def snapshot_folders(objects: DataFrame, store: str = WORKING_STORE, prefix: str
     return (
         _below(objects, store, prefix)
         .withColumn("path", F.substr("object_key", F.lit(len(prefix) + 1)))
+        .withColumn("path", F.when(path.rlike(_OWN_RUN), _as_one_folder(path)).otherwise(path))
         .where(path.contains("/"))
         .select(folder.alias("folder"), F.substr(path, F.length(folder) + 2).alias("rest"), "size_bytes")
         .groupBy("folder")
@@ -88,6 +93,12 @@ def snapshot_folders(objects: DataFrame, store: str = WORKING_STORE, prefix: str
     )
 
 
+def _as_one_folder(path: Column) -> Column:
+    """A path in one of this library's runs as ``<run label>_<file stem>/...``; null outside its snapshots."""
+    label, stem, rest = (F.regexp_extract(path, f"(?s){_OWN_RUN}source=([^/]+)(/.*)", group) for group in (1, 2, 3))
+    return F.when(stem != "", F.concat(label, F.lit("_"), decoded(stem), rest))
+
+
 def run_completeness(folders: DataFrame, stems: DataFrame) -> DataFrame:
     """For each run in :func:`snapshot_folders`, how many expected stems are complete, unfinished or missing."""
     expected = lookup(stems.select("stem", F.lit(True).alias("is_expected")).distinct())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.schema import CLEAN_SCHEMA
-from paysift.sources.storage import Storage, join_path, literal_path
+from paysift.sources.storage import Storage, in_parallel, join_path, literal_path
 from paysift.sources.tables import local_table
 from paysift.sources.text import decoded, folder_name, stem_of
 
@@ -30,18 +30,27 @@ def refuse_existing(spark: SparkSession, folder: str, datasets: Iterable[str]) -
 def write_datasets(rows: DataFrame, folder: str) -> list[str]:
     """Write the rows of each ``dataset`` to a folder of that name, in one job, and return the names.
 
-    A dataset appears whole, by a rename. If any of them exists already, none is written.
+    If any of them is there and complete, none is written. What a stop left unfinished is replaced.
     """
-    storage = Storage(rows.sparkSession)
+    spark, storage = rows.sparkSession, Storage(rows.sparkSession)
     with storage.staging_folder(folder) as staging:
         rows.write.partitionBy(DATASET).parquet(staging)
         written = storage.partitions(staging)
-        refuse_existing(rows.sparkSession, folder, written)
-        for dataset, partition in written.items():
-            storage.rename(join_path(staging, partition), join_path(folder, dataset))
+        refuse_existing(spark, folder, complete_datasets(spark, folder, written))
+
+        def put_in_place(dataset: str) -> None:
+            storage.put_in_place(join_path(staging, written[dataset]), join_path(folder, dataset), {})
+
+        in_parallel(spark, put_in_place, written)
     return list(written)
 
 
+def complete_datasets(spark: SparkSession, folder: str, datasets: Iterable[str]) -> list[str]:
+    """Those of the datasets that lie in ``folder`` and are marked as complete."""
+    storage = Storage(spark)
+    return [dataset for dataset in datasets if storage.is_complete(join_path(folder, dataset))]
+
+
 def read_datasets(spark: SparkSession, folder: str, datasets: Iterable[str]) -> DataFrame:
     """The rows of some datasets in ``folder``, each with the name of its ``dataset``."""
     paths = [literal_path(join_path(folder, dataset)) for dataset in datasets]

@@ -1,63 +1,102 @@
-"""The snapshots of cleaning runs, stored as ``<output>/run_id=<run time>/source=<file stem>/*.parquet``."""
+"""The snapshots of cleaning runs, stored as ``<output>/run_id=<run time>/source=<file stem>/*.parquet``.
 
-from collections.abc import Iterable
+A snapshot is finished once its folder holds ``_SUCCESS``, a small document with the file's counts.
+"""
+
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timezone
+from os.path import splitext
+from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, SOURCE
-from paysift.sources.storage import Storage, join_path, literal_path
+from paysift.sources.storage import SUCCESS_MARKER, Storage, in_parallel, join_path, literal_path
 from paysift.sources.tables import local_table
 from paysift.sources.text import stem_of
 
+RUN = "run_id"
 STEM = "source"
 
-_LABEL = "%Y%m%dT%H%M%S"
+_KEPT = "kept"
+# The characters that Spark writes as %XX in the name of a partition.
+_ESCAPED = frozenset("\"#%'*/:=?\\{[]^\x7f" + "".join(map(chr, range(1, 32))))
 
 
 def run_times(spark: SparkSession, output_folder: str) -> list[datetime]:
     """The times of the runs that have begun to write to the folder, in order."""
-    return sorted(datetime.strptime(label, _LABEL) for label in Storage(spark).partitions(output_folder, "run_id"))
+    return sorted(map(datetime.fromisoformat, Storage(spark).partitions(output_folder, RUN)))
 
 
-class RunSnapshot:
-    """What one run stores. Other runs in the same output folder are never touched.
+def run_label(run_time: datetime) -> str:
+    """A time without the spaces and colons that Hadoop paths do not take. Labels sort as their times do."""
+    return run_time.isoformat().replace("-", "").replace(":", "")
+
+
+def time_of_label(label: Column) -> Column:
+    """The time that :func:`run_label` spells."""
+    return F.to_timestamp_ntz(label, F.lit("yyyyMMdd'T'HHmmss[.SSSSSS]"))
+
+
+def file_stem(file_name: str) -> str:
+    return splitext(file_name)[0]
 
-    The label has no spaces or colons, which Hadoop paths do not take. A time with a zone is given in UTC.
-    """
+
+class RunSnapshot:
+    """What one run stores. Other runs in the same output folder are never touched. A time with a zone is put in UTC."""
 
     def __init__(self, spark: SparkSession, output_folder: str, run_time: datetime):
         if run_time.tzinfo is not None:
             run_time = run_time.astimezone(timezone.utc)
         self.spark = spark
-        self.run_time = run_time.replace(microsecond=0, tzinfo=None)
-        self.folder = join_path(output_folder, f"run_id={run_time:{_LABEL}}")
+        self.run_time = run_time.replace(tzinfo=None)
+        self.folder = join_path(output_folder, f"{RUN}={run_label(self.run_time)}")
+        self._storage = Storage(spark)
 
-    def _writer(self, clean: DataFrame) -> DataFrameWriter:
-        return clean.select(stem_of(F.col(SOURCE)).alias(STEM), *CLEAN_COLUMNS).write.partitionBy(STEM)
+    def folder_of(self, file_name: str) -> str:
+        """Where the records of a raw file belong."""
+        return join_path(self.folder, _partition(file_name))
 
     def write(self, clean: DataFrame) -> None:
         """Store the clean records of all files at once. A run that exists already is refused."""
-        self._writer(clean).mode("errorifexists").parquet(self.folder)
+        rows = clean.select(stem_of(F.col(SOURCE)).alias(STEM), *CLEAN_COLUMNS)
+        rows.write.partitionBy(STEM).mode("errorifexists").parquet(self.folder)
 
-    def write_files(self, clean: DataFrame, stems: Iterable[str]) -> None:
-        """Store the clean records of some files, each by one rename, and leave the run's other files alone.
+    def write_files(
+        self, records: DataFrame, kept: Column, names: Sequence[str], marker: Callable[[str, int, int], Any]
+    ) -> None:
+        """Store the ``kept`` records of the named files in one pass, and finish each file on its own.
 
-        Whatever a stopped attempt left under those ``stems`` is set aside, even if they now have no records.
+        ``marker`` makes the content of a file's marker from its name and its numbers of records and of
+        kept ones. The other records are staged as rows of nulls, which cost next to nothing and let
+        both numbers be read from the Parquet footers. What a stop left of these files is set aside.
         """
-        storage = Storage(self.spark)
-        with storage.staging_folder(self.folder) as staging:
-            self._writer(clean).parquet(staging)
-            stored = storage.partitions(self.folder)
-            for stem in stored.keys() & set(stems):
-                storage.set_aside(join_path(self.folder, stored[stem]))
-            for partition in storage.partitions(staging).values():
-                storage.rename(join_path(staging, partition), join_path(self.folder, partition))
+        flagged = records.withColumn(_KEPT, F.coalesce(kept, F.lit(False)))
+        values = (F.when(F.col(_KEPT), F.col(column)).alias(column) for column in CLEAN_COLUMNS)
+        rows = flagged.select(_KEPT, stem_of(F.col(SOURCE)).alias(STEM), *values)
+        with self._storage.staging_folder(self.folder) as staging:
+            rows.write.partitionBy(_KEPT, STEM).parquet(staging)
+            staged = self.spark.read.schema(rows.schema).parquet(literal_path(staging))
+            totals = staged.groupBy(STEM).agg(F.count("*"), F.count_if(_KEPT)).collect()
+            counts = {stem: (n_records, n_kept) for stem, n_records, n_kept in totals}
+
+            def finish(name: str) -> None:
+                own = join_path(staging, f"{_KEPT}=true", _partition(name))
+                content = marker(name, *counts.get(file_stem(name), (0, 0)))
+                self._storage.make_folder(own)
+                self._storage.put_in_place(own, self.folder_of(name), content)
+
+            in_parallel(self.spark, finish, names)
+
+    def markers(self) -> list[Any]:
+        """The markers of the files that are finished."""
+        paths = [join_path(self.folder, own, SUCCESS_MARKER) for own in self._stored().values()]
+        return in_parallel(self.spark, self._storage.read_document, filter(self._storage.exists, paths))
 
     def read(self, stems: Iterable[str] | None = None) -> DataFrame:
         """The records of all files, or of those with given stems, each with its stem as ``source``."""
-        stored = Storage(self.spark).partitions(self.folder)
+        stored = self._stored()
         wanted = stored.keys() if stems is None else stored.keys() & set(stems)
         schema = f"{STEM} string, {CLEAN_SCHEMA}"
         if not wanted:
@@ -65,3 +104,10 @@ class RunSnapshot:
         folders = [literal_path(join_path(self.folder, stored[stem])) for stem in sorted(wanted)]
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         return reader.parquet(*folders).select(STEM, *CLEAN_COLUMNS)
+
+    def _stored(self) -> dict[str, str]:
+        return self._storage.partitions(self.folder, STEM)
+
+
+def _partition(file_name: str) -> str:
+    return f"{STEM}=" + "".join(f"%{ord(c):02X}" if c in _ESCAPED else c for c in file_stem(file_name))

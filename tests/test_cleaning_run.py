@@ -2,20 +2,26 @@
 
 import json
 import logging
-import shutil
+from contextlib import nullcontext
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from paysift import Trim, clean_files, clean_transactions
 from paysift.jobs.backfill import backfill
 from paysift.jobs.cleaning_run import CleaningRun, UnreadableFilesError
+from paysift.jobs.inventory import inventory
+from paysift.jobs.publishing import PublicationError, publish
 from paysift.jobs.run_history import current_records, latest_changes
+from paysift.operators import store_audit
 from paysift.operators.parsing import parse_records
 from paysift.schema import CLEAN_COLUMNS
 from paysift.sources.runs import RunSnapshot
+from paysift.sources.storage import Storage
+from paysift.sources.tables import local_table
 from paysift.sources.text import read_folder
 from tests.awkward import line, write_files
 from tests.comparing import assert_same_rows
@@ -78,11 +84,10 @@ def test_finished_runs_are_kept_and_never_overwritten(spark, raw_folder, tmp_pat
 
 def test_a_retry_finishes_a_stopped_run(spark, raw_folder, tmp_path):
     output = tmp_path / "out"
-    with stop_before_commit(3):
-        clean_files(spark, raw_folder, LISTED, output, RUN_TIME, bytes_per_group=1)
+    with stop_before_commit(within="source=007"):
+        clean_files(spark, raw_folder, LISTED, output, RUN_TIME)
     stopped = CleaningRun(spark, output, RUN_TIME)
     Path(stopped.folder, "source=007", "part-torn.parquet").write_bytes(b"PAR1 made-up half of a file")
-    shutil.copytree(Path(stopped.folder, "source=a"), Path(stopped.folder, "source=unusable"))
     finished_file = fingerprint(Path(stopped.folder, "source=a"))
     assert not stopped.is_finished() and stopped.rows().count() == 91
 
@@ -102,6 +107,28 @@ def test_a_file_that_cannot_be_read_fails_the_run_only_after_the_others(spark, r
     assert run.outcomes() == [("a.txt", "ok", 100, 91, 1)]
 
 
+def test_an_output_that_cannot_be_written_fails_after_one_attempt(spark, raw_folder, tmp_path, monkeypatch):
+    staged = []
+
+    def below_a_file(storage: Storage, parent: str):
+        staged.append(parent)
+        return nullcontext(f"{raw_folder}/a.txt/staging")
+
+    monkeypatch.setattr(Storage, "staging_folder", below_a_file)
+    with pytest.raises(Py4JJavaError):
+        clean_files(spark, raw_folder, LISTED, tmp_path / "out", RUN_TIME)
+    assert len(staged) == 1
+
+
+def test_small_groups_and_odd_names_give_the_same_run(spark, tmp_path):
+    folder = write_files(tmp_path / "raw", {"a=b %41#.txt": [line()], "ü[1].txt": [line(), line()], "c": [line()]})
+    run = clean_files(spark, folder, None, tmp_path / "out", RUN_TIME.replace(microsecond=250), bytes_per_group=1)
+    assert_same_rows(run.rows(), cleaned_in_memory(spark, folder))
+    found = inventory(spark, tmp_path / "out", "cluster", tmp_path / "listing")
+    expected = [(run.run_time, outcome.source_file, outcome.rows_out) for outcome in run.outcomes()]
+    assert_same_rows(found.select("run_time", "source_file", "n_rows"), expected)
+
+
 def test_names_that_would_share_a_snapshot_are_refused(spark, raw_folder, tmp_path):
     with pytest.raises(ValueError, match="extension"):
         clean_files(spark, raw_folder, ["a.txt", "a.csv"], tmp_path / "out", RUN_TIME)
@@ -128,6 +155,67 @@ def test_the_backfill_publishes_one_dataset_per_file_and_overwrites_none(spark,
     assert fingerprint(tmp_path) == before
 
 
+@pytest.mark.parametrize("stage", ["cleaned", "published"])
+def test_a_stopped_backfill_is_resumed_without_touching_finished_datasets(spark, raw_folder, tmp_path, stage):
+    working, published = tmp_path / "work", tmp_path / "published"
+    with stop_before_commit(within=f"{stage}/007.parquet"):
+        backfill(spark, raw_folder, working, published)
+    finished = (working / "cleaned" if stage == "cleaned" else published) / "a.parquet"
+    before = fingerprint(finished)
+
+    summary = backfill(spark, raw_folder, working, published, resume=True)
+    expected = [("a.parquet", 91), ("007.parquet", 91), ("unlisted.parquet", 1)]
+    assert_same_rows(summary.select("dataset", "n_rows"), expected)
+    assert before and fingerprint(finished) == before
+
+
+def test_publishing_adds_only_what_is_new_and_reports_every_failure(spark, raw_folder, tmp_path):
+    output, published = tmp_path / "out", tmp_path / "not" / "there"
+    first = clean_files(spark, raw_folder, LISTED, output, RUN_TIME)
+    source = fingerprint(output)
+    assert publish(spark, output, published) == [f"run_id=20240201T100000/source={stem}" for stem in ("007", "a")]
+    assert_same_rows(CleaningRun(spark, published, RUN_TIME).rows(), first.rows())
+    before = fingerprint(published)
+    assert publish(spark, output, published) == [] and fingerprint(output) == source
+
+    second = clean_files(spark, raw_folder, None, output, RUN_TIME + timedelta(hours=5))
+    for stem in ("a", "007"):
+        Path(second.folder, f"source={stem}", "part-torn.parquet").write_bytes(b"PAR1 made-up half of a file")
+    with pytest.raises(PublicationError, match="source=007, .*source=a$"):
+        publish(spark, output, published)
+    assert CleaningRun(spark, published, second.run_time).outcomes() == [("unlisted.txt", "ok", 1, 1, 1)]
+    assert fingerprint(published).items() >= before.items()
+
+
+def test_the_inventory_and_the_audits_read_the_folder_of_real_runs(spark, raw_folder, tmp_path):
+    output, later = tmp_path / "out", RUN_TIME + timedelta(hours=5)
+    clean_files(spark, raw_folder, [*LISTED, "unlisted.txt"], output, RUN_TIME)
+    with stop_before_commit(within="source=007"):
+        clean_files(spark, raw_folder, LISTED, output, later)
+    before = fingerprint(output)
+
+    assert_same_rows(
+        inventory(spark, output, "cluster", tmp_path / "listing").drop("n_objects", "total_bytes"),
+        [
+            (RUN_TIME, "a.txt", "complete", 91, True),
+            (RUN_TIME, "007.txt", "complete", 91, False),
+            (RUN_TIME, "unlisted.txt", "complete", 1, False),
+            (later, "a.txt", "complete", 91, False),
+            (later, "007.txt", "incomplete", None, False),
+            (later, "unlisted.txt", "missing", None, False),
+        ],
+    )
+    listing = spark.read.parquet(str(tmp_path / "listing"))
+    assert all((output / row.object_key).stat().st_size == row.size_bytes for row in listing.collect())
+    folders = store_audit.snapshot_folders(listing, prefix="")
+    assert_same_rows(store_audit.superseded_folders(folders).select("run_label", "stem"), [("20240201T100000", "a")])
+    assert_same_rows(
+        store_audit.run_completeness(folders, local_table(spark, [("a",), ("007",)], "stem string")),
+        [("20240201T100000", 2, 0, 0, True), ("20240201T150000", 1, 1, 0, False)],
+    )
+    assert fingerprint(output) == before
+
+
 def test_readers_get_each_file_from_the_last_finished_run_that_wrote_it(spark, tmp_path):
     output, times = tmp_path / "out", [RUN_TIME + timedelta(hours=5 * no) for no in range(3)]
     with pytest.raises(FileNotFoundError, match="No finished run"):
