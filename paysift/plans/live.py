@@ -17,9 +17,6 @@ from paysift.streaming import alerts, bursts, latest, monitors, outcomes, scorin
 # How much of the feed trains the model that then scores the rest.
 TRAINING_PERIOD = timedelta(days=60)
 
-# Short partitions keep small batches cheap. A whole table taken in at once is better off with long ones.
-_PERIOD = timedelta(days=60)
-
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "payments")
@@ -83,7 +80,7 @@ QUALIFY row_number() OVER (
 
 def stream_terminal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The week-long spans in which a terminal looks compromised."""
-    return alerts.terminal_alerts(_payments(spark, data_dir), scratch_folder(spark, "alerts"), _PERIOD).catch_up()
+    return alerts.terminal_alerts(_payments(spark, data_dir), scratch_folder(spark, "alerts")).catch_up()
 
 
 STREAM_TERMINAL_ALERTS_SQL = """
@@ -97,7 +94,7 @@ GROUP BY terminal_id, span_start HAVING n_fraud >= 3 AND 5 * n_fraud >= n_paymen
 
 def stream_customer_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of rapid payments by one customer."""
-    return bursts.customer_bursts(_payments(spark, data_dir), scratch_folder(spark, "bursts"), _PERIOD).catch_up()
+    return bursts.customer_bursts(_payments(spark, data_dir), scratch_folder(spark, "bursts")).catch_up()
 
 
 STREAM_CUSTOMER_BURSTS_SQL = """
@@ -115,7 +112,7 @@ GROUP BY customer_id, burst HAVING count(*) >= 3
 def stream_score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment with the scores that came within a minute, or with none."""
     payments, scores = _payments(spark, data_dir), stream_table(spark, data_dir, "tx_scores")
-    return outcomes.score_outcomes(payments, scores, scratch_folder(spark, "outcomes"), _PERIOD).catch_up()
+    return outcomes.score_outcomes(payments, scores, scratch_folder(spark, "outcomes")).catch_up()
 
 
 STREAM_SCORE_OUTCOMES_SQL = """

@@ -7,7 +7,8 @@ document that lists the folders now in force::
     <table>/data/version=<id>/<partition column>=<value>/*.parquet
     <table>/commits/<number>.json
 
-Untouched partitions stay where they are, and nothing is ever deleted. One writer at a time is assumed.
+Untouched partitions stay where they are, and nothing is ever deleted. Commits are numbered without
+gaps, so the latest is found by probing instead of listing. One writer at a time is assumed.
 """
 
 import uuid
@@ -69,21 +70,33 @@ class VersionedTable:
     """A table at ``path``. Reading needs no ``partitioning``; every writer must give the same one.
 
     Each update takes ``notes``, which are committed with its rows and merged into the table's notes.
-    A job keeps its progress there, so that progress and data can never disagree.
+    A job keeps its progress there, so that progress and data can never disagree. Given a ``schema``,
+    the table reads as empty until its first commit.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, partitioning: Partitioning | None = None, schema: StructType | None = None
+    ):
         self.spark = spark
         self.path = str(path)
         self.partitioning = partitioning or Partitioning.whole()
+        self._schema = schema
         self._storage = Storage(spark)
+        self._latest = {"number": 0, "folders": {}, "notes": {}}
+
+    def _commit_path(self, number: int) -> str:
+        return join_path(self.path, "commits", f"{number:012d}.json")
 
     def _current(self) -> dict[str, Any]:
-        commits = join_path(self.path, "commits")
-        latest = self._storage.last_match(commits, "[0-9]*.json")
-        if latest is None:
-            return {"number": 0, "folders": {}, "notes": {}}
-        return self._storage.read_document(join_path(commits, latest))
+        number, step = self._latest["number"], 1
+        while step:
+            if self._storage.exists(self._commit_path(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number > self._latest["number"]:
+            self._latest = self._storage.read_document(self._commit_path(number))
+        return self._latest
 
     def exists(self) -> bool:
         return self._current()["number"] > 0
@@ -95,10 +108,6 @@ class VersionedTable:
         """The partitions that hold rows."""
         return sorted(self._current()["folders"])
 
-    def last_written(self) -> list[str]:
-        """The partitions to which the latest update wrote rows."""
-        return self._current().get("written", [])
-
     def folders(self, partitions: Iterable[str | int] | None = None) -> list[str]:
         """The plain Parquet folders now in force. All others under ``data`` are safe to remove once unread."""
         return self._folders(self._current(), partitions)
@@ -111,6 +120,8 @@ class VersionedTable:
         """The table as of now, or some partitions of it. Later updates do not affect the result."""
         commit = self._current()
         if not commit["number"]:
+            if self._schema is not None:
+                return local_table(self.spark, [], self._schema)
             raise FileNotFoundError(f"No table has been committed at {self.path}")
         schema = StructType.fromJson(commit["schema"])
         folders = self._folders(commit, partitions)
@@ -122,10 +133,15 @@ class VersionedTable:
         reader = self.spark.read.schema(schema).option("basePath", join_path(self.path, "data"))
         return reader.parquet(*map(literal_path, folders)).select(*columns)
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows. A partition that many appends have left in pieces is compacted in the same commit."""
+    def append(self, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] | None = None, **notes: Any) -> None:
+        """Add rows. A partition that many appends have left in pieces is rewritten in the same commit.
+
+        ``compact`` may then reduce that partition's stored rows to fewer that mean the same.
+        """
         crowded = [value for value, folders in self._current()["folders"].items() if len(folders) >= _MAX_PIECES]
-        self.replace(self.read(crowded).unionByName(rows) if crowded else rows, crowded, **notes)
+        if crowded:
+            rows = rows.unionByName(compact(self.read(crowded)) if compact else self.read(crowded))
+        self.replace(rows, crowded, **notes)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole content."""
@@ -194,7 +210,6 @@ class VersionedTable:
             "schema": schema.toNullable().jsonValue(),
             "partitioning": name,
             "folders": folders,
-            "written": sorted(written),
             "notes": previous["notes"] | notes,
         }
-        self._storage.create_document(join_path(self.path, "commits", f"{number:012d}.json"), commit)
+        self._storage.create_document(self._commit_path(number), commit)

@@ -9,53 +9,69 @@ from pyspark.sql import functions as F
 
 from paysift.functions.fraud import is_fraud
 from paysift.functions.times import period_start
+from paysift.operators.lookups import lookup
 from paysift.sources.storage import join_path
 from paysift.sources.versioned import Partitioning, VersionedTable
-from paysift.streaming.job import PARTITION_PERIOD, StreamJob, batch_writer, is_new
+from paysift.streaming.job import PARTITION_PERIOD, ChangeLog, StreamJob, batch_writer, is_new, touched_partitions
 
 SPAN_DAYS = 7
 MIN_FRAUD_ROWS = 3
 MIN_FRAUD_SHARE = Fraction(1, 5)
 
 _DAY = timedelta(days=1)
+_SPAN = ["terminal_id", "span_start"]
 _TOTALS = ("n_payments", "n_fraud", "fraud_amount")
 
 
 def terminal_alerts(payments: DataFrame, folder: str, period: timedelta = PARTITION_PERIOD) -> StreamJob:
     """Keep an alert for each terminal and seven-day span, from any midnight, with much fraud.
 
-    The state is one row per terminal and day. A batch adds to the days it touches, and the alerts of
-    the spans around those days are derived anew, so that an alert that later rows undo disappears.
+    The state is totals per terminal and day, to which a batch appends its own. Only the spans that hold
+    one of the batch's payments are judged anew, so that an alert that later rows undo disappears.
     """
-    spark = payments.sparkSession
-    days = VersionedTable(spark, join_path(folder, "days"), Partitioning.by_period("day", period))
-    alerts = VersionedTable(spark, join_path(folder, "table"), Partitioning.by_period("span_start", period))
+    by_start = Partitioning.by_period("span_start", period)
+    days = VersionedTable(payments.sparkSession, join_path(folder, "days"), Partitioning.by_period("day", period))
+    alerts = ChangeLog(_alerts(_in_spans(_days(payments))), join_path(folder, "table"), _SPAN, by_start)
     reach = range(math.ceil((SPAN_DAYS - 1) * _DAY / period) + 1)
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        changes = batch.dropna(subset=["terminal_id", "tx_datetime", "tx_fraud_scenario"]).select(
-            "terminal_id",
-            period_start(F.col("tx_datetime"), _DAY).alias("day"),
-            F.lit(1).cast("bigint").alias("n_payments"),
-            is_fraud().cast("bigint").alias("n_fraud"),
-            F.when(is_fraud(), F.col("tx_amount")).otherwise(0.0).alias("fraud_amount"),
-        )
         if is_new(days, batch_no):
-            days.merge(changes, ["terminal_id", "day"], lambda rows: _totals(rows, "day"), batch_no=batch_no)
-        affected = {int(touched) - back for touched in days.last_written() for back in reach}
-        needed = days.read(first + ahead for first in affected for ahead in reach)
-        alerts.replace(_alerts(needed).where(alerts.partitioning.value.isin(affected)), affected)
+            days.append(_daily_totals(_days(batch)), _daily_totals, batch_no=batch_no)
+        spans = lookup(_in_spans(_days(batch).select("terminal_id", "day").distinct()).select(*_SPAN).distinct())
+        partitions = touched_partitions(spans, by_start)
+        around = days.read(first + ahead for first in partitions for ahead in reach)
+        in_spans = _in_spans(around.join(spans, "terminal_id", "left_semi")).join(spans, _SPAN, "left_semi")
+        before = alerts.read(partitions, lambda rows: rows.join(spans, _SPAN, "left_semi"))
+        alerts.update(before, _alerts(in_spans), batch_no)
 
     return StreamJob([batch_writer(payments, folder, update)], alerts.read)
 
 
+def _days(payments: DataFrame) -> DataFrame:
+    return payments.dropna(subset=["terminal_id", "tx_datetime", "tx_fraud_scenario"]).select(
+        "terminal_id",
+        period_start(F.col("tx_datetime"), _DAY).alias("day"),
+        F.lit(1).cast("bigint").alias("n_payments"),
+        is_fraud().cast("bigint").alias("n_fraud"),
+        F.when(is_fraud(), F.col("tx_amount")).otherwise(0.0).alias("fraud_amount"),
+    )
+
+
+def _daily_totals(days: DataFrame) -> DataFrame:
+    return _totals(days, "day")
+
+
 def _totals(rows: DataFrame, time: str) -> DataFrame:
     return rows.groupBy("terminal_id", time).agg(*(F.sum(name).alias(name) for name in _TOTALS))
 
 
-def _alerts(days: DataFrame) -> DataFrame:
+def _in_spans(days: DataFrame) -> DataFrame:
     starts = F.array(*(F.col("day") - F.lit(back * _DAY) for back in range(SPAN_DAYS)))
+    return days.withColumn("span_start", F.explode(starts))
+
+
+def _alerts(in_spans: DataFrame) -> DataFrame:
     n_fraud, n_payments = F.col("n_fraud"), F.col("n_payments")
-    return _totals(days.withColumn("span_start", F.explode(starts)), "span_start").where(
+    return _totals(in_spans, "span_start").where(
         (n_fraud >= MIN_FRAUD_ROWS) & (n_fraud * MIN_FRAUD_SHARE.denominator >= n_payments * MIN_FRAUD_SHARE.numerator)
     )

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.times import period_no
-from paysift.operators.lookups import lookup
+from paysift.operators.lookups import checkpoint, lookup
 from paysift.operators.sessions import session_slots, slot_of
 from paysift.sources.storage import join_path
-from paysift.sources.versioned import Partitioning, VersionedTable
-from paysift.streaming.job import PARTITION_PERIOD, StreamJob, batch_writer, is_new
+from paysift.sources.versioned import Partitioning
+from paysift.streaming.job import PARTITION_PERIOD, ChangeLog, StreamJob, batch_writer, is_new
 
 MAX_PAUSE = timedelta(seconds=600)
 MIN_PAYMENTS = 3
@@ -22,37 +22,45 @@ def customer_bursts(payments: DataFrame, folder: str, period: timedelta = PARTIT
     """Keep every run of at least three payments by one customer with no pause above ten minutes.
 
     A late row can extend a run or connect two, so runs of any length are kept as state, with one row
-    per terminal. They are stored by the time they end: a batch can only change runs that end shortly
-    before its earliest payment or later, and the older partitions are left alone.
+    per terminal. A batch reopens only its own customers' runs that end shortly before their earliest
+    new payment or later, and stores only those that come out changed.
     """
-    spark = payments.sparkSession
     by_end = Partitioning.by_period("ended_at", period)
-    runs = VersionedTable(spark, join_path(folder, "runs"), by_end)
-    bursts = VersionedTable(spark, join_path(folder, "table"), by_end)
+    runs = ChangeLog(_singles(payments), join_path(folder, "runs"), [*_RUN, "terminal_id"], by_end)
+    bursts = ChangeLog(_bursts(_singles(payments)), join_path(folder, "table"), _RUN, by_end)
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        time = F.col("tx_datetime")
-        singles = batch.where(time.isNotNull()).select(
-            "customer_id",
-            time.alias("started_at"),
-            time.alias("ended_at"),
-            "terminal_id",
-            F.lit(1).cast("bigint").alias("n_payments"),
-            F.col("tx_amount").alias("total_amount"),
-        )
-        first_open = singles.agg(period_no(F.min("started_at") - F.lit(MAX_PAUSE), period)).first()[0]
+        singles = _singles(batch)
+        since = (F.min("started_at") - F.lit(MAX_PAUSE)).alias("since")
+        customers = lookup(singles.groupBy(F.col("customer_id").alias("customer")).agg(since))
+        first_open = customers.agg(period_no(F.min("since"), period)).first()[0]
+        is_open = F.col("customer_id").eqNullSafe(F.col("customer")) & (F.col("ended_at") >= F.col("since"))
 
-        def reopened(table: VersionedTable) -> list[str]:
-            return [] if first_open is None else [no for no in table.partitions() if int(no) >= first_open]
+        def reopened(log: ChangeLog) -> DataFrame:
+            partitions = [] if first_open is None else [no for no in log.table.partitions() if int(no) >= first_open]
+            return log.read(partitions, lambda rows: rows.join(customers, is_open, "left_semi"))
 
-        if is_new(runs, batch_no):
-            pieces = runs.read(reopened(runs)).unionByName(singles) if runs.exists() else singles
-            runs.replace(_merged_runs(pieces), reopened(runs), batch_no=batch_no)
-        bursts.replace(_bursts(runs.read(reopened(runs))), reopened(bursts))
+        if is_new(runs.table, batch_no):
+            stored = checkpoint(reopened(runs))
+            runs.update(stored, _merged_runs(stored.unionByName(singles)), batch_no)
+        bursts.update(reopened(bursts), _bursts(reopened(runs)), batch_no)
 
     return StreamJob([batch_writer(payments, folder, update)], bursts.read)
 
 
+def _singles(payments: DataFrame) -> DataFrame:
+    """Each payment with a time as a run of its own."""
+    time = F.col("tx_datetime")
+    return payments.where(time.isNotNull()).select(
+        "customer_id",
+        time.alias("started_at"),
+        time.alias("ended_at"),
+        "terminal_id",
+        F.lit(1).cast("bigint").alias("n_payments"),
+        F.col("tx_amount").alias("total_amount"),
+    )
+
+
 def _merged_runs(pieces: DataFrame) -> DataFrame:
     start, end = F.col("started_at"), F.col("ended_at")
     merged = session_slots(pieces, "customer_id", start, end, MAX_PAUSE)

@@ -6,14 +6,15 @@ batch number along with its rows and is skipped the second time.
 
 No job has a watermark: a row counts however late it comes. Where the state is as small as the
 calendar or the customer base, Spark's state store holds it. Where it grows with the payments, the
-stored table itself is the state, and a batch rewrites only the partitions that it touches.
+stored table itself is the state, and a batch appends only the rows that it changes.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from paysift.operators.lookups import checkpoint
@@ -65,9 +66,54 @@ def is_new(table: VersionedTable, batch_no: int) -> bool:
     return batch_no > table.notes().get("batch_no", -1)
 
 
+class ChangeLog:
+    """A table with one row per key, stored as the changes that each batch made. Null keys are equal.
+
+    A batch writes no more rows than it changes, however large their partitions are. Reading picks each
+    key's last change, and a partition's changes are folded together once they lie in many pieces.
+    ``like`` is any DataFrame with the table's columns, and the keys must determine the partition.
+    """
+
+    def __init__(self, like: DataFrame, path: str, keys: Sequence[str], partitioning: Partitioning):
+        self._columns, self._keys = like.columns, list(keys)
+        self._values = F.struct(*(name for name in like.columns if name not in keys))
+        stored = like.select(*keys, self._values.alias("values"), F.lit(0).cast("bigint").alias("batch_no"))
+        self.table = VersionedTable(like.sparkSession, path, partitioning, stored.schema.toNullable())
+
+    def read(
+        self, partitions: Iterable[str | int] | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The rows now in force. ``only`` narrows them down by their keys, before anything is shuffled."""
+        return self._in_force(only(self.table.read(partitions))).select(*self._keys, "values.*").select(*self._columns)
+
+    def update(self, before: DataFrame, after: DataFrame, batch_no: int) -> None:
+        """Replace the rows ``before`` by the rows ``after``, unless this batch is stored already."""
+        if not is_new(self.table, batch_no):
+            return
+        changes = (
+            before.select(*self._keys, self._values.alias("old"))
+            .unionByName(after.select(*self._keys, self._values.alias("values")), allowMissingColumns=True)
+            .groupBy(*self._keys)
+            .agg(F.max("old").alias("old"), F.max("values").alias("values"))
+            .where(~F.col("old").eqNullSafe(F.col("values")))
+            .select(*self._keys, "values", F.lit(batch_no).cast("bigint").alias("batch_no"))
+        )
+        self.table.append(changes, self._in_force, batch_no=batch_no)
+
+    def _in_force(self, changes: DataFrame) -> DataFrame:
+        """A change whose values are null is a deletion."""
+        last = F.max(F.struct("batch_no", "values")).alias("last")
+        return changes.groupBy(*self._keys).agg(last).select(*self._keys, "last.*").where(F.col("values").isNotNull())
+
+
+def touched_partitions(scope: DataFrame, partitioning: Partitioning) -> list[int]:
+    """The partitions in which the rows of ``scope`` would lie; there are no more than the calendar has periods."""
+    return [row[0] for row in scope.select(partitioning.value).distinct().collect()]
+
+
 def upsert_job(aggregates: DataFrame, folder: str, keys: Sequence[str], partitioning: Partitioning) -> StreamJob:
     """Keep the groups of a streaming aggregation in a table, rewriting those that a batch changed."""
-    table = VersionedTable(aggregates.sparkSession, join_path(folder, "table"), partitioning)
+    table = VersionedTable(aggregates.sparkSession, join_path(folder, "table"), partitioning, aggregates.schema)
 
     def store(changed: DataFrame, batch_no: int) -> None:
         table.merge(checkpoint(changed), keys)

@@ -24,22 +24,23 @@ _PRECEDENCE = (
 def latest_payments(payments: DataFrame, folder: str) -> StreamJob:
     """Keep one row per transaction id: the one received last, and how many rows carried the id.
 
-    Ids are stored in ranges, so a batch of recent payments rewrites few partitions. Rows without an
-    id are set aside in ``<folder>/without_id``.
+    A batch appends its own latest versions, which are reduced with the stored ones on reading, and for
+    good when a range of ids has gathered many batches. Rows without an id go to ``<folder>/without_id``.
     """
     spark = payments.sparkSession
-    table = VersionedTable(spark, join_path(folder, "table"), Partitioning.by_range("transaction_id"))
+    has_id, once = F.col("transaction_id").isNotNull(), F.lit(1).cast("bigint")
+    schema = payments.withColumn("n_deliveries", once).schema
+    table = VersionedTable(spark, join_path(folder, "table"), Partitioning.by_range("transaction_id"), schema)
     without_id = VersionedTable(spark, join_path(folder, WITHOUT_ID_TABLE))
-    has_id = F.col("transaction_id").isNotNull()
 
-    def merge(batch: DataFrame, batch_no: int) -> None:
+    def add(batch: DataFrame, batch_no: int) -> None:
         if is_new(without_id, batch_no):
             without_id.append(batch.where(~has_id), batch_no=batch_no)
         if is_new(table, batch_no):
-            versions = batch.where(has_id).withColumn("n_deliveries", F.lit(1).cast("bigint"))
-            table.merge(versions, ["transaction_id"], _latest_versions, batch_no=batch_no)
+            versions = _latest_versions(batch.where(has_id).withColumn("n_deliveries", once))
+            table.append(versions, _latest_versions, batch_no=batch_no)
 
-    return StreamJob([batch_writer(payments, folder, merge)], table.read)
+    return StreamJob([batch_writer(payments, folder, add)], lambda: _latest_versions(table.read()))
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.functions.times import epoch_micros, floor_div, micros, period_no
+from paysift.functions.times import epoch_micros, floor_div, micros, period_no, period_start
+from paysift.operators.lookups import lookup
 from paysift.sources.storage import join_path
+from paysift.sources.tables import local_table
 from paysift.sources.versioned import Partitioning, VersionedTable
-from paysift.streaming.job import PARTITION_PERIOD, StreamJob, batch_writer, is_new
+from paysift.streaming.job import PARTITION_PERIOD, ChangeLog, StreamJob, batch_writer, is_new, touched_partitions
 
 DEADLINE = timedelta(seconds=60)
 
@@ -45,29 +47,49 @@ def score_outcomes(
     """Keep :func:`match_scores` current for two streams, whichever of them runs ahead.
 
     A watermarked join would drop the rows of a stream that falls far behind, and would hold back the
-    unanswered payments at the stream's end. Instead both streams are appended to one log, and the
-    outcomes of the periods that a batch touches are derived anew from it.
+    unanswered payments at the stream's end. Instead both streams are appended to one log. A batch
+    matches anew only its own transactions in the minutes around its rows, and stores what that changes.
     """
-    if period < DEADLINE:
-        raise ValueError(f"A partition must cover at least {DEADLINE}")
-    spark = payments.sparkSession
-    events = VersionedTable(spark, join_path(folder, "events"), Partitioning.by_period("at", period))
-    outcomes = VersionedTable(spark, join_path(folder, "table"), Partitioning.by_period("received_at", period))
+    if period % DEADLINE:
+        raise ValueError(f"A partition must cover a multiple of {DEADLINE}")
+    events = VersionedTable(payments.sparkSession, join_path(folder, "events"), Partitioning.by_period("at", period))
     both = payments.select("transaction_id", F.col("received_at").alias("at"), "tx_amount").unionByName(
         scores.where(F.col("score").isNotNull()).withColumnRenamed("scored_at", "at"), allowMissingColumns=True
     )
+    like = local_table(payments.sparkSession, [], both.schema.toNullable())
+    like = _counted_outcomes(like, like)
+    by_arrival = Partitioning.by_period("received_at", period)
+    outcomes = ChangeLog(like, join_path(folder, "table"), like.columns[:-1], by_arrival)
 
     def update(batch: DataFrame, batch_no: int) -> None:
         if is_new(events, batch_no):
             events.append(batch, batch_no=batch_no)
-        # A score may answer a payment from the end of the period before its own.
-        affected = {int(touched) - back for touched in events.last_written() for back in (0, 1)}
-        asked = events.read(affected).where(F.col("score").isNull())
-        answered = events.read(first + ahead for first in affected for ahead in (0, 1))
-        matched = match_scores(
-            asked.select("transaction_id", F.col("at").alias("received_at"), "tx_amount"),
-            answered.withColumnRenamed("at", "scored_at"),
-        )
-        outcomes.replace(matched, affected)
-
-    return StreamJob([batch_writer(both, folder, update)], outcomes.read)
+        # A score may answer a payment from the minute before its own.
+        own = period_start(F.col("at"), DEADLINE)
+        minutes = F.when(F.col("score").isNull(), F.array(own)).otherwise(F.array(own, own - F.lit(DEADLINE)))
+        scope = lookup(batch.select(F.col("transaction_id").alias("id"), F.explode(minutes).alias("minute")).distinct())
+        partitions = touched_partitions(scope, Partitioning.by_period("minute", period))
+
+        def in_scope(rows: DataFrame, time: Column) -> DataFrame:
+            same = F.col("transaction_id").eqNullSafe(F.col("id")) & (period_start(time, DEADLINE) == F.col("minute"))
+            return rows.join(scope, same, "left_semi")
+
+        asked = in_scope(events.read(partitions), F.col("at"))
+        answered = events.read(first + ahead for first in partitions for ahead in (0, 1))
+        answered = answered.join(scope, F.col("transaction_id") == F.col("id"), "left_semi")
+        before = outcomes.read(partitions, lambda rows: in_scope(rows, F.col("received_at")))
+        outcomes.update(before, _counted_outcomes(asked, answered), batch_no)
+
+    def read() -> DataFrame:
+        return outcomes.read().withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+
+    return StreamJob([batch_writer(both, folder, update)], read)
+
+
+def _counted_outcomes(asked: DataFrame, answered: DataFrame) -> DataFrame:
+    """:func:`match_scores` for two parts of the log. Equal outcomes become one row, so that each is a key."""
+    matched = match_scores(
+        asked.where(F.col("score").isNull()).select("transaction_id", F.col("at").alias("received_at"), "tx_amount"),
+        answered.withColumnRenamed("at", "scored_at"),
+    )
+    return matched.groupBy(*matched.columns).agg(F.count("*").alias("copies"))

@@ -3,12 +3,12 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from paysift.operators.cleaning import Trim, clean_transactions
 from paysift.operators.parsing import parse_records
 from paysift.schema import CLEAN_SCHEMA, SOURCE
 from paysift.sources.storage import Storage
-from paysift.sources.tables import local_table
 from paysift.sources.text import stream_lines
 from paysift.sources.versioned import Partitioning, VersionedTable
 from paysift.streaming.job import StreamJob, batch_writer
@@ -26,13 +26,12 @@ def refresh_clean_table(
     """
     if not Storage(spark).exists(input_folder):
         raise FileNotFoundError(f"No such folder: {input_folder}")
-    table = VersionedTable(spark, table_path, Partitioning.by_column(SOURCE))
+    schema = StructType.fromDDL(f"{SOURCE} string, {CLEAN_SCHEMA}")
+    table = VersionedTable(spark, table_path, Partitioning.by_column(SOURCE), schema)
 
     def add_files(lines: DataFrame, batch_no: int) -> None:
         table.replace(clean_transactions(parse_records(lines), trim))
         log.info("Added batch %d to %s", batch_no, table_path)
 
-    def read() -> DataFrame:
-        return table.read() if table.exists() else local_table(spark, [], f"{SOURCE} string, {CLEAN_SCHEMA}")
-
-    return StreamJob([batch_writer(stream_lines(spark, input_folder), progress_folder, add_files)], read).catch_up()
+    writer = batch_writer(stream_lines(spark, input_folder), progress_folder, add_files)
+    return StreamJob([writer], table.read).catch_up()

@@ -5,17 +5,20 @@ import random
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from paysift import Trim, clean_transactions
 from paysift.models.logistic import FraudModel
 from paysift.operators.parsing import parse_records
 from paysift.plans import inputs, live
-from paysift.sources.tables import stream_table
+from paysift.sources import versioned
+from paysift.sources.tables import local_table, stream_table
 from paysift.sources.text import read_folder
 from paysift.sources.transfer import copy_files
 from paysift.sources.versioned import VersionedTable
 from paysift.streaming import alerts, bursts, latest, monitors, outcomes, scoring
+from paysift.streaming.job import ChangeLog
 from paysift.streaming.refresh import refresh_clean_table
 from tests import awkward
 from tests.awkward import START, line, write_files, write_rows
@@ -151,6 +154,55 @@ def test_a_score_answers_a_payment_from_the_period_before(feed, tmp_path):
     assert [row.lag_ms for row in job().catch_up().collect()] == [60_000]
 
 
+def stored_rows(folder: Path) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
+
+
+@pytest.mark.parametrize(
+    "build, sql, most_rows",
+    [
+        (latest.latest_payments, live.STREAM_LATEST_PAYMENTS_SQL, 1),
+        (bursts.customer_bursts, live.STREAM_CUSTOMER_BURSTS_SQL, 2),
+        (alerts.terminal_alerts, live.STREAM_TERMINAL_ALERTS_SQL, 8),
+        (outcomes.score_outcomes, live.STREAM_SCORE_OUTCOMES_SQL, 2),
+    ],
+    ids=["latest", "bursts", "alerts", "outcomes"],
+)
+def test_one_late_row_costs_only_the_rows_that_it_changes(feed, tmp_path, build, sql, most_rows):
+    def job():
+        tables = ["payments", "tx_scores"] if build is outcomes.score_outcomes else ["payments"]
+        return build(*map(feed.stream, tables), tmp_path / "job")
+
+    feed.add("payments", [(no, *payment(no, no // 3, no % 50, no % 3)[1:]) for no in range(20_000)])
+    feed.add("tx_scores", [])
+    job().catch_up()
+    before = stored_rows(tmp_path / "job")
+    feed.add("payments", [payment(1.5, customer=0)])
+    assert_matches_sql(job().catch_up(), sql, feed.folder)
+    assert 0 < stored_rows(tmp_path / "job") - before <= most_rows
+
+
+def test_a_change_log_is_folded_together_once_it_lies_in_many_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_MAX_PIECES", 3)
+    states = [[(1, "a"), (None, "b")], [(1, "c"), (None, "b")], [(None, None)], [(None, None), (2, "d")]]
+    tables = [local_table(spark, rows, "key int, value string") for rows in states]
+    log = ChangeLog(tables[0], tmp_path / "log", ["key"], versioned.Partitioning.whole())
+    for batch_no, table in enumerate(tables):
+        log.update(log.read(), table, batch_no)
+        assert_same_rows(log.read(), table)
+    log.update(log.read(), tables[0], len(tables) - 1)
+    assert_same_rows(log.read(), tables[-1])
+    assert log.table.read().count() == 2
+
+
+@pytest.mark.parametrize(
+    "build", [monitors.customer_profiles, latest.latest_payments, alerts.terminal_alerts, bursts.customer_bursts]
+)
+def test_a_feed_without_any_file_gives_an_empty_table(feed, tmp_path, build):
+    (feed.folder / "payments.parquet").mkdir(parents=True)
+    assert build(feed.stream("payments"), tmp_path / "job").catch_up().isEmpty()
+
+
 def test_scores_equal_the_batch_result_across_a_replayed_batch(spark, feed, tmp_path):
     model = FraudModel(-9.0, {"log_amount": 1.5, "night": 0.5, "weekend": -0.2}, threshold=0.1)
     model.save(spark, tmp_path / "model.json")
