@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions.bins import magnitude_bin
 from paysift.functions.times import floor_div
-from paysift.operators.lookups import fits_broadcast, lookup, measured_checkpoint, size_in_memory
+from paysift.operators.lookups import join_side, lookup, measured_checkpoint, size_in_memory
 
 Rank = Callable[[Column], Column]
 
@@ -38,16 +38,18 @@ def values_at_ranks(
     values = rows.select(*group, value.alias("value"), (F.lit(1) if weight is None else weight).alias("weight"))
     is_open = F.col("low") < F.col("high")
     targets = _locate(values, group, ranks)
+    identity = [*group, "n_rows", "n_values"]
     while True:
-        targets, measured = measured_checkpoint(targets, n_open=F.count_if(is_open), size=size_in_memory(targets))
+        gathered = F.collect_list(F.struct("target", "rank", "low", "high")).alias("targets")
+        per_group = targets.groupBy(*identity).agg(gathered, F.count_if(is_open).alias("n_open"))
+        per_group, measured = measured_checkpoint(per_group, n_open=F.sum("n_open"), size=size_in_memory(per_group))
         if not measured["n_open"]:
             break
+        targets = per_group.select(*identity, F.inline("targets"))
         narrowed = _narrow(values, group, lookup(targets.where(is_open)))
         targets = targets.where(F.col("low").eqNullSafe(F.col("high"))).unionByName(narrowed)
-    found = targets.groupBy(*group, "n_rows", "n_values").agg(
-        *(F.max(F.when(F.col("target") == name, F.col("low"))).alias(name) for name in ranks)
-    )
-    return F.broadcast(found) if fits_broadcast(rows.sparkSession, measured["size"]) else lookup(found)
+    found = F.map_from_arrays("targets.target", "targets.low")
+    return join_side(per_group.select(*identity, *(found[name].alias(name) for name in ranks)), measured["size"])
 
 
 def _bin_summary() -> list[Column]:

@@ -17,14 +17,14 @@ _TRAILING_DAYS = 30
 def amount_percentiles(payments: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Amount percentiles per scenario, by month and overall, with ranks off by at most that share of the rows."""
     periods = F.array(month_name(month_of(F.col("tx_datetime"))), F.lit("all"))
-    labelled = payments.dropna(subset=["tx_datetime", "tx_fraud_scenario"]).withColumn("period_name", F.explode(periods))
+    labelled = payments.dropna(subset=["tx_datetime", "tx_fraud_scenario"])
     keys = ["tx_fraud_scenario", "period_name"]
     summaries = {
         "n_rows": (F.count("*"), F.sum),
         "n_amounts": (F.count("tx_amount"), F.sum),
         "sketch": quantile_sketch("tx_amount", rank_error),
     }
-    return merged_sketches(labelled, keys, summaries).select(
+    return merged_sketches(labelled.withColumn("period_name", F.explode(periods)), keys, summaries).select(
         *keys, "n_rows", *(quantile_of("sketch", "n_amounts", p).alias(name) for name, p in _PERCENTILES.items())
     )
 
