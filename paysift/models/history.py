@@ -5,18 +5,20 @@ customer and the terminal, but it can see a compromised terminal whose amounts l
 """
 
 import logging
+import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.fraud import BETA, is_fraud, split_bucket, split_name
 from paysift.models.baseline import REPORT_FILE
-from paysift.models.logistic import FEATURES, FraudModel, TrainingSet, in_parallel, log_amount, with_features
+from paysift.models.logistic import FEATURES, FraudModel, TrainingSet, log_amount, with_features
 from paysift.operators.evaluation import ranking_measures, threshold_counts
 from paysift.operators.features import customer_spend_features, terminal_risk_features
-from paysift.operators.lookups import checkpoint
+from paysift.operators.lookups import checkpoint, measured_checkpoint
 from paysift.schema import UNKNOWN_TERMINAL
-from paysift.sources.storage import Storage, join_path
+from paysift.sources.storage import Storage, in_parallel, join_path
 from paysift.sources.tables import local_table
 
 log = logging.getLogger(__name__)
@@ -27,6 +29,10 @@ MODELS = {"baseline": FEATURES, "history": FEATURES + HISTORY_FEATURES}
 # Fraud rates lie between 0 and 1 and need large weights, which the default penalty would hold back.
 PENALTY = 1e-5
 
+# The history model is fitted on at most about this many payments of each class.
+MAX_ROWS_PER_CLASS = 500_000
+
+_COUNTS = ("n_fraud", "n_other")
 _REPORT_SCHEMA = (
     "model_name string, tp bigint, fp bigint, fn bigint, tn bigint, alert_precision double, fraud_recall double, "
     f"false_alarm_rate double, f{BETA} double, roc_area double, average_precision double"
@@ -49,18 +55,25 @@ def with_history(payments: DataFrame) -> DataFrame:
     return with_risks.fillna(0, HISTORY_FEATURES)
 
 
-def compare_with_history(payments: DataFrame, folder: str) -> DataFrame:
+def compare_with_history(payments: DataFrame, folder: str, max_rows_per_class: int = MAX_ROWS_PER_CLASS) -> DataFrame:
     """Fit both models on the training split, and return how each does on the fixed test set.
 
     Every payment with a time counts as history, but the labels of the test set stay hidden from it.
+    The baseline is fitted on counted cases, which stand for all payments. With its history hardly any two
+    payments are alike, so a class with more than ``max_rows_per_class`` is thinned out and weighted up.
     ``folder`` gets each model, with its threshold for the false-alarm budget, and the report.
     """
     spark = payments.sparkSession
-    cases = _cases(payments)
     is_test = F.col("split_name") == "test"
+    counts = {name: F.sum(F.when(~is_test, F.col(name))) for name in _COUNTS}
+    cases, class_sizes = measured_checkpoint(_cases(payments), **counts)
+    training_cases = {
+        "baseline": cases.where(~is_test).groupBy(*FEATURES).agg(*(F.sum(name).alias(name) for name in _COUNTS)),
+        "history": _thinned(cases.where(~is_test), class_sizes, max_rows_per_class),
+    }
 
     def trial(name: str) -> dict:
-        training = TrainingSet(cases.where(~is_test), MODELS[name])
+        training = TrainingSet(training_cases[name], MODELS[name])
         model = training.with_threshold(training.fit(PENALTY))
         model.save(spark, join_path(folder, f"{name}.json"))
         return {"model_name": name, **model.evaluate(cases.where(is_test)), **_ranking(model, cases.where(is_test))}
@@ -72,7 +85,7 @@ def compare_with_history(payments: DataFrame, folder: str) -> DataFrame:
 
 
 def _cases(payments: DataFrame) -> DataFrame:
-    """A case for each labelled payment with an id. With its history, hardly any two are alike."""
+    """A case for each labelled payment with an id, and a ``draw`` that depends on the id alone."""
     split = F.col("split_name")
     hidden = payments.withColumn("split_name", split_name(split_bucket())).select(
         "tx_datetime",
@@ -80,16 +93,24 @@ def _cases(payments: DataFrame) -> DataFrame:
         "terminal_id",
         "tx_amount",
         "split_name",
+        F.xxhash64("transaction_id").alias("draw"),
         F.when(split != "test", F.col("tx_fraud_scenario")).alias("tx_fraud_scenario"),
         is_fraud().cast("bigint").alias("n_fraud"),
     )
-    return checkpoint(
+    return (
         with_features(with_history(hidden))
         .where((split != "unassigned") & F.col("n_fraud").isNotNull())
-        .select(split, *MODELS["history"], "n_fraud", (1 - F.col("n_fraud")).alias("n_other"))
+        .select(split, "draw", *MODELS["history"], "n_fraud", (1 - F.col("n_fraud")).alias("n_other"))
     )
 
 
+def _thinned(cases: DataFrame, class_sizes: Mapping[str, int | None], most: int) -> DataFrame:
+    """One in so many cases of each class that about ``most`` are left, each counted that many times."""
+    strides = {name: max(1, math.ceil((size or 0) / most)) for name, size in class_sizes.items()}
+    stride = F.when(F.col("n_fraud") > 0, strides["n_fraud"]).otherwise(strides["n_other"])
+    return cases.where(F.col("draw") % stride == 0).withColumns({name: F.col(name) * stride for name in _COUNTS})
+
+
 def _ranking(model: FraudModel, cases: DataFrame) -> dict[str, float | None]:
     thresholds = threshold_counts(cases.withColumn("probability", model.probability()), [], "probability")
     return ranking_measures(thresholds, []).select("roc_area", "average_precision").first().asDict()

@@ -28,6 +28,8 @@ from paysift.operators.summaries import summary_rows
 ALERT_SCORE = 0.5
 LOSS_LIMIT = 500_000
 
+_MOST_DETECTORS = 10_000
+
 
 def labelled_scores(payments: DataFrame, scores: DataFrame) -> DataFrame:
     """One row per detector and transaction id: its ``score``, and the id's ``n_fraud`` and ``n_other`` payments.
@@ -130,7 +132,9 @@ def missed_fraud_loss(
 ) -> DataFrame:
     """The fraud that each detector let through, by month and to date. Fraud it never scored is missed too."""
     # The detectors in use are a handful of names, and the result has a row for each of them in every month.
-    detectors = [row.model_name for row in scores.select("model_name").distinct().collect()]
+    detectors = [row.model_name for row in scores.select("model_name").distinct().take(_MOST_DETECTORS + 1)]
+    if len(detectors) > _MOST_DETECTORS:
+        raise ValueError(f"model_name has over {_MOST_DETECTORS} values, so it cannot be the name of a detector")
     alerts = (
         scores.where(F.col("score") >= threshold)
         .groupBy("transaction_id")

@@ -1,11 +1,13 @@
 """An outlier score for payments that uses no labels."""
 
+from typing import Any
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.times import day_of
-from paysift.operators.lookups import checkpoint, lookup
+from paysift.operators.lookups import checkpoint, join_side, measured_checkpoint, size_in_memory
 
 SIGNALS = ("amount", "hour", "terminal", "terminal_day", "pace")
 
@@ -14,6 +16,12 @@ _PRIOR_PAYMENTS = 5
 # Keeps the correlation matrix invertible when two signals say the same.
 _LEAST_VARIANCE = 1e-3
 _NO_DAY = -(2**31)
+# The histories that a payment is set against: whose each is, and into which parts it is divided.
+_HISTORIES = {
+    "customer": ("customer_id", "day_no"),
+    "terminal": ("terminal_id", "day_no"),
+    "visit": ("customer_id", "terminal_id"),
+}
 
 # The customary limit for an outlier, in standard deviations.
 OUTLIER_LIMIT = 3.5
@@ -73,19 +81,19 @@ def _with_signals(payments: DataFrame) -> DataFrame:
             "day_no": F.coalesce(F.unix_date(day_of(time)), F.lit(_NO_DAY)),
         }
     )
-    hours = rows.groupBy(F.hour(time).alias("hour")).agg(F.count("*").alias("n"), F.sum(size).alias("size")).collect()
-    n_payments = max(sum(row.n for row in hours), 1)
-    mean_size = sum(row.size for row in hours) / n_payments
-    per_hour = {row.hour: row.n for row in hours}
-    hour_shares = F.lit([per_hour.get(hour, 0) / n_payments for hour in range(24)])
-
-    with_terminal = rows.where(F.col("terminal_id").isNotNull())
-    visits = with_terminal.groupBy("customer_id", "terminal_id").agg(F.count("*").alias("n_visits"))
-    joined = (
-        rows.join(lookup(_daily_history(rows, "customer")), ["customer_id", "day_no"], "left")
-        .join(lookup(_daily_history(with_terminal, "terminal")), ["terminal_id", "day_no"], "left")
-        .join(lookup(visits), ["customer_id", "terminal_id"], "left")
-    )
+    histories, measured = _histories(rows)
+    n_payments = max(measured["n_payments"] or 0, 1)
+    mean_size = (measured["total_size"] or 0.0) / n_payments
+    hour_shares = F.lit([(measured[f"hour_{hour}"] or 0) / n_payments for hour in range(24)])
+
+    joined = rows
+    for kind, (key, part) in _HISTORIES.items():
+        own = histories.where(F.col("kind") == kind).select(
+            F.col("key").alias(key),
+            F.col("part").alias(part),
+            *(F.col(name).alias(f"{kind}_{name}") for name in ("part_n", "part_size", "n", "size", "parts")),
+        )
+        joined = joined.join(join_side(own, measured["size_bytes"]), [key, part], "left")
 
     def blended(total: Column, n: Column, prior: Column | float) -> Column:
         return (total + _PRIOR_PAYMENTS * prior) / (n + _PRIOR_PAYMENTS)
@@ -94,32 +102,44 @@ def _with_signals(payments: DataFrame) -> DataFrame:
         return blended(F.col(f"{history}_size") - size, F.col(f"{history}_n") - 1, prior)
 
     usual_at_terminal = mean_of_others("terminal", mean_size)
-    visit_chance = blended(F.col("n_visits") - 1, F.col("customer_n") - 1, F.col("terminal_n") / n_payments)
-    usual_pace = F.col("customer_n") / F.col("customer_days")
+    visit_chance = blended(F.col("visit_part_n") - 1, F.col("customer_n") - 1, F.col("terminal_n") / n_payments)
+    usual_pace = F.col("customer_n") / F.col("customer_parts")
     return joined.select(
         *payments.columns,
         (size - mean_of_others("customer", mean_size)).alias("amount"),
         (-F.ln(F.get(hour_shares, F.hour(time)))).alias("hour"),
         (-F.ln(visit_chance)).alias("terminal"),
-        F.when(time.isNotNull(), mean_of_others("terminal_day", usual_at_terminal) - usual_at_terminal).alias(
+        F.when(time.isNotNull(), mean_of_others("terminal_part", usual_at_terminal) - usual_at_terminal).alias(
             "terminal_day"
         ),
-        F.when(time.isNotNull(), F.ln(F.col("customer_day_n") / usual_pace)).alias("pace"),
+        F.when(time.isNotNull(), F.ln(F.col("customer_part_n") / usual_pace)).alias("pace"),
     )
 
 
-def _daily_history(rows: DataFrame, kind: str) -> DataFrame:
-    """The number and summed size of each customer's or terminal's payments, per day and over all its days."""
-    key = f"{kind}_id"
-    all_days = Window.partitionBy(key)
-    return (
-        rows.groupBy(key, "day_no")
-        .agg(F.count("*").alias(f"{kind}_day_n"), F.sum("size").alias(f"{kind}_day_size"))
-        .withColumns(
-            {
-                f"{kind}_n": F.sum(f"{kind}_day_n").over(all_days),
-                f"{kind}_size": F.sum(f"{kind}_day_size").over(all_days),
-                f"{kind}_days": F.count("*").over(all_days),
-            }
-        )
+def _histories(rows: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+    """From one scan: the number and summed size of payments per key and part, and over all parts of the key.
+
+    The totals of the whole table and of each hour of the day are measured on the way.
+    """
+    groupings = {kind: (F.col(key), F.col(part)) for kind, (key, part) in _HISTORIES.items()}
+    groupings["hour"] = (F.coalesce(F.hour("tx_datetime"), F.lit(-1)), F.lit(0))
+    places = [
+        F.struct(F.lit(kind).alias("kind"), key.cast("bigint").alias("key"), part.cast("bigint").alias("part"))
+        for kind, (key, part) in groupings.items()
+    ]
+    of_key, is_hour = Window.partitionBy("kind", "key"), F.col("kind") == "hour"
+    histories = (
+        rows.select("size", F.inline(F.array(*places)))
+        .dropna(subset=["key", "part"])
+        .groupBy("kind", "key", "part")
+        .agg(F.count("*").alias("part_n"), F.sum("size").alias("part_size"))
+        .withColumns({name: F.sum(f"part_{name}").over(of_key) for name in ("n", "size")})
+        .withColumn("parts", F.count("*").over(of_key))
+    )
+    return measured_checkpoint(
+        histories,
+        size_bytes=size_in_memory(histories),
+        n_payments=F.sum(F.when(is_hour, F.col("n"))),
+        total_size=F.sum(F.when(is_hour, F.col("size"))),
+        **{f"hour_{hour}": F.sum(F.when(is_hour & (F.col("key") == hour), F.col("n"))) for hour in range(24)},
     )
