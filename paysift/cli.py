@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 
 from paysift.jobs import deliveries, exports, run_history
 from paysift.jobs.backfill import backfill
-from paysift.jobs.cleaning_run import clean_files
+from paysift.jobs.cleaning_run import BYTES_PER_GROUP, clean_files
 from paysift.jobs.inspection import profile_folder
+from paysift.jobs.inventory import inventory
+from paysift.jobs.publishing import publish
 from paysift.models.backtest import monthly_backtest
 from paysift.models.baseline import score_raw_records, train_baseline
 from paysift.models.history import compare_with_history
 from paysift.models.search import random_search
+from paysift.models.trim_effect import train_with_and_without_trim
 from paysift.operators.cleaning import Trim
 from paysift.operators.parsing import parse_records
+from paysift.operators.store_audit import WORKING_STORE
 from paysift.plans.catalog import reports
 from paysift.sources.tables import read_table, stream_table, write_table
 from paysift.sources.text import read_folder
@@ -52,8 +56,18 @@ def _trim(args: argparse.Namespace) -> Trim | None:
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean raw files into a new run-labelled snapshot, or finish a run that stopped."""
-    run = clean_files(spark, args.input, args.files, args.output, args.run_time, trim=_trim(args), resume=args.resume)
-    return run.report()
+    options = {"trim": _trim(args), "resume": args.resume, "bytes_per_group": args.group_bytes}
+    return clean_files(spark, args.input, args.files, args.output, args.run_time, **options).report()
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the finished datasets of runs or of a backfill that a second store still lacks."""
+    publish(spark, args.source, args.destination)
+
+
+def _inventory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the runs' folder into a table, and show which snapshots are complete, unfinished or superseded."""
+    return inventory(spark, args.runs, args.store, args.listing)
 
 
 def _current(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,7 +87,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stage a raw folder, clean each file into its own dataset, and publish the datasets."""
-    return backfill(spark, args.source, args.working, args.published, _trim(args))
+    return backfill(spark, args.source, args.working, args.published, _trim(args), args.resume)
 
 
 def _delivered(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -117,6 +131,11 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _TRAININGS[args.method](read_table(spark, args.tables, "payments"), args.output)
 
 
+def _trial(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train on a raw folder with and without the outlier trim, and save both models and their test results."""
+    train_with_and_without_trim(parse_records(read_folder(spark, args.input)), args.output)
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score every clean record of a raw folder with a saved model."""
     score_raw_records(parse_records(read_folder(spark, args.input)), args.model, args.output)
@@ -175,10 +194,19 @@ def _parser() -> argparse.ArgumentParser:
         help="labels the run; a retry must give the same time",
     )
     clean.add_argument("--resume", action="store_true", help="do nothing, instead of failing, if the run is finished")
+    clean.add_argument(
+        "--group-bytes", type=int, default=BYTES_PER_GROUP, help="input cleaned in one job: the most that a stop costs"
+    )
+    command(_publish, source="output folder of runs or of a backfill", destination="folder to publish to")
+    command(_inventory, runs=runs, listing="the Parquet table to create").add_argument(
+        "--store", default=WORKING_STORE, help="the store's name in the listing"
+    )
     command(_current, runs=runs, output="the Parquet table to create")
     command(_changes, runs=runs)
     command(_refresh, trims=True, input=raw, table="the clean table", progress="folder for saved progress")
-    command(_backfill, trims=True, source=raw, working="folder to stage and clean in", published="folder to publish to")
+    command(
+        _backfill, trims=True, source=raw, working="folder to stage and clean in", published="folder to publish to"
+    ).add_argument("--resume", action="store_true", help="go on after a stop, and keep the finished datasets")
     for loading in (
         command(_replace, input=raw, table="the clean table"),
         command(_merge, input=raw, folder="folder for the table and the records without an id"),
@@ -191,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_copy, source=raw, destination="folder to copy to")
     command(_profile, input=raw)
     command(_train, tables=tables, output="folder for the models").add_argument("method", choices=_TRAININGS)
+    command(_trial, input=raw, output="new folder for the records, the models and the report")
     command(_score, input=raw, model="a saved model.json", output="the Parquet table to create")
 
     stream = command(_stream, tables=tables, folder="folder for the job's tables and progress")

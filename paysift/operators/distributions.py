@@ -1,6 +1,7 @@
 """The numbers behind the exploratory charts, computed over all records instead of a sample."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import combinations
 from typing import Literal
 
@@ -89,6 +90,35 @@ def scenario_profile(raw: DataFrame, kind: Literal["terminal", "customer"] = "te
     )
 
 
+def scenario_clustering(profiles: Mapping[str, DataFrame]) -> DataFrame:
+    """Whether a scenario keeps coming back to the same keys, from a :func:`scenario_profile` of each kind.
+
+    ``repeat_rate`` is how often another record of the same key has the scenario too, and ``chance_rate``
+    is how often any other record has. Their ratio ``clustering`` is near 1 where keys do not matter.
+    Negative keys are placeholders, and are left out.
+    """
+    counts = ["tx_fraud_scenario", "n_records"]
+    keyed = [
+        profile.select(F.lit(kind).alias("key_kind"), F.col(f"{kind}_id").alias("key"), *counts)
+        for kind, profile in profiles.items()
+    ]
+    own, of_key = F.col("n_records").cast("double"), F.col("of_key")
+    chance_rate = F.try_divide(own - 1, F.sum("n_records").over(Window.partitionBy("key_kind")) - 1)
+    return (
+        reduce(DataFrame.union, keyed)
+        .where(F.col("key") >= 0)
+        .withColumn("of_key", F.sum("n_records").over(Window.partitionBy("key_kind", "key")))
+        .groupBy("key_kind", "tx_fraud_scenario")
+        .agg(
+            F.sum("n_records").alias("n_records"),
+            F.count("*").alias("n_keys"),
+            F.try_divide(F.sum(own * (own - 1)), F.sum(own * (of_key - 1))).alias("repeat_rate"),
+        )
+        .withColumn("chance_rate", chance_rate)
+        .withColumn("clustering", F.try_divide("repeat_rate", "chance_rate"))
+    )
+
+
 def amount_drift_by_file(raw: DataFrame) -> DataFrame:
     """The population stability index of each file's amounts against the file before it by name.
 

@@ -10,6 +10,8 @@ from paysift.operators.cleaning import clean_transactions
 from paysift.plans import inputs
 from paysift.plans.definitions import RECORDS, amount
 from paysift.schema import CLEAN_COLUMNS, LINE, RAW_FIELDS, SOURCE
+from paysift.sources.scratch import scratch_folder
+from paysift.sources.tables import write_table
 
 
 def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +143,43 @@ GROUP BY terminal_id, tx_fraud_scenario
 """
 
 
+def customer_scenario_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which customers of the raw files concentrate fraud, of which kind and at what amounts."""
+    return distributions.scenario_profile(inputs.raw(spark, data_dir), "customer")
+
+
+CUSTOMER_SCENARIO_PROFILE_SQL = f"""
+WITH {RECORDS}
+SELECT customer_id, tx_fraud_scenario, count(*) AS n_records, min(tx_amount) AS min_amount,
+       avg(tx_amount) AS mean_amount, max(tx_amount) AS max_amount,
+       count(*) / sum(count(*)) OVER (PARTITION BY customer_id) AS customer_share
+FROM analysis WHERE customer_id IS NOT NULL AND tx_amount IS NOT NULL AND tx_fraud_scenario IS NOT NULL
+GROUP BY customer_id, tx_fraud_scenario
+"""
+
+
+def fraud_clustering_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of fraud cluster on customers and which on terminals, after storing the customers' profile."""
+    customers = write_table(customer_scenario_profile(spark, data_dir), scratch_folder(spark, "customer-profile"))
+    terminals = terminal_fraud_profile(spark, data_dir)
+    return distributions.scenario_clustering({"customer": customers, "terminal": terminals})
+
+
+FRAUD_CLUSTERING_BY_SCENARIO_SQL = f"""
+WITH {RECORDS},
+keyed AS (
+  SELECT key_kind, tx_fraud_scenario, count(*) AS m, sum(count(*)) OVER (PARTITION BY key_kind, key) AS t
+  FROM (SELECT 'customer' AS key_kind, customer_id AS key, * FROM wide
+        UNION ALL SELECT 'terminal', terminal_id, * FROM wide)
+  WHERE key >= 0 AND tx_amount IS NOT NULL AND tx_fraud_scenario IS NOT NULL GROUP BY key_kind, key, tx_fraud_scenario)
+SELECT *, repeat_rate / nullif(chance_rate, 0) AS clustering
+FROM (SELECT key_kind, tx_fraud_scenario, CAST(sum(m) AS BIGINT) AS n_records, count(*) AS n_keys,
+             sum(m * (m - 1)) / nullif(sum(m * (t - 1)), 0) AS repeat_rate,
+             (sum(m) - 1) / nullif(sum(sum(m)) OVER (PARTITION BY key_kind) - 1, 0) AS chance_rate
+      FROM keyed GROUP BY key_kind, tx_fraud_scenario)
+"""
+
+
 def amount_drift_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each file's amounts have moved from the previous file's."""
     return distributions.amount_drift_by_file(inputs.raw(spark, data_dir))

@@ -14,10 +14,12 @@ from paysift.functions.fraud import split_bucket
 from paysift.models import baseline
 from paysift.models.backtest import monthly_backtest
 from paysift.models.history import compare_with_history
-from paysift.models.logistic import FraudModel, TrainingSet, count_cases, in_parallel
+from paysift.models.logistic import FraudModel, TrainingSet, count_cases
 from paysift.models.search import draw_settings, random_search
+from paysift.models.trim_effect import train_with_and_without_trim
 from paysift.operators.outliers import outlier_scores
 from paysift.plans import definitions, fraud, inputs, live, modelling
+from paysift.sources.storage import in_parallel
 from paysift.sources.tables import SCHEMAS, local_table
 from tests.comparing import assert_same_rows, connect
 
@@ -235,3 +237,30 @@ def test_outlier_scores_name_what_is_unusual(spark):
     assert [row.verdict for row in planted] == ["suspect", "suspect", "suspect", "noise", "ordinary"]
     assert [row.main_signal for row in planted[:3]] == ["amount", "hour", "terminal"]
     assert planted[4].outlier_score < 1
+
+
+def test_a_thinned_training_set_gives_much_the_same_history_model(spark, sample_dir, tmp_path):
+    payments = inputs.payments(spark, sample_dir)
+    reports = [compare_with_history(payments, tmp_path / str(most), most).collect() for most in (10**6, 2_000)]
+    (_, whole), (_, thinned) = reports
+    assert thinned.roc_area == pytest.approx(whole.roc_area, abs=0.03)
+    assert thinned.false_alarm_rate == pytest.approx(0.05, abs=0.02)
+
+
+def test_models_from_raw_files_keep_to_the_budget_with_and_without_trimming(spark, large_sample_dir, tmp_path):
+    scored = train_with_and_without_trim(inputs.raw(spark, large_sample_dir), tmp_path).toPandas()
+    sql = f"""
+    WITH {definitions.RECORDS},
+    payments AS (SELECT *, tx_amount BETWEEN lower_amount AND upper_amount AS in_bounds
+                 FROM clean JOIN bounds USING (source_file) WHERE tx_fraud_scenario IS NOT NULL),
+    {definitions.SPLIT_PAYMENTS}
+    SELECT transaction_id, in_bounds FROM split_payments WHERE split_name = 'test'"""
+    expected, report = query(large_sample_dir, sql).values.tolist(), json.loads((tmp_path / "report.json").read_text())
+    assert set(scored.training_set) == report.keys() == {"all", "trimmed"}
+    for name, own in scored.groupby("training_set"):
+        assert_same_rows(own[["transaction_id", "in_bounds"]].values.tolist(), expected)
+        assert_ranks_as_well_as_the_amount(own)
+        assert 0.03 <= own[~own.is_fraud & (own.in_bounds | (name == "all"))].flagged.mean() <= 0.07
+        assert report[name]["tp"] == (own.flagged & own.is_fraud).sum()
+        assert FraudModel.load(spark, tmp_path / f"{name}.json").threshold <= own[own.flagged].probability.min()
+    assert report["trimmed"]["false_alarm_rate"] > report["all"]["false_alarm_rate"]
