@@ -3,12 +3,18 @@
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but the
 last return the columns of ``docs``. Every stage accepts nulls in any column, empty and very long texts,
 repeated rows, further columns and an empty table; the operators that they call say with what result.
+
+The stages that run Python lower the session's Arrow batch size. Executors and their Python workers live
+through all stages, and keep the buffers of the largest batch that they have seen.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.llm import line_dedup, personal_data, quality, queries, simhash
+from paysift.llm.batches import SLICE_BYTES
 from paysift.llm.tables import read_corpus_table
 from paysift.sources.scratch import scratch_folder
 from paysift.sources.storage import join_path
@@ -17,6 +23,7 @@ from paysift.sources.tables import write_table
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the labels rejects. Without labels all stay."""
+    _use_small_batches(spark)
     return quality.keep_good_documents(docs, queries.quality_model(spark, docs, sf_dir))
 
 
@@ -27,16 +34,19 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each SimHash group. All null and blank texts are one group."""
+    _use_small_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind. Texts without any stay as they are."""
+    _use_small_batches(spark)
     return _with_length(personal_data.mask_personal_data(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document its place in a sequence of 1024 tokens. A null text is empty."""
+    _use_small_batches(spark)
     return queries.packing_plan(docs)
 
 
@@ -58,5 +68,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES)
+
+
 def _with_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--tables", required=True, help="folder with the tables documents and labels")
+    parser.add_argument("--output", required=True, help="the Parquet table to create for the packed pieces")
+    args = parser.parse_args()
+    write_table(run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.tables), args.output)
+
+
+if __name__ == "__main__":
+    main()
