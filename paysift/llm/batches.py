@@ -39,6 +39,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
     """The same rows in batches of a few megabytes of text, however large the session's Arrow batches are."""
     for batch in batches:
         yield from (batch[rows] for rows in slices(pc.binary_length(batch[column]).to_numpy()))
+    # The worker outlives the task, and Arrow would keep what the task has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def text_function(kernel: Callable[[pa.Array], Any], returns: str, text: Column | str = "text") -> Column:
@@ -70,8 +72,8 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments: Any
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
-    """The UTF-8 form of each text."""
-    return texts.cast(pa.large_binary()).to_pylist()
+    """The bytes of each value. The way through NumPy is many times faster than ``to_pylist`` for short ones."""
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from paysift.llm.batches import binary_rows, flat_bytes, offsets_of, per_worker, slices, text_slices, whole_text
+from paysift.llm.batches import (
+    as_bytes,
+    binary_rows,
+    flat_bytes,
+    offsets_of,
+    per_worker,
+    slices,
+    text_slices,
+    whole_text,
+)
 from paysift.llm.piece_lattice import NO_PIECE, PieceMatcher, code_points
 from paysift.llm.tokens import ID_TYPE, SPACE, WordMemo
 
@@ -28,6 +37,7 @@ _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _TEXT, _SCORE, _KIND = 1, 2, 3
 _MODEL_TYPE, _ADD_PREFIX = 3, 3
 
+_DECODED_SCHEMA = "doc_id long, ids array<int>, text string"
 _SPACE_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
 _CHARS_PER_INDEX = 256 * 1024
@@ -56,7 +66,8 @@ class PieceModel:
         self._byte_ids = {int(text[1:-1], 16): number for number, text in enumerate(texts) if kinds[number] == BYTE}
         self._unknown_id = kinds.index(UNKNOWN)
         self._surfaces = pa.array(map(_surface, texts, kinds), pa.large_binary())
-        self._drops_first_space = np.array([text.startswith(" ") for text in texts]) & bool(normalizer.get(_ADD_PREFIX, 1))
+        adds_space = bool(normalizer.get(_ADD_PREFIX, True))
+        self._drops_first_space = np.array([adds_space and text.startswith(" ") for text in texts])
         self._normalizer = SentencePieceProcessor(model_proto=content)
         self._memo = WordMemo(self._encode_words)
 
@@ -82,12 +93,12 @@ class PieceModel:
             texts.append(data[start:end].tobytes().decode(errors="replace"))
         return pa.array(texts, pa.string())
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        words = [word.decode() for word in words]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        words = [word.decode() for word in as_bytes(words)]
         sizes = np.array(list(map(len, words)))
-        return [ids for rows in slices(sizes, _CHARS_PER_INDEX) for ids in self._segment(words[rows], sizes[rows])]
+        return pa.concat_arrays([self._segment(words[rows], sizes[rows]) for rows in slices(sizes, _CHARS_PER_INDEX)])
 
-    def _segment(self, words: list[str], sizes: np.ndarray) -> list[bytes]:
+    def _segment(self, words: list[str], sizes: np.ndarray) -> pa.Array:
         joined = "\0".join(words) + "\0"
         text, ends = code_points(joined), np.cumsum(sizes + 1) - 1
         text[ends] = 0
@@ -108,7 +119,7 @@ class PieceModel:
             stand_ins = self._unknown_id
         ids, starts = np.repeat(ids, counts), np.repeat(starts, counts)
         ids[ids == NO_PIECE] = stand_ins
-        return binary_rows(ids.astype(ID_TYPE), np.append(0, np.searchsorted(starts, ends))).to_pylist()
+        return binary_rows(ids.astype(ID_TYPE), np.append(0, np.searchsorted(starts, ends)))
 
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
@@ -118,8 +129,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     and an empty table gives an empty one. The file need exist only where the job is submitted.
     """
     encode = partial(_encode, model=_piece_model(docs.sparkSession, model_path))
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, ids array<int>")
+    return _texts(docs).mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -130,7 +140,11 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """
     decode = partial(_decode, model=_piece_model(encoded.sparkSession, model_path))
     lists = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    return lists.mapInArrow(decode, "doc_id long, ids array<int>, text string")
+    return lists.mapInArrow(decode, _DECODED_SCHEMA)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
 def _piece_model(spark: SparkSession, model_path: str) -> Callable[[], PieceModel]:

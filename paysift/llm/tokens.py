@@ -2,21 +2,24 @@
 
 import json
 import os
+import string
 from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from xxhash import xxh3_64_intdigest
 
-from paysift.llm.batches import binary_rows, flat_bytes, offsets_of, per_worker
+from paysift.llm.batches import as_bytes, binary_rows, flat_bytes, offsets_of, per_worker
 
 ID_TYPE = np.dtype("<u4")
 SPACE = ord(" ")
 
-_MEMO_BYTES = 128 * 1024**2
-_BYTES_PER_MEMO_ENTRY = 130
+_MEMO_BYTES = 56 * 1024**2
 _WORDS_PER_CALL = 512
 # The first bytes in UTF-8 of all characters that can be white space.
 _WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -30,14 +33,14 @@ def vocabulary_path(name: str) -> str:
 class WordMemo:
     """Encodes texts word by word, and remembers the ids of words within a fixed amount of memory.
 
-    ``encode_words`` gives the ids of each word as bytes. Once full, the memo keeps what it has, since
-    frequent words come early. It starts afresh after missing several times its size.
+    ``encode_words`` maps a binary array of words to one of their ids. The memo is a few flat arrays, with
+    sorted hashes to find a word by. Once full, it keeps what it has, since frequent words come early.
+    It starts afresh after missing several times its size.
     """
 
-    def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]]):
+    def __init__(self, encode_words: Callable[[pa.Array], pa.Array]):
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
-        self._missed_bytes = 0
+        self._forget()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, starts_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts at ``offsets`` in ``data``, end to end, and the offsets of each text's ids."""
@@ -45,30 +48,44 @@ class WordMemo:
         boundaries[offsets] = True
         cuts = np.flatnonzero(boundaries)
         words = binary_rows(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
-        ids, word_offsets = flat_bytes(encoded.take(words.indices))
+        ids, word_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), word_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
+    def _look_up(self, words: pa.Array) -> pa.Array:
         if self._missed_bytes > 4 * _MEMO_BYTES:
-            self._known, self._missed_bytes = {}, 0
-        found = list(map(self._known.get, words))
-        places = [place for place, ids in enumerate(found) if ids is None]
-        new_words = [words[place] for place in places]
-        new_ids = self._encode_words(new_words) if new_words else []
-        for place, ids in zip(places, new_ids):
-            found[place] = ids
+            self._forget()
+        hashes = np.fromiter(map(xxh3_64_intdigest, as_bytes(words)), np.uint64, len(words))
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        entries = self._entries[places]
+        is_known = pc.equal(self._words.take(entries), words.take(order)).to_numpy(zero_copy_only=False)
+        new = order[~is_known]
+        new_words = words.take(new)
+        new_ids = self._encode_words(new_words) if len(new) else new_words
+        found = pa.concat_arrays([self._ids.take(entries[is_known]), new_ids])
         if self._missed_bytes < _MEMO_BYTES:
-            self._known.update(zip(new_words, new_ids))
-        self._missed_bytes += len(places) * _BYTES_PER_MEMO_ENTRY + sum(map(len, new_words)) + sum(map(len, new_ids))
-        return found
+            self._hashes = np.insert(self._hashes, places[~is_known], hashes[new])
+            self._entries = np.insert(self._entries, places[~is_known], len(self._words) + np.arange(len(new)))
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        self._missed_bytes += new_words.nbytes + new_ids.nbytes + len(new) * (hashes.itemsize + entries.itemsize)
+        place_found = np.empty(len(words), np.intp)
+        place_found[np.concatenate([order[is_known], new])] = np.arange(len(words))
+        return found.take(place_found)
+
+    def _forget(self) -> None:
+        """Leaves only the empty word, under the greatest hash, so that every search ends at some entry."""
+        self._words = self._ids = pa.array([b""], pa.binary())
+        self._hashes, self._entries = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._missed_bytes = 0
 
 
 class TextEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A plain byte-level tokenizer starts anew at a space that is followed by something visible, so its
-    texts are cut there and go through a :class:`WordMemo`. Any other tokenizer gets the whole texts.
+    A plain byte-level tokenizer starts anew at a space before something visible, at punctuation after a
+    letter, and at a line feed after something visible. Its texts are cut at those places and go through
+    a :class:`WordMemo`. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -82,11 +99,17 @@ class TextEncoder:
             vocabulary = self._tokenizer.get_vocab()
             self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
             self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-            self._may_follow_cut = np.ones(256, bool)
-            self._may_follow_cut[_WHITE_SPACE_LEADS] = False
+            self._cut_before, self._cut_between = np.zeros((2, 256, 256), bool)
+            self._cut_before[SPACE] = True
+            self._cut_before[SPACE, _WHITE_SPACE_LEADS] = False
+            self._cut_between[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
+            self._cut_between[ord("!") : ord("~") + 1, ord("\n")] = True
             for number, token in self._tokenizer.get_added_tokens_decoder().items():
-                self._token_bytes[number] = len(token.content.encode())
-                self._may_follow_cut[token.content.encode()[0]] = False
+                content = token.content.encode()
+                self._token_bytes[number] = len(content)
+                self._cut_before[SPACE, content[0]] = False
+                for pair in pairwise(content):
+                    self._cut_between[pair] = False
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by ``end_id``, and the offsets of each text's ids."""
@@ -94,27 +117,31 @@ class TextEncoder:
             ids, offsets = self._encode_texts(texts.to_pylist())
         else:
             data, offsets = flat_bytes(texts)
-            spaces = np.flatnonzero(data[:-1] == SPACE)
-            starts_word = np.zeros(len(data), bool)
-            starts_word[spaces] = self._may_follow_cut[data[spaces + 1]]
-            starts_word[offsets[offsets > 0] - 1] = False
-            ids, offsets = self._memo.encode(data, offsets, starts_word)
+            ids, offsets = self._memo.encode(data, offsets, self._cuts(data, offsets))
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Whether the tokenizer starts anew at each byte. No text looks ahead into the next one."""
+        pairs, cuts = data[:-1].astype(np.uint16) << 8 | data[1:], np.zeros(len(data), bool)
+        cuts[:-1] = self._cut_before.ravel()[pairs]
+        cuts[offsets[offsets > 0] - 1] = False
+        cuts[1:] |= self._cut_between.ravel()[pairs]
+        return cuts
+
     def _encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        each = [np.array(self._tokenizer.encode_batch_fast([t], add_special_tokens=False)[0].ids, ID_TYPE) for t in texts]
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        each = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
         return np.concatenate(each), offsets_of(list(map(len, each)))
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Hands the tokenizer many words in a row, and tells their ids apart by the bytes that tokens cover."""
-        data, offsets = flat_bytes(pa.array(words, pa.large_binary()))
+        data, offsets = flat_bytes(words)
         firsts = offsets[:-1]
-        starts_call = (np.diff(offsets) < 2) | (data[firsts] != SPACE)
-        starts_call |= ~self._may_follow_cut[data[np.minimum(firsts + 1, len(data) - 1)]]
+        starts_call = ~self._cuts(data, offsets)[firsts]
         starts_call[::_WORDS_PER_CALL] = True
         calls = binary_rows(data, np.append(firsts[starts_call], len(data)))
-        ids, _ = self._encode_texts(calls.cast(pa.string()).to_pylist())
-        return binary_rows(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)).to_pylist()
+        ids, _ = self._encode_texts([call.decode() for call in as_bytes(calls)])
+        return binary_rows(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
 
 def text_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], TextEncoder]:
