@@ -104,9 +104,8 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and a digest of the text that they decode to."""
-    model_path = vocabulary_path(PIECE_MODEL)
-    encoded = sentence_pieces.encode_pieces(read_corpus_table(spark, data_dir, "documents"), model_path)
-    return sentence_pieces.decode_pieces(encoded, model_path).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return sentence_pieces.round_trip(docs, vocabulary_path(PIECE_MODEL)).select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("text", 256).alias("decoded_sha256")
     )
 

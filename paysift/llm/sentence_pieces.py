@@ -143,6 +143,12 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     return lists.mapInArrow(decode, _DECODED_SCHEMA)
 
 
+def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
+    """:func:`encode_pieces` and then :func:`decode_pieces` in one pass, to see what a model would lose of the texts."""
+    model = _piece_model(docs.sparkSession, model_path)
+    return _texts(docs).mapInArrow(lambda batches: _decode(_encode(batches, model), model), _DECODED_SCHEMA)
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
