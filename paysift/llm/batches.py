@@ -1,13 +1,13 @@
 """What the operators share for running Arrow and NumPy code on texts with bounded memory."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -27,6 +27,15 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
 
 
+def hash_sample(rows: DataFrame, keys: Sequence[str], most: int) -> DataFrame:
+    """The ``most`` rows with the smallest hashes of ``keys``, however they are partitioned.
+
+    A filter first leaves about twice that many, or else every task would send its own ``most`` to one place.
+    """
+    draw, share = F.xxhash64(*keys), (2 * most + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, *keys).limit(most)
+
+
 def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows whose sizes add up to about ``limit``. A row is never divided."""
     if len(sizes):

@@ -11,9 +11,8 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from paysift.llm.batches import offsets_of, slices, text_function, text_slices, whole_text
+from paysift.llm.batches import hash_sample, offsets_of, slices, text_function, text_slices, whole_text
 from paysift.llm.boosting import BoostedTrees, fit_boosted_trees
 from paysift.llm.page_layouts import composed_pages
 from paysift.llm.page_tree import PageTree, node_features
@@ -29,7 +28,7 @@ def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
     At most ``max_pages`` pages are used, chosen by a hash. Null counts as empty; no pages raise ``ValueError``.
     """
     pages = labelled.select(whole_text("html").alias("html"), whole_text("main_text").alias("main_text"))
-    sample = pages.orderBy(F.xxhash64("html", "main_text")).limit(max_pages)
+    sample = hash_sample(pages, pages.columns, max_pages)
     examples = sample.mapInArrow(_examples, "features array<float>, label boolean").toArrow()
     if not len(examples):
         raise ValueError("There are no labelled pages to learn from")

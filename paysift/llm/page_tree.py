@@ -48,13 +48,15 @@ _ARTICLE = _BIT["article"] | _BIT["main"] | _BIT["content"]
 _FURNITURE = sum(_BIT[cue] for cue in ATTRIBUTE_GROUPS if cue != "content")
 _ENDED_BY_NEXT = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 _ATTRIBUTE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Eight digits are beyond Unicode already, and thousands of them would be refused as a number.
+_NUMERIC_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class PageTree(HTMLParser):
     """Nodes in page order, so a parent comes before its children. Node 0 is the page.
 
-    As in a browser, paragraphs and items need no end tag, and a stray end tag is ignored.
+    As in a browser, paragraphs and items need no end tag, and stray or cut-off markup is ignored.
     """
 
     def __init__(self, html: str):
@@ -63,10 +65,15 @@ class PageTree(HTMLParser):
         self._open = [("", 0, False)]
         self._open_tags = Counter()
         self._run, self._run_links, self._in_link = [], 0, False
-        self.feed(html)
-        self.close()
+        self.feed(_NUMERIC_REFERENCE.sub(r"&#\1", html))
+        if not self.rawdata.startswith("<"):
+            self.close()
         self._end_run()
 
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """``<![...>`` is a comment in HTML. The base class would raise on a keyword that SGML does not know."""
+        return self.parse_bogus_comment(start)
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         named = {name: value or "" for name, value in attributes}
         hidden = "hidden" in named or "style" in named and bool(_HIDDEN_STYLE.search(named["style"]))
@@ -79,7 +86,7 @@ class PageTree(HTMLParser):
         if tag == "br":
             self._run.append(" ")
         self._in_link |= tag == "a"
-        if tag not in VOID_TAGS and (tag in _TAG_CUES or tag in SILENT_TAGS or hidden):
+        if tag not in VOID_TAGS and (tag in _TAG_CUES or tag in SILENT_TAGS or hidden or self._open_tags[tag]):
             _, node, silent = self._open[-1]
             silent = silent or hidden or tag in SILENT_TAGS
             if not silent:
@@ -148,7 +155,9 @@ def node_features(trees: list[PageTree]) -> np.ndarray:
         *(above & _BIT[cue] > 0 for cue in ("comments", "header", "sidebar", "form")),
         *(own & bit > 0 for bit in _BIT.values()),
     ]
-    return np.array(measures, np.float32).T
+    # Text that is all of its element's content shares its fate, so it is judged by the element's siblings.
+    fills_parent = (own == _BIT["text"]) & (children[parent] == 1)
+    return np.array(measures, np.float32).T[np.where(fills_parent, parent, np.arange(len(own)))]
 
 
 def _attribute_cues(attributes: dict[str, str]) -> int:
