@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from paysift.llm.batches import as_bytes, mix, per_worker, text_function
+from paysift.llm.batches import as_bytes, hash_sample, mix, per_worker, text_function
 from paysift.operators.lookups import checkpoint, join_side, measured_checkpoint, size_in_memory
 from paysift.sources.storage import Storage
 
@@ -25,9 +25,9 @@ THRESHOLD = 0.3
 
 _TOKEN = re.compile(rb"[A-Za-z0-9\x80-\xff]+|[^\sA-Za-z0-9\x80-\xff]+")
 _EXAMPLES_PER_LEARNER = 4096
-_SHAPE_BINS = 10
-# The first weights belong to the bias and to the bins of two measures of repetition, and are not hashed.
-_RESERVED = 1 + 2 * (_SHAPE_BINS + 1)
+# The first weights belong to the bias and to three measures of repetition, and are not hashed.
+_RESERVED = 4
+_REPETITION_SCALE = 2
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class Training:
     ngram_words: int = 2
     hash_bits: int = 18
     epochs: int = 4
-    alpha: float = 1.0
+    alpha: float = 3.0
     beta: float = 0.1
     l1: float = 0.01
     l2: float = 0.01
@@ -83,17 +83,12 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
     Null ids and labels are ignored, several labels of one document are averaged, and a repeated document
     is an example each time. Without any example every text scores 0.5. No other column is read.
     """
-    order = F.xxhash64("doc_id")
-    sample = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.avg("quality").alias("label"))
-        .orderBy(order, "doc_id")
-        .limit(training.max_documents)
-    )
+    labelled = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    sample = hash_sample(labelled, ["doc_id"], training.max_documents)
     sample, measured = measured_checkpoint(sample, n=F.count("*"), size=size_in_memory(sample))
     n_learners = max(1, -(-measured["n"] // _EXAMPLES_PER_LEARNER))
     features = text_function(partial(_packed_features, training=training), "struct<buckets: binary, values: binary>")
+    order = F.xxhash64("doc_id")
     examples = checkpoint(
         docs.select("doc_id", "text")
         .join(join_side(sample, measured["size"]), "doc_id")
@@ -107,7 +102,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
         learn = partial(_learn, start=per_worker(docs.sparkSession, np.asarray, state), training=training)
         learnt = sorted(examples.mapInArrow(learn, "learner long, state binary").collect())
         if learnt:
-            state = np.mean([np.frombuffer(row.state, np.float32) for row in learnt], axis=0, dtype=float).reshape(2, -1)
+            states = [np.frombuffer(row.state, np.float32).reshape(state.shape) for row in learnt]
+            state = np.mean(states, axis=0, dtype=float)
     return QualityModel(_weights(*state, training), training)
 
 
@@ -135,12 +131,13 @@ def _features(text: bytes, training: Training) -> tuple[np.ndarray, np.ndarray]:
     hashed = (np.concatenate(grams) % np.uint64((1 << training.hash_bits) - _RESERVED)).astype(np.int32)
     buckets, counts = np.unique(hashed, return_counts=True)
     # Repeating an unseen word makes n-grams that have no weight yet, so repetition is measured as well.
-    stutter = np.count_nonzero(words[1:] == words[:-1]) / max(len(words), 1)
-    sameness = 1 - len(np.unique(grams[-1])) / len(grams[-1]) if len(grams[-1]) else 0
-    shape = [0, 1 + int(stutter * _SHAPE_BINS), 2 + _SHAPE_BINS + int(sameness * _SHAPE_BINS)]
+    stutter = np.count_nonzero(words[1:] == words[:-1])
+    repeated = len(grams[-1]) - len(np.unique(grams[-1]))
+    commonest = np.unique(words, return_counts=True)[1].max(initial=1) - 1
+    repetition = _REPETITION_SCALE * np.array([stutter, repeated, commonest]) / max(len(words), 1)
     return (
-        np.concatenate([shape, buckets + _RESERVED], dtype=np.int32),
-        np.concatenate([[0.3] * len(shape), np.sqrt(counts / max(len(hashed), 1))], dtype=np.float32),
+        np.concatenate([np.arange(_RESERVED), buckets + _RESERVED], dtype=np.int32),
+        np.concatenate([[1], repetition, np.sqrt(counts / max(len(hashed), 1))], dtype=np.float32),
     )
 
 
