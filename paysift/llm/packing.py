@@ -123,7 +123,8 @@ def _epoch(lengths: Counter[int], capacity: int, islands: Islands, epoch: int) -
         population = [_from_json(packing) for packing in sorted(rows["packing"].drop_null().to_pylist())]
         population = population or search.first_population(lengths, capacity, islands.population, random)
         optimal = min(packing.total() for packing in population) == search.lower_bound(lengths, capacity)
-        population = search.evolve(population, capacity, islands.population, 0 if optimal else islands.generations, random)
+        generations = 0 if optimal else islands.generations
+        population = search.evolve(population, capacity, islands.population, generations, random)
         homes = [island] * len(population) + [(island + 1) % islands.count]
         population.append(population[0])
         return pa.table(

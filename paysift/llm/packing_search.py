@@ -12,7 +12,7 @@ Pattern = tuple[int, ...]
 Packing = Counter[Pattern]
 
 _MOST_INJECTED = 32
-_MOST_DISSOLVED = 8
+_MOST_DISSOLVED = 32
 _MUTATION_RATE = 0.5
 _SKIP_RATE = 0.1
 
@@ -94,9 +94,10 @@ def crossover(host: Packing, donor: Packing, capacity: int, random: Random) -> P
 
 
 def mutate(packing: Packing, capacity: int, random: Random) -> Packing:
-    """Dissolve the emptiest pattern and a few others, and fill their pieces in tightly again."""
+    """Dissolve some of the emptiest patterns and some others, and fill their pieces in tightly again."""
     patterns = sorted(packing, key=sum)
-    chosen = [patterns[0], *random.sample(patterns, random.randint(1, min(_MOST_DISSOLVED, len(patterns))))]
+    most = min(_MOST_DISSOLVED, len(patterns))
+    chosen = [*patterns[: random.randint(1, most)], *random.sample(patterns, random.randint(1, most))]
     dissolved = Counter({pattern: packing[pattern] for pattern in chosen})
     return packing - dissolved + tight_fill(_pieces(dissolved), capacity, random)
 
@@ -110,8 +111,8 @@ def evolve(population: list[Packing], capacity: int, size: int, generations: int
     """The ``size`` fittest distinct packings after some generations, the best first."""
     ranked = {fitness(packing): packing for packing in population}
     for _ in range(generations):
-        parents = [ranked[key] for key in sorted(ranked)[:size]]
-        ranked = {key: ranked[key] for key in sorted(ranked)[:size]}
+        ranked = dict(sorted(ranked.items())[:size])
+        parents = list(ranked.values())
         for _ in range(size // 2):
             host = parents[min(random.randrange(len(parents)), random.randrange(len(parents)))]
             child = crossover(host, random.choice(parents), capacity, random)
