@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysift.llm.batches import binary_rows, flat_bytes, per_worker
+from paysift.llm.batches import binary_rows, flat_bytes, hash_sample, per_worker
 from paysift.operators.lookups import checkpoint, lookup
 from paysift.sources.tables import local_table
 
@@ -66,7 +66,7 @@ class PermutationIndex:
 
     def calibrate(self, queries: DataFrame, k: int, recall: float, sample_queries: int = 128) -> Reach:
         """The reach that finds at least the share ``recall`` of the true neighbours of a sample of the queries."""
-        sample = _usable(queries, self.pivots.shape[1]).orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_queries)
+        sample = hash_sample(_usable(queries, self.pivots.shape[1]), ["vec_id"], sample_queries)
         needs = self._search(sample, k, self.exhaustive()).select("file_rank", "footrule").collect()
         if not needs:
             return self.exhaustive()
@@ -102,7 +102,7 @@ def build_index(vectors: DataFrame, layout: Layout = Layout()) -> PermutationInd
     commonest = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     dimension = commonest["size"] if commonest else 1
     usable = usable.where(F.size("embedding") == dimension)
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(layout.sample_rows).toArrow()["embedding"]
+    sample = hash_sample(usable, ["vec_id"], layout.sample_rows).toArrow()["embedding"]
     pivots = _fit_pivots(sample.combine_chunks().flatten().to_numpy().reshape(-1, dimension), layout.pivots)
     post = partial(_post, pivots=per_worker(spark, np.asarray, pivots), length=layout.ordering_length)
     postings = checkpoint(usable.mapInArrow(post, _POSTING_SCHEMA))
