@@ -49,6 +49,12 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, data_d
     assert sum(piece.length for piece in pieces) == sum(len(ids_of(row.text)) + 1 for row in docs.collect())
 
 
+def test_the_command_stores_the_packed_pieces(spark, data_dir, tmp_path, tokenizer_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", "--tables", data_dir, "--output", str(tmp_path / "plan")])
+    corpus_pipeline.main()
+    assert spark.read.parquet(str(tmp_path / "plan")).where("doc_id = 100").count() == 1
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_accepts_an_empty_table(spark, data_dir, tokenizer_path, name, stage):
     assert stage(spark, documents(spark, []), data_dir).isEmpty()
