@@ -37,6 +37,20 @@ def test_clean_and_read_the_runs(spark, run, raw_folder, tmp_path):
     assert spark.read.parquet(str(tmp_path / "current")).count() == 81
 
 
+def test_take_stock_of_the_runs_and_publish_them(spark, run, raw_folder, tmp_path):
+    run("clean", "--input", raw_folder, "--output", tmp_path / "runs", "--no-trim", "--group-bytes", 1)
+    stock = run("inventory", "--runs", tmp_path / "runs", "--listing", tmp_path / "listing")
+    assert "|a.txt|complete|100|false|" in stock.replace(" ", "")
+    for _ in range(2):
+        run("publish", "--source", tmp_path / "runs", "--destination", tmp_path / "published")
+        assert spark.read.parquet(str(tmp_path / "published")).count() == 100
+
+
+def test_a_trial_on_records_of_one_class_saves_no_model(run, raw_folder, tmp_path):
+    run("trial", "--input", raw_folder, "--output", tmp_path / "trial")
+    assert {path.name: path.read_text() for path in (tmp_path / "trial").glob("*.json")} == {"report.json": "{}"}
+
+
 def test_copy_profile_and_refresh(spark, run, raw_folder, tmp_path):
     run("copy", "--source", raw_folder, "--destination", tmp_path / "inbox")
     assert "|a.txt|100|100|1|" in run("profile", "--input", tmp_path / "inbox").replace(" ", "")

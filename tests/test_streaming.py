@@ -203,6 +203,15 @@ def test_a_feed_without_any_file_gives_an_empty_table(feed, tmp_path, build):
     assert build(feed.stream("payments"), tmp_path / "job").catch_up().isEmpty()
 
 
+def test_scoring_and_matching_a_feed_without_any_file_give_empty_tables(spark, feed, tmp_path):
+    for table in ("payments", "tx_scores"):
+        (feed.folder / f"{table}.parquet").mkdir(parents=True)
+    FraudModel(0.0, {"night": 1.0}).save(spark, tmp_path / "model.json")
+    payments, scores = feed.stream("payments"), feed.stream("tx_scores")
+    assert scoring.fraud_scoring(payments, tmp_path / "model.json", tmp_path / "scored").catch_up().isEmpty()
+    assert outcomes.score_outcomes(payments, scores, tmp_path / "matched").catch_up().isEmpty()
+
+
 def test_scores_equal_the_batch_result_across_a_replayed_batch(spark, feed, tmp_path):
     model = FraudModel(-9.0, {"log_amount": 1.5, "night": 0.5, "weekend": -0.2}, threshold=0.1)
     model.save(spark, tmp_path / "model.json")
