@@ -144,7 +144,10 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
-    """:func:`encode_pieces` and then :func:`decode_pieces` in one pass, to see what a model would lose of the texts."""
+    """:func:`encode_pieces` and then :func:`decode_pieces` in one pass, to see what a model would lose of the texts.
+
+    Odd rows fare as in those two. A literal U+2581 comes back as a space, as it does from the library.
+    """
     model = _piece_model(docs.sparkSession, model_path)
     return _texts(docs).mapInArrow(lambda batches: _decode(_encode(batches, model), model), _DECODED_SCHEMA)
 

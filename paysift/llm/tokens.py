@@ -33,9 +33,9 @@ def vocabulary_path(name: str) -> str:
 class WordMemo:
     """Encodes texts word by word, and remembers the ids of words within a fixed amount of memory.
 
-    ``encode_words`` maps a binary array of words to one of their ids. The memo is a few flat arrays, with
-    sorted hashes to find a word by. Once full, it keeps what it has, since frequent words come early.
-    It starts afresh after missing several times its size.
+    ``encode_words`` takes a binary array of words and returns each word's ids as bytes. The memo is a few
+    flat arrays, with sorted hashes to find a word by. Once full, it keeps what it has, since frequent
+    words come early. It starts afresh after missing several times its size.
     """
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.Array]):
