@@ -39,6 +39,8 @@ def fingerprint_documents(docs: DataFrame, samples: int = SAMPLES, seed: int = 0
 
 def likeness(a: Column, b: Column) -> Column:
     """The share of samples that two fingerprints have in common, which estimates their texts' similarity."""
+    # A position in a string is found by walking its characters, but one in binary at once.
+    a, b = a.cast("binary"), b.cast("binary")
     starts = F.sequence(F.lit(1), F.length(a), F.lit(_HEX_PER_SAMPLE))
     equal = F.filter(starts, lambda at: F.substring(a, at, _HEX_PER_SAMPLE) == F.substring(b, at, _HEX_PER_SAMPLE))
     return F.when(F.length(a) == F.length(b), F.size(equal) / F.size(starts))
