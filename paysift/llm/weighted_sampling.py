@@ -1,21 +1,23 @@
 """Document fingerprints by consistent weighted sampling (Ioffe, "Improved consistent sampling", 2010).
 
-Each sample of a fingerprint picks one term and a level of its weight. Two texts pick the same with a
-probability that equals their generalised Jaccard similarity: the sum over terms of the smaller weight,
-divided by the sum of the larger. A term is a word between ASCII white space with A to Z lower-cased.
-Its weight is ``1 + ln(count)``, so that the common words of a language do not make all its texts alike.
+Each sample of a fingerprint is the lowest bid among the terms, and stands for one term and a level of its
+weight. Two texts have the same with a probability that equals their generalised Jaccard similarity: the
+sum over terms of the smaller weight, divided by the sum of the larger.
+
+A term is a word between ASCII white space with A to Z lower-cased. Its weight is ``1 + ln(count)``,
+so that the common words of a language do not make all its texts alike.
 """
 
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from paysift.llm.batches import as_bytes, mix, offsets_of, text_function
+from paysift.llm.batches import as_bytes, mix, text_function
 
 SAMPLES = 64
 
@@ -39,45 +41,64 @@ def fingerprint_documents(docs: DataFrame, samples: int = SAMPLES, seed: int = 0
 
 def likeness(a: Column, b: Column) -> Column:
     """The share of samples that two fingerprints have in common, which estimates their texts' similarity."""
+
+    def share(pair: Column) -> Column:
+        def sample(side: str, at: Column) -> Column:
+            return F.substring(pair[side], at, _HEX_PER_SAMPLE)
+
+        starts = F.sequence(F.lit(1), F.length(pair["a"]), F.lit(_HEX_PER_SAMPLE))
+        equal = F.filter(starts, lambda at: sample("a", at) == sample("b", at))
+        return F.when(F.length(pair["a"]) == F.length(pair["b"]), F.size(equal) / F.size(starts))
+
     # A position in a string is found by walking its characters, but one in binary at once.
-    a, b = a.cast("binary"), b.cast("binary")
-    starts = F.sequence(F.lit(1), F.length(a), F.lit(_HEX_PER_SAMPLE))
-    equal = F.filter(starts, lambda at: F.substring(a, at, _HEX_PER_SAMPLE) == F.substring(b, at, _HEX_PER_SAMPLE))
-    return F.when(F.length(a) == F.length(b), F.size(equal) / F.size(starts))
+    # The fingerprints are evaluated outside the lambdas: once, and where Python functions are allowed.
+    pair = F.struct(a.cast("binary").alias("a"), b.cast("binary").alias("b"))
+    return F.transform(F.array(pair), share)[0]
 
 
 def _fingerprints(texts: pa.Array, samples: int, seed: int) -> list[str]:
-    bags = [
-        np.unique(np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64), return_counts=True)
-        for text in as_bytes(texts)
-    ]
-    filled = np.flatnonzero([len(terms) for terms, _ in bags])
-    picks = np.zeros((len(bags), samples), ">u4")
-    if len(filled):
-        terms, counts = (np.concatenate(column) for column in zip(*bags))
-        starts = offsets_of([len(terms) for terms, _ in bags])[filled]
+    vocabulary, rows, words, counts = _count_words(texts)
+    lowest = np.zeros((len(texts), samples), ">u4")
+    if len(rows):
+        starts, repeated = np.flatnonzero(np.diff(rows, prepend=-1)), counts > 1
         # A word mostly has the same count in many texts, and then needs its draws only once.
-        _, first, case = np.unique(terms + mix(counts.astype(np.uint64)), return_index=True, return_inverse=True)
-        terms, log_weights = terms[first], np.log(1 + np.log(counts[first])).astype(np.float32)
-        streams = mix(np.arange(1, samples * _DRAWS_PER_SAMPLE + 1, dtype=np.uint64) + np.uint64(seed << 32))
-        for sample, own_streams in enumerate(streams.reshape(samples, -1)):
-            lowest = np.minimum.reduceat(_bids(terms, log_weights, own_streams).take(case), starts)
-            picks[filled, sample] = lowest.astype(np.uint32)
-    return [row.tobytes().hex() for row in picks]
+        cases, case = np.unique(counts[repeated] << 32 | words[repeated], return_inverse=True)
+        case_counts, case_words = divmod(cases, 2**32)
+        heavy_terms, log_weights = vocabulary[case_words], np.log(1 + np.log(case_counts))
+        words[repeated] = len(vocabulary) + case
+        streams = mix(np.arange(1, samples * _DRAWS_PER_SAMPLE + 1, dtype=np.uint64) + np.uint64(seed << 32)) | 1
+        for sample, own in enumerate(streams.reshape(samples, -1)):
+            bids = np.concatenate([_draw(vocabulary, own[0]), _bids(heavy_terms, log_weights, own)])
+            lowest[rows[starts], sample] = np.minimum.reduceat(bids.take(words), starts)
+    return [row.tobytes().hex() for row in lowest]
+
+
+def _count_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all distinct words, and by rising row: a text's row, a word's place among them, its count."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    is_word = pc.not_equal(split.flatten(), "")
+    words = split.flatten().filter(is_word).dictionary_encode()
+    rows = pc.list_parent_indices(split).filter(is_word).to_numpy()
+    pairs, counts = np.unique(rows << 32 | words.indices.to_numpy(), return_counts=True)
+    vocabulary = np.fromiter(map(xxh3_64_intdigest, as_bytes(words.dictionary)), np.uint64)
+    return vocabulary, *divmod(pairs, 2**32), counts
 
 
 def _bids(terms: np.ndarray, log_weights: np.ndarray, streams: np.ndarray) -> np.ndarray:
-    """Each term's bid for one sample in the upper half of an integer, and what it would pick in the lower."""
-    u1, u2, u3, u4, beta, _ = chain.from_iterable(_uniform_pairs(terms, stream) for stream in streams)
-    r, c = -np.log(u1 * u2), -np.log(u3 * u4)  # Both follow Gamma(2, 1).
+    """Each term's bid for one sample, as a quantile of Exp(1) in 32 bits. It depends on the term and its level.
+
+    ``c`` and ``r`` follow Gamma(2, 1), ``beta`` is uniform, and the three are independent. They are put
+    together so that ``c / exp(r * (level - beta + 1))`` is ``first / exp(r * level)``. A term of weight 1
+    is at level 0, so its bid is its first :func:`_draw`, and it needs no other.
+    """
+    first, second, third = (-np.log1p((_draw(terms, stream) + 0.5) / -(2**32)) for stream in streams)
+    c = first + second
+    r = np.log(c / first) + third
+    beta = third / r
     level = np.floor(log_weights / r + beta)
-    bid = (np.log(c) - r * (level - beta + 1)).view(np.int32)
-    ordered_bid = bid ^ ((bid >> 31) & 0x7FFFFFFF)
-    pick = terms.astype(np.uint32) + level.astype(np.uint32) * np.uint32(0x9E3779B1)
-    return (ordered_bid.astype(np.int64) << 32) | pick
+    return (np.expm1(-first * np.exp(-r * level)) * -(2**32)).astype(np.uint32)
 
 
-def _uniform_pairs(terms: np.ndarray, stream: np.uint64) -> tuple[np.ndarray, np.ndarray]:
-    """Two numbers strictly between 0 and 1 for each term, which depend only on the term and the stream."""
-    uniforms = ((mix(terms ^ stream).view(np.uint32) >> 8) | 1).astype(np.float32) * np.float32(2**-24)
-    return uniforms[::2], uniforms[1::2]
+def _draw(terms: np.ndarray, stream: np.uint64) -> np.ndarray:
+    """32 uniform bits for each hashed term, by multiply-shift hashing with the odd number ``stream``."""
+    return (terms * stream >> 32).astype(np.uint32)
