@@ -1,5 +1,7 @@
 """The one-off backfill of a whole raw folder."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,12 @@ from paysift.sources.text import file_sizes, read_transactions
 from paysift.sources.transfer import copy_files
 
 
-def clean_into_datasets(raw: DataFrame, folder: str, trim: Trim | None = Trim()) -> list[str]:
-    """Clean each file of the raw table into its own new dataset in ``folder``, and return their names."""
-    return write_datasets(clean_transactions(raw, trim).select(dataset_of(F.col(SOURCE)), *CLEAN_COLUMNS), folder)
+def clean_into_datasets(
+    raw: DataFrame, folder: str, trim: Trim | None = Trim(), datasets: Collection[str] | None = None
+) -> list[str]:
+    """Clean each file of the raw table into its own new dataset in ``folder``, as by :func:`write_datasets`."""
+    clean = clean_transactions(raw, trim).select(dataset_of(F.col(SOURCE)), *CLEAN_COLUMNS)
+    return write_datasets(clean, folder, datasets)
 
 
 def backfill(
@@ -39,6 +44,7 @@ def backfill(
     The files go to ``<working_folder>/raw`` and the datasets to ``<working_folder>/cleaned``. If a dataset
     exists there or in ``published_folder``, the job raises ``FileExistsError`` before it does any work.
     With ``resume`` it goes on after a stop instead, and leaves the finished datasets as they are.
+    Compressed files are staged as they are and decompressed while they are read.
     """
     raw_folder, cleaned_folder = join_path(working_folder, "raw"), join_path(working_folder, "cleaned")
     datasets = {name: file_stem(name) + SUFFIX for name in file_sizes(spark, source_folder)}
@@ -47,11 +53,11 @@ def backfill(
             refuse_existing(spark, folder, datasets.values())
 
     cleaned = set(complete_datasets(spark, cleaned_folder, datasets.values()))
-    pending = {name for name, dataset in datasets.items() if dataset not in cleaned}
+    pending = {name: dataset for name, dataset in datasets.items() if dataset not in cleaned}
     copy_files(spark, source_folder, raw_folder, pending)
     staged = [join_path(raw_folder, name) for name in file_sizes(spark, raw_folder) if name in pending]
-    cleaned.update(clean_into_datasets(read_transactions(spark, staged), cleaned_folder, trim))
-    publish(spark, cleaned_folder, published_folder, sorted(cleaned))
+    cleaned.update(clean_into_datasets(read_transactions(spark, staged), cleaned_folder, trim, pending.values()))
+    publish(spark, cleaned_folder, published_folder)
     return (
         read_datasets(spark, published_folder, sorted(cleaned))
         .groupBy(DATASET)

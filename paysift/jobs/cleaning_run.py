@@ -1,19 +1,21 @@
 """The scheduled run: clean a list of raw files into a new, run-labelled snapshot.
 
-Each file's outcome is recorded in its own folder as soon as its records are in place. The run's folder
-also holds::
+Files are cleaned in groups, several groups at a time. Each file's outcome is recorded in its own folder as
+soon as its group's records are in place. The run's folder also holds::
 
     _attempts/<number>.json   the files that each attempt set out to clean
     _report.json              every file's outcome; it marks the run as finished
 """
 
 import logging
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
 from functools import partial, reduce
 from os.path import splitext
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -22,17 +24,21 @@ from pyspark.sql import functions as F
 
 from paysift.operators.cleaning import Trim, amount_bounds, judge_records, with_bounds, within_bounds
 from paysift.schema import CLEAN_COLUMNS, SOURCE
-from paysift.sources.runs import STEM, RunSnapshot, file_stem
-from paysift.sources.storage import Storage, join_path
+from paysift.sources.runs import ATTEMPTS_FOLDER, RUN_REPORT, STEM, RunSnapshot, file_stem
+from paysift.sources.storage import Storage, in_parallel, join_path
 from paysift.sources.tables import local_table
 from paysift.sources.text import file_sizes, read_transactions
 
 log = logging.getLogger(__name__)
 
-# Files are cleaned together in groups of this size, which is the most work that a stop can cost.
+# Files are cleaned together in groups of this size. A stop costs the groups that are under way, and no others.
 BYTES_PER_GROUP = 16 * 1024**3
+GROUPS_AT_ONCE = 16
 
-_READ_ERROR = "FAILED_READ_FILE"
+# A file with this share of a group's bytes has tasks enough to be a group by itself.
+_SHARE_OF_LARGE_FILE = 1 / 8
+_FILES_PER_GROUP = 10_000
+_READ_ERROR = re.compile(r"\[FAILED_READ_FILE\S*\] Encountered error while reading file \S*/(\S+)\.(?:\s|$)")
 _REPORT_SCHEMA = f"{SOURCE} string, status string, rows_in bigint, rows_out bigint, attempt int"
 
 
@@ -60,16 +66,18 @@ def clean_files(
     trim: Trim | None = Trim(),
     resume: bool = False,
     bytes_per_group: int = BYTES_PER_GROUP,
+    groups_at_once: int = GROUPS_AT_ONCE,
 ) -> "CleaningRun":
     """Clean and trim the named files of ``input_folder``, or all of them, into the run labelled ``run_time``.
 
     A missing or unusable file is reported and does not stop the others. Calling this again after a stop
     finishes the remaining files. A finished run is never overwritten: that raises ``FileExistsError``,
     or with ``resume`` does nothing, which suits a scheduler that may retry a task that did succeed.
+    Raise ``groups_at_once`` until the groups' tasks, one per 128 MiB, fill the cluster.
     """
     run = CleaningRun(spark, output_folder, run_time)
     if not (resume and run.is_finished()):
-        run.attempt(input_folder, file_names, trim, bytes_per_group)
+        run.attempt(input_folder, file_names, trim, bytes_per_group, groups_at_once)
         run.finish()
     return run
 
@@ -81,8 +89,8 @@ class CleaningRun:
         self.spark = spark
         self._snapshot = RunSnapshot(spark, output_folder, run_time)
         self.folder, self.run_time = self._snapshot.folder, self._snapshot.run_time
-        self._attempts = join_path(self.folder, "_attempts")
-        self._report = join_path(self.folder, "_report.json")
+        self._attempts = join_path(self.folder, ATTEMPTS_FOLDER)
+        self._report = join_path(self.folder, RUN_REPORT)
         self._storage = Storage(spark)
 
     def is_finished(self) -> bool:
@@ -108,8 +116,15 @@ class CleaningRun:
 
     def totals(self) -> DataFrame:
         """Each stored file's number of records and total amount, and the attempt that wrote it."""
-        stored = self.rows().groupBy(SOURCE).agg(F.count("*").alias("n_rows"), F.sum("tx_amount").alias("total_amount"))
-        return self.report().select(SOURCE, "attempt").join(stored, SOURCE)
+        return self.report().select(SOURCE, "attempt").join(self._stored_totals(), SOURCE)
+
+    def audit(self) -> DataFrame:
+        """Each file's outcome beside the rows and money that the folder really holds, and whether the run is finished.
+
+        It needs nothing but the run's folder, so it serves for a published copy too.
+        """
+        counted = self.report().drop("attempt").join(self._stored_totals(), SOURCE, "left").fillna(0, ["n_rows"])
+        return counted.withColumn("run_finished", F.lit(self.is_finished()))
 
     def attempt(
         self,
@@ -117,8 +132,12 @@ class CleaningRun:
         file_names: Iterable[str] | None,
         trim: Trim | None = Trim(),
         bytes_per_group: int = BYTES_PER_GROUP,
+        groups_at_once: int = GROUPS_AT_ONCE,
     ) -> None:
-        """Clean those of the files that no earlier attempt has finished."""
+        """Clean those of the files that no earlier attempt has finished.
+
+        Spark's error names a file that cannot be read, so its group is done once more without that one.
+        """
         if self.is_finished():
             raise FileExistsError(f"Refusing to overwrite the finished run at {self.folder}")
         sizes = file_sizes(self.spark, input_folder)
@@ -128,21 +147,23 @@ class CleaningRun:
             raise ValueError("Two file names differ only in their extension, and would share a snapshot")
 
         marker = partial(_outcome, sizes=sizes, attempt=self.begin_attempt(pending))
-        groups, failures = list(_groups(pending, sizes, bytes_per_group)), {}
-        while groups:
-            names = groups.pop(0)
-            raw = read_transactions(self.spark, [join_path(input_folder, name) for name in names if sizes.get(name)])
-            try:
-                self._snapshot.write_files(*_judged(raw, trim), names, marker)
-            except (Py4JJavaError, PySparkException) as error:
-                if _READ_ERROR not in str(error):
-                    raise
-                if len(names) > 1:
-                    log.warning("One of %d files could not be read; trying each half on its own", len(names))
-                    groups[:0] = [names[: len(names) // 2], names[len(names) // 2 :]]
-                else:
-                    log.error("%s: failed: %s", names[0], error)
-                    failures[names[0]] = error
+        failures = {}
+
+        def clean_group(names: list[str]) -> None:
+            while names:
+                raw = read_transactions(self.spark, [join_path(input_folder, n) for n in names if sizes.get(n)])
+                try:
+                    return self._snapshot.write_files(*_judged(raw, trim), names, marker)
+                except (Py4JJavaError, PySparkException) as error:
+                    if (unreadable := _unreadable_file(error)) not in names:
+                        raise
+                    log.error("%s: failed: %s", unreadable, error)
+                    failures[unreadable] = error
+                    self._snapshot.clear(names)
+                    names = [name for name in names if name != unreadable]
+
+        self._snapshot.clear(pending)
+        in_parallel(self.spark, clean_group, _groups(pending, sizes, bytes_per_group), groups_at_once)
         if failures:
             raise UnreadableFilesError(f"Could not clean {', '.join(failures)}") from next(iter(failures.values()))
 
@@ -157,6 +178,9 @@ class CleaningRun:
         self._storage.create_document(self._report, [outcome._asdict() for outcome in self.outcomes()])
         log.info("Finished %s", self.folder)
 
+    def _stored_totals(self) -> DataFrame:
+        return self.rows().groupBy(SOURCE).agg(F.count("*").alias("n_rows"), F.sum("tx_amount").alias("total_amount"))
+
     def _read(self, names: Sequence[str]) -> DataFrame:
         stems = defaultdict(list)
         for stem, extension in map(splitext, names):
@@ -187,10 +211,18 @@ def _outcome(name: str, rows_in: int, rows_out: int, sizes: Mapping[str, int], a
     return Outcome(name, status, rows_in, rows_out, attempt)._asdict()
 
 
+def _unreadable_file(error: Exception) -> str | None:
+    named = _READ_ERROR.search(str(error))
+    return named and unquote(named[1])
+
+
 def _groups(names: Sequence[str], sizes: Mapping[str, int], limit: int) -> Iterator[list[str]]:
+    """Large files alone and the largest first, so that none of them is left to run by itself at the end."""
+    large = {name for name in names if sizes.get(name, 0) >= limit * _SHARE_OF_LARGE_FILE}
+    yield from ([name] for name in sorted(large, key=lambda name: (-sizes[name], name)))
     group, group_bytes = [], 0
-    for name in names:
-        if group and group_bytes + sizes.get(name, 0) > limit:
+    for name in (name for name in names if name not in large):
+        if group_bytes + sizes.get(name, 0) > limit or len(group) == _FILES_PER_GROUP:
             yield group
             group, group_bytes = [], 0
         group.append(name)

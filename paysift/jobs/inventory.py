@@ -1,78 +1,119 @@
-"""Taking stock of the output folder of the cleaning runs, from the folder alone and without changing it."""
+"""Taking stock of the output folder of the cleaning runs, from the folder alone and without changing it.
 
+Tasks list the folder and read the markers, so no object, snapshot or run passes through the driver.
+"""
+
+import json
+import posixpath
 from collections.abc import Iterator
-from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.jobs.cleaning_run import CleaningRun
 from paysift.operators.lookups import checkpoint
-from paysift.operators.store_audit import snapshot_folders
-from paysift.schema import SOURCE
-from paysift.sources.runs import file_stem, run_label, run_times, time_of_label
-from paysift.sources.storage import Storage, in_parallel, join_path, literal_path
-from paysift.sources.tables import SCHEMAS, local_table
+from paysift.operators.store_audit import OWN_RUN, snapshot_folders, snapshot_markers
+from paysift.schema import RAW_SUFFIX, SOURCE
+from paysift.sources.listing import Listing, list_objects
+from paysift.sources.runs import ATTEMPTS_FOLDER, file_stem, time_of_label
+from paysift.sources.stores import Store, in_tasks, open_store
+from paysift.sources.tables import write_table
 
-# The listing is written in portions, so that its size is not bounded by this process's memory.
-_FOLDERS_PER_WRITE = 64
-_EPOCH = datetime(1970, 1, 1)
+_NOTED_SCHEMA = f"run_label string, stem string, {SOURCE} string, n_rows bigint"
+_SNAPSHOT = ["run_label", "stem"]
 
 
 def list_store(spark: SparkSession, folder: str, store_name: str, table_path: str) -> DataFrame:
-    """Store a listing of all that lies in the folders below ``folder`` as a new table like ``store_objects``.
+    """Store a listing of all that lies below ``folder`` as a new table like ``store_objects``.
 
     Keys are relative to ``folder``, so the store audits take it with an empty ``prefix``. Times are in
     UTC, and checksums are null, since no object is opened.
     """
-    storage, schema = Storage(spark), SCHEMAS["store_objects"]
-
-    def objects_in(name: str) -> list[tuple]:
-        return [
-            (f"{name}/{key}", store_name, size, _EPOCH + timedelta(milliseconds=modified), None)
-            for key, size, modified in storage.files_below(join_path(folder, name))
-        ]
-
-    names = [entry.name for entry in storage.entries(folder) if entry.is_folder]
-    for start in range(0, max(len(names), 1), _FOLDERS_PER_WRITE):
-        listings = in_parallel(spark, objects_in, names[start : start + _FOLDERS_PER_WRITE])
-        portion = local_table(spark, [row for listing in listings for row in listing], schema)
-        portion.write.mode("append" if start else "errorifexists").parquet(str(table_path))
-    return spark.read.schema(schema).parquet(literal_path(table_path))
+    return _stored(list_objects(spark, folder), store_name, table_path)
 
 
 def inventory(spark: SparkSession, output_folder: str, store_name: str, table_path: str) -> DataFrame:
-    """List the runs' folder by :func:`list_store`, and tell for each run and file what became of its snapshot.
+    """List the runs' folder as :func:`list_store` does, and tell for each run and file what became of its snapshot.
 
     ``status`` is ``complete``, ``incomplete`` or ``missing``. A snapshot ``is_superseded`` if a later
     run has a complete one of its file. A file that a run found without any records counts as missing.
+
+    Names and counts come from the snapshots' markers. Where a marker is empty, as other writers leave it, the
+    Parquet footers give the count. A snapshot that nothing in its run names is taken for the file that has
+    its stem in other runs, or else for a ``.txt`` file.
     """
-    listing = list_store(spark, output_folder, store_name, table_path)
-    times = run_times(spark, output_folder)
-    recorded = (row for time in times for row in _recorded(CleaningRun(spark, output_folder, time)))
-    recorded = local_table(spark, recorded, f"run_label string, stem string, {SOURCE} string, n_rows bigint")
-    found = checkpoint(
-        snapshot_folders(listing, store_name, prefix="")
-        .join(recorded, ["run_label", "stem"])
-        .where(~F.col("n_rows").eqNullSafe(0))
+    listing = list_objects(spark, output_folder)
+    objects = _stored(listing, store_name, table_path)
+    own_runs = objects.select(F.regexp_extract("object_key", OWN_RUN, 1).alias("run_label"), "object_key")
+    attempts = own_runs.where(F.col("object_key").rlike(rf"{OWN_RUN}{ATTEMPTS_FOLDER}/\d+\.json\z"))
+    documents = snapshot_markers(objects, store_name, "").unionByName(attempts, allowMissingColumns=True)
+    noted = in_tasks(listing.spread(documents), partial(_noted, store=open_store(spark, output_folder)), _NOTED_SCHEMA)
+    noted = noted.groupBy(*_SNAPSHOT).agg(F.max(F.struct("n_rows", SOURCE)).alias("noted")).select("*", "noted.*")
+    found = checkpoint(_dated(snapshot_folders(objects, store_name, "").join(noted, _SNAPSHOT, "left")))
+
+    runs = _dated(own_runs.select("run_label").distinct()).select("run_time").union(found.select("run_time"))
+    return _statuses(_named(found), runs.agg(F.collect_set("run_time")).scalar())
+
+
+def _stored(listing: Listing, store_name: str, table_path: str) -> DataFrame:
+    objects = listing.files.select(
+        F.col("path").alias("object_key"),
+        F.lit(store_name).alias("store_name"),
+        "size_bytes",
+        "modified_at",
+        F.lit(None).cast("string").alias("checksum"),
     )
-    labels = F.lit([run_label(time) for time in times]).cast("array<string>")
-    latest = found.groupBy(SOURCE).agg(F.max(F.when(F.col("is_complete"), F.col("run_label"))).alias("latest"))
+    return write_table(objects, table_path)
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("run_time", time_of_label(F.col("run_label"))).where(F.col("run_time").isNotNull())
+
+
+def _named(found: DataFrame) -> DataFrame:
+    elsewhere = found.groupBy("stem").agg(F.max(SOURCE).alias("name_elsewhere"))
+    name = F.coalesce(SOURCE, "name_elsewhere", F.concat("stem", F.lit(RAW_SUFFIX)))
+    return found.where(~F.col("n_rows").eqNullSafe(0)).join(elsewhere, "stem").withColumn(SOURCE, name)
+
+
+def _statuses(found: DataFrame, run_times: Column) -> DataFrame:
+    latest = found.groupBy(SOURCE).agg(F.max(F.when(F.col("is_complete"), F.col("run_time"))).alias("latest"))
     is_found = F.col("is_complete").isNotNull()
     return (
-        latest.withColumn("run_label", F.explode(labels))
-        .join(found, ["run_label", SOURCE], "left")
+        latest.withColumn("run_time", run_times)
+        .withColumn("run_time", F.explode("run_time"))
+        .join(found, ["run_time", SOURCE], "left")
         .select(
-            time_of_label(F.col("run_label")).alias("run_time"),
+            "run_time",
             SOURCE,
             F.when(F.col("is_complete"), "complete").when(is_found, "incomplete").otherwise("missing").alias("status"),
             F.when(F.col("is_complete"), F.col("n_rows")).alias("n_rows"),
-            F.coalesce(is_found & (F.col("run_label") < F.col("latest")), F.lit(False)).alias("is_superseded"),
+            F.coalesce(is_found & (F.col("run_time") < F.col("latest")), F.lit(False)).alias("is_superseded"),
             *(F.coalesce(name, F.lit(0)).alias(name) for name in ("n_objects", "total_bytes")),
         )
     )
 
 
-def _recorded(run: CleaningRun) -> Iterator[tuple]:
-    rows_out = {outcome.source_file: outcome.rows_out for outcome in run.outcomes()}
-    return ((run_label(run.run_time), file_stem(name), name, rows_out.get(name)) for name in run.file_names())
+def _noted(documents: list[dict], store: Store) -> Iterator[tuple]:
+    """What the markers, which come with their stem, and the records of attempts say about each snapshot."""
+    for document in documents:
+        label, stem, key = document["run_label"], document["stem"], document["object_key"]
+        try:
+            content = json.loads(store.read_bytes(key))
+        except ValueError:
+            content = {}
+        if stem is None:
+            yield from ((label, file_stem(name), name, None) for name in content)
+        elif "rows_out" in content:
+            yield label, stem, content[SOURCE], content["rows_out"]
+        else:
+            yield label, stem, None, _rows_in_footers(store, posixpath.dirname(key))
+
+
+def _rows_in_footers(store: Store, folder: str) -> int | None:
+    parts = [entry.path for entry in store.entries(folder) if entry.is_file and entry.extension == "parquet"]
+    try:
+        return sum(pq.read_metadata(part, filesystem=store.files).num_rows for part in parts)
+    except (ValueError, OSError):
+        return None

@@ -1,86 +1,93 @@
-"""Publishing cleaned Parquet datasets to a second store, in a way that can be stopped and repeated.
+"""Publishing the output of runs or of a backfill to a second store, in a way that can be stopped and repeated.
 
-Each dataset is written straight to its final path, and counts as published once its marker follows.
+All objects are copied together, whatever datasets they belong to. Those that say that a folder is finished
+follow, the deepest first, and only where everything in their folder has arrived.
 """
 
 import logging
-from collections.abc import Iterable
+import posixpath
+from collections.abc import Iterator
+from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paysift.sources.storage import SUCCESS_MARKER, Storage, in_parallel, join_path, literal_path
+from paysift.operators.lookups import measured_checkpoint
+from paysift.sources.runs import RUN_REPORT
+from paysift.sources.storage import SUCCESS_MARKER
+from paysift.sources.stores import Store, in_tasks
+from paysift.sources.transfer import RANGE_BYTES, Outcomes, Transfer
 
 log = logging.getLogger(__name__)
 
-# Keeps Spark's writer from marking a folder before its job is done with it.
-NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+WITHHELD = "withheld"
 
 
-class PublicationError(RuntimeError):
-    """Some datasets could not be copied. All others are published, and a retry takes up only these."""
+def publish(
+    spark: SparkSession, source: str, destination: str, *, range_bytes: int = RANGE_BYTES, trust_sizes: bool = False
+) -> DataFrame:
+    """Make ``destination`` hold every object below ``source``, and return each object's outcome.
 
-
-def publish(spark: SparkSession, source: str, destination: str, datasets: Iterable[str] | None = None) -> list[str]:
-    """Copy the finished datasets below ``source`` that ``destination`` lacks, and return their paths within it.
-
-    ``source`` may be the output folder of scheduled runs or of a backfill, and is left as it is.
-    Published datasets stay untouched, and half-copied ones are set aside and copied again.
+    Reports, records and markers come too, so a published run counts as finished and can be audited alone.
+    The source and other runs at the destination are left as they are. Objects that have arrived before are
+    compared and stay untouched; a routine publication of a long history can ``trust_sizes`` instead.
+    If an object fails, :class:`~paysift.sources.transfer.TransferError` is raised after all others, and the
+    datasets and runs that hold it do not count as finished.
     """
-    return Publication(spark, source, destination).run(datasets)
+    return Publication(spark, source, destination, range_bytes, trust_sizes).run()
 
 
-class Publication:
+class Publication(Transfer):
     """The steps of :func:`publish`."""
 
-    def __init__(self, spark: SparkSession, source: str, destination: str):
-        self.spark, self.source, self.destination = spark, source, destination
-        self._storage = Storage(spark)
-        if self._storage.qualified(source) == self._storage.qualified(destination):
-            raise ValueError(f"Cannot publish {source} onto itself")
-
-    def finished_datasets(self) -> list[str]:
-        """The innermost folders that hold data and a marker, at any depth."""
-        found, level = [], [""]
-        while level:
-            listings = in_parallel(self.spark, lambda path: self._storage.entries(self._original(path)), level)
-            folders = [[entry.name for entry in entries if entry.is_folder] for entries in listings]
-            found += [path for path, entries, inner in zip(level, listings, folders) if path and entries and not inner]
-            level = [f"{path}/{name}".lstrip("/") for path, inner in zip(level, folders) for name in inner]
-        return sorted(path for path in found if self._storage.is_complete(self._original(path)))
-
-    def is_published(self, dataset: str) -> bool:
-        return self._storage.is_complete(join_path(self.destination, dataset))
-
-    def run(self, datasets: Iterable[str] | None = None) -> list[str]:
-        wanted = self.finished_datasets() if datasets is None else datasets
-        pending = [dataset for dataset in wanted if not self.is_published(dataset)]
-        self._storage.make_folder(self.destination)
-        errors = in_parallel(self.spark, self._publish, pending)
-        if failed := {dataset: error for dataset, error in zip(pending, errors) if error}:
-            raise PublicationError(f"Could not publish {', '.join(failed)}") from next(iter(failed.values()))
-        log.info("Published %d datasets to %s", len(pending), self.destination)
-        return pending
-
-    def copy(self, dataset: str) -> None:
-        target = join_path(self.destination, dataset)
-        self._storage.set_aside(target)
-        self.spark.read.parquet(literal_path(self._original(dataset))).write.options(**NO_MARKER).parquet(target)
-
-    def commit(self, dataset: str) -> None:
-        """Copy the marker, with whatever the job that made the dataset noted in it."""
-        marker = self._storage.read_bytes(join_path(self._original(dataset), SUCCESS_MARKER))
-        self._storage.create_file(join_path(self.destination, dataset, SUCCESS_MARKER), marker)
-
-    def _publish(self, dataset: str) -> Exception | None:
-        try:
-            self.copy(dataset)
-            self.commit(dataset)
-        except (Py4JJavaError, PySparkException, OSError) as error:
-            log.error("%s: failed: %s", dataset, error)
-            return error
-        return None
-
-    def _original(self, path: str) -> str:
-        return join_path(self.source, path)
+    def run(self) -> DataFrame:
+        is_marker = F.substring_index("path", "/", -1).isin(SUCCESS_MARKER, RUN_REPORT)
+        markers = self.listing.files.where(is_marker).withColumn("depth", F.size(_folders_around()))
+        outcomes = self.copy(self.listing.files.where(~is_marker))
+        for depth in sorted(markers.agg(F.collect_set("depth")).first()[0], reverse=True):
+            outcomes = outcomes.together_with(self.commit(markers.where(F.col("depth") == depth), outcomes))
+        log.info("Published %d objects to %s; %d failed", self.listing.n_files, self.destination, outcomes.n_failed)
+        return outcomes.checked()
+
+    def commit(self, markers: DataFrame, so_far: Outcomes) -> Outcomes:
+        """Copy the markers of the folders in which nothing has failed, and take back those of the others."""
+        if not so_far.n_failed:
+            return self.copy(self._cleared(markers))
+        failures = so_far.files.where(F.col("error").isNotNull())
+        spoiled = failures.select(F.explode(_folders_around()).alias("folder")).distinct()
+        markers = markers.withColumn("folder", F.element_at(_folders_around(), -1))
+        withdraw, schema = partial(_withdraw, target=self.target), so_far.files.schema.toDDL()
+        withheld = in_tasks(self.listing.spread(markers.join(spoiled, "folder", "left_semi")), withdraw, schema)
+        withheld, measured = measured_checkpoint(withheld, n=F.count("*"))
+        arrived = self.copy(self._cleared(markers.join(spoiled, "folder", "left_anti")))
+        return arrived.together_with(Outcomes(withheld, measured["n"]))
+
+    def _cleared(self, markers: DataFrame) -> DataFrame:
+        clear = partial(_clear_leftovers, source=self.source, target=self.target)
+        return in_tasks(self.listing.spread(markers), clear, "path string, size_bytes bigint")
+
+
+def _folders_around() -> Column:
+    """The folders that hold a path, from the top one, which is the empty string, inwards."""
+    depths = F.sequence(F.lit(0), F.regexp_count("path", F.lit("/")))
+    return F.transform(depths, lambda depth: F.call_function("substring_index", F.col("path"), F.lit("/"), depth))
+
+
+def _clear_leftovers(markers: list[dict], source: Store, target: Store) -> Iterator[tuple]:
+    """A dataset that was published while unfinished may since have been written anew, under other file names."""
+    for marker in markers:
+        folder = posixpath.dirname(marker["path"])
+        if wanted := _data_files(source, folder):
+            for name in _data_files(target, folder) - wanted:
+                target.set_aside(posixpath.join(folder, name))
+        yield marker["path"], marker["size_bytes"]
+
+
+def _data_files(store: Store, folder: str) -> set[str]:
+    return {entry.base_name for entry in store.entries(folder) if entry.is_file and entry.extension == "parquet"}
+
+
+def _withdraw(markers: list[dict], target: Store) -> Iterator[tuple]:
+    for marker in markers:
+        target.set_aside(marker["path"])
+        yield marker["path"], marker["size_bytes"], WITHHELD, "Something in its folder did not arrive"

@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.operators.lookups import checkpoint, lookup
+from paysift.sources.storage import SUCCESS_MARKER
 from paysift.sources.text import decoded
 
 WORKING_STORE = "cluster"
 PUBLISHED_STORE = "published"
 OUTPUT_PREFIX = "processed_data/"
-
-_OWN_RUN = r"^run_id=(\d{8}T[\d.]+)/"
+# How the keys in one of this library's runs begin.
+OWN_RUN = r"^run_id=(\d{8}T[\d.]+)/"
 
 
 def _below(objects: DataFrame, store: str, prefix: str) -> DataFrame:
@@ -70,32 +71,48 @@ def snapshot_folders(objects: DataFrame, store: str = WORKING_STORE, prefix: str
     The folders ``<prefix>run_id=<run label>/source=<file stem>/`` of this library's runs count alike.
     A folder is complete if a success marker and a Parquet file lie directly in it.
     """
-    path, rest = F.col("path"), F.col("rest")
-    folder = F.substring_index(path, "/", 1)
-    has_marker = F.bool_or(rest == "_SUCCESS")
+    rest = F.col("rest")
+    has_marker = F.bool_or(rest == SUCCESS_MARKER)
     has_data = F.bool_or(rest.endswith(".parquet") & ~rest.contains("/"))
-    run_label, stem = (F.regexp_extract("folder", "(?s)^([^_]+)_(.+)", group) for group in (1, 2))
-    return (
-        _below(objects, store, prefix)
-        .withColumn("path", F.substr("object_key", F.lit(len(prefix) + 1)))
-        .withColumn("path", F.when(path.rlike(_OWN_RUN), _as_one_folder(path)).otherwise(path))
-        .where(path.contains("/"))
-        .select(folder.alias("folder"), F.substr(path, F.length(folder) + 2).alias("rest"), "size_bytes")
+    folders = (
+        _in_folders(objects, store, prefix)
         .groupBy("folder")
         .agg(
             F.count("*").alias("n_objects"),
             F.sum("size_bytes").alias("total_bytes"),
             (has_marker & has_data).alias("is_complete"),
         )
-        .withColumns({"run_label": run_label, "stem": stem})
-        .where(F.col("run_label") != "")
-        .select("run_label", "stem", "n_objects", "total_bytes", "is_complete")
     )
+    return _of_snapshots(folders).select("run_label", "stem", "n_objects", "total_bytes", "is_complete")
+
+
+def snapshot_markers(objects: DataFrame, store: str = WORKING_STORE, prefix: str = OUTPUT_PREFIX) -> DataFrame:
+    """The ``object_key`` of the success marker in each of the :func:`snapshot_folders` that has one."""
+    markers = _in_folders(objects, store, prefix).where(F.col("rest") == SUCCESS_MARKER)
+    return _of_snapshots(markers).select("run_label", "stem", "object_key")
+
+
+def _in_folders(objects: DataFrame, store: str, prefix: str) -> DataFrame:
+    """Each object with the ``folder`` below the prefix in which it lies, and the ``rest`` of its key."""
+    path = F.col("path")
+    folder = F.substring_index(path, "/", 1)
+    return (
+        _below(objects, store, prefix)
+        .withColumn("path", F.substr("object_key", F.lit(len(prefix) + 1)))
+        .withColumn("path", F.when(path.rlike(OWN_RUN), _as_one_folder(path)).otherwise(path))
+        .where(path.contains("/"))
+        .withColumns({"folder": folder, "rest": F.substr(path, F.length(folder) + 2)})
+    )
+
+
+def _of_snapshots(rows: DataFrame) -> DataFrame:
+    run_label, stem = (F.regexp_extract("folder", "(?s)^([^_]+)_(.+)", group) for group in (1, 2))
+    return rows.withColumns({"run_label": run_label, "stem": stem}).where(F.col("run_label") != "")
 
 
 def _as_one_folder(path: Column) -> Column:
     """A path in one of this library's runs as ``<run label>_<file stem>/...``; null outside its snapshots."""
-    label, stem, rest = (F.regexp_extract(path, f"(?s){_OWN_RUN}source=([^/]+)(/.*)", group) for group in (1, 2, 3))
+    label, stem, rest = (F.regexp_extract(path, f"(?s){OWN_RUN}source=([^/]+)(/.*)", group) for group in (1, 2, 3))
     return F.when(stem != "", F.concat(label, F.lit("_"), decoded(stem), rest))
 
 

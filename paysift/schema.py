@@ -2,6 +2,7 @@
 
 SOURCE = "source_file"
 LINE = "raw_line"
+RAW_SUFFIX = ".txt"
 
 # The comma-separated fields of a raw line, in order. The export misspells the first one.
 RAW_ID = "tranaction_id"

@@ -1,14 +1,19 @@
-"""Cleaned files as Parquet datasets of their own, each named ``<file stem>.parquet``."""
+"""Cleaned files as Parquet datasets of their own, each named ``<file stem>.parquet``.
 
-from collections.abc import Iterable
+A dataset is written where it stays, to ``dataset=<name>/``, and is finished once its marker follows.
+So each can be read alone, and their folder as one table.
+"""
+
+from collections.abc import Collection, Iterable
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.schema import CLEAN_SCHEMA
-from paysift.sources.storage import Storage, in_parallel, join_path, literal_path
+from paysift.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
+from paysift.sources.storage import NO_MARKER, PENDING_FOLDER, Storage, in_parallel, join_path, literal_path
 from paysift.sources.tables import local_table
-from paysift.sources.text import decoded, folder_name, stem_of
+from paysift.sources.text import stem_of
 
 DATASET = "dataset"
 SUFFIX = ".parquet"
@@ -23,37 +28,41 @@ def refuse_existing(spark: SparkSession, folder: str, datasets: Iterable[str]) -
     """Raise ``FileExistsError`` if ``folder`` already holds one of the datasets."""
     storage = Storage(spark)
     existing = {entry.name for entry in storage.entries(folder)} if storage.exists(folder) else set()
-    if taken := sorted(existing.intersection(datasets)):
+    if taken := sorted(existing.union(storage.partitions(folder, DATASET)).intersection(datasets)):
         raise FileExistsError(f"Refusing to overwrite {', '.join(taken)} in {folder}")
 
 
-def write_datasets(rows: DataFrame, folder: str) -> list[str]:
-    """Write the rows of each ``dataset`` to a folder of that name, in one job, and return the names.
+def write_datasets(rows: DataFrame, folder: str, datasets: Collection[str] | None = None) -> list[str]:
+    """Write the rows of each ``dataset`` to its own folder, in one job, and return the names.
 
     If any of them is there and complete, none is written. What a stop left unfinished is replaced.
+    Naming the ``datasets`` that the rows may belong to saves a scan where the folder is not empty.
     """
     spark, storage = rows.sparkSession, Storage(rows.sparkSession)
-    with storage.staging_folder(folder) as staging:
-        rows.write.partitionBy(DATASET).parquet(staging)
-        written = storage.partitions(staging)
-        refuse_existing(spark, folder, complete_datasets(spark, folder, written))
-
-        def put_in_place(dataset: str) -> None:
-            storage.put_in_place(join_path(staging, written[dataset]), join_path(folder, dataset), {})
-
-        in_parallel(spark, put_in_place, written)
+    if stored := storage.partitions(folder, DATASET):
+        names = [row[0] for row in rows.select(DATASET).distinct().collect()] if datasets is None else datasets
+        refuse_existing(spark, folder, complete_datasets(spark, folder, names))
+        in_parallel(spark, storage.set_aside, [join_path(folder, stored.pop(name)) for name in stored.keys() & names])
+    storage.set_aside(join_path(folder, PENDING_FOLDER))
+    rows.write.options(**NO_MARKER).mode("append").partitionBy(DATASET).parquet(str(folder))
+    written = {name: own for name, own in storage.partitions(folder, DATASET).items() if name not in stored}
+    in_parallel(spark, lambda own: storage.mark_complete(join_path(folder, own), {}), written.values())
     return list(written)
 
 
 def complete_datasets(spark: SparkSession, folder: str, datasets: Iterable[str]) -> list[str]:
     """Those of the datasets that lie in ``folder`` and are marked as complete."""
     storage = Storage(spark)
-    return [dataset for dataset in datasets if storage.is_complete(join_path(folder, dataset))]
+    stored = storage.partitions(folder, DATASET)
+    present = [dataset for dataset in datasets if dataset in stored]
+    marked = in_parallel(spark, storage.is_complete, [join_path(folder, stored[dataset]) for dataset in present])
+    return list(compress(present, marked))
 
 
 def read_datasets(spark: SparkSession, folder: str, datasets: Iterable[str]) -> DataFrame:
     """The rows of some datasets in ``folder``, each with the name of its ``dataset``."""
-    paths = [literal_path(join_path(folder, dataset)) for dataset in datasets]
+    stored, schema = Storage(spark).partitions(folder, DATASET), f"{DATASET} string, {CLEAN_SCHEMA}"
+    paths = [literal_path(join_path(folder, stored[dataset])) for dataset in datasets]
     if not paths:
-        return local_table(spark, [], f"{DATASET} string, {CLEAN_SCHEMA}")
-    return spark.read.schema(CLEAN_SCHEMA).parquet(*paths).select(decoded(folder_name()).alias(DATASET), "*")
+        return local_table(spark, [], schema)
+    return spark.read.schema(schema).option("basePath", str(folder)).parquet(*paths).select(DATASET, *CLEAN_COLUMNS)

@@ -1,23 +1,36 @@
 """The snapshots of cleaning runs, stored as ``<output>/run_id=<run time>/source=<file stem>/*.parquet``.
 
-A snapshot is finished once its folder holds ``_SUCCESS``, a small document with the file's counts.
+A snapshot is finished once its folder holds ``_SUCCESS``, a small document with the file's counts. Nothing
+else commits it, so its records are written where they stay.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timezone
 from os.path import splitext
+from threading import Lock
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, SOURCE
-from paysift.sources.storage import SUCCESS_MARKER, Storage, in_parallel, join_path, literal_path
+from paysift.sources.storage import (
+    NO_MARKER,
+    PENDING_FOLDER,
+    SUCCESS_MARKER,
+    Storage,
+    in_parallel,
+    join_path,
+    literal_path,
+)
 from paysift.sources.tables import local_table
 from paysift.sources.text import stem_of
 
 RUN = "run_id"
 STEM = "source"
+RUN_REPORT = "_report.json"
+ATTEMPTS_FOLDER = "_attempts"
 
 _KEPT = "kept"
 # The characters that Spark writes as %XX in the name of a partition.
@@ -35,8 +48,9 @@ def run_label(run_time: datetime) -> str:
 
 
 def time_of_label(label: Column) -> Column:
-    """The time that :func:`run_label` spells."""
-    return F.to_timestamp_ntz(label, F.lit("yyyyMMdd'T'HHmmss[.SSSSSS]"))
+    """The time that a :func:`run_label` spells, or a label such as ``2024-10-20 04:00:53.230200``; else null."""
+    spelled = F.regexp_replace(label, r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)", "$1-$2-$3 $4:$5:")
+    return F.when(spelled.rlike(r"^[\d-]{10} [\d:]{8}(\.\d+)?\z"), spelled.try_cast("timestamp_ntz"))
 
 
 def file_stem(file_name: str) -> str:
@@ -53,6 +67,7 @@ class RunSnapshot:
         self.run_time = run_time.replace(tzinfo=None)
         self.folder = join_path(output_folder, f"{RUN}={run_label(self.run_time)}")
         self._storage = Storage(spark)
+        self._writing_to_folder = Lock()
 
     def folder_of(self, file_name: str) -> str:
         """Where the records of a raw file belong."""
@@ -69,25 +84,28 @@ class RunSnapshot:
         """Store the ``kept`` records of the named files in one pass, and finish each file on its own.
 
         ``marker`` makes the content of a file's marker from its name and its numbers of records and of
-        kept ones. The other records are staged as rows of nulls, which cost next to nothing and let
-        both numbers be read from the Parquet footers. What a stop left of these files is set aside.
+        kept ones, which are counted in the same pass. The files' folders must be clear. Several threads
+        may call this at once, for different files.
         """
-        flagged = records.withColumn(_KEPT, F.coalesce(kept, F.lit(False)))
-        values = (F.when(F.col(_KEPT), F.col(column)).alias(column) for column in CLEAN_COLUMNS)
-        rows = flagged.select(_KEPT, stem_of(F.col(SOURCE)).alias(STEM), *values)
-        with self._storage.staging_folder(self.folder) as staging:
-            rows.write.partitionBy(_KEPT, STEM).parquet(staging)
-            staged = self.spark.read.schema(rows.schema).parquet(literal_path(staging))
-            totals = staged.groupBy(STEM).agg(F.count("*"), F.count_if(_KEPT)).collect()
-            counts = {stem: (n_records, n_kept) for stem, n_records, n_kept in totals}
-
-            def finish(name: str) -> None:
-                own = join_path(staging, f"{_KEPT}=true", _partition(name))
-                content = marker(name, *counts.get(file_stem(name), (0, 0)))
-                self._storage.make_folder(own)
-                self._storage.put_in_place(own, self.folder_of(name), content)
-
-            in_parallel(self.spark, finish, names)
+        counted, flagged = Observation(), records.withColumn(_KEPT, F.coalesce(kept, F.lit(False)))
+        # With room for every name, the sketch's counts are exact.
+        tallies = (
+            F.call_function("approx_top_k", name, F.lit(len(names) + 1), F.lit(len(names) + 16)).alias(tally)
+            for tally, name in (("all", F.col(SOURCE)), ("dropped", F.when(~F.col(_KEPT), F.col(SOURCE))))
+        )
+        self._write_records(flagged.observe(counted, *tallies).where(_KEPT), names)
+        n_records, n_dropped = (Counter(dict(counted.get[tally])) for tally in ("all", "dropped"))
+
+        def finish(name: str) -> None:
+            content = marker(name, n_records[name], n_records[name] - n_dropped[name])
+            self._storage.mark_complete(self.folder_of(name), content)
+
+        in_parallel(self.spark, finish, names)
+
+    def clear(self, names: Iterable[str]) -> None:
+        """Set aside what a stopped or failed write has left of these files."""
+        stored = self._stored()
+        in_parallel(self.spark, self._storage.set_aside, [self.folder_of(n) for n in names if file_stem(n) in stored])
 
     def markers(self) -> list[Any]:
         """The markers of the files that are finished."""
@@ -105,6 +123,27 @@ class RunSnapshot:
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         return reader.parquet(*folders).select(STEM, *CLEAN_COLUMNS)
 
+    def _write_records(self, records: DataFrame, names: Sequence[str]) -> None:
+        """Jobs that write to one folder would commit and discard each other's pending output.
+
+        So one file is written to its own folder, and several to the run's. Only while another job has
+        that one do they take the way through a staging folder.
+        """
+        by_file = records.select(stem_of(F.col(SOURCE)).alias(STEM), *CLEAN_COLUMNS).write.partitionBy(STEM)
+        if len(names) == 1:
+            records.select(*CLEAN_COLUMNS).write.options(**NO_MARKER).parquet(self.folder_of(names[0]))
+        elif self._writing_to_folder.acquire(blocking=False):
+            try:
+                self._storage.set_aside(join_path(self.folder, PENDING_FOLDER))
+                by_file.options(**NO_MARKER).mode("append").parquet(self.folder)
+            finally:
+                self._writing_to_folder.release()
+        else:
+            with self._storage.staging_folder(self.folder) as staging:
+                by_file.parquet(staging)
+                for own in self._storage.partitions(staging).values():
+                    self._storage.rename(join_path(staging, own), join_path(self.folder, own))
+
     def _stored(self) -> dict[str, str]:
         return self._storage.partitions(self.folder, STEM)
 

@@ -7,8 +7,8 @@ documents pass through here; rows are always read and written by Spark tasks.
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from typing import Any, NamedTuple, TypeVar
 from urllib.parse import unquote
@@ -19,6 +19,10 @@ from pyspark.sql import SparkSession
 REPLACED_FOLDER = "_replaced"
 # Written last into a folder, it says that all of the folder's data have arrived.
 SUCCESS_MARKER = "_SUCCESS"
+# Keeps Spark's writer from marking a folder before its job is done with it.
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Where Spark's writer keeps the output of finished tasks. The next job in that folder would commit what is left there.
+PENDING_FOLDER = "_temporary"
 
 _THREADS = 8
 
@@ -44,25 +48,28 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
-def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Work on several items side by side, where each mostly waits for a store or for a small Spark job.
+def in_parallel(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = _THREADS
+) -> list[Result]:
+    """Work on several items side by side, where each mostly waits for a store or for a Spark job.
 
-    After a failure, the items that have not begun are dropped.
+    After a failure, the items that have begun are finished and the others are dropped.
     """
-    pool = ThreadPoolExecutor(_THREADS)
+    pool = ThreadPoolExecutor(threads)
     try:
         # Each wrapper holds one copy of Spark's job properties, which threads must not share.
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in running]
+        wait(running, return_when=FIRST_EXCEPTION)
     finally:
         pool.shutdown(cancel_futures=True)
+    return [future.result() for future in running]
 
 
 class Storage:
     """The file systems of one Spark session."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = self._jvm.org.apache.hadoop.fs.Path
 
@@ -75,6 +82,18 @@ class Storage:
         system, location = self._open(path)
         return system.makeQualified(location).toString()
 
+    def resolved(self, folder: str) -> tuple[str, str, str]:
+        """The scheme, authority and path of an existing folder, behind any mount table."""
+        system, location = self._open(folder)
+        if not system.isDirectory(location):
+            raise FileNotFoundError(f"No such folder: {folder}")
+        uri = system.resolvePath(location).toUri()
+        return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
+
+    def setting(self, name: str) -> str | None:
+        """A value of the session's Hadoop configuration."""
+        return self._configuration.get(name)
+
     def exists(self, path: str) -> bool:
         system, location = self._open(path)
         return system.exists(location)
@@ -91,17 +110,14 @@ class Storage:
         found = (Entry(s.getPath().getName(), s.getLen(), s.isDirectory()) for s in system.listStatus(location))
         return sorted(entry for entry in found if not entry.name.startswith((".", "_")))
 
-    def files_below(self, folder: str) -> Iterator[tuple[str, int, int]]:
-        """Every file at any depth, hidden ones too: its path within ``folder``, size, and milliseconds since 1970."""
-        system, location = self._open(folder)
-        prefix_length = len(system.makeQualified(location).toString().rstrip("/")) + 1
-        pending = [location]
-        while pending:
-            for status in system.listStatus(pending.pop()):
-                if status.isDirectory():
-                    pending.append(status.getPath())
-                else:
-                    yield status.getPath().toString()[prefix_length:], status.getLen(), status.getModificationTime()
+    def concatenate(self, parts: Sequence[str], target: str) -> None:
+        """Have the store make a new file of others in the same folder, whose blocks it takes over."""
+        system, location = self._open(target)
+        sources = self._gateway.new_array(self._path, len(parts))
+        for place, part in enumerate(parts):
+            sources[place] = self._path(part)
+        system.create(location, False).close()
+        system.concat(location, sources)
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken yet."""
@@ -119,20 +135,13 @@ class Storage:
         self.make_folder(join_path(folder, REPLACED_FOLDER))
         self.rename(path, join_path(folder, REPLACED_FOLDER, f"{name}.{uuid.uuid4().hex[:8]}"))
 
-    def put_in_place(self, staged: str, target: str, marker: Any) -> None:
-        """Rename a finished folder to ``target``, whatever lay there, and then mark it as complete."""
-        self.set_aside(target)
-        self.rename(staged, target)
-        self.create_document(join_path(target, SUCCESS_MARKER), marker)
+    def mark_complete(self, folder: str, content: Any) -> None:
+        """Write a folder's marker, as a document that says what the folder holds."""
+        self.create_document(join_path(folder, SUCCESS_MARKER), content)
 
     def is_complete(self, folder: str) -> bool:
         return self.exists(join_path(folder, SUCCESS_MARKER))
 
-    def create_marker(self, path: str) -> None:
-        """Create an empty file."""
-        system, location = self._open(path)
-        system.create(location, False).close()
-
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A new hidden path in ``parent`` to write to and rename from. What is left in it is removed."""

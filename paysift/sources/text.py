@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.operators.parsing import parse_records
-from paysift.schema import LINE, SOURCE
+from paysift.schema import LINE, RAW_SUFFIX, SOURCE
 from paysift.sources.storage import Storage, join_path, literal_path
 from paysift.sources.tables import ANY_FILE_AGE, SCHEMAS, local_table
 
@@ -49,11 +49,6 @@ def decoded(name: Column) -> Column:
     return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
 
 
-def folder_name() -> Column:
-    """The name of the folder from which a row was read, still spelled as in a URL."""
-    return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-
-
 def _named_lines(text: DataFrame) -> DataFrame:
     return text.select(decoded(F.col("_metadata.file_name")).alias(SOURCE), F.col("value").alias(LINE))
 
@@ -78,6 +73,10 @@ def read_transactions(spark: SparkSession, paths: str | os.PathLike | Iterable[s
     return parse_records(read_lines(spark, paths))
 
 
-def stream_lines(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
-    """The lines of the files that arrive in ``folder``. A batch always holds whole files."""
-    return _named_lines(spark.readStream.options(**ANY_FILE_AGE).text(join_path(literal_path(folder), pattern)))
+def stream_lines(spark: SparkSession, folder: str, pattern: str = f"*{RAW_SUFFIX}", **options: str | int) -> DataFrame:
+    """The lines of the files that arrive in ``folder``, the oldest first. A batch always holds whole files.
+
+    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` sets the size of a batch.
+    """
+    reader = spark.readStream.options(**ANY_FILE_AGE | options)
+    return _named_lines(reader.text(join_path(literal_path(folder), pattern)))

@@ -1,81 +1,250 @@
-"""Writing raw text files, and copying them from one store to another.
+"""Copying files between stores byte for byte, as Spark jobs over a table of byte ranges.
 
-A plain file has one writer, so the work is spread by file: each is streamed by a task of its own.
+A file that fits one range is compared, copied, verified and put in place by one task. The ranges of a larger
+one go to as many tasks, and the store joins them. The number of jobs does not depend on the number of files.
+Every step may be repeated, so a lost executor or a stop costs only the files that were not in place yet.
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterator
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
 
+from paysift.functions.times import floor_div
+from paysift.operators.lookups import checkpoint, measured_checkpoint
 from paysift.schema import LINE, SOURCE
-from paysift.sources.storage import Storage, in_parallel, join_path
-from paysift.sources.text import file_sizes, read_lines
+from paysift.sources.listing import list_objects
+from paysift.sources.storage import NO_MARKER, Storage, in_parallel, join_path
+from paysift.sources.stores import Span, Store, draft_of, in_tasks, open_store
+from paysift.sources.tables import local_table
+from paysift.sources.text import decoded
 
 log = logging.getLogger(__name__)
 
-_COMPRESSED = (".gz", ".bz2", ".lz4", ".snappy", ".deflate", ".zst")
-_MOST_OPEN_FILES = 64
+RANGE_BYTES = 128 * 1024**2
+WHOLE_FILES = 2**62
+COPIED, UNCHANGED, FAILED = "copied", "unchanged", "failed"
+OUTCOME_COLUMNS = ("path", "size_bytes", "status", "error")
 
+_PENDING = "pending"
+_NAMES_IN_MESSAGE = 50
+_RANGE_SCHEMA = (
+    "path string, size_bytes bigint, offset bigint, length bigint, "
+    "spans array<struct<path: string, size_bytes: bigint, start: bigint, length: bigint>>, status string, error string"
+)
 
-def write_lines(lines: DataFrame, folder: str) -> None:
-    """Write each ``source_file``'s lines, in any order, to one plain text file of that name.
 
-    Each file appears by a single rename. A file of the same name is replaced, and kept under
-    ``_replaced`` rather than deleted.
+class TransferError(OSError):
+    """Some files did not arrive, though all others did. ``outcomes`` has a row for every file."""
+
+    def __init__(self, message: str, outcomes: DataFrame):
+        super().__init__(message)
+        self.outcomes = outcomes
+
+
+class Outcomes(NamedTuple):
+    """``files`` has each file's ``path``, ``size_bytes``, ``status``, and an ``error`` if it did not arrive."""
+
+    files: DataFrame
+    n_failed: int
+
+    def together_with(self, other: "Outcomes") -> "Outcomes":
+        return Outcomes(self.files.unionByName(other.files), self.n_failed + other.n_failed)
+
+    def checked(self) -> DataFrame:
+        """The table, unless a file failed: then each such is logged, and :class:`TransferError` is raised."""
+        if not self.n_failed:
+            return self.files
+        failures = self.files.where(F.col("error").isNotNull()).orderBy("path")
+        for failure in failures.toLocalIterator():
+            log.error("%s: %s: %s", failure.path, failure.status, failure.error)
+        names = ", ".join(failure.path for failure in failures.take(_NAMES_IN_MESSAGE))
+        raise TransferError(f"{self.n_failed} of the files did not arrive, among them {names}", self.files)
+
+
+def copy_files(
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    names: Collection[str] | None = None,
+    *,
+    range_bytes: int = RANGE_BYTES,
+    trust_sizes: bool = False,
+) -> DataFrame:
+    """Copy all files below ``source``, or those with the relative paths in ``names``, and return their outcomes.
+
+    Files of any kind, size and depth arrive as one file each, hidden and empty ones too. See :class:`Transfer`.
+    Raises ``FileNotFoundError`` without a source, and :class:`TransferError` after the others if a file fails.
     """
-    _write_files(lines.select(SOURCE, LINE).repartition(SOURCE), folder)
+    transfer = Transfer(spark, source, destination, range_bytes, trust_sizes)
+    files = transfer.listing.files
+    if names is not None:
+        files = files.join(local_table(spark, zip(names), "path string"), "path", "left_semi")
+    return transfer.copy(files).checked()
 
 
-def copy_files(spark: SparkSession, source: str, destination: str, names: Collection[str] | None = None) -> list[str]:
-    """Copy the text files in ``source``, or those among ``names``, with their lines in order. Returns the names.
+def write_lines(
+    lines: DataFrame, folder: str, range_bytes: int = RANGE_BYTES, compression: str = "none", line_end: str = "\n"
+) -> None:
+    """Write the lines of each ``source_file`` to one file at that path below ``folder``, without a shuffle.
 
-    There is one pass and no shuffle. Earlier copies are replaced as by :func:`write_lines`. If a file
-    that has bytes yields no lines, ``OSError`` is raised and nothing is replaced.
+    Every task writes a part of each file of which it has lines, and the parts are joined in the order of the
+    tasks. So lines that are ordered by ``source_file`` first keep their order, however large their file is.
     """
-    storage = Storage(spark)
-    sizes = {name: size for name, size in file_sizes(spark, source).items() if names is None or name in names}
-    if storage.qualified(source) == storage.qualified(destination):
-        raise ValueError(f"Cannot copy {source} onto itself")
-    if compressed := [name for name in sizes if name.endswith(_COMPRESSED)]:
-        raise ValueError(f"Only uncompressed text can be copied line by line, not {', '.join(compressed)}")
-
-    storage.make_folder(destination)
-    with_lines = [name for name, size in sizes.items() if size]
-    whole_files = _streaming_whole_files(spark, max(sizes.values(), default=0))
-    # Splitting at line feeds alone leaves carriage returns as they are.
-    lines = read_lines(whole_files, [join_path(source, name) for name in with_lines], lineSep="\n")
-    _write_files(lines, destination, with_lines)
-    for empty in sizes.keys() - with_lines:
-        storage.set_aside(join_path(destination, empty))
-        storage.create_marker(join_path(destination, empty))
-    log.info("Copied %d files from %s to %s", len(sizes), source, destination)
-    return list(sizes)
-
-
-def _streaming_whole_files(spark: SparkSession, largest_bytes: int) -> SparkSession:
-    """A session like ``spark`` that neither splits a file between tasks nor sorts rows before writing them."""
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
-        session.conf.set(name, largest_bytes + 1)
-    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", _MOST_OPEN_FILES)
-    return session
-
-
-def _write_files(lines: DataFrame, folder: str, expected: Collection[str] = ()) -> None:
-    """The lines of a file must all lie in one task."""
-    storage = Storage(lines.sparkSession)
-    with storage.staging_folder(folder) as staging:
-        lines.write.option("maxRecordsPerFile", 0).partitionBy(SOURCE).text(staging, compression="none")
-        written = storage.partitions(staging)
-        if lost := sorted(set(expected) - written.keys()):
-            raise OSError(f"No lines could be read from {', '.join(lost)}")
-
-        def put_in_place(name: str) -> None:
-            (part,) = storage.entries(join_path(staging, written[name]))
-            storage.set_aside(join_path(folder, name))
-            storage.rename(join_path(staging, written[name], part.name), join_path(folder, name))
-
-        in_parallel(lines.sparkSession, put_in_place, written)
+    with Storage(lines.sparkSession).staging_folder(folder) as staging:
+        writer = lines.select(SOURCE, LINE).write.options(maxRecordsPerFile=0, **NO_MARKER).partitionBy(SOURCE)
+        writer.text(staging, compression, line_end)
+        transfer = Transfer(lines.sparkSession, staging, folder, range_bytes)
+        name, task = (F.regexp_extract("path", f"(?s)^{SOURCE}=([^/]*)/part-([0-9]+)", group) for group in (1, 2))
+        transfer.join(transfer.listing.files, decoded(name), task.cast("bigint")).checked()
+
+
+def in_ranges(files: DataFrame, step: Column) -> DataFrame:
+    """Each listed file as rows of ``step`` bytes: ``offset``, ``length`` and ``spans``. An empty one has a row too."""
+    size, offset = F.col("size_bytes"), F.col("offset")
+    length = F.least(size - offset, step).alias("length")
+    span = F.struct("path", "size_bytes", offset.alias("start"), length)
+    offsets = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), step)
+    return files.withColumn("offset", F.explode(offsets)).select(
+        "path", "size_bytes", "offset", length, F.array(span).alias("spans")
+    )
+
+
+class Transfer:
+    """The ``listing`` of a source folder, and the way from there to a destination, which is created.
+
+    A file that is already there is compared with its original and left untouched if they are equal; with
+    ``trust_sizes`` an equal size is enough, and neither is read. Any other is replaced, and kept as
+    :meth:`~paysift.sources.stores.Store.set_aside` says. What is written is read back before it counts.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        destination: str,
+        range_bytes: int = RANGE_BYTES,
+        trust_sizes: bool = False,
+    ):
+        self.spark, self.destination, self._storage = spark, destination, Storage(spark)
+        outer, inner = (join_path(self._storage.qualified(folder), "") for folder in (source, destination))
+        if inner.startswith(outer):
+            raise ValueError(f"Cannot copy {source} into itself")
+        self.listing = list_objects(spark, source)
+        self._storage.make_folder(destination)
+        self.source, self.target = open_store(spark, source), open_store(spark, destination)
+        self._range_bytes, self._trust_sizes = range_bytes, trust_sizes
+        self._step = range_bytes if self.target.takes_ranges else WHOLE_FILES
+
+    def copy(self, files: DataFrame) -> Outcomes:
+        """Copy some rows of the listing, each to its own path."""
+        return self._send(in_ranges(files, F.lit(self._step)))
+
+    def join(self, files: DataFrame, target: Column, order: Column) -> Outcomes:
+        """Copy some rows of the listing, those with the same ``target`` path end to end."""
+        size, in_order = F.col("size_bytes"), Window.partitionBy("target").orderBy(order, "path")
+        span = F.struct("path", "size_bytes", F.lit(0).cast("bigint").alias("start"), size.alias("length"))
+        parts = files.withColumn("target", target).select(
+            F.col("target").alias("path"),
+            F.sum(size).over(Window.partitionBy("target")).alias("size_bytes"),
+            (F.sum(size).over(in_order) - size).alias("offset"),
+            span.alias("span"),
+        )
+        ranges = parts.groupBy("path", "size_bytes", floor_div(F.col("offset"), self._step).alias("range")).agg(
+            F.min("offset").alias("offset"),
+            F.sum("span.length").alias("length"),
+            F.sort_array(F.collect_list(F.struct("offset", "span")))["span"].alias("spans"),
+        )
+        return self._send(ranges)
+
+    def _send(self, ranges: DataFrame) -> Outcomes:
+        is_part = F.col("length") < F.col("size_bytes")
+        with self._storage.staging_folder(self.destination) as staging:
+            steps = _Steps(self.source, self.target, staging.rpartition("/")[2], self._trust_sizes)
+            sent, measured = measured_checkpoint(
+                self._apply(steps.begin, ranges),
+                n_parts=F.count_if(is_part),
+                n_failed=F.count_if(~is_part & (F.col("status") == FAILED)),
+            )
+            outcomes = Outcomes(sent.where(~is_part).select(*OUTCOME_COLUMNS), measured["n_failed"])
+            if measured["n_parts"]:
+                return outcomes.together_with(self._send_in_parts(sent.where(is_part), steps))
+            return outcomes
+
+    def _send_in_parts(self, compared: DataFrame, steps: "_Steps") -> Outcomes:
+        """A file is written anew if any of its ranges differs, and is put in place only if all were written."""
+        is_unchanged = F.bool_and(F.col("status") == UNCHANGED).over(Window.partitionBy("path"))
+        status, no_error = F.when(is_unchanged, UNCHANGED).otherwise(_PENDING), F.lit(None).cast("string")
+        written = checkpoint(self._apply(steps.write_part, compared.withColumns({"status": status, "error": no_error})))
+        files = written.groupBy("path", "size_bytes").agg(
+            F.sort_array(F.collect_list("offset")).alias("offsets"),
+            F.when(F.count("error") > 0, FAILED).otherwise(F.max("status")).alias("status"),
+            F.max("error").alias("error"),
+        )
+        if self.target.joins_parts:
+            drafted = files.where(F.col("status") == _PENDING).toLocalIterator()
+            in_parallel(self.spark, partial(self._concatenate, staging=steps.staging), drafted)
+        placed, measured = measured_checkpoint(self._apply(steps.finish, files), n_failed=F.count("error"))
+        return Outcomes(placed.select(*OUTCOME_COLUMNS), measured["n_failed"])
+
+    def _apply(self, step: Callable[[dict], str], rows: DataFrame) -> DataFrame:
+        spread = self.listing.spread(rows, -(-self.listing.total_bytes // self._range_bytes))
+        return in_tasks(spread, partial(_attempt, step=step), _RANGE_SCHEMA)
+
+    def _concatenate(self, file: Row, staging: str) -> None:
+        """Only Hadoop's client offers this call. It moves no bytes, and a draft that it leaves short is refused."""
+        parts = [join_path(self.destination, draft_of(file.path, staging, offset)) for offset in file.offsets]
+        try:
+            self._storage.concatenate(parts, join_path(self.destination, draft_of(file.path, staging)))
+        except Py4JJavaError as error:
+            log.error("%s: %s", file.path, error.java_exception.toString())
+
+
+class _Steps(NamedTuple):
+    """What tasks do with a row. Each step returns the row's new status."""
+
+    source: Store
+    target: Store
+    staging: str
+    trust_sizes: bool
+
+    def begin(self, row: dict) -> str:
+        """Compare a range with what is there, and finish it if it is a whole file."""
+        if self.target.size_of(row["path"]) == row["size_bytes"]:
+            if self.trust_sizes or self.target.holds(row["path"], row["offset"], self._chunks(row)):
+                return UNCHANGED
+        if row["length"] < row["size_bytes"]:
+            return _PENDING
+        self.target.put(row["path"], self._chunks(row), self.staging)
+        self.target.take_checksums(self.source, row["path"], self.staging)
+        return COPIED
+
+    def write_part(self, row: dict) -> str:
+        self.target.put_range(row["path"], row["offset"], self._chunks(row), self.staging)
+        return _PENDING
+
+    def finish(self, row: dict) -> str:
+        draft = draft_of(row["path"], self.staging)
+        if self.target.size_of(draft) != row["size_bytes"]:
+            raise OSError("The store did not join the parts")
+        self.target.place(draft, row["path"])
+        self.target.take_checksums(self.source, row["path"], self.staging)
+        return COPIED
+
+    def _chunks(self, row: dict) -> Iterator[bytes]:
+        return self.source.chunks(Span(**span) for span in row["spans"])
+
+
+def _attempt(rows: list[dict], step: Callable[[dict], str]) -> Iterator[tuple]:
+    """Takes the step for each row that is still pending. One file's error is its outcome, not the task's end."""
+    for row in rows:
+        status, error = row.get("status", _PENDING), row.get("error")
+        try:
+            status = step(row) if status == _PENDING else status
+        except OSError as failure:
+            status, error = FAILED, str(failure)
+        yield row["path"], row["size_bytes"], row.get("offset"), row.get("length"), row.get("spans"), status, error

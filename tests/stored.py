@@ -1,11 +1,14 @@
 """Looking at what jobs leave behind, and stopping them midway."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
+from paysift.jobs.publishing import Publication
 from paysift.sources.storage import Storage
 
 
@@ -14,6 +17,32 @@ def fingerprint(folder: str | Path) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def contents(folder: str | Path) -> dict[str, bytes]:
+    """The bytes of every file below a folder, by relative path."""
+    return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def write_tree(folder: Path, files: Mapping[str, bytes]) -> Path:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return folder
+
+
+def tasks_per_job(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """For each job that ``action`` starts, the number of tasks in its widest stage."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = [map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group)]
+    return [max((stage.numTasks for stage in stages if stage), default=0) for stages in jobs]
+
+
 @contextmanager
 def stop_before_commit(number: int = 1, within: str = "") -> Iterator[None]:
     """Expects a job to fail: its ``number``-th document whose path contains ``within`` is never written."""
@@ -29,3 +58,17 @@ def stop_before_commit(number: int = 1, within: str = "") -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(Storage, "create_file", create_or_stop)
         yield
+
+
+@contextmanager
+def stop_before_publishing(within: str) -> Iterator[None]:
+    """Expects a publication to fail when it has copied all markers but those whose path contains ``within``."""
+    commit = Publication.commit
+
+    def commit_and_stop(publication: Publication, markers, so_far) -> None:
+        commit(publication, markers.where(~markers["path"].contains(within)), so_far)
+        raise RuntimeError("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
+        patch.setattr(Publication, "commit", commit_and_stop)
+        yield

@@ -1,20 +1,23 @@
 """The scheduled run and the backfill: outcomes, retries and refusals."""
 
+import gzip
 import json
 import logging
-from contextlib import nullcontext
 from datetime import datetime, timedelta, timezone
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
-from paysift import Trim, clean_files, clean_transactions
-from paysift.jobs.backfill import backfill
+from paysift import Trim, clean_files, clean_transactions, read_transactions
+from paysift.jobs import cleaning_run
+from paysift.jobs.backfill import backfill, clean_into_datasets
 from paysift.jobs.cleaning_run import CleaningRun, UnreadableFilesError
 from paysift.jobs.inventory import inventory
-from paysift.jobs.publishing import PublicationError, publish
 from paysift.jobs.run_history import current_records, latest_changes
 from paysift.operators import store_audit
 from paysift.operators.parsing import parse_records
@@ -25,7 +28,7 @@ from paysift.sources.tables import local_table
 from paysift.sources.text import read_folder
 from tests.awkward import line, write_files
 from tests.comparing import assert_same_rows
-from tests.stored import fingerprint, stop_before_commit
+from tests.stored import fingerprint, stop_before_commit, stop_before_publishing, write_tree
 
 RUN_TIME = datetime(2024, 2, 1, 10)
 FILES = {
@@ -107,17 +110,82 @@ def test_a_file_that_cannot_be_read_fails_the_run_only_after_the_others(spark, r
     assert run.outcomes() == [("a.txt", "ok", 100, 91, 1)]
 
 
-def test_an_output_that_cannot_be_written_fails_after_one_attempt(spark, raw_folder, tmp_path, monkeypatch):
-    staged = []
+@pytest.fixture
+def passes(monkeypatch):
+    """The names in each group of files that a run has begun to read."""
+    groups = []
+
+    def read_and_note(spark, paths):
+        groups.append([Path(path).name for path in paths])
+        return read_transactions(spark, paths)
+
+    monkeypatch.setattr(cleaning_run, "read_transactions", read_and_note)
+    return groups
+
+
+@pytest.mark.parametrize("trim", [None, Trim()])
+def test_an_unreadable_file_costs_one_more_pass_over_its_group(spark, tmp_path, passes, trim):
+    good = {f"{no}.txt": [line(no)] for no in range(8)}
+    folder = write_files(tmp_path / "raw", good | {"3 broken+%.gz": ["made-up bytes that are not gzip"]})
+    with pytest.raises(UnreadableFilesError, match="3 broken"):
+        clean_files(spark, folder, None, tmp_path / "out", RUN_TIME, trim=trim)
+    assert list(map(len, passes)) == [9, 8]
+    assert CleaningRun(spark, tmp_path / "out", RUN_TIME).outcomes() == [(name, "ok", 1, 1, 1) for name in good]
+
 
-    def below_a_file(storage: Storage, parent: str):
-        staged.append(parent)
-        return nullcontext(f"{raw_folder}/a.txt/staging")
+def test_an_output_that_cannot_be_written_fails_after_one_attempt(spark, raw_folder, tmp_path, monkeypatch, passes):
+    def below_a_file(snapshot, records, names):
+        records.write.parquet(f"{raw_folder}/a.txt/output")
 
-    monkeypatch.setattr(Storage, "staging_folder", below_a_file)
+    monkeypatch.setattr(RunSnapshot, "_write_records", below_a_file)
     with pytest.raises(Py4JJavaError):
         clean_files(spark, raw_folder, LISTED, tmp_path / "out", RUN_TIME)
-    assert len(staged) == 1
+    assert len(passes) == 1
+
+
+@pytest.fixture
+def three_groups(tmp_path):
+    """A folder of 30 equally large files, and the group size that takes ten of them."""
+    folder = write_files(tmp_path / "raw", {f"{no}.txt": [line(no), line(no, amount="n/a..")] for no in range(10, 40)})
+    return folder, 10 * Path(folder, "10.txt").stat().st_size
+
+
+def test_groups_are_written_side_by_side(spark, three_groups, tmp_path, monkeypatch):
+    (folder, group_bytes), all_writing, write = three_groups, Barrier(3, timeout=120), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: (all_writing.wait(), write(writer, path)))
+    run = clean_files(spark, folder, None, tmp_path / "out", RUN_TIME, bytes_per_group=group_bytes)
+    assert_same_rows(run.audit(), [(f"{no}.txt", "ok", 2, 1, 1, 42.5, True) for no in range(10, 40)])
+
+
+def test_a_stop_costs_only_the_unfinished_groups(spark, three_groups, tmp_path, monkeypatch, passes):
+    (folder, group_bytes), write = three_groups, RunSnapshot._write_records
+
+    def write_or_stop(snapshot, records, names):
+        write(snapshot, records, names)
+        if "20.txt" in names:
+            raise RuntimeError("stopped on purpose")
+
+    clean = partial(clean_files, spark, folder, None, tmp_path / "out", RUN_TIME, trim=None)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
+        patch.setattr(RunSnapshot, "_write_records", write_or_stop)
+        clean(bytes_per_group=group_bytes)
+    assert_same_rows(clean().totals(), [(f"{no}.txt", 1 + (20 <= no < 30), 1, 42.5) for no in range(10, 40)])
+    assert passes[3:] == [[f"{no}.txt" for no in range(20, 30)]]
+
+
+def test_records_are_written_where_they_stay(spark, raw_folder, tmp_path, monkeypatch):
+    renamed, rename = [], Storage.rename
+    monkeypatch.setattr(Storage, "rename", lambda storage, old, new: renamed.append(new) or rename(storage, old, new))
+    clean_files(spark, raw_folder, LISTED, tmp_path / "together", RUN_TIME, trim=None)
+    clean_files(spark, raw_folder, ["a.txt", "007.txt"], tmp_path / "singly", RUN_TIME, trim=None, bytes_per_group=1)
+    clean_into_datasets(read_transactions(spark, raw_folder), tmp_path / "datasets", trim=None)
+    assert renamed and all(Path(path).is_file() for path in renamed)
+
+
+def test_output_that_a_killed_job_left_pending_is_not_committed(spark, raw_folder, tmp_path):
+    pending = "run_id=20240201T100000/_temporary/0/task_1_0001_m_000000/source=a/part-old.parquet"
+    output = write_tree(tmp_path / "out", {pending: b"PAR1 made-up output of a task"})
+    assert clean_files(spark, raw_folder, ["a.txt", "007.txt"], output, RUN_TIME, trim=None).rows().count() == 200
 
 
 def test_small_groups_and_odd_names_give_the_same_run(spark, tmp_path):
@@ -146,7 +214,7 @@ def test_the_backfill_publishes_one_dataset_per_file_and_overwrites_none(spark,
     )
     expected = cleaned_in_memory(spark, raw_folder, ["a.txt"]).drop("source_file").collect()
     for folder in (tmp_path / "work" / "cleaned", published):
-        assert_same_rows(spark.read.parquet(str(folder / "a.parquet")), expected)
+        assert_same_rows(spark.read.parquet(str(folder / "dataset=a.parquet")), expected)
 
     before = fingerprint(tmp_path)
     for working, target in ((tmp_path / "work", tmp_path / "elsewhere"), (tmp_path / "other", published)):
@@ -155,12 +223,18 @@ def test_the_backfill_publishes_one_dataset_per_file_and_overwrites_none(spark,
     assert fingerprint(tmp_path) == before
 
 
+def test_a_compressed_file_does_not_stop_the_backfill(spark, tmp_path):
+    source = write_tree(tmp_path / "raw", {"a.txt": line().encode(), "b.gz": gzip.compress(line(amount=7).encode())})
+    summary = backfill(spark, source, tmp_path / "work", tmp_path / "published", trim=None)
+    assert_same_rows(summary.select("dataset", "total_amount"), [("a.parquet", 42.5), ("b.parquet", 7.0)])
+
+
 @pytest.mark.parametrize("stage", ["cleaned", "published"])
 def test_a_stopped_backfill_is_resumed_without_touching_finished_datasets(spark, raw_folder, tmp_path, stage):
     working, published = tmp_path / "work", tmp_path / "published"
-    with stop_before_commit(within=f"{stage}/007.parquet"):
+    with (stop_before_commit if stage == "cleaned" else stop_before_publishing)(within="dataset=007.parquet"):
         backfill(spark, raw_folder, working, published)
-    finished = (working / "cleaned" if stage == "cleaned" else published) / "a.parquet"
+    finished = (working / "cleaned" if stage == "cleaned" else published) / "dataset=a.parquet"
     before = fingerprint(finished)
 
     summary = backfill(spark, raw_folder, working, published, resume=True)
@@ -169,24 +243,6 @@ def test_a_stopped_backfill_is_resumed_without_touching_finished_datasets(spark,
     assert before and fingerprint(finished) == before
 
 
-def test_publishing_adds_only_what_is_new_and_reports_every_failure(spark, raw_folder, tmp_path):
-    output, published = tmp_path / "out", tmp_path / "not" / "there"
-    first = clean_files(spark, raw_folder, LISTED, output, RUN_TIME)
-    source = fingerprint(output)
-    assert publish(spark, output, published) == [f"run_id=20240201T100000/source={stem}" for stem in ("007", "a")]
-    assert_same_rows(CleaningRun(spark, published, RUN_TIME).rows(), first.rows())
-    before = fingerprint(published)
-    assert publish(spark, output, published) == [] and fingerprint(output) == source
-
-    second = clean_files(spark, raw_folder, None, output, RUN_TIME + timedelta(hours=5))
-    for stem in ("a", "007"):
-        Path(second.folder, f"source={stem}", "part-torn.parquet").write_bytes(b"PAR1 made-up half of a file")
-    with pytest.raises(PublicationError, match="source=007, .*source=a$"):
-        publish(spark, output, published)
-    assert CleaningRun(spark, published, second.run_time).outcomes() == [("unlisted.txt", "ok", 1, 1, 1)]
-    assert fingerprint(published).items() >= before.items()
-
-
 def test_the_inventory_and_the_audits_read_the_folder_of_real_runs(spark, raw_folder, tmp_path):
     output, later = tmp_path / "out", RUN_TIME + timedelta(hours=5)
     clean_files(spark, raw_folder, [*LISTED, "unlisted.txt"], output, RUN_TIME)

@@ -1,5 +1,6 @@
 """Finding, reading and copying raw files. The odd names and corrupted lines are made up for the tests."""
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from paysift.sources.text import file_manifest, file_sizes, read_folder
 from paysift.sources.transfer import copy_files, write_lines
 from tests.awkward import line, write_files
 from tests.comparing import assert_same_rows
+from tests.stored import contents, tasks_per_job
 
 FILES = {
     "2024-03-01.txt": [line(), line(), "", "  no comma ", '"a,b",ü\t,'],
@@ -78,7 +80,7 @@ def test_a_file_of_many_splits_is_copied_as_one_plain_file(spark, tmp_path, conf
     configure({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.maxRecordsPerFile": 100})
     assert read_folder(spark, source).rdd.getNumPartitions() > 5
 
-    copy_files(spark, source, destination)
+    copy_files(spark, source, destination, range_bytes=4096)
     assert visible(destination) == visible(Path(source))
     assert spark.read.text(str(destination)).count() == read_transactions(spark, destination).count() == 501
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "4k"
@@ -90,11 +92,19 @@ def test_scattered_lines_are_written_as_one_plain_file_each(spark, tmp_path, man
     assert_same_rows(read_folder(spark, tmp_path / "out"), LINES)
 
 
+@pytest.mark.parametrize("compression, unpack", [("none", bytes), ("gzip", gzip.decompress)])
+def test_ordered_lines_of_a_large_file_are_written_by_many_tasks_in_order(spark, tmp_path, compression, unpack):
+    lines = spark.range(0, 3000, 1, 12).selectExpr("'deep/large' AS source_file", "string(id) AS raw_line")
+    tasks = tasks_per_job(spark, lambda: write_lines(lines, tmp_path / "out", 1024, compression))
+    assert sorted(tasks)[-2] > 4 and contents(tmp_path / "out").keys() == {"deep/large"}
+    assert unpack((tmp_path / "out/deep/large").read_bytes()).decode().split() == list(map(str, range(3000)))
+
+
 def test_impossible_copies_fail_clearly(spark, folder, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         copy_files(spark, tmp_path / "nowhere", tmp_path / "copy")
     with pytest.raises(ValueError, match="itself"):
         copy_files(spark, folder, f"file://{folder}/")
-    with pytest.raises(ValueError, match="packed.txt.gz"):
-        copy_files(spark, write_files(tmp_path / "packed", {"packed.txt.gz": []}), tmp_path / "copy")
+    with pytest.raises(ValueError, match="itself"):
+        copy_files(spark, folder, f"{folder}/archive")
     assert not (tmp_path / "copy").exists()
