@@ -15,12 +15,22 @@ from paysift.streaming.job import StreamJob, batch_writer
 
 log = logging.getLogger(__name__)
 
+BYTES_PER_BATCH = 256 * 1024**3
+
 
 def refresh_clean_table(
-    spark: SparkSession, input_folder: str, table_path: str, progress_folder: str, trim: Trim | None = Trim()
+    spark: SparkSession,
+    input_folder: str,
+    table_path: str,
+    progress_folder: str,
+    trim: Trim | None = Trim(),
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Clean and trim the ``.txt`` files that are new since the last refresh, add them, and return the table.
 
+    A backlog is taken in batches of whole files, the oldest first, and each batch is committed before the
+    next begins: a stop costs at most ``bytes_per_batch``. A file beyond that size is a batch of its own.
+
     Files must appear whole, by a rename, and are recognised by name: one that is changed in place is
     not read again. A refresh that finds nothing new writes nothing.
     """
@@ -33,5 +43,5 @@ def refresh_clean_table(
         table.replace(clean_transactions(parse_records(lines), trim))
         log.info("Added batch %d to %s", batch_no, table_path)
 
-    writer = batch_writer(stream_lines(spark, input_folder), progress_folder, add_files)
-    return StreamJob([writer], table.read).catch_up()
+    arrivals = stream_lines(spark, input_folder, maxBytesPerTrigger=bytes_per_batch)
+    return StreamJob([batch_writer(arrivals, progress_folder, add_files)], table.read).catch_up()

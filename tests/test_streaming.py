@@ -258,3 +258,22 @@ def test_a_refresh_adds_only_new_files_and_survives_a_stop(spark, tmp_path, conf
         refresh()
     assert_same_rows(refresh(), clean_transactions(parse_records(read_folder(spark, inbox)), Trim()))
     assert fingerprint(table).items() >= before.items()
+
+
+def test_a_backlog_is_taken_in_batches_of_whole_files_and_a_stop_keeps_the_finished_ones(spark, tmp_path):
+    sizes = {"a.txt": 20, "b.txt": 20, "large.txt": 100, "c.txt": 20}
+    files = {name: [line(amount=100 + no) for no in range(n_lines)] for name, n_lines in sizes.items()}
+    inbox, table = write_files(tmp_path / "inbox", files), tmp_path / "table"
+    for age, name in enumerate(sizes):
+        os.utime(f"{inbox}/{name}", (age, age))
+
+    def refresh():
+        batch_bytes = 2 * os.path.getsize(f"{inbox}/a.txt")
+        return refresh_clean_table(spark, inbox, table, tmp_path / "progress", bytes_per_batch=batch_bytes)
+
+    with stop_before_commit(number=3):
+        refresh()
+    assert VersionedTable(spark, table).partitions() == ["a.txt", "b.txt", "large.txt"]
+    finished = VersionedTable(spark, table).folders()
+    assert_same_rows(refresh(), clean_transactions(parse_records(read_folder(spark, inbox)), Trim()))
+    assert set(VersionedTable(spark, table).folders()) > set(finished)
