@@ -4,7 +4,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.jobs import backfill, deliveries, exports
+from paysift.jobs import backfill, deliveries, exports, pseudonyms
 from paysift.operators.cleaning import clean_transactions
 from paysift.plans import inputs
 from paysift.plans.definitions import CLEAN, JUDGED, RECORDS, records
@@ -13,6 +13,9 @@ from paysift.sources.runs import RunSnapshot
 from paysift.sources.scratch import scratch_folder
 from paysift.sources.tables import read_table
 
+# A made-up secret that protects nothing. The command ``pseudonymise`` reads a real one from a file.
+EXAMPLE_SECRET = "example-secret"
+
 _ALL_LINES = """
 all_lines AS (
   SELECT source_file, CAST(NULL AS TIMESTAMP) AS delivered_at, raw_line FROM tx_lines
@@ -68,6 +71,27 @@ def approx_trim_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.compare_approximate_trims(inputs.raw(spark, data_dir), scratch_folder(spark, "trimmed"))
 
 
+def export_pseudonymised_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean records as exported with keyed tokens in place of their ids, under the example secret."""
+    clean = clean_transactions(inputs.raw(spark, data_dir))
+    return pseudonyms.export_pseudonymised(clean, scratch_folder(spark, "export"), EXAMPLE_SECRET)
+
+
+def _token_sql(kind: str) -> str:
+    key = EXAMPLE_SECRET.encode().ljust(64, b"\0")
+    inner, outer = (bytes(byte ^ pad for byte in key).hex() for pad in (0x36, 0x5C))
+    message = f"encode('{kind}:' || {kind}_id)"
+    return f"sha256(unhex('{outer}') || unhex(sha256(unhex('{inner}') || {message}))) AS {kind}_token"
+
+
+EXPORT_PSEUDONYMISED_TRANSACTIONS_SQL = f"""
+WITH {RECORDS}
+SELECT source_file, {", ".join(map(_token_sql, pseudonyms.ID_KINDS))},
+       tx_datetime, tx_amount, tx_time_seconds, tx_fraud_scenario
+FROM clean
+"""
+
+
 def replace_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after loading the original files and then replacing those that were sent again."""
     path = scratch_folder(spark, "by-file")
