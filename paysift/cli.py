@@ -1,4 +1,4 @@
-"""Clean, profile and analyse payment logs on Spark. Paths may be any URI that Hadoop can reach."""
+"""Clean, profile and analyse payment logs on Spark. Paths may be URIs of HDFS or an object store."""
 
 import argparse
 import inspect
@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from paysift.jobs import deliveries, exports, run_history
 from paysift.jobs.backfill import backfill
-from paysift.jobs.cleaning_run import BYTES_PER_GROUP, clean_files
+from paysift.jobs.cleaning_run import BYTES_PER_GROUP, GROUPS_AT_ONCE, CleaningRun, clean_files
+from paysift.jobs.copy_audit import audit_copy
 from paysift.jobs.inspection import profile_folder
 from paysift.jobs.inventory import inventory
+from paysift.jobs.pseudonyms import export_pseudonymised
 from paysift.jobs.publishing import publish
 from paysift.models.backtest import monthly_backtest
 from paysift.models.baseline import score_raw_records, train_baseline
@@ -24,11 +26,12 @@ from paysift.operators.cleaning import Trim
 from paysift.operators.parsing import parse_records
 from paysift.operators.store_audit import WORKING_STORE
 from paysift.plans.catalog import reports
+from paysift.sources.storage import Storage
 from paysift.sources.tables import read_table, stream_table, write_table
 from paysift.sources.text import read_folder
-from paysift.sources.transfer import copy_files
+from paysift.sources.transfer import RANGE_BYTES, copy_files
 from paysift.streaming import alerts, bursts, latest, monitors, outcomes, scoring
-from paysift.streaming.refresh import refresh_clean_table
+from paysift.streaming.refresh import BYTES_PER_BATCH, refresh_clean_table
 
 _TRAININGS = {
     "baseline": train_baseline,
@@ -56,13 +59,33 @@ def _trim(args: argparse.Namespace) -> Trim | None:
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean raw files into a new run-labelled snapshot, or finish a run that stopped."""
-    options = {"trim": _trim(args), "resume": args.resume, "bytes_per_group": args.group_bytes}
+    options = {"trim": _trim(args), "resume": args.resume}
+    options |= {"bytes_per_group": args.group_bytes, "groups_at_once": args.groups_at_once}
     return clean_files(spark, args.input, args.files, args.output, args.run_time, **options).report()
 
 
-def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy the finished datasets of runs or of a backfill that a second store still lacks."""
-    publish(spark, args.source, args.destination)
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Set a run's report against the rows that its folder, or a published copy of it, holds."""
+    return CleaningRun(spark, args.runs, args.run_time).audit()
+
+
+def _transfer_options(args: argparse.Namespace) -> dict:
+    return {"range_bytes": args.range_bytes, "trust_sizes": args.trust_sizes}
+
+
+def _by_status(outcomes: DataFrame) -> DataFrame:
+    return outcomes.groupBy("status").agg(F.count("*").alias("n_files"), F.sum("size_bytes").alias("total_bytes"))
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy what a second store still lacks of the runs or of a backfill, with the markers and reports last."""
+    return _by_status(publish(spark, args.source, args.destination, **_transfer_options(args)))
+
+
+def _pseudonymise(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export each file's most recent snapshot with keyed tokens in place of all ids."""
+    secret = Storage(spark).read_bytes(args.keyfile).rstrip(b"\r\n")
+    export_pseudonymised(run_history.current_records(spark, args.runs), args.output, secret)
 
 
 def _inventory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -82,7 +105,7 @@ def _changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the raw files that are new since the last refresh to the clean table."""
-    refresh_clean_table(spark, args.input, args.table, args.progress, _trim(args))
+    refresh_clean_table(spark, args.input, args.table, args.progress, _trim(args), args.batch_bytes)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -116,9 +139,14 @@ def _monthly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return exports.monthly_totals(table.read())
 
 
-def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy a folder of raw files from one store to another."""
-    copy_files(spark, args.source, args.destination)
+def _copy(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy a folder from one store to another byte for byte, whatever it holds."""
+    return _by_status(copy_files(spark, args.source, args.destination, **_transfer_options(args)))
+
+
+def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Read a copied folder back and compare it with its source. Files that differ are shown first."""
+    return audit_copy(spark, args.source, args.destination).orderBy("matches_source", "relative_path")
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -194,16 +222,24 @@ def _parser() -> argparse.ArgumentParser:
         help="labels the run; a retry must give the same time",
     )
     clean.add_argument("--resume", action="store_true", help="do nothing, instead of failing, if the run is finished")
-    clean.add_argument(
-        "--group-bytes", type=int, default=BYTES_PER_GROUP, help="input cleaned in one job: the most that a stop costs"
-    )
-    command(_publish, source="output folder of runs or of a backfill", destination="folder to publish to")
+    clean.add_argument("--group-bytes", type=int, default=BYTES_PER_GROUP, help="the most input cleaned in one job")
+    clean.add_argument("--groups-at-once", type=int, default=GROUPS_AT_ONCE, help="such jobs that run side by side")
+    command(_audit, runs=runs).add_argument("--run-time", type=datetime.fromisoformat, required=True)
+    for transfer in (
+        command(_publish, source="output folder of runs or of a backfill", destination="folder to publish to"),
+        command(_copy, source="any folder", destination="folder to copy to"),
+    ):
+        transfer.add_argument("--range-bytes", type=int, default=RANGE_BYTES, help="the most of a file for one task")
+        transfer.add_argument("--trust-sizes", action="store_true", help="do not reread copies of the right size")
+    command(_verify, source="the original folder", destination="its copy")
+    command(_pseudonymise, runs=runs, output="folder for the export", keyfile="file that holds the secret")
     command(_inventory, runs=runs, listing="the Parquet table to create").add_argument(
         "--store", default=WORKING_STORE, help="the store's name in the listing"
     )
     command(_current, runs=runs, output="the Parquet table to create")
     command(_changes, runs=runs)
-    command(_refresh, trims=True, input=raw, table="the clean table", progress="folder for saved progress")
+    refresh = command(_refresh, trims=True, input=raw, table="the clean table", progress="folder for saved progress")
+    refresh.add_argument("--batch-bytes", type=int, default=BYTES_PER_BATCH, help="the most input that a stop costs")
     command(
         _backfill, trims=True, source=raw, working="folder to stage and clean in", published="folder to publish to"
     ).add_argument("--resume", action="store_true", help="go on after a stop, and keep the finished datasets")
@@ -216,7 +252,6 @@ def _parser() -> argparse.ArgumentParser:
         )
     command(_quarantine, input=raw, output="new folder for the accepted and the rejected table")
     command(_monthly, input=raw, table="the table to rebuild")
-    command(_copy, source=raw, destination="folder to copy to")
     command(_profile, input=raw)
     command(_train, tables=tables, output="folder for the models").add_argument("method", choices=_TRAININGS)
     command(_trial, input=raw, output="new folder for the records, the models and the report")

@@ -46,6 +46,16 @@ def test_take_stock_of_the_runs_and_publish_them(spark, run, raw_folder, tmp_pat
         assert spark.read.parquet(str(tmp_path / "published")).count() == 100
 
 
+def test_audit_a_run_and_export_it_with_pseudonyms(spark, run, raw_folder, tmp_path):
+    runs, run_time = tmp_path / "runs", ["--run-time", "2024-02-01T10:00"]
+    run("clean", "--input", raw_folder, "--output", runs, "--no-trim", *run_time)
+    assert "|a.txt|ok|100|100|100|5050.0|true|" in run("audit", "--runs", runs, *run_time).replace(" ", "")
+    # The secret is made up for the test.
+    (tmp_path / "key").write_text("not a real secret\n")
+    run("pseudonymise", "--runs", runs, "--output", tmp_path / "export", "--keyfile", tmp_path / "key")
+    assert spark.read.parquet(str(tmp_path / "export")).where("length(customer_token) = 64").count() == 100
+
+
 def test_a_trial_on_records_of_one_class_saves_no_model(run, raw_folder, tmp_path):
     run("trial", "--input", raw_folder, "--output", tmp_path / "trial")
     assert {path.name: path.read_text() for path in (tmp_path / "trial").glob("*.json")} == {"report.json": "{}"}
@@ -53,6 +63,7 @@ def test_a_trial_on_records_of_one_class_saves_no_model(run, raw_folder, tmp_pat
 
 def test_copy_profile_and_refresh(spark, run, raw_folder, tmp_path):
     run("copy", "--source", raw_folder, "--destination", tmp_path / "inbox")
+    assert "|true|" in run("verify", "--source", raw_folder, "--destination", tmp_path / "inbox").replace(" ", "")
     assert "|a.txt|100|100|1|" in run("profile", "--input", tmp_path / "inbox").replace(" ", "")
     run("refresh", "--input", tmp_path / "inbox", "--table", tmp_path / "t", "--progress", tmp_path / "p", "--no-trim")
     assert VersionedTable(spark, tmp_path / "t").read().count() == 100
