@@ -28,7 +28,7 @@ from paysift.operators.summaries import summary_rows
 ALERT_SCORE = 0.5
 LOSS_LIMIT = 500_000
 
-_MOST_DETECTORS = 10_000
+_BITS_PER_SIZE_CLASS = 8
 
 
 def labelled_scores(payments: DataFrame, scores: DataFrame) -> DataFrame:
@@ -130,31 +130,39 @@ def ranking_quality(payments: DataFrame, scores: DataFrame) -> DataFrame:
 def missed_fraud_loss(
     payments: DataFrame, scores: DataFrame, threshold: float = ALERT_SCORE, limit: float = LOSS_LIMIT
 ) -> DataFrame:
-    """The fraud that each detector let through, by month and to date. Fraud it never scored is missed too."""
-    # The detectors in use are a handful of names, and the result has a row for each of them in every month.
-    detectors = [row.model_name for row in scores.select("model_name").distinct().take(_MOST_DETECTORS + 1)]
-    if len(detectors) > _MOST_DETECTORS:
-        raise ValueError(f"model_name has over {_MOST_DETECTORS} values, so it cannot be the name of a detector")
-    alerts = (
-        scores.where(F.col("score") >= threshold)
-        .groupBy("transaction_id")
-        .agg(F.array_sort(F.collect_set("model_name")).alias("caught_by"))
-    )
-    fraud = (
+    """The fraud that each detector let through, by month and to date. Fraud it never scored is missed too.
+
+    What a detector caught is taken from the month's totals, so the work does not grow with detectors times fraud.
+    Amounts are subtracted only from those of a similar size, or rounding in a huge one would drown the rest.
+    """
+    amount, lot = F.col("tx_amount"), ["month_start", "size_class"]
+    size_class = F.struct(F.signum(amount), F.floor(F.log2(F.abs(amount)) / _BITS_PER_SIZE_CLASS))
+    fraud = checkpoint(
         payments.where(is_fraud() & F.col("tx_datetime").isNotNull())
-        .groupBy("transaction_id", month_of(F.col("tx_datetime")).alias("month_start"))
-        .agg(F.count("*").alias("n"), F.sum("tx_amount").alias("amount"))
+        .groupBy("transaction_id", month_of(F.col("tx_datetime")).alias("month_start"), size_class.alias("size_class"))
+        .agg(F.count("*").alias("n"), F.sum(amount).alias("amount"))
+    )
+    alerts = scores.where(F.col("score") >= threshold).select("transaction_id", "model_name").distinct()
+    caught = (
+        fraud.join(alerts, "transaction_id")
+        .groupBy("model_name", *lot)
+        .agg(F.sum("n").alias("n_caught"), F.sum("amount").alias("caught_amount"))
     )
-    missed = ~F.coalesce(F.array_contains("caught_by", F.col("model_name")), F.lit(False))
+    totals = fraud.groupBy(*lot).agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
+    n_missed = F.col("n") - F.col("n_caught")
     to_date = Window.partitionBy("model_name").orderBy("month_start")
     return (
-        fraud.join(alerts, "transaction_id", "left")
-        .withColumn("model_name", F.explode(F.lit(detectors).cast("array<string>")))
+        scores.select("model_name")
+        .distinct()
+        .withColumn("totals", totals.agg(F.collect_list(F.struct("*"))).scalar())
+        .select("model_name", F.inline("totals"))
+        .join(caught, ["model_name", *lot], "left")
+        .fillna(0, ["n_caught", "caught_amount"])
         .groupBy("model_name", "month_start")
         .agg(
             F.sum("n").alias("n_fraud"),
-            total(F.col("n"), missed).alias("n_missed"),
-            total(F.col("amount"), missed).alias("missed_amount"),
+            F.sum(n_missed).alias("n_missed"),
+            total(F.col("amount") - F.col("caught_amount"), n_missed > 0).alias("missed_amount"),
         )
         .withColumn("missed_to_date", F.sum("missed_amount").over(to_date))
         .withColumn("over_limit", F.col("missed_to_date") > limit)
