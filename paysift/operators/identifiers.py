@@ -16,28 +16,40 @@ _WORD_SHIFT = 6
 _BLOCK_SHIFT = 16
 
 
-def _id_counts() -> list[Column]:
-    return [F.count("*").alias("n_records"), F.count_distinct(id_text()).alias("n_distinct_ids")]
-
-
 def distinct_ids_per_file(lines: DataFrame) -> DataFrame:
     """Each file's number of records and of different id texts."""
-    return lines.where(is_record()).groupBy(SOURCE).agg(*_id_counts())
+    counts = F.count("*").alias("n_records"), F.count_distinct(id_text()).alias("n_distinct_ids")
+    return lines.where(is_record()).groupBy(SOURCE).agg(*counts)
 
 
 def id_uniqueness(lines: DataFrame) -> DataFrame:
-    """Whether the id texts are unique in each file and, in the row named ``all``, across the files."""
-    counts = lines.where(is_record()).rollup(SOURCE).agg(*_id_counts())
-    # A rollup of nothing has no row for the total.
-    nothing = local_table(lines.sparkSession, [(None, 0, 0)], counts.schema.toNullable())
+    """Whether the id texts are unique in each file and, in the row named ``all``, across the files.
+
+    One scan and one shuffle of ids serve both levels. An id that is a plainly written number travels as
+    one bit of a word that it shares with its neighbours; only other texts, such as ``007``, travel whole.
+    """
+    text, number = F.col("id_text"), F.col("id_text").try_cast("bigint")
+    ids = lines.where(is_record()).select(SOURCE, id_text().alias("id_text"))
+    ids = ids.withColumn("id", F.when(number.cast("string") == text, number))
+    words = (
+        ids.withColumn(SOURCE, F.explode(F.array(SOURCE, F.lit(ALL_FILES))))
+        .groupBy(SOURCE, F.shiftright("id", _WORD_SHIFT), F.when(F.col("id").isNull(), text))
+        .agg(F.count("*").alias("n_records"), F.bit_or(F.coalesce(_bit_in_word(), F.lit(1))).alias("bits"))
+        .select(SOURCE, "n_records", F.bit_count("bits").alias("n_distinct_ids"))
+    )
+    # The total has its row even without any record.
     return (
-        counts.union(nothing)
-        .groupBy(F.coalesce(SOURCE, F.lit(ALL_FILES)).alias(SOURCE))
+        words.union(local_table(lines.sparkSession, [(ALL_FILES, 0, 0)], words.schema))
+        .groupBy(SOURCE)
         .agg(*(F.sum(name).alias(name) for name in ("n_records", "n_distinct_ids")))
         .withColumn("all_unique", F.col("n_records") == F.col("n_distinct_ids"))
     )
 
 
+def _bit_in_word() -> Column:
+    return F.expr("shiftleft(1L, int(id & 63))")
+
+
 def _records_with_id(lines: DataFrame, data_type: str) -> DataFrame:
     records = lines.where(is_record()).withColumn("id_text", id_text())
     typed = with_columns_once(records, {"transaction_id": read_integer(F.col("id_text"), data_type)})
@@ -71,9 +83,7 @@ def missing_id_ranges(lines: DataFrame) -> DataFrame:
     then found within blocks of 65,536 ids, and between the at most 65,536 blocks.
     """
     ids = _records_with_id(lines, "int").select(F.col("transaction_id").cast("bigint").alias("id"))
-    words = ids.groupBy(F.shiftright("id", _WORD_SHIFT).alias("word_no")).agg(
-        F.bit_or(F.expr("shiftleft(1L, int(id & 63))")).alias("bits")
-    )
+    words = ids.groupBy(F.shiftright("id", _WORD_SHIFT).alias("word_no")).agg(F.bit_or(_bit_in_word()).alias("bits"))
     bits = F.col("bits")
     firsts = _ids_in_word(bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1))))
     lasts = _ids_in_word(bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1))))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.readings import read_as, read_integer, reading
-from paysift.operators.parsing import id_text, is_record
+from paysift.operators.parsing import id_text, is_record, with_columns_once
 from paysift.operators.summaries import FINEST_RANK_ERROR, merged_sketches, quantile_of, quantile_sketch, summary_rows
 from paysift.schema import LINE, RAW_FIELDS, SOURCE
 from paysift.sources.tables import local_table
@@ -64,17 +64,16 @@ def describe_fields(raw: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataF
 def field_quartiles(raw: DataFrame, rank_error: float = FINEST_RANK_ERROR) -> DataFrame:
     """Quartiles of the numeric fields, from sketches whose ranks are off by at most that share of the values."""
     fields = [field for field in RAW_FIELDS if field != "tx_datetime"]
-    values = F.array(*(F.struct(F.lit(f).alias("field_name"), read_as(f, "double").alias("value")) for f in fields))
-    # A null for every field gives each its row, even without any record.
-    numbers = raw.select(F.inline(values)).union(
-        local_table(raw.sparkSession, [(field, None) for field in fields], "field_name string, value double")
-    )
-    summaries = {"n_values": (F.count("value"), F.sum), "sketch": quantile_sketch("value", rank_error)}
-    return merged_sketches(numbers, ["field_name"], summaries).select(
-        "field_name",
-        "n_values",
-        *(quantile_of("sketch", "n_values", percent / 100).alias(f"q{percent}") for percent in (25, 50, 75)),
-    )
+    summaries, quartiles = {}, []
+    for field in fields:
+        count, sketch = f"{field}_count", f"{field}_sketch"
+        summaries |= {count: (F.count(field), F.sum), sketch: quantile_sketch(field, rank_error)}
+        values = (quantile_of(sketch, count, percent / 100).alias(f"q{percent}") for percent in (25, 50, 75))
+        n_values = F.coalesce(count, F.lit(0)).alias("n_values")
+        quartiles.append(F.struct(F.lit(field).alias("field_name"), n_values, *values))
+    # Sketches are built without generated code, so the texts are read in a step of their own.
+    numbers = with_columns_once(raw.select(*fields), {field: read_as(field, "double") for field in fields})
+    return merged_sketches(numbers, [], summaries).select(F.inline(F.array(*quartiles)))
 
 
 def field_correlations(raw: DataFrame, fields: Sequence[str] = CORRELATED_FIELDS) -> DataFrame:
