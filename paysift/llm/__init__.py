@@ -3,10 +3,3 @@
 Operators take a DataFrame with ``doc_id`` and ``text`` unless they say otherwise. Nothing else in
 paysift depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The code that runs in tasks travels with them, so executors need no installation of paysift.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,7 +1,8 @@
 """Re-Pair (Larsson and Moffat, 1999): a sequence of ids as rules that each stand for a pair of symbols.
 
 Each round replaces a batch of the most frequent pairs at once. Where two of them overlap, the more
-frequent wins, as it would if they were taken one at a time.
+frequent wins, as it would if they were taken one at a time. The rounds end when no pair pays for its rule.
+A rare pair can only get rarer, so a round looks at just the places whose pair is new or was frequent.
 """
 
 from typing import NamedTuple
@@ -10,14 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from paysift.llm.batches import binary_rows, flat_bytes, offsets_of
+from paysift.llm.batches import binary_rows, flat_bytes, mix, offsets_of
 from paysift.llm.tokens import ID_TYPE
 
 # A rule takes the room of four symbols, and each use saves one.
 _MIN_USES = 5
 _PAIRS_PER_ROUND = 16384
-_MIN_GAIN = 0.02
-_TABLE_BITS = 19
 _NO_PAIR = _PAIRS_PER_ROUND
 
 
@@ -56,70 +55,85 @@ class Grammar(NamedTuple):
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """The grammar of a sequence. Symbols have 16 bits, or 32 if it holds more than 32,768 different ids."""
+    """The grammar of a sequence, with as many rules as pay. Symbols have 32 bits."""
     present = np.zeros(int(ids.max(initial=0)) + 1, bool)
     present[ids] = True
     terminals = np.flatnonzero(present).astype(ID_TYPE)
-    symbol_type = np.dtype("<u2" if len(terminals) <= 2**15 else "<u4")
-    sequence = (np.cumsum(present) - 1).astype(symbol_type).take(ids)
-    lengths, rules = np.ones(len(terminals), np.uint32), np.empty((0, 2), symbol_type)
-    while len(sequence) >= 2 * _MIN_USES and (room := np.iinfo(symbol_type).max + 1 - len(lengths)):
-        before = len(sequence)
-        sequence, pairs = _replace_pairs(sequence, len(lengths), min(room, _PAIRS_PER_ROUND))
-        rules = np.concatenate([rules, pairs])
+    text = _LinkedSymbols((np.cumsum(present) - 1).astype(ID_TYPE).take(ids))
+    lengths, rules = np.ones(len(terminals), ID_TYPE), [np.empty((0, 2), ID_TYPE)]
+    while len(pairs := text.replace_pairs(len(lengths))):
+        rules.append(pairs)
         lengths = np.concatenate([lengths, lengths[pairs[:, 0]] + lengths[pairs[:, 1]]])
-        if len(sequence) > (1 - _MIN_GAIN) * before:
-            break
-    return Grammar(terminals, rules, lengths[len(terminals) :].astype(ID_TYPE), sequence)
-
-
-def _replace_pairs(sequence: np.ndarray, first_symbol: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """One round: the shorter sequence, and the pairs that the symbols from ``first_symbol`` on stand for."""
-    key_type = np.dtype(f"<u{2 * sequence.itemsize}")
-    keys = (sequence[1:].astype(key_type) << (8 * sequence.itemsize)) | sequence[:-1]
-    frequent = _most_frequent(keys, most)
-    if not len(frequent):
-        return sequence, np.empty((0, 2), sequence.dtype)
-    ranks = _ranks(keys, frequent)
-    places = _without_overlaps(ranks)
-    chosen = ranks.take(places)
-    pays = np.bincount(chosen, minlength=len(frequent)) >= _MIN_USES
-    paying = pays.take(chosen)
-    places, chosen = places[paying], chosen[paying]
-    replaced, stays = sequence.copy(), np.ones(len(sequence), bool)
-    replaced[places] = (first_symbol - 1 + np.cumsum(pays)).astype(sequence.dtype).take(chosen)
-    stays[places + 1] = False
-    return replaced.compress(stays), frequent[pays].view(sequence.dtype).reshape(-1, 2)
-
-
-def _most_frequent(keys: np.ndarray, most: int) -> np.ndarray:
-    ordered = np.sort(keys)
-    repeated = ordered[_MIN_USES - 1 :].compress(ordered[_MIN_USES - 1 :] == ordered[: 1 - _MIN_USES])
+    return Grammar(terminals, np.concatenate(rules), lengths[len(terminals) :], text.remaining())
+
+
+class _LinkedSymbols:
+    """A sequence as a doubly linked list, and in order the places at which a frequent pair may begin."""
+
+    def __init__(self, symbols: np.ndarray):
+        self._symbols, self._end = symbols, len(symbols)
+        self._stays = np.ones(self._end, bool)
+        self._next, self._previous = (np.arange(step, self._end + 1 + step, dtype=np.int32) for step in (1, -1))
+        self._open = np.arange(self._end - 1, dtype=np.int32)
+
+    def remaining(self) -> np.ndarray:
+        return self._symbols.compress(self._stays)
+
+    def replace_pairs(self, first_symbol: int) -> np.ndarray:
+        """One round. Returns the pairs that the symbols from ``first_symbol`` on stand for."""
+        places, rights = self._open, self._next.take(self._open)
+        keys = np.column_stack([self._symbols.take(places), self._symbols.take(rights)]).view("<u8").ravel()
+        counts = _apart_in_runs(keys, rights[:-1] == places[1:])
+        frequent = _most_frequent(keys.compress(counts))
+        ranks = pc.index_in(keys, pa.array(frequent)).fill_null(-1).to_numpy()
+        found = np.flatnonzero(ranks >= 0)
+        places, rights, ranks, counts = (values.take(found) for values in (places, rights, ranks, counts))
+
+        in_round = np.where(counts, np.minimum(ranks, _NO_PAIR), _NO_PAIR).astype(np.int16)
+        chosen = _without_overlaps(in_round, rights[:-1] == places[1:])
+        pays = np.bincount(ranks.take(chosen), minlength=len(frequent)) >= _MIN_USES
+        chosen = chosen.compress(pays.take(ranks.take(chosen)))
+        lefts, rights = places.take(chosen), rights.take(chosen)
+        self._symbols[lefts] = (first_symbol - 1 + np.cumsum(pays)).take(ranks.take(chosen))
+        self._stays[rights] = False
+        self._next[lefts] = beyond = self._next.take(rights)
+        self._previous[beyond] = lefts
+
+        places = np.sort(np.concatenate([places.compress(self._stays.take(places)), self._previous.take(lefts)]))
+        self._open = places.compress((np.diff(places, prepend=np.int32(-1)) > 0) & (self._next[places] < self._end))
+        return frequent[pays].view(ID_TYPE).reshape(-1, 2)
+
+
+def _apart_in_runs(keys: np.ndarray, touching: np.ndarray) -> np.ndarray:
+    """Which pairs count: all, but in a run of one symbol only every other."""
+    in_run = np.flatnonzero(touching & (keys[1:] == keys[:-1])) + 1
+    run_starts = np.maximum.accumulate(np.where(np.diff(in_run, prepend=-1) > 1, in_run, 0))
+    counts = np.ones(len(keys), bool)
+    counts[in_run[(in_run - run_starts) % 2 == 0]] = False
+    return counts
+
+
+def _most_frequent(keys: np.ndarray) -> np.ndarray:
+    """The keys that occur often enough to pay, the most frequent first. ``keys`` is sorted in place."""
+    keys.sort()
+    repeated = keys[_MIN_USES - 1 :].compress(keys[_MIN_USES - 1 :] == keys[: 1 - _MIN_USES])
     if not len(repeated):
         return repeated
     starts = np.flatnonzero(np.concatenate([[True], repeated[1:] != repeated[:-1]]))
-    return repeated[starts[np.argsort(-np.diff(starts, append=len(repeated)), kind="stable")[:most]]]
+    # Ties go by a hash. By value, a repeated run of rising ids would lose only its first pair in each round.
+    frequent, uses = repeated[starts], np.diff(starts, append=len(repeated))
+    return frequent[np.lexsort((mix(frequent).astype(np.uint16), -uses))]
 
 
-def _ranks(keys: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Each key's place in ``frequent``. Of two pairs that share a slot, the rarer waits for a later round."""
-    bits = 8 * keys.itemsize
-    multiplier = keys.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits) | 1)
-    table = np.full(1 << _TABLE_BITS, _NO_PAIR, np.int16)
-    np.minimum.at(table, (frequent * multiplier) >> (bits - _TABLE_BITS), np.arange(len(frequent), dtype=np.int16))
-    ranks = table.take(((keys * multiplier) >> (bits - _TABLE_BITS)).astype(np.intp))
-    return np.maximum(ranks, (frequent.take(ranks, mode="clip") != keys) * np.int16(_NO_PAIR))
-
-
-def _without_overlaps(ranks: np.ndarray) -> np.ndarray:
-    """The places of pairs that outrank both neighbours. In a run of one symbol every other pair counts."""
-    in_run = np.flatnonzero((ranks[1:] == ranks[:-1]) & (ranks[1:] != _NO_PAIR)) + 1
-    run_starts = np.maximum.accumulate(np.where(np.diff(in_run, prepend=-1) > 1, in_run, 0))
-    open_ranks = np.pad(ranks, 1, constant_values=_NO_PAIR)
-    open_ranks[in_run[(in_run - run_starts) % 2 == 0] + 1] = _NO_PAIR
-    taken = np.zeros(len(open_ranks), bool)
+def _without_overlaps(ranks: np.ndarray, touching: np.ndarray) -> np.ndarray:
+    """Which pairs outrank the neighbours that they overlap, or are left alone once those have lost to others."""
+    taken, apart = np.zeros(len(ranks), bool), ~touching
     for _ in range(2):
-        taken[1:-1] |= (open_ranks[1:-1] < open_ranks[:-2]) & (open_ranks[1:-1] < open_ranks[2:])
-        blocked = taken[:-2] | taken[1:-1] | taken[2:]
-        np.maximum(open_ranks[1:-1], blocked * np.int16(_NO_PAIR), out=open_ranks[1:-1])
-    return np.flatnonzero(taken[1:-1])
+        wins = ranks != _NO_PAIR
+        wins[1:] &= apart | (ranks[1:] < ranks[:-1])
+        wins[:-1] &= apart | (ranks[:-1] < ranks[1:])
+        taken |= wins
+        wins[1:] |= touching & taken[:-1]
+        wins[:-1] |= touching & taken[1:]
+        ranks = np.maximum(ranks, wins * np.int16(_NO_PAIR))
+    return np.flatnonzero(taken)

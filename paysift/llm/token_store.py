@@ -6,7 +6,7 @@ a retried task leaves nothing behind.
 ``shards``
     One row per run of whole documents: their ``doc_ids`` and ``doc_lengths``, and the arrays of a
     :class:`~paysift.llm.grammar.Grammar` in little-endian binary. ``terminals`` and ``rule_lengths``
-    have 4 bytes per entry, and ``rules`` and ``sequence`` have ``symbol_bytes``.
+    have 4 bytes per entry. ``rules`` and ``sequence`` have the ``symbol_bits`` that the shard's last symbol needs.
 ``index``
     Each shard's ``start`` in the stream of all ids, and its ``n_tokens``. It is written last.
 """
@@ -32,7 +32,7 @@ from paysift.sources.storage import join_path, literal_path
 SHARD_TOKENS = 1_500_000
 
 _SHARD_SCHEMA = (
-    "shard long, n_tokens long, doc_ids array<long>, doc_lengths array<long>, symbol_bytes int, "
+    "shard long, n_tokens long, doc_ids array<long>, doc_lengths array<long>, symbol_bits int, "
     "terminals binary, rules binary, rule_lengths binary, sequence binary"
 )
 _INDEX_SCHEMA = "shard long, start long, n_tokens long"
@@ -113,9 +113,12 @@ def _encode_shards(
     first_shard = TaskContext.get().partitionId() << 32
     for shard, (doc_ids, parts) in enumerate(_runs_of_documents(batches, encoder, end_id, shard_tokens), first_shard):
         grammar = compress(np.concatenate(parts))
-        row = {name: array.tobytes() for name, array in grammar._asdict().items()}
+        # With a byte or more per symbol, the padding of the last byte cannot be taken for one.
+        bits = max((len(grammar.terminals) + len(grammar.rules) - 1).bit_length(), 8)
+        row = {"terminals": grammar.terminals.tobytes(), "rule_lengths": grammar.rule_lengths.tobytes()}
+        row |= {"rules": _packed(grammar.rules, bits), "sequence": _packed(grammar.sequence, bits)}
         row |= {"shard": shard, "doc_ids": doc_ids, "doc_lengths": list(map(len, parts))}
-        row |= {"n_tokens": sum(row["doc_lengths"]), "symbol_bytes": grammar.sequence.itemsize}
+        row |= {"n_tokens": sum(row["doc_lengths"]), "symbol_bits": bits}
         yield pa.RecordBatch.from_pylist([row], schema)
 
 
@@ -136,16 +139,27 @@ def _runs_of_documents(
         yield doc_ids, parts
 
 
+def _packed(symbols: np.ndarray, bits: int) -> bytes:
+    all_bits = np.unpackbits(symbols.ravel().view(np.uint8), bitorder="little").reshape(-1, 8 * ID_TYPE.itemsize)
+    return np.packbits(all_bits[:, :bits], bitorder="little").tobytes()
+
+
+def _unpacked(content: bytes, bits: int) -> np.ndarray:
+    """Each symbol is cut from the eight bytes in which it begins."""
+    starts = np.arange(8 * len(content) // bits) * bits
+    windows = np.ndarray(len(content), "<i8", content + bytes(8), strides=1)
+    return (windows[starts >> 3] >> (starts & 7) & (1 << bits) - 1).astype(ID_TYPE)
+
+
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Grammar]]:
     for batch in batches:
         for row in range(len(batch)):
             (shard,) = batch.slice(row, 1).to_pylist()
-            symbol_type = f"<u{shard['symbol_bytes']}"
             grammar = Grammar(
                 np.frombuffer(shard["terminals"], ID_TYPE),
-                np.frombuffer(shard["rules"], symbol_type).reshape(-1, 2),
+                _unpacked(shard["rules"], shard["symbol_bits"]).reshape(-1, 2),
                 np.frombuffer(shard["rule_lengths"], ID_TYPE),
-                np.frombuffer(shard["sequence"], symbol_type),
+                _unpacked(shard["sequence"], shard["symbol_bits"]),
             )
             yield shard, grammar
 

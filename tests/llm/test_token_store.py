@@ -1,6 +1,8 @@
 """Round trips through the grammar and through the stored files."""
 
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -8,13 +10,22 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
-from paysift.llm import queries
+from paysift.llm import queries, token_store
 from paysift.llm.grammar import compress
 from paysift.llm.tables import read_corpus_table
 from paysift.llm.token_store import read_documents, read_range, write_token_store
 from tests.llm.corpus import ODD_ROWS, documents, in_stored_order
 
 
+def most_uses_of_a_pair(grammar) -> int:
+    """How often the commonest pair that is left could be replaced. A rule pays from five uses on."""
+    uses, taken_at = Counter(), {}
+    for place, pair in enumerate(pairwise(grammar.sequence.tolist())):
+        if taken_at.get(pair) != place - 1:
+            uses[pair], taken_at[pair] = uses[pair] + 1, place
+    return max(uses.values(), default=0)
+
+
 @settings(max_examples=300, deadline=None)
 @given(
     runs=st.lists(st.tuples(st.lists(st.sampled_from([0, 1, 2, 70_000]), max_size=5), st.integers(1, 30)), max_size=12),
@@ -26,6 +37,7 @@ def test_any_sequence_and_any_range_of_it_comes_back(runs, start, length):
     grammar = compress(np.array(ids, "<u4"))
     assert grammar.expand_all().tolist() == ids
     assert grammar.expand(start, start + length).tolist() == ids[start : start + length]
+    assert most_uses_of_a_pair(grammar) < 5
 
 
 def test_repetition_becomes_nested_rules():
@@ -40,13 +52,27 @@ def test_the_more_frequent_of_two_overlapping_pairs_wins():
     assert grammar.terminals[grammar.rules[0]].tolist() == [2, 3]
 
 
-def test_a_large_vocabulary_gets_wider_symbols():
-    ids = np.concatenate([np.arange(70_000), np.tile([5, 69_999, 7], 2000)]).astype("<u4")
+def test_a_grammar_ends_only_when_no_pair_pays():
+    ids = np.minimum(np.random.default_rng(0).zipf(1.3, 300_000), 50_000).astype("<u4")
     grammar = compress(ids)
-    assert grammar.sequence.itemsize == 4 and len(grammar.rules)
+    assert most_uses_of_a_pair(grammar) < 5 and np.array_equal(grammar.expand_all(), ids)
+
+
+@pytest.mark.parametrize("n_different", [30_000, 70_000])
+def test_the_number_of_symbols_has_no_cap(n_different):
+    ids = np.tile(np.append(np.arange(n_different), np.random.default_rng(0).integers(30_000, size=20_000)), 5)
+    grammar = compress(ids.astype("<u4"))
+    assert len(grammar.terminals) + len(grammar.rules) > 2**16 and len(grammar.sequence) < 100
     assert np.array_equal(grammar.expand_all(), ids)
 
 
+@given(st.integers(8, 32), st.lists(st.integers(0, 2**32 - 1)))
+def test_symbols_are_stored_in_just_the_bits_that_they_need(bits, values):
+    symbols = np.array(values, "<u4") >> (32 - bits)
+    packed = token_store._packed(symbols, bits)
+    assert len(packed) == -(-bits * len(values) // 8) and np.array_equal(token_store._unpacked(packed, bits), symbols)
+
+
 def test_odd_rows_come_back_in_order_and_at_any_position(spark, tmp_path, tokenizer_path, ids_of, many_tasks):
     docs, path = documents(spark, ODD_ROWS), str(tmp_path / "store")
     write_token_store(docs, path, tokenizer_path, end_id=0, shard_tokens=200)
