@@ -12,11 +12,14 @@ from paysift.llm import (
     quality,
     sentence_pieces,
     simhash,
+    token_alignment,
     token_store,
+    url_filters,
 )
 from paysift.llm.tables import read_corpus_table
 from paysift.llm.tokens import vocabulary_path
 from paysift.sources.scratch import scratch_folder
+from paysift.sources.tables import local_table
 
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -25,6 +28,13 @@ STORE_END_ID = 0
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 FOLDS = 5
+# Verdict, host and path of the rules by which pages are admitted.
+URL_RULES = [
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+]
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,5 +120,33 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    aligned = token_alignment.align_tokens(docs, vocabulary_path(BYTE_LEVEL_TOKENIZER), vocabulary_path(PIECE_MODEL))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = token_alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host and path, the rule that decides about it, and the verdict. Without a rule it is allowed."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    return url_filters.judge_urls(pages, local_table(spark, URL_RULES, url_filters.RULE_SCHEMA)).drop("url")
+
+
+URL_VERDICTS_SQL = f"""
+WITH rules (verdict, rule_host, rule_path) AS (VALUES {", ".join(map(repr, URL_RULES))}),
+addresses AS (
+  SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+         translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                   'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+  FROM pages)
+SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM addresses LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0

@@ -12,5 +12,6 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     - ``labels``: ``doc_id`` and ``quality``, 0 or 1, for some documents
     - ``embeddings``: ``vec_id``, ``embedding``
     - ``pages``: ``page_id``, ``url``, ``html``
+    - ``conversations``: ``conv_id``, ``turn``, ``role``, ``text``
     """
     return spark.read.parquet(literal_path(join_path(data_dir, f"{name}.parquet")))
