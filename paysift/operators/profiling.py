@@ -10,7 +10,6 @@ from paysift.functions.readings import read_as, read_integer, reading
 from paysift.operators.parsing import id_text, is_record, with_columns_once
 from paysift.operators.summaries import FINEST_RANK_ERROR, merged_sketches, quantile_of, quantile_sketch, summary_rows
 from paysift.schema import LINE, RAW_FIELDS, SOURCE
-from paysift.sources.tables import local_table
 
 CORRELATED_FIELDS = ("tx_amount", "tx_time_seconds", "tx_time_days", "tx_fraud", "tx_fraud_scenario")
 
