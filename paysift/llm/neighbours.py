@@ -1,115 +1,121 @@
 """Nearest neighbours by inner product through a permutation index (Amato and Savino, 2008).
 
-A vector is represented by its nearest pivots in order, and posted in the inverted file of the first.
-A query opens the files of its own nearest pivots, ranks their entries by the footrule distance between
-the two orderings, and reranks the closest on the original vectors.
+A vector is represented by its nearest pivots in order, and is posted in the inverted file of each with that
+pivot's position. A query reads the files of its own nearest pivots and sums up the footrule distance between
+the orderings from the postings alone. Only the vectors on its shortlist are fetched and reranked.
 
-How far a search must reach depends on the data, so it is not a constant: a sample of the queries is
-answered exhaustively, and the reach is set to what finds the wanted share of their true neighbours.
-Files and queries meet in blocks, so no task grows with a crowded pivot or a vector with many copies.
+The index is divided by rows into shards with files of their own, so postings are added up where they lie and
+only a shard's best few leave it. Shards and blocks of queries have a bounded size, whatever vectors repeat.
+
+How long a shortlist must be depends on the data, so it is not a constant: a sample of the queries is answered
+exhaustively, and the shortlist is set to the share of rows in which the wanted part of their neighbours lies.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from paysift.llm.batches import binary_rows, flat_bytes, hash_sample, per_worker
+from paysift.llm.batches import binary_rows, flat_bytes, hash_sample, offsets_of, per_worker, places_in_groups
 from paysift.operators.lookups import checkpoint, lookup
-from paysift.sources.tables import local_table
 
-_PIVOT_TYPE = np.int16
-_REFINEMENTS = 8
-_POSTING_SCHEMA = "pivot int, id long, vector binary, ordering binary"
-_PROBE_SCHEMA = "pivot int, id long, vector binary, positions binary"
-_FOUND_SCHEMA = "query_id long, vec_id long, score double, file_rank int, footrule int"
+EXHAUSTIVE = 1.0
+
+_PIVOT_TYPE = np.uint16
+_SIMILARITIES_AT_ONCE = 2**20
+_FOUND_SCHEMA = "query_id long, vec_id long, score double, depth double"
+
+Pivots = dict[int, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The pivots are fitted on at most ``sample_rows`` vectors. Raise ``pivots`` with the size of the table."""
-
-    pivots: int = 128
-    ordering_length: int = 64
-    sample_rows: int = 8192
-    block_rows: int = 2048
+    """The pivots are a sample of the vectors. Their number and a shard's rows grow with the root of the table's."""
 
+    pivots_per_root: float = 16
+    most_pivots: int = 32_768
+    posted_pivots: int = 32
+    probed_pivots: int = 128
+    shard_rows_per_root: float = 32
+    most_block_rows: int = 131_072
 
-@dataclass(frozen=True)
-class Reach:
-    """How many files a query opens, and up to which footrule distance their entries are reranked."""
+    def pivots(self, n_rows: int) -> int:
+        return min(math.ceil(self.pivots_per_root * n_rows**0.5), self.most_pivots, np.iinfo(_PIVOT_TYPE).max)
 
-    files: int
-    footrule: float
+    def shard_rows(self, n_rows: int) -> int:
+        return min(math.ceil(self.shard_rows_per_root * n_rows**0.5) + 1, self.most_block_rows)
 
 
 @dataclass(frozen=True, eq=False)
 class PermutationIndex:
-    """The pivots, every usable vector as a posting, and the number of postings in each pivot's file."""
+    """The pivots for each ``length`` of vector, and every usable vector with the ``ordering`` of its nearest ones."""
 
-    pivots: np.ndarray
-    postings: DataFrame
-    file_sizes: np.ndarray
+    pivots: Pivots
+    entries: DataFrame
+    shard_rows: int
     layout: Layout
 
-    def search(self, queries: DataFrame, k: int, reach: Reach) -> DataFrame:
-        """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest that each query finds."""
-        return self._search(queries, k, reach).select("query_id", "rank", "vec_id", "score")
-
-    def exhaustive(self) -> Reach:
-        """The reach that compares a query with every vector, and so gives the exact neighbours."""
-        return Reach(len(self.pivots), float("inf"))
-
-    def calibrate(self, queries: DataFrame, k: int, recall: float, sample_queries: int = 128) -> Reach:
-        """The reach that finds at least the share ``recall`` of the true neighbours of a sample of the queries."""
-        sample = hash_sample(_usable(queries, self.pivots.shape[1]), ["vec_id"], sample_queries)
-        needs = self._search(sample, k, self.exhaustive()).select("file_rank", "footrule").collect()
-        if not needs:
-            return self.exhaustive()
-        file_rank, footrule = np.quantile(np.array(needs), (1 + recall) / 2, axis=0, method="higher")
-        return Reach(int(file_rank) + 1, float(footrule))
-
-    def _search(self, queries: DataFrame, k: int, reach: Reach) -> DataFrame:
-        spark, block_rows = queries.sparkSession, self.layout.block_rows
-        pivots = per_worker(spark, np.asarray, self.pivots)
-        probe = partial(_probe, pivots=pivots, file_sizes=self.file_sizes, files=reach.files, k=k)
-        probes = checkpoint(_usable(queries, self.pivots.shape[1])).mapInArrow(probe, _PROBE_SCHEMA)
-        blocks = [
-            (pivot, -(-int(self.file_sizes[pivot]) // block_rows), -(-n_queries // block_rows))
-            for pivot, n_queries in probes.groupBy("pivot").count().collect()
-        ]
-        blocks = lookup(local_table(spark, blocks, "pivot int, file_blocks int, query_blocks int"))
-        cell = ["pivot", "file_block", "query_block"]
-        entries = _in_cells(self.postings, blocks, own="file_block", other="query_block").groupBy(*cell)
-        askers = _in_cells(probes, blocks, own="query_block", other="file_block").groupBy(*cell)
+    def search(self, queries: DataFrame, k: int, shortlist: float) -> DataFrame:
+        """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest that each query finds.
+
+        ``shortlist`` is the share of each shard that is reranked; :data:`EXHAUSTIVE` gives the exact neighbours.
+        """
+        return self._search(queries, k, shortlist).select("query_id", "rank", "vec_id", "score")
+
+    def calibrate(self, queries: DataFrame, k: int, recall: float, sample_queries: int = 128) -> float:
+        """The shortlist that holds at least the share ``recall`` of the true neighbours of a sample of the queries."""
+        sample = hash_sample(_usable(queries), ["vec_id"], sample_queries)
+        depths = self._search(sample, k, EXHAUSTIVE).select("depth").collect()
+        return float(np.quantile(depths, recall, method="higher")) if depths else EXHAUSTIVE
+
+    def _search(self, queries: DataFrame, k: int, shortlist: float) -> DataFrame:
+        probes = _ordered(_usable(queries), self.pivots, self.layout.probed_pivots)
+        shards = _blocks(self.entries, self.shard_rows, "shards")
+        counts = lookup(shards.join(_blocks(probes, self.layout.most_block_rows, "blocks"), "length"))
+        entries = _in_cells(self.entries, counts, own="shard", other="block")
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
-            entries.cogroup(askers)
-            .applyInArrow(_cell_search(k, reach.footrule), _FOUND_SCHEMA)
+            entries.cogroup(_in_cells(probes, counts, own="block", other="shard"))
+            .applyInArrow(_shard_search(k, shortlist, self.layout.probed_pivots), _FOUND_SCHEMA)
             .withColumn("rank", F.row_number().over(nearest_first))
             .where(F.col("rank") <= k)
         )
 
 
+class InvertedFiles:
+    """For each pivot, the rows that have it among their nearest, and at which position."""
+
+    def __init__(self, orderings: np.ndarray):
+        self._n_rows, self._posted = orderings.shape
+        by_pivot = np.argsort(orderings, axis=None, kind="stable").astype(np.int32)
+        self._rows, self._positions = np.divmod(by_pivot, max(self._posted, 1))
+        self._sizes = np.bincount(orderings.ravel(), minlength=np.iinfo(_PIVOT_TYPE).max)
+        self._starts = offsets_of(self._sizes)
+
+    def footrule(self, ordering: np.ndarray) -> np.ndarray:
+        """Each row's distance from a longer ordering, where a pivot that one of the two lacks lies just beyond it."""
+        sizes, beyond = self._sizes[ordering], len(ordering)
+        postings = np.repeat(self._starts[ordering], sizes) + places_in_groups(sizes)
+        later = np.maximum(self._positions.take(postings), np.repeat(np.arange(beyond), sizes))
+        nothing_shared = sum(range(beyond + 1)) + sum(range(beyond - self._posted + 1, beyond + 1))
+        return nothing_shared - 2 * np.bincount(self._rows.take(postings), beyond - later, self._n_rows)
+
+
 def build_index(vectors: DataFrame, layout: Layout = Layout()) -> PermutationIndex:
     """Index every usable row of ``vec_id`` and ``embedding``; see :func:`nearest_neighbours`."""
-    spark = vectors.sparkSession
-    usable = checkpoint(_usable(vectors))
-    commonest = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    dimension = commonest["size"] if commonest else 1
-    usable = usable.where(F.size("embedding") == dimension)
-    sample = hash_sample(usable, ["vec_id"], layout.sample_rows).toArrow()["embedding"]
-    pivots = _fit_pivots(sample.combine_chunks().flatten().to_numpy().reshape(-1, dimension), layout.pivots)
-    post = partial(_post, pivots=per_worker(spark, np.asarray, pivots), length=layout.ordering_length)
-    postings = checkpoint(usable.mapInArrow(post, _POSTING_SCHEMA))
-    file_sizes = np.zeros(len(pivots), np.int64)
-    for pivot, n in postings.groupBy("pivot").count().collect():
-        file_sizes[pivot] = n
-    return PermutationIndex(pivots, postings, file_sizes, layout)
+    if layout.posted_pivots > layout.probed_pivots:
+        raise ValueError("A query must probe at least as many pivots as a vector is posted under")
+    usable = _usable(vectors)
+    n_rows = usable.count()
+    sample = hash_sample(usable, ["vec_id"], layout.pivots(n_rows)).toArrow()
+    pivots = {length: np.unique(_directions(rows), axis=0) for length, rows in _by_length(sample)}
+    return PermutationIndex(pivots, _ordered(usable, pivots, layout.posted_pivots), layout.shard_rows(n_rows), layout)
 
 
 def nearest_neighbours(
@@ -120,9 +126,10 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the
     exact ``score`` in double precision. Ties go to the smaller id, and a query never finds its own id.
 
-    A row takes no part if its id is null, or its vector is null, zero, holds a null or non-finite value,
-    or has another length than most. Of rows with one id the smallest vector counts. Other columns are
-    ignored, and if either table is empty so is the result.
+    A row takes no part if its id is null, or its vector is null, zero, or holds a null or non-finite value.
+    Vectors are searched among those of their own length, and exhaustively if that is too rare to have pivots
+    enough. Of rows with one id the smallest vector counts. Other columns are ignored, and if either table
+    is empty so is the result.
     """
     index = build_index(vectors, layout)
     return index.search(queries, k, index.calibrate(queries, k, recall))
@@ -135,117 +142,94 @@ def measured_recall(found: DataFrame, exact: DataFrame) -> float:
     return hits.agg(F.coalesce(F.avg(F.coalesce("hit", F.lit(0.0))), F.lit(1.0))).first()[0]
 
 
-def _usable(rows: DataFrame, dimension: int | None = None) -> DataFrame:
-    vector = F.col("embedding")
+def _usable(rows: DataFrame) -> DataFrame:
+    is_single = dict(rows.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     usable = F.forall(vector, lambda x: F.abs(x) < float("inf")) & F.exists(vector, lambda x: x != 0)
-    if dimension is not None:
-        usable &= F.size(vector) == dimension
-    return (
-        rows.select(F.col("vec_id").cast("long"), vector.cast("array<double>"))
-        .where(F.col("vec_id").isNotNull() & usable)
-        .groupBy("vec_id")
-        .agg(F.min(vector).alias("embedding"))
-    )
-
-
-def _in_cells(rows: DataFrame, blocks: DataFrame, own: str, other: str) -> DataFrame:
-    """Each row in one block of its own side, beside every block of the other side of its pivot."""
-    every_block = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
-    own_block = F.pmod(F.xxhash64("id"), F.col(f"{own}s")).cast("int")
-    return rows.join(blocks, "pivot").select(*rows.columns, own_block.alias(own), every_block.alias(other))
-
-
-def _directions(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-
-
-def _fit_pivots(sample: np.ndarray, count: int) -> np.ndarray:
-    """Directions from the sample, spread out by a few steps of spherical k-means."""
-    if not len(sample):
-        return np.ones((1, sample.shape[1]))
-    points = np.unique(_directions(sample), axis=0)
-    pivots = np.random.default_rng(0).permutation(points)[:count]
-    for _ in range(_REFINEMENTS):
-        sums = pivots * 1e-6
-        np.add.at(sums, np.argmax(points @ pivots.T, axis=1), points)
-        pivots = _directions(sums)
-    return pivots
-
-
-def _orderings(batch: pa.RecordBatch, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    vectors = batch["embedding"].flatten().to_numpy().reshape(len(batch), -1)
-    return vectors, np.argsort(-(_directions(vectors) @ pivots.T), axis=1, kind="stable").astype(_PIVOT_TYPE)
-
-
-def _rows(matrix: np.ndarray) -> pa.Array:
-    return binary_rows(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
-
-
-def _matrix(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return flat_bytes(column.combine_chunks())[0].view(kind).reshape(len(column), -1)
-
-
-def _post(batches: Iterator[pa.RecordBatch], pivots: Callable[[], np.ndarray], length: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        vectors, orderings = _orderings(batch, pivots())
-        columns = orderings[:, 0].astype(np.int32), batch["vec_id"], _rows(vectors), _rows(orderings[:, :length])
-        yield pa.record_batch(list(columns), ["pivot", "id", "vector", "ordering"])
-
-
-def _probe(
-    batches: Iterator[pa.RecordBatch], pivots: Callable[[], np.ndarray], file_sizes: np.ndarray, files: int, k: int
-) -> Iterator[pa.RecordBatch]:
-    """A row for each file that a query opens: its nearest ones, and more until they hold over ``k`` vectors."""
-    for batch in (whole.slice(start, 256) for whole in batches for start in range(0, len(whole), 256)):
-        vectors, orderings = _orderings(batch, pivots())
-        positions = np.argsort(orderings, axis=1).astype(_PIVOT_TYPE)
-        sizes = file_sizes[orderings]
-        opened = (np.arange(len(file_sizes)) < files) | (np.cumsum(sizes, axis=1) - sizes <= k)
-        query, place = np.nonzero(opened & (sizes > 0))
-        pivot, ids = orderings[query, place].astype(np.int32), batch["vec_id"].take(query)
-        yield pa.record_batch(
-            [pivot, ids, _rows(vectors[query]), _rows(positions[query])], ["pivot", "id", "vector", "positions"]
-        )
+    columns = F.col("vec_id").cast("long"), vector.alias("embedding"), F.size(vector).alias("length")
+    return rows.where(F.col("vec_id").isNotNull() & usable).select(*columns)
 
 
-def _cell_search(k: int, max_footrule: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def search(entries: pa.Table, askers: pa.Table) -> pa.Table:
-        if not len(entries) or not len(askers):
-            return _found(*[[]] * 5)
-        entries = entries.sort_by("id")
-        ids, vectors = entries["id"].to_numpy(), _matrix(entries["vector"], np.float64)
-        query_ids, queries = askers["id"].to_numpy(), _matrix(askers["vector"], np.float64)
-        positions = _matrix(askers["positions"], _PIVOT_TYPE)
-        footrule = _footrule(positions, _matrix(entries["ordering"], _PIVOT_TYPE))
-        # The best-ranked entries are reranked wherever they lie, so that no query is left short.
-        least = min(k, len(ids) - 1)
-        limits = np.maximum(np.partition(footrule, least, axis=1)[:, least], max_footrule)
-        candidates = (footrule <= limits[:, None]) & (query_ids[:, None] != ids)
-        best, scores = [], []
-        for query, own in zip(queries, candidates):
-            own = np.flatnonzero(own)
-            products = (vectors[own] * query).sum(axis=1)
-            top = np.argsort(-products, kind="stable")[:k]
-            best.append(own[top])
-            scores.append(products[top])
-        asker, entry = np.repeat(np.arange(len(best)), list(map(len, best))), np.concatenate(best)
-        file_rank = positions[asker, entries["pivot"][0].as_py()]
-        return _found(query_ids[asker], ids[entry], np.concatenate(scores), file_rank, footrule[asker, entry])
+def _ordered(usable: DataFrame, pivots: Pivots, count: int) -> DataFrame:
+    """One row per id, with the ``ordering`` of its ``count`` nearest pivots."""
+    rows = usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).withColumn("length", F.size("embedding"))
+    order = partial(_order, pivots=per_worker(usable.sparkSession, dict, pivots), count=count)
+    return checkpoint(rows.mapInArrow(order, f"{rows.schema.toNullable().toDDL()}, ordering binary"))
 
-    return search
+
+def _blocks(rows: DataFrame, block_rows: int, name: str) -> DataFrame:
+    return rows.groupBy("length").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
 
 
-def _footrule(positions: np.ndarray, orderings: np.ndarray) -> np.ndarray:
-    """For each query and entry: how far the entry's nearest pivots lie from their places in the query's ordering."""
-    by_pivot = np.ascontiguousarray(positions.T)
-    kind = np.int16 if by_pivot.shape[0] * orderings.shape[1] < 2**15 else np.int32
-    distances = np.zeros((len(orderings), len(positions)), kind)
-    for place, pivots in enumerate(orderings.T):
-        distances += np.abs(by_pivot - place)[pivots]
-    return np.ascontiguousarray(distances.T)
+def _in_cells(rows: DataFrame, counts: DataFrame, own: str, other: str) -> GroupedData:
+    """Each row in one block of its own side, beside every block of the other side."""
+    every_block = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
+    own_block = F.pmod(F.hash("vec_id"), F.col(f"{own}s")).alias(own)
+    return rows.join(counts, "length").select(*rows.columns, own_block, every_block).groupBy("length", "shard", "block")
+
+
+def _by_length(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    for length in pc.unique(rows["length"]).to_pylist():
+        yield length, rows.filter(pc.equal(rows["length"], length))
+
+
+def _vectors(rows: pa.Table) -> np.ndarray:
+    return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+
+
+def _orderings(rows: pa.Table) -> np.ndarray:
+    pivots = flat_bytes(rows["ordering"].combine_chunks())[0].view(_PIVOT_TYPE)
+    return pivots.reshape(len(rows), len(pivots) // len(rows))
+
+
+def _directions(rows: pa.Table) -> np.ndarray:
+    scaled = (vectors := _vectors(rows)) / np.abs(vectors).max(axis=1, keepdims=True)
+    return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
+
+
+def _order(batches: Iterator[pa.RecordBatch], pivots: Callable[[], Pivots], count: int) -> Iterator[pa.RecordBatch]:
+    for length, of_length in (group for batch in batches for group in _by_length(pa.table(batch))):
+        own = pivots().get(length, np.empty((0, length)))
+        step = _SIMILARITIES_AT_ONCE // (len(own) + 1)
+        for rows in (of_length.slice(start, step) for start in range(0, len(of_length), step)):
+            distances = -_directions(rows) @ own.T
+            nearest = np.argpartition(distances, count)[:, :count] if count < len(own) else distances.argsort()
+            nearest = np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(), 1)
+            ordering = binary_rows(nearest.astype(_PIVOT_TYPE).ravel(), np.arange(len(rows) + 1) * nearest.shape[1])
+            yield from rows.append_column("ordering", ordering).to_batches()
+
+
+def _shard_search(k: int, shortlist: float, probed_pivots: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def search(entries: pa.Table, askers: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int64),) * 2 + (np.empty(0),) * 2]
+        if len(entries) and len(askers):
+            has_pivots_enough = _orderings(askers).shape[1] == probed_pivots
+            share = shortlist if has_pivots_enough else EXHAUSTIVE
+            found += _nearest_in_shard(_first_copies(entries, k + 1), askers, k, share)
+        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score", "depth"])
+
+    return search
 
 
-def _found(*columns: np.ndarray) -> pa.Table:
-    kinds = {"query_id": np.int64, "vec_id": np.int64, "score": np.float64, "file_rank": np.int32, "footrule": np.int32}
-    return pa.table({name: np.asarray(values, kind) for (name, kind), values in zip(kinds.items(), columns)})
+def _first_copies(entries: pa.Table, most: int) -> pa.Table:
+    """Ties go to the smaller id, so further copies of a vector are nobody's neighbours and only crowd shortlists."""
+    vectors = _vectors(entries)
+    kinds = binary_rows(vectors.ravel(), np.arange(len(vectors) + 1) * vectors.shape[1]).dictionary_encode().indices
+    by_kind = np.lexsort((entries["vec_id"].to_numpy(), kinds.to_numpy()))
+    return entries.take(by_kind[places_in_groups(np.bincount(kinds.to_numpy())) < most])
+
+
+def _nearest_in_shard(entries: pa.Table, askers: pa.Table, k: int, shortlist: float) -> Iterator[tuple]:
+    """Each query's best, with their ``depth``: the share of the shard that the footrule ranks no lower."""
+    ids, vectors, files = entries["vec_id"].to_numpy(), _vectors(entries), InvertedFiles(_orderings(entries))
+    # Of rows at one distance, those with larger components come first, and then those with smaller ids.
+    tie_break = np.lexsort((ids, -np.abs(vectors).max(axis=1))).argsort() / len(ids)
+    size = min(max(math.ceil(shortlist * len(ids)), k + 1), len(ids))
+    for query_id, query, ordering in zip(askers["vec_id"].to_numpy(), _vectors(askers), _orderings(askers)):
+        distances = files.footrule(ordering) + tie_break
+        rows = np.argpartition(distances, size - 1)[:size]
+        rows = rows[np.argsort(distances[rows])]
+        scores = (vectors[rows] * query.astype(np.float64)).sum(axis=1)
+        contenders = np.flatnonzero(~(scores < np.sort(scores)[-min(k + 1, size)]) & (ids[rows] != query_id))
+        best = contenders[np.lexsort((ids[rows[contenders]], -scores[contenders]))[:k]]
+        yield np.full(len(best), query_id), ids[rows[best]], scores[best], (best + 1) / len(ids)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysift.llm import queries
-from paysift.llm.neighbours import Layout, Reach, build_index, measured_recall, nearest_neighbours
+from paysift.llm.neighbours import EXHAUSTIVE, InvertedFiles, Layout, build_index, measured_recall, nearest_neighbours
 from paysift.llm.tables import read_corpus_table
 from paysift.sources.tables import local_table
 from tests.comparing import assert_same_rows
@@ -37,22 +37,50 @@ def clustered() -> dict[int, list]:
     return dict(enumerate(points.tolist()))
 
 
-def test_the_index_finds_most_neighbours_in_a_part_of_its_files(spark, clustered):
+def test_the_postings_add_up_to_the_footrule_distance():
+    random = np.random.default_rng(0)
+    orderings, asked = np.array([random.permutation(30)[:5] for _ in range(50)]), random.permutation(30)[:12]
+
+    def positions(ordering) -> np.ndarray:
+        return np.array([list(ordering).index(pivot) if pivot in ordering else len(asked) for pivot in range(30)])
+
+    expected = [np.abs(positions(ordering) - positions(asked)).sum() for ordering in orderings]
+    assert InvertedFiles(orderings).footrule(asked).tolist() == expected
+
+
+def test_the_index_finds_most_neighbours_on_a_short_list(spark, clustered):
     vectors = local_table(spark, clustered.items(), SCHEMA)
     asked = vectors.where(F.col("vec_id") % 10 == 0)
-    index = build_index(vectors, Layout(pivots=64, ordering_length=16, sample_rows=1000, block_rows=100))
-    assert index.file_sizes.sum() == len(clustered) and index.file_sizes.max() >= 1000
+    index = build_index(vectors, Layout(most_block_rows=200))
+    assert index.entries.count() == len(clustered)
 
     expected = brute_force(clustered, range(0, 3000, 10), 10)
-    exact = index.search(asked, 10, index.exhaustive())
+    exact = index.search(asked, 10, EXHAUSTIVE)
     assert_same_rows(exact, expected)
 
-    reach = index.calibrate(asked, 10, recall=0.96)
-    found = index.search(asked, 10, reach)
-    assert reach.files < 32 and found.count() == len(expected)
+    shortlist = index.calibrate(asked, 10, recall=0.96)
+    found = index.search(asked, 10, shortlist)
+    assert shortlist < 0.1 and found.count() == len(expected)
     assert measured_recall(found, exact) == pytest.approx(recall(found.collect(), expected))
     assert recall(found.collect(), expected) >= 0.9
-    assert index.search(asked, 100, Reach(files=1, footrule=0)).count() == 300 * 100
+    assert index.search(asked, 100, shortlist=0).count() == 300 * 100
+
+
+def test_few_rows_are_reranked_even_without_any_clusters(spark):
+    points = np.random.default_rng(1).normal(size=(10_000, 64))
+    points = dict(enumerate((points / np.linalg.norm(points, axis=1, keepdims=True)).tolist()))
+    vectors = local_table(spark, points.items(), SCHEMA)
+    index, asked = build_index(vectors), vectors.where(F.col("vec_id") % 40 == 0)
+    shortlist = index.calibrate(asked, 20, recall=0.96)
+    assert len(index.pivots[64]) == 1600 and shortlist < 0.15
+    assert recall(index.search(asked, 20, shortlist).collect(), brute_force(points, range(0, 10_000, 40), 20)) >= 0.9
+
+
+def test_vectors_are_searched_among_those_of_their_own_length(spark, clustered):
+    rare = {5000 + no: [1.0, no, -no * no] for no in range(3)}
+    vectors = local_table(spark, (clustered | rare).items(), SCHEMA)
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 0 OR vec_id >= 5000"), k=5)
+    assert_same_rows(found, brute_force(clustered, [0], 5) + brute_force(rare, rare, 5))
 
 
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
