@@ -5,20 +5,23 @@ characters. So a long line is a window by itself, and a short one counts only wi
 
 1. Each window selects its line with the smallest hash as a fingerprint. Any repeated run of
    ``min_chars`` contains a whole window, and so has a fingerprint in common with its original.
-2. Positions are joined with the fingerprints that occur more than once. The rest, most of a corpus, drop out.
-3. Each matched position is extended to the left and right as far as the windows that selected it, and
-   compared with the earliest position that extends alike. Overlapping windows add up to the whole run.
-4. The lines of every later match are deleted.
+2. Each selected position is joined with the earliest one that has its fingerprint. Most have none, and drop out.
+3. The match is extended to the left and to the right for as long as the two have the same line hashes.
+4. If it then covers the window, the window's lines are deleted. Overlapping windows add up to the whole run.
 
-Positions meet through aggregates and never in pairs, so a line may be in any share of the documents.
+A position whose match ends sooner may still repeat another than the earliest, but only one whose match ended at
+the same lines. Those go through steps 2 to 4 again among themselves, and get at least a line further each time.
+So every position has one partner at a time, never all, and a line may be in any share of the documents.
 Everything is built from Spark's own functions, and only hashes are shuffled until the texts are rewritten.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paysift.llm.batches import document_key
-from paysift.operators.lookups import checkpoint, lookup
+from paysift.operators.lookups import checkpoint, lookup, measured_checkpoint
 
 MIN_CHARS = 50
 
@@ -53,26 +56,74 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """For each document that repeats something: its key ``doc``, and the lines to be ``deleted``, from 0."""
     if min_chars < 1:
         raise ValueError("min_chars must be at least 1")
-    positions = checkpoint(_winnow(_lines(docs), min_chars))
-    shared = positions.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
-    extended = positions.join(lookup(shared), "fingerprint", "left_semi").select(
-        "fingerprint", F.struct("doc", "line").alias("position"), F.inline("extents")
-    )
-    originals = (
-        extended.groupBy("fingerprint", "content")
-        .agg(F.min("position").alias("original"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
-        .drop("n")
-    )
+    positions, place = checkpoint(winnow(docs, min_chars)), F.xxhash64("position")
+    shared = positions.groupBy("fingerprint").agg((F.min(place) < F.max(place)).alias("is_shared")).where("is_shared")
+    unsettled, matches = positions.join(lookup(shared.drop("is_shared")), "fingerprint", "left_semi"), []
+    while True:
+        extended, measured = measured_checkpoint(_extend(unsettled), n_short=F.count_if(~F.col("is_covered")))
+        matches.append(extended.where("is_covered"))
+        if measured["n_short"] < 2:
+            break
+        unsettled = extended.where(~F.col("is_covered")).drop("is_covered")
     return (
-        extended.join(lookup(originals), ["fingerprint", "content"])
-        .where(F.col("position") != F.col("original"))
+        reduce(DataFrame.union, matches)
         .select("position.doc", F.explode(F.sequence("first", "last")).alias("line"))
         .groupBy("doc")
         .agg(F.collect_set("line").alias("deleted"))
     )
 
 
+def winnow(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """A row per window: its ``first`` and ``last`` line, and the ``position`` and ``fingerprint`` that it selects.
+
+    ``left`` has the hashes of its lines before that one, nearest first, and ``right`` those from it on.
+    """
+    in_document = Window.partitionBy("doc")
+    onwards = _window(in_document.orderBy("begin").rangeBetween(Window.currentRow, min_chars - 1))
+    backwards = _window(in_document.orderBy("end").rangeBetween(1 - min_chars, Window.currentRow))
+    selected = F.array_position("hashes", F.col("minimum.hash")).cast("int")
+    return (
+        _lines(docs)
+        .select("doc", F.array(onwards, backwards).alias("windows"))
+        .select("doc", F.inline(F.array_distinct("windows")))
+        .where(F.col("size") >= min_chars)
+        .select(
+            F.struct("doc", "minimum.line").alias("position"),
+            F.col("minimum.hash").alias("fingerprint"),
+            "minimum.checksum",
+            "first",
+            "last",
+            F.reverse(F.slice("hashes", 1, selected - 1)).alias("left"),
+            F.slice("hashes", selected, F.size("hashes")).alias("right"),
+        )
+    )
+
+
+def _extend(positions: DataFrame) -> DataFrame:
+    """Tells whether each window ``is_covered`` by its match. Those that prove to be first occurrences drop out.
+
+    The new ``fingerprint`` also says where the match ended, and at which lines.
+    """
+    same = ["fingerprint", "checksum"]
+    earliest = F.min(F.struct("position", "left", "right")).alias("earliest")
+    partners = positions.groupBy(*same).agg(earliest, F.count("*").alias("n")).where(F.col("n") > 1).drop("n")
+    left, right = F.get("left", "to_left"), F.get("right", "to_right")
+    ending = F.xxhash64("fingerprint", "to_left", left, "to_right", right)
+    return (
+        positions.join(lookup(partners), same)
+        .withColumns({f"to_{side}": _lines_in_common(side, f"earliest.{side}") for side in ("left", "right")})
+        .withColumns({"is_covered": left.isNull() & right.isNull(), "fingerprint": ending})
+        .where(~F.col("is_covered") | (F.col("position") != F.col("earliest.position")))
+        .select(*positions.columns, "is_covered")
+    )
+
+
+def _lines_in_common(own: str, other: str) -> Column:
+    """How many of two lists of hashes are equal before the first that differs or is missing."""
+    equal = F.zip_with(own, other, lambda one, another: one.eqNullSafe(another))
+    return (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """A row for each line that is not empty. ``last`` is the last of the empty lines below it, or itself."""
 
@@ -97,25 +148,11 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _winnow(lines: DataFrame, min_chars: int) -> DataFrame:
-    """The selected lines: ``doc``, ``line``, ``fingerprint``, and the ``extents`` of the windows that chose it."""
-    in_document = Window.partitionBy("doc")
-    onwards = _window(in_document.orderBy("begin").rangeBetween(Window.currentRow, min_chars - 1))
-    backwards = _window(in_document.orderBy("end").rangeBetween(1 - min_chars, Window.currentRow))
-    return (
-        lines.select("doc", F.array(onwards, backwards).alias("windows"))
-        .select("doc", F.inline(F.array_distinct("windows")))
-        .where(F.col("size") >= min_chars)
-        .groupBy("doc", F.col("minimum.line").alias("line"), F.col("minimum.hash").alias("fingerprint"))
-        .agg(F.collect_set(F.struct("first", "last", "content")).alias("extents"))
-    )
-
-
 def _window(frame: WindowSpec) -> Column:
     return F.struct(
-        F.min(F.struct("hash", "line")).over(frame).alias("minimum"),
+        F.min(F.struct("hash", "line", "checksum")).over(frame).alias("minimum"),
         F.sum("size").over(frame).alias("size"),
         F.min("line").over(frame).alias("first"),
         F.max("last").over(frame).alias("last"),
-        F.xxhash64(F.collect_list(F.struct("hash", "checksum")).over(frame)).alias("content"),
+        F.collect_list("hash").over(frame).alias("hashes"),
     )

@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from paysift.llm import queries
-from paysift.llm.line_dedup import MIN_CHARS, remove_repeated_lines
+from paysift.llm.line_dedup import MIN_CHARS, remove_repeated_lines, winnow
 from paysift.llm.tables import read_corpus_table
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, Row, assert_other_columns_untouched, documents, in_stored_order, prose
@@ -47,6 +47,17 @@ def test_a_short_line_goes_only_as_part_of_a_run(spark):
     assert deduplicated(spark, rows) == [rows[0], (2, "Yes.\nNew.\nYes."), rows[2]]
 
 
+def test_a_run_is_found_though_the_earliest_line_with_its_fingerprint_goes_on_differently(spark):
+    lines = [f"short line no. {no}" for no in range(4)]
+    rows = [*enumerate(f"{line}\n{prose(no, 20)}" for no, line in enumerate(lines)), (8, "\n".join(lines))]
+    assert deduplicated(spark, [*rows, (9, "\n".join(["Mine.", *lines]))]) == [*rows, (9, "Mine.")]
+
+
+def test_winnowing_selects_few_of_many_short_lines(spark):
+    docs = documents(spark, [(1, "\n".join(f"{no:05}" for no in range(2000)))])
+    assert 2000 / 10 <= winnow(docs).select("position").distinct().count() < 2000 / 4
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD_ROWS)
     result = remove_repeated_lines(docs)
