@@ -68,8 +68,7 @@ def _main_texts(pages: pa.Array, model: BoostedTrees) -> list[str]:
         trees = [PageTree(html) for html in pages[rows]]
         offsets = offsets_of([len(tree.parents) for tree in trees])
         for tree, log_odds in zip(trees, np.split(model.log_odds(node_features(trees)), offsets[1:-1])):
-            kept = decode_tree(tree.parents, log_odds.tolist())
-            texts.append("\n".join(text for text, keep in zip(tree.texts, kept) if keep and text))
+            texts.append("\n".join(tree.blocks(decode_tree(tree.parents, log_odds.tolist()))))
     return texts
 
 
@@ -77,11 +76,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "html"):
         trees, labels = [PageTree(html) for html in batch["html"].to_pylist()], []
         for tree, main_text in zip(trees, batch["main_text"].to_pylist()):
-            blocks = set(main_text.split("\n")) - {""}
-            holds_main_text = [text in blocks for text in tree.texts]
-            for node in range(len(tree.parents) - 1, 0, -1):
-                holds_main_text[tree.parents[node]] |= holds_main_text[node]
-            labels += holds_main_text
+            labels += tree.holders_of(set(main_text.split("\n")))
         rows = node_features(trees)
         features = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
         yield pa.record_batch({"features": features, "label": labels})

@@ -1,7 +1,8 @@
 """Made-up web pages whose main text is known, to train the extractor where nobody has labelled any.
 
 The words are filler, since the features see only lengths and structure. Layouts vary in what surrounds
-the article, and in whether it is marked by semantic tags, by telling class names, or not at all.
+the article, and in whether it is marked by semantic tags, by telling class names, or not at all. Some
+mislead: a section is named like furniture, a form wraps the whole page, or an advert sits within a sentence.
 """
 
 from collections.abc import Iterator
@@ -10,10 +11,13 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.llm.page_tree import ATTRIBUTE_GROUPS
+from paysift.llm.page_names import PART_WORDS
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 _FILLER = "lorem ipsum dolor sit amet elit sed do tempor ut labore et magna aliqua enim ad minim".split()
+# A name that holds a word of the furniture and may mean anything.
+_UNCLEAR_NAME = "social-lorem"
+_NESTINGS = [("figure", "figcaption"), ("blockquote", "p"), ("dl", "dt dd"), ("div", "pre"), ("div", "h3 p")]
 _PAGES_PER_TASK = 100
 
 
@@ -37,34 +41,65 @@ class _Layout:
         self.blocks = []
 
     def page(self) -> tuple[str, str]:
+        body = self.fragment() if self.chance(0.08) else self.site()
+        return f"<html><body>{body}</body></html>" if self.chance(0.7) else body, "\n".join(self.blocks)
+
+    def fragment(self) -> str:
+        """Text with little or no markup around it."""
+        if self.chance(0.5):
+            return self.text(90)
+        return self.flow(self.random.randint(1, 3)) if self.chance(0.6) else self.article()
+
+    def site(self) -> str:
         top = self.some(header=0.5, menu=0.8, notice=0.3, advert=0.5)
-        middle = self.some(sidebar=0.2) + self.article() + self.some(advert=0.2, comments=0.4, form=0.2, sidebar=0.4)
+        article = self.article() if self.style == "plain" or self.chance(0.97) else ""
+        middle = self.some(sidebar=0.2) + article + self.some(advert=0.2, comments=0.4, form=0.2, sidebar=0.4)
         for _ in range(self.random.choice([0, 0, 1, 2])):
             tag = "main" if self.style == "semantic" and self.chance(0.5) else "div"
-            names = ["page", "row", "content", "main", "layout with-sidebar"] if self.style != "plain" else ["row"]
+            names = ["page", "row", "content", "main", "layout-sidebar"] if self.style != "plain" else ["row"]
             middle = f'<{tag} class="{self.random.choice(names)}">{middle}</{tag}>'
         body = top + middle + self.some(footer=0.9, notice=0.15)
-        return f"<html><body>{body}</body></html>", "\n".join(self.blocks)
+        return f"<form>{body}</form>" if self.style != "plain" and self.chance(0.05) else body
 
     def article(self) -> str:
         parts = [self.kept("h1", 10)] if self.chance(0.9) else []
-        if parts and self.style == "semantic" and self.chance(0.15):
-            parts = [f"<header>{parts[0]}</header>"]
-        body = []
-        for _ in range(self.random.choice([1, 1, 2, 3, 5, 8, 14, 25] if self.style != "plain" else [3, 5, 8, 14])):
-            body.append(self.kept(self.random.choices(["p", "blockquote", "pre", "div"], [30, 1, 1, 1])[0], 90))
+        if parts and self.style != "plain" and self.chance(0.2):
+            parts = [self.box("header", parts[0] + (self.kept("p", 30) if self.chance(0.3) else ""), "header")]
+        body = self.flow(self.random.choice([1, 1, 2, 3, 5, 8, 14, 25] if self.style != "plain" else [2, 3, 5, 8, 14]))
+        for _ in range(self.random.choice([0, 0, 0, 1, 2])):
+            name = self.random.choice([_UNCLEAR_NAME, "part"])
+            heading = self.kept("h2", 7) if self.chance(0.7) else ""
+            body += f'<section id="{name}">{heading}{self.flow(self.random.randint(1, 3))}</section>'
+        parts.append(self.box("content", body, "div") if self.chance(0.25) else body)
+        if self.style != "plain":
+            parts.append(self.some(footer=0.1, comments=0.1, menu=0.05))
+        return self.box("content", "".join(parts), "article" if self.chance(0.85) else "main")
+
+    def flow(self, n_paragraphs: int) -> str:
+        """Paragraphs, and what stands between them."""
+        parts = []
+        for _ in range(n_paragraphs):
+            parts.append(self.kept(self.random.choices(["p", "blockquote", "pre", "div"], [30, 1, 1, 2])[0], 90))
+            if self.chance(0.03):
+                parts.append(self.text(40))
             if self.chance(0.08):
-                body.append(self.kept("h2", 7))
-            if self.chance(0.06):
-                body.append("<ul>" + "".join(self.kept("li", 14) for _ in range(self.random.randint(2, 5))) + "</ul>")
+                parts.append(self.kept("h2", 7))
+            if self.chance(0.1):
+                item = "<li><a href='#'>{}</a></li>" if self.chance(0.4) else "<li>{}</li>"
+                parts.append(f"<ul>{''.join(item.format(self.text(9)) for _ in range(self.random.randint(2, 6)))}</ul>")
             if self.chance(0.03):
-                body.append("<table><tr>" + self.kept("td", 4) + self.kept("td", 8) + "</tr></table>")
+                parts.append(self.table())
+            if self.chance(0.08):
+                outer, inner = self.random.choice(_NESTINGS)
+                blocks = [self.kept(tag, 20) for tag in inner.split() * self.random.randint(1, 2)]
+                parts.append(f"<{outer}>{''.join(blocks)}</{outer}>")
             if self.style != "plain":
-                body.append(self.some(advert=0.04, sidebar=0.02, notice=0.01, form=0.01))
-        parts.append(self.box("content", "".join(body), "div") if self.chance(0.25) else "".join(body))
-        if self.style != "plain":
-            parts.append(self.some(footer=0.1, comments=0.1, menu=0.05))
-        return self.box("content", "".join(parts), "article")
+                parts.append(self.some(advert=0.04, sidebar=0.02, notice=0.02, form=0.01))
+        return "".join(parts)
+
+    def table(self) -> str:
+        width, cells = self.random.randint(2, 4), ["th"] * self.chance(0.6) + ["td"] * self.random.randint(1, 3)
+        return f"<table>{''.join('<tr>' + ''.join(self.kept(tag, 4) for _ in range(width)) for tag in cells)}</table>"
 
     def furniture(self, part: str) -> str:
         if part == "menu":
@@ -90,18 +125,28 @@ class _Layout:
 
     def box(self, part: str, inner: str, semantic_tag: str) -> str:
         tag = semantic_tag if self.style == "semantic" and self.chance(0.9) else "div"
-        named = self.style != "plain" and self.chance(0.95 if tag == "div" or part == "comments" else 0.3)
-        name = self.random.choice(ATTRIBUTE_GROUPS[part].split()) if named else "box"
-        if named and part != "content" and self.chance(0.1):
-            name = self.random.choice([f"{name}-content", f"post-{name}"])
+        named = self.style != "plain" and self.chance(0.97 if tag == "div" or part == "comments" else 0.3)
+        name = self.name(part) if named else "box"
+        if named and part != "content" and self.chance(0.15):
+            tag, name = ("site-part", name) if self.chance(0.7) else (tag, _UNCLEAR_NAME)
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def kept(self, tag: str, most_words: int) -> str:
+        first, _, rest = self.text(most_words).partition(" ")
+        first = f'<a href="#">{first}</a>' if self.chance(0.15) else first
+        if self.chance(0.05):
+            part = self.random.choice(["advert", "advert", "notice", "sidebar", "form", "comments", "menu", "footer"])
+            inline = self.random.choice(["span", "a"])
+            first += f' <{inline} class="{self.name(part)}">{self.words(12)}</{inline}>'
+        return f"<{tag}>{first} {rest}</{tag}>"
+
+    def text(self, most_words: int) -> str:
         # The number keeps a short block from being mistaken for an equal one outside the article.
-        text = f"{len(self.blocks)}{self.words(most_words)}"
-        self.blocks.append(text)
-        first, _, rest = text.partition(" ")
-        return f'<{tag}><a href="#">{first}</a> {rest}</{tag}>' if self.chance(0.15) else f"<{tag}>{text}</{tag}>"
+        self.blocks.append(f"{len(self.blocks)}{self.words(most_words)}")
+        return self.blocks[-1]
+
+    def name(self, part: str) -> str:
+        return self.random.choice(PART_WORDS[part].split())
 
     def links(self, most_words: int) -> str:
         links = [f'<a href="#">{self.words(most_words)}</a>' for _ in range(self.random.randint(2, 8))]

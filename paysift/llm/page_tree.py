@@ -1,11 +1,20 @@
-"""A web page as a tree of block elements with runs of text as leaves, and the features of its nodes."""
+"""A web page as a tree of elements with runs of text as leaves, and the features of its nodes.
+
+Every block element is a node. An inline or unknown one is a node only if it is named as an advert, a notice or
+the like, and then it divides the text around it into runs without ending their block.
+"""
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from html.parser import HTMLParser
+from itertools import compress, groupby
+from typing import NamedTuple
 
 import numpy as np
 
+from paysift.llm.page_names import CONTENT, HINT, PART_WORDS, parts_named
+
 # Elements that start a new block of text, by the part they play.
 TAG_GROUPS = {
     "paragraph": "p pre blockquote dd dt figcaption caption address summary",
@@ -24,35 +33,31 @@ TAG_GROUPS = {
     "notice": "dialog",
     "form": "form",
 }
-# Words in class, id and role attributes, by the part they suggest.
-ATTRIBUTE_GROUPS = {
-    "content": "article content post entry story main text prose",
-    "menu": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar tags",
-    "header": "header masthead topbar banner",
-    "footer": "footer contentinfo copyright legal colophon",
-    "sidebar": "sidebar side aside widget rail complementary related recommended share social",
-    "notice": "cookie cookies consent gdpr notice alert popup modal dialog overlay paywall",
-    "advert": "ad ads advert advertisement adsbygoogle sponsor sponsored promo",
-    "form": "form newsletter subscribe signup login search",
-    "comments": "comment comments reply replies discussion disqus",
-}
 # Elements whose content a reader never sees as text, and elements without an end tag.
 SILENT_TAGS = frozenset("script style title noscript template svg iframe object button select textarea".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
-_CUES = list(dict.fromkeys(["text", *TAG_GROUPS, *ATTRIBUTE_GROUPS]))
+_CUES = list(dict.fromkeys(["text", "inline", HINT, *TAG_GROUPS, *PART_WORDS]))
 _BIT = {cue: 1 << place for place, cue in enumerate(_CUES)}
 _TAG_CUES = {tag: _BIT[cue] for cue, tags in TAG_GROUPS.items() for tag in tags.split()}
-_WORD_CUES = {word: _BIT[cue] for cue, words in ATTRIBUTE_GROUPS.items() for word in words.split()}
-_ARTICLE = _BIT["article"] | _BIT["main"] | _BIT["content"]
-_FURNITURE = sum(_BIT[cue] for cue in ATTRIBUTE_GROUPS if cue != "content")
-_ENDED_BY_NEXT = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
-_ATTRIBUTE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_ARTICLE = _BIT["article"] | _BIT["main"] | _BIT[CONTENT]
+_FURNITURE = sum(_BIT[part] for part in PART_WORDS if part != CONTENT)
+_HEADINGS = _BIT["title"] | _BIT["heading"]
+_ENDED_BY_NEXT = {tag: tags for tags in (("p",), ("li",), ("dt", "dd"), ("td", "th")) for tag in tags}
 # Eight digits are beyond Unicode already, and thousands of them would be refused as a number.
 _NUMERIC_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
+class _Open(NamedTuple):
+    """An element that has not ended yet. ``block_tag`` is its own, or for an inline one that of its block."""
+
+    tag: str
+    node: int
+    is_silent: bool
+    block_tag: str
+
+
 class PageTree(HTMLParser):
     """Nodes in page order, so a parent comes before its children. Node 0 is the page.
 
@@ -62,14 +67,33 @@ class PageTree(HTMLParser):
     def __init__(self, html: str):
         super().__init__()
         self.parents, self.cues, self.texts, self.link_chars = [0], [0], [""], [0]
-        self._open = [("", 0, False)]
-        self._open_tags = Counter()
-        self._run, self._run_links, self._in_link = [], 0, False
+        self._runs: list[tuple[int, int, str]] = []
+        self._open, self._open_tags = [_Open("", 0, False, "")], Counter()
+        self._run, self._run_links, self._block = [], 0, 0
+        self._in_link = self._in_code = False
         self.feed(_NUMERIC_REFERENCE.sub(r"&#\1", html))
         if not self.rawdata.startswith("<"):
             self.close()
         self._end_run()
 
+    def blocks(self, kept: list[bool]) -> list[str]:
+        """The blocks of text that the kept nodes make up."""
+        texts = (_block_text(raw for _, node, raw in runs if kept[node] or raw.isspace()) for runs in self._by_block())
+        return list(filter(None, texts))
+
+    def holders_of(self, blocks: set[str]) -> list[bool]:
+        """Which nodes hold text of these blocks, be it with or without what named inline elements add to them."""
+        holds = [False] * len(self.parents)
+        for runs in self._by_block():
+            plain = [not self.cues[self.parents[node]] & _BIT["inline"] for _, node, _ in runs]
+            for some in (runs, list(compress(runs, plain))):
+                if (text := _block_text(raw for _, _, raw in some)) and text in blocks:
+                    for _, node, _ in some:
+                        holds[node] = True
+        for node in range(len(holds) - 1, 0, -1):
+            holds[self.parents[node]] |= holds[node]
+        return holds
+
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         """``<![...>`` is a comment in HTML. The base class would raise on a keyword that SGML does not know."""
         return self.parse_bogus_comment(start)
@@ -77,48 +101,68 @@ class PageTree(HTMLParser):
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         named = {name: value or "" for name, value in attributes}
         hidden = "hidden" in named or "style" in named and bool(_HIDDEN_STYLE.search(named["style"]))
-        if tag in _TAG_CUES:
+        if is_block := tag in _TAG_CUES:
             self._end_run()
-            if self._open[-1][0] == "p":
-                self._close_last()
-            if self._open[-1][0] in _ENDED_BY_NEXT.get(tag, ()):
+            if self._open[-1].tag == "p":
                 self._close_last()
+            if (unended := self._open[-1].block_tag) in _ENDED_BY_NEXT.get(tag, ()):
+                self.handle_endtag(unended)
         if tag == "br":
             self._run.append(" ")
         self._in_link |= tag == "a"
-        if tag not in VOID_TAGS and (tag in _TAG_CUES or tag in SILENT_TAGS or hidden or self._open_tags[tag]):
-            _, node, silent = self._open[-1]
+        self._in_code |= tag == "code"
+        if tag in VOID_TAGS:
+            return
+        _, node, silent, block_tag = self._open[-1]
+        cues = 0 if silent or hidden or tag in SILENT_TAGS else self._cues_of(tag, named)
+        if cues:
+            self._end_run(ends_block=False)
+            node = self._add(cues, "", 0)
+        if cues or is_block or tag in SILENT_TAGS or hidden or self._open_tags[tag]:
             silent = silent or hidden or tag in SILENT_TAGS
-            if not silent:
-                node = self._add(_TAG_CUES[tag] | _attribute_cues(named), "", 0)
-            self._open.append((tag, node, silent))
+            self._open.append(_Open(tag, node, silent, tag if is_block or silent else block_tag))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self._in_link &= tag != "a"
+        self._in_code &= tag != "code"
         if self._open_tags[tag]:
-            if tag in _TAG_CUES:
-                self._end_run()
             while self._close_last() != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
+        if not self._open[-1].is_silent:
             self._run.append(data)
             self._run_links += len(data) * self._in_link
 
+    def _cues_of(self, tag: str, attributes: dict[str, str]) -> int:
+        """Nothing for an element that is no node. In code, a name such as ``comment`` only sets the colour."""
+        if tag in _TAG_CUES:
+            return _TAG_CUES[tag] | _name_cues(tag, attributes)
+        cues = 0 if self._in_code or self._open_tags["pre"] else _name_cues(tag, attributes)
+        return cues | _BIT["inline"] if cues & _FURNITURE & ~(0 if "-" in tag else _BIT["header"]) else 0
+
     def _close_last(self) -> str:
-        tag = self._open.pop()[0]
+        tag, node, _, _ = self._open[-1]
+        if tag in _TAG_CUES or node != self._open[-2].node:
+            self._end_run(ends_block=tag in _TAG_CUES)
+        self._open.pop()
         self._open_tags[tag] -= 1
         return tag
 
-    def _end_run(self) -> None:
-        if text := " ".join("".join(self._run).split()):
-            self._add(_BIT["text"], text, min(self._run_links, len(text)))
-        self._run, self._run_links = [], 0
+    def _end_run(self, ends_block: bool = True) -> None:
+        if raw := "".join(self._run):
+            text = " ".join(raw.split())
+            node = self._add(_BIT["text"], text, min(self._run_links, len(text))) if text else 0
+            self._runs.append((self._block, node, raw))
+            self._run, self._run_links = [], 0
+        self._block += ends_block
+
+    def _by_block(self) -> list[list[tuple[int, int, str]]]:
+        return [list(runs) for _, runs in groupby(self._runs, lambda run: run[0])]
 
     def _add(self, cues: int, text: str, link_chars: int) -> int:
-        self.parents.append(self._open[-1][1])
+        self.parents.append(self._open[-1].node)
         self.cues.append(cues)
         self.texts.append(text)
         self.link_chars.append(link_chars)
@@ -152,20 +196,27 @@ def node_features(trees: list[PageTree]) -> np.ndarray:
         *(cues & _FURNITURE > 0 for cues in (own, above, nearest, below)),
         *(cues & _ARTICLE > 0 for cues in (own, above, nearest, below, below[page])),
         *(cues & _BIT["article"] > 0 for cues in (above, below, below[page])),
-        *(above & _BIT[cue] > 0 for cue in ("comments", "header", "sidebar", "form")),
+        *(above & _BIT[cue] > 0 for cue in ("comments", "header", "sidebar", "form", HINT)),
+        *(nearest[parent] & _FURNITURE > 0, nearest & _FURNITURE == _BIT["header"], below[page] & _FURNITURE > 0),
         *(own & bit > 0 for bit in _BIT.values()),
     ]
-    # Text that is all of its element's content shares its fate, so it is judged by the element's siblings.
-    fills_parent = (own == _BIT["text"]) & (children[parent] == 1)
+    # Text in an element without further blocks shares its fate, so it is judged by the element's siblings.
+    blocks_within = np.bincount(parent, (own & (_BIT["text"] | _BIT["inline"]) == 0) & (own > 0), len(own))
+    fills_parent = (own == _BIT["text"]) & (blocks_within[parent] == 0)
     return np.array(measures, np.float32).T[np.where(fills_parent, parent, np.arange(len(own)))]
 
 
-def _attribute_cues(attributes: dict[str, str]) -> int:
-    cues = 0
-    for name in ("class", "id", "role", "itemprop"):
-        for word in _ATTRIBUTE_WORD.findall(attributes.get(name, "")):
-            cues |= _WORD_CUES.get(word.lower(), 0)
-    return cues
+def _name_cues(tag: str, attributes: dict[str, str]) -> int:
+    """A custom element's tag is a name too. A heading's id is never more than an anchor."""
+    names = [name for key in ("class", "role", "itemprop") if key in attributes for name in attributes[key].split()]
+    parts = set().union(*map(parts_named, [*names, tag] if "-" in tag else names))
+    if "id" in attributes and not _TAG_CUES.get(tag, 0) & _HEADINGS:
+        parts |= parts_named(attributes["id"], may_be_anchor=tag in ("section", "p", "span", "a"))
+    return sum(_BIT[part] for part in parts)
+
+
+def _block_text(runs: Iterable[str]) -> str:
+    return " ".join("".join(runs).split())
 
 
 def _totals(tree: PageTree) -> np.ndarray:

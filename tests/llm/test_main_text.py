@@ -17,10 +17,8 @@ from paysift.llm.page_tree import PageTree
 from paysift.llm.tables import read_corpus_table
 from paysift.sources.tables import local_table
 from tests.comparing import assert_same_rows
+from tests.llm.pages import FIRST, LINKS, MISLEADING, SECOND, SITES
 
-FIRST = "The river rose two metres overnight, and the old bridge was closed at dawn. Nobody was hurt, officials said."
-SECOND = "Engineers expect to reopen it on Friday, once the piers have been inspected. Buses are diverted until then."
-LINKS = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "World", "Sport", "Weather"))
 PAGES = {
     f"""<!DOCTYPE html><html><head><title>News</title><style>p {{margin: 0}}</style><script>var t = "</p>";</script>
     </head><body><header><div class="logo">The Daily</div><nav><ul>{LINKS}</ul></nav></header>
@@ -57,6 +55,18 @@ def test_hand_written_pages(spark, model):
     assert texts_of(spark, model, list(PAGES)) == list(PAGES.values())
 
 
+def test_pages_with_misleading_names_and_furniture_within_the_text(spark, model):
+    found = texts_of(spark, model, [markup for markup, _ in MISLEADING.values()])
+    assert dict(zip(MISLEADING, found)) == {name: "\n".join(blocks) for name, (_, blocks) in MISLEADING.items()}
+
+
+def test_pages_as_common_site_builders_lay_them_out(spark, model):
+    found = [text.split("\n") for text in texts_of(spark, model, [markup for markup, _ in SITES.values()])]
+    wanted = [blocks for _, blocks in SITES.values()]
+    hits = sum(len(set(own) & set(blocks)) for own, blocks in zip(found, wanted))
+    assert hits / sum(map(len, found)) >= 0.9 and hits / sum(map(len, wanted)) >= 0.9
+
+
 def test_layouts_that_training_did_not_see(spark, model):
     pages = extract_main_text(composed_pages(spark, 300, seed=1), model).collect()
     found, wanted = ([set(page[column].split("\n")) for page in pages] for column in ("text", "main_text"))
