@@ -35,6 +35,7 @@ CONTRARY_WORDS = frozenset("version release isbn serial order invoice tracking s
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, score: double>>"
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+_IBAN = re.compile(r"\b[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)\b", re.ASCII)
 _DIGIT = re.compile("[0-9]")
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -108,10 +109,20 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             yield start, taken
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """A word such as ``EUR`` looks like a last group, so groups are given back until the check digits fit."""
+    position = 0
+    while match := _IBAN.search(text, position):
+        candidate = match[0]
+        while " " in candidate and not passes_mod97(candidate):
+            candidate = candidate.rpartition(" ")[0]
+        position = match.start() + len(candidate)
+        yield match.start(), position
+
+
 _IP = _matches(r"\d(?<!\d\d)\d*+(?:\.\d++){3}")
 _DIGIT_RUN = _matches(r"\d(?:[ -]?\d)++")
 _PHONE = _matches(r"\+\d[ ().\d-]+\d")
-_IBAN = _matches(r"\b[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)\b")
 _GROUPED_CARD = _matches(r"\b(?:\d{16}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})\b")
 _AREA_CODE_PHONE = _matches(r"(?:\+\d{1,3} ?)?\(\d{3}\) ?\d{3}[ -]\d{4}\b")
 _PLAIN_PHONE = _matches(r"\b(?:\d{3}[ .-]\d{3}[ .-]\d{4}|0\d{1,4}[ /-]\d{3,8}(?:[ -]\d{2,4})?)\b")
@@ -125,7 +136,7 @@ ALWAYS_REPORTED = (
     Recogniser("phone", _PHONE, lambda match: 8 <= len(_digits(match)) <= 15, 0.7, PHONE_WORDS),
 )
 REPORTED_BY_SCORE = (
-    Recogniser("iban", _IBAN, passes_mod97, 0.8, BANK_WORDS),
+    Recogniser("iban", _ibans, passes_mod97, 0.8, BANK_WORDS),
     Recogniser("card_among_digits", _GROUPED_CARD, partial(_is_card, least=16, most=16), 0.6, CARD_WORDS),
     Recogniser("short_card", _DIGIT_RUN, partial(_is_card, least=13, most=15), 0.3, CARD_WORDS),
     Recogniser("area_code_phone", _AREA_CODE_PHONE, bool, 0.6, PHONE_WORDS),
@@ -153,7 +164,8 @@ def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFra
 def mask_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with each find in ``text`` replaced by its kind, such as ``<EMAIL>``.
 
-    Overlapping finds become one mask. All rows and other columns stay, and a null text stays null.
+    Overlapping finds become one mask. All rows and other columns stay, a null text stays null, and an
+    empty table gives an empty one.
     """
 
     def mask(texts: pa.Array) -> list[str]:

@@ -88,6 +88,18 @@ def test_masking_changes_only_the_finds(spark):
     assert_same_rows(masked.select("doc_id", "text"), [*ODD_ROWS, (20, "é <EMAIL>, <CARD> or <EMAIL>.")])
 
 
+def test_an_iban_is_masked_whatever_follows_it(spark):
+    masked = {
+        "BE68 5390 0754 7034 EUR": "<IBAN> EUR",
+        "ES91 2100 0418 4502 0005 1332 BIC CAIXESBB": "<IBAN> BIC CAIXESBB",
+        "BE68 5390 0754 7034 BE68 5390 0754 7034": "<IBAN> <IBAN>",
+        "AB13 BE68 5390 0754 7034": "AB13 <IBAN>",
+        "BE69 5390 0754 7034 EUR": "BE69 5390 0754 7034 EUR",
+    }
+    found = mask_personal_data(documents(spark, enumerate(masked))).select("doc_id", "text")
+    assert_same_rows(found, enumerate(masked.values()))
+
+
 def test_odd_rows_and_empty_tables_have_no_spans(spark):
     assert_same_rows(find_personal_data(documents(spark, ODD_ROWS)), [(doc_id, []) for doc_id, _ in ODD_ROWS])
     assert find_personal_data(documents(spark, [])).isEmpty()
