@@ -8,6 +8,7 @@ A term is a word between ASCII white space with A to Z lower-cased. Its weight i
 so that the common words of a language do not make all its texts alike.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from paysift.llm.batches import as_bytes, mix, text_function
+from paysift.llm.batches import as_bytes, mix, slices, text_function, whole_text
 
 SAMPLES = 64
 
@@ -39,6 +40,31 @@ def fingerprint_documents(docs: DataFrame, samples: int = SAMPLES, seed: int = 0
     return docs.select("doc_id", weighted_fingerprint("text", samples, seed).alias("fingerprint"))
 
 
+def compare_texts(docs: DataFrame, others: Sequence[str], samples: int = SAMPLES, seed: int = 0) -> DataFrame:
+    """Add the ``fingerprint`` of ``text``, and compare it with those of the text columns named in ``others``.
+
+    Each of these gets a ``<name>_fingerprint``, and ``near_<name>`` for the :func:`likeness` of the two.
+    A row's texts are sampled together, and a text that recurs in nearby rows only once. Texts of any length are
+    read whole, and a null one is empty. All rows stay, repeated ones too, and so do other columns unless they
+    have one of the new names. An empty table gives an empty one.
+    """
+    prints, nears = ["fingerprint", *(f"{name}_fingerprint" for name in others)], [f"near_{name}" for name in others]
+
+    def compare(*columns: pa.Array) -> pa.Array:
+        parts = []
+        for rows in slices(sum(pc.binary_length(texts).to_numpy() for texts in columns)):
+            texts = pa.concat_arrays([texts[rows] for texts in columns]).dictionary_encode()
+            drawn = _samples(texts.dictionary, samples, seed)[texts.indices].reshape(len(columns), -1, samples)
+            shares = (drawn[1:] == drawn[0]).mean(axis=2)
+            parts.append(pa.StructArray.from_arrays([*map(_in_hex, drawn), *shares], prints + nears))
+        return pa.concat_arrays(parts)
+
+    fields = ", ".join([*(f"`{name}` string" for name in prints), *(f"`{name}` double" for name in nears)])
+    compared = F.arrow_udf(compare, fields)(*map(whole_text, ["text", *others]))
+    rows = docs.select(F.struct("*").dropFields(*prints, *nears).alias("row"), compared.alias("compared"))
+    return rows.select("row.*", "compared.*")
+
+
 def likeness(a: Column, b: Column) -> Column:
     """The share of samples that two fingerprints have in common, which estimates their texts' similarity."""
 
@@ -57,6 +83,14 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def _fingerprints(texts: pa.Array, samples: int, seed: int) -> list[str]:
+    return _in_hex(_samples(texts, samples, seed))
+
+
+def _in_hex(drawn: np.ndarray) -> list[str]:
+    return [row.tobytes().hex() for row in drawn]
+
+
+def _samples(texts: pa.Array, samples: int, seed: int) -> np.ndarray:
     vocabulary, rows, words, counts = _count_words(texts)
     lowest = np.zeros((len(texts), samples), ">u4")
     if len(rows):
@@ -70,7 +104,7 @@ def _fingerprints(texts: pa.Array, samples: int, seed: int) -> list[str]:
         for sample, own in enumerate(streams.reshape(samples, -1)):
             bids = np.concatenate([_draw(vocabulary, own[0]), _bids(heavy_terms, log_weights, own)])
             lowest[rows[starts], sample] = np.minimum.reduceat(bids.take(words), starts)
-    return [row.tobytes().hex() for row in lowest]
+    return lowest
 
 
 def _count_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
