@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from paysift.sources.tables import local_table, write_table
+from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, assert_other_columns_untouched, documents, prose
 
 PASSAGE = prose(1, 60)
+LINES = [prose(1000 + number, 60) for number in range(100)]
 PLANTED = {
     100: f"{prose(100, 80)}\n{PASSAGE}",
     101: f"{PASSAGE}\n{prose(101, 80)}",
@@ -15,6 +17,9 @@ PLANTED = {
     103: prose(102, 4000) + " more",
     104: prose(104, 80) + " me@example.org",
     105: prose(105, 80).replace(" ", " $$$ "),
+    106: "\n".join(LINES),
+    107: "\n".join([*LINES[:50], f"changed {LINES[50]}", *LINES[51:]]),
+    108: PASSAGE,
 }
 LABELLED = {doc_id: prose(doc_id, 80).replace(" ", " " if doc_id % 4 else " $$$ ") for doc_id in range(200, 400)}
 
@@ -40,11 +45,17 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, data_d
     assert 105 not in texts["quality"]
     assert texts["line_dedup"][101] == prose(101, 80)
     assert 103 in texts["line_dedup"] and 103 not in texts["near_dedup"]
+    assert texts["line_dedup"][107] == f"changed {LINES[50]}" and 107 not in texts["near_dedup"]
+    assert texts["line_dedup"][108] == "" and all((text or "").strip() for text in texts["near_dedup"].values())
     assert texts["personal_data"][104] == prose(104, 80) + " <EMAIL>"
-    clean = {100: PLANTED[100], 102: PLANTED[102]} | {doc_id: text for doc_id, text in LABELLED.items() if doc_id % 4}
+    clean = {doc_id: PLANTED[doc_id] for doc_id in (100, 102, 106)}
+    clean |= {doc_id: text for doc_id, text in LABELLED.items() if doc_id % 4}
     assert texts["personal_data"].items() >= clean.items()
 
+    spark.conf.unset(corpus_pipeline.ARROW_BATCH_SETTING)
+    settings = spark.conf.getAll
     pieces = corpus_pipeline.run(spark, data_dir).collect()
+    assert spark.conf.getAll == settings
     assert {piece.doc_id for piece in pieces} == texts["personal_data"].keys()
     assert sum(piece.length for piece in pieces) == sum(len(ids_of(row.text)) + 1 for row in docs.collect())
 
@@ -55,6 +66,28 @@ def test_the_command_stores_the_packed_pieces(spark, data_dir, tmp_path, tokeniz
     assert spark.read.parquet(str(tmp_path / "plan")).where("doc_id = 100").count() == 1
 
 
+def test_each_stage_alone_on_odd_rows(spark, data_dir, tokenizer_path, ids_of):
+    docs, filled = documents(spark, ODD_ROWS), [row for row in ODD_ROWS[:-1] if (row[1] or "").strip()]
+    expected = {
+        "quality": ODD_ROWS,
+        "line_dedup": [*ODD_ROWS[:-1], (2**62, "")],
+        "near_dedup": list(dict.fromkeys(filled)),
+        "personal_data": ODD_ROWS,
+    }
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        result = stage(spark, docs, data_dir)
+        assert_other_columns_untouched(result, docs)
+        assert_same_rows(result.select("doc_id", "text"), expected[name])
+    pieces = corpus_pipeline.pack_sequences(spark, docs, data_dir).collect()
+    assert sum(piece.length for piece in pieces) == sum(len(ids_of(text)) + 1 for _, text in ODD_ROWS)
+
+
+def test_a_text_is_not_judged_by_a_stranger_with_its_id(spark, data_dir):
+    rows = [(106, prose(2, 50)), (107, prose(3, 50))]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), data_dir)
+    assert_same_rows(kept.select("doc_id", "text"), rows)
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_accepts_an_empty_table(spark, data_dir, tokenizer_path, name, stage):
     assert stage(spark, documents(spark, []), data_dir).isEmpty()
