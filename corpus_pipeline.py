@@ -4,8 +4,8 @@ A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the c
 last return the columns of ``docs``. Every stage accepts nulls in any column, empty and very long texts,
 repeated rows, further columns and an empty table; the operators that they call say with what result.
 
-The stages that run Python lower the session's Arrow batch size. Executors and their Python workers live
-through all stages, and keep the buffers of the largest batch that they have seen.
+The stages that run Python lower the session's Arrow batch size, and :func:`run` puts it back. Executors and
+their Python workers live through all stages, and keep the buffers of the largest batch that they have seen.
 """
 
 import argparse
@@ -13,13 +13,15 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.llm import line_dedup, personal_data, quality, queries, simhash
+from paysift.llm import line_dedup, personal_data, quality, queries, remnants, simhash
 from paysift.llm.batches import SLICE_BYTES
 from paysift.llm.tables import read_corpus_table
 from paysift.sources.scratch import scratch_folder
 from paysift.sources.storage import join_path
 from paysift.sources.tables import write_table
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the labels rejects. Without labels all stay."""
@@ -28,18 +30,25 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the runs of lines that came earlier. A copy is left empty, and a null text stays null."""
+    """Delete the runs of lines that came earlier, and update any ``n_chars``.
+
+    A copy is left empty, and a null text stays null.
+    """
     return _with_length(line_dedup.remove_repeated_lines(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group. All null and blank texts are one group."""
+    """Keep the first document of each SimHash group, and no null or blank text.
+
+    The stage before has stripped near copies of what made them similar. So groups are formed twice: by the
+    texts as they stand in ``documents``, for the rows that come from there, and by the texts as they are now.
+    """
     _use_small_batches(spark)
-    return simhash.drop_near_duplicates(docs)
+    return simhash.drop_near_duplicates(remnants.drop_remnants(docs, read_corpus_table(spark, sf_dir, "documents")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind. Texts without any stay as they are."""
+    """Replace personal data by its kind, and update any ``n_chars``. Texts without any stay as they are."""
     _use_small_batches(spark)
     return _with_length(personal_data.mask_personal_data(docs))
 
@@ -63,13 +72,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read back from there."""
     folder = scratch_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), join_path(folder, name))
+    batch_bytes = spark.conf.get(ARROW_BATCH_SETTING, None)
+    try:
+        for name, stage in STAGES:
+            docs = write_table(stage(spark, docs, sf_dir), join_path(folder, name))
+    finally:
+        if batch_bytes is None:
+            spark.conf.unset(ARROW_BATCH_SETTING)
+        else:
+            spark.conf.set(ARROW_BATCH_SETTING, batch_bytes)
     return docs
 
 
 def _use_small_batches(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES)
+    spark.conf.set(ARROW_BATCH_SETTING, SLICE_BYTES)
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
