@@ -91,6 +91,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces: ``sequence_id``, its ``ids``, and ``doc_ids`` with their ``offsets``.
 
     Sequences are not padded. A group holds at most the capacity's worth of ids, however the documents are skewed.
+    An empty table gives no sequences.
     """
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (

@@ -118,7 +118,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs``, unchanged, that :func:`score_quality` predicts to be good."""
+    """The rows of ``docs``, unchanged, that :func:`score_quality` predicts to be good; none of an empty table."""
     return docs.where(model.score(docs.sparkSession) >= threshold)
 
 

@@ -136,7 +136,8 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """``doc_id``, ``ids`` and the ``text`` that they spell, for every row of ``doc_id`` and ``ids``.
 
     A null list spells the empty text, and control pieces spell nothing. A null or impossible id counts as
-    the unknown piece, and bytes that are not UTF-8 become U+FFFD. Other columns are ignored.
+    the unknown piece, and bytes that are not UTF-8 become U+FFFD. Other columns are ignored, and an empty
+    table gives an empty one.
     """
     decode = partial(_decode, model=_piece_model(encoded.sparkSession, model_path))
     lists = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))

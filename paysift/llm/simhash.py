@@ -67,6 +67,7 @@ def drop_near_duplicates(
     """Exactly one row of each group of :func:`near_duplicate_groups`, with all columns of ``docs``.
 
     The row with the smallest id stays, nulls first; a hash of the text decides between equal ids.
+    An empty table gives an empty one.
     """
     prints = docs.select(document_key().alias("doc_id"), simhash("text", shingle_words).alias("fingerprint"))
     exceptions = (

@@ -61,6 +61,28 @@ def test_every_step_of_the_search_keeps_each_piece_once(lengths, seed):
         assert all(0 < sum(pattern) <= 30 and n > 0 for pattern, n in packing.items())
 
 
+def fewest_sequences(lengths: list[int], capacity: int, rooms: tuple[int, ...] = ()) -> int:
+    """Tries every place for every piece."""
+    if not lengths:
+        return len(rooms)
+    length, *rest = lengths
+    ways = {(*rooms[:at], room - length, *rooms[at + 1 :]) for at, room in enumerate([*rooms, capacity])}
+    return min(fewest_sequences(rest, capacity, way) for way in ways if min(way) >= 0)
+
+
+def test_small_cases_that_best_fit_gets_wrong_reach_the_optimum(spark):
+    drawn = (Random(seed).choices(range(20, 55), k=9) for seed in range(1000))
+    hard = (lengths for lengths in drawn if fewest_sequences(lengths, 100) < plain_best_fit(lengths, 100))
+    for lengths in [next(hard), next(hard)]:
+        pieces = local_table(spark, [(no, 0, length) for no, length in enumerate(lengths)], PIECE_SCHEMA)
+        assert count_gapless_sequences(pack(pieces, 100).collect(), 100) == fewest_sequences(lengths, 100)
+
+
+def test_no_pieces_make_no_sequences(spark):
+    nothing = local_table(spark, [], "sequence_id long, offset long, doc_id long, ids binary")
+    assert assemble_sequences(nothing).isEmpty()
+
+
 def triplets(count: int) -> list[int]:
     """Lengths that fill sequences of 1000 exactly, three at a time, which best fit cannot find."""
     random, lengths = Random(1), []

@@ -1,12 +1,15 @@
 """The quality classifier on documents whose labels it has not seen. The junk is made up for the tests."""
 
+import math
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from paysift.llm import quality, queries
 from paysift.llm.tables import read_corpus_table
-from paysift.sources.tables import local_table
+from paysift.sources.tables import local_table, write_table
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, assert_other_columns_untouched, documents, prose
 
@@ -32,6 +35,44 @@ def model(training_data):
     return quality.train_quality_model(*training_data)
 
 
+def test_scores_are_those_of_a_plain_learner(spark, training_data, model):
+    settings, z, n = quality.Training(), defaultdict(float), defaultdict(float)
+
+    def weight(bucket: int) -> float:
+        if abs(z[bucket]) <= settings.l1:
+            return 0
+        rate = (settings.beta + math.sqrt(n[bucket])) / settings.alpha + settings.l2
+        return -(z[bucket] - math.copysign(settings.l1, z[bucket])) / rate
+
+    def features(text: str) -> list[tuple[int, float]]:
+        return list(zip(*(part.tolist() for part in quality._features(text.encode(), settings))))
+
+    def probability(text: str) -> float:
+        return 1 / (1 + math.exp(-sum(weight(bucket) * value for bucket, value in features(text))))
+
+    examples = training_data[0].dropna().orderBy(F.xxhash64("doc_id")).select("doc_id", "text").collect()
+    for doc_id, text in examples * settings.epochs:
+        error = probability(text) - (doc_id % 4 > 0)
+        for bucket, value in features(text):
+            gradient = error * value
+            sigma = (math.sqrt(n[bucket] + gradient**2) - math.sqrt(n[bucket])) / settings.alpha
+            z[bucket], n[bucket] = z[bucket] + gradient - sigma * weight(bucket), n[bucket] + gradient**2
+
+    unseen = {doc_id: text_of(doc_id) for doc_id in range(1000, 1024)}
+    found = dict(quality.score_quality(documents(spark, unseen.items()), model).select("doc_id", "score").collect())
+    assert found == pytest.approx({doc_id: probability(text) for doc_id, text in unseen.items()}, rel=1e-4)
+
+
+def test_held_out_labels_leave_the_scores_unchanged(spark, training_data, tmp_path):
+    docs, labels = training_data
+    is_held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    flipped = labels.withColumn("quality", F.when(is_held_out, 1 - F.col("quality")).otherwise(F.col("quality")))
+    for name, own in {"true": labels, "flipped": flipped}.items():
+        write_table(docs, tmp_path / name / "documents.parquet")
+        write_table(own, tmp_path / name / "labels.parquet")
+    assert_same_rows(*(queries.quality_scores(spark, str(tmp_path / name)) for name in ("true", "flipped")))
+
+
 def test_unseen_documents_are_told_apart(spark, model):
     docs = documents(spark, [(doc_id, text_of(doc_id)) for doc_id in range(1000, 1200)])
     good = [doc_id for doc_id in range(1000, 1200) if doc_id % 4]
