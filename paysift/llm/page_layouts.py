@@ -58,6 +58,8 @@ class _Layout:
             tag = "main" if self.style == "semantic" and self.chance(0.5) else "div"
             names = ["page", "row", "content", "main", "layout-sidebar"] if self.style != "plain" else ["row"]
             middle = f'<{tag} class="{self.random.choice(names)}">{middle}</{tag}>'
+        if self.style == "plain" and self.chance(0.15):
+            middle = f"<table><tr><td>{self.links(2)}</td><td>{middle}</td></tr></table>"
         body = top + middle + self.some(footer=0.9, notice=0.15)
         return f"<form>{body}</form>" if self.style != "plain" and self.chance(0.05) else body
 
@@ -73,7 +75,8 @@ class _Layout:
         parts.append(self.box("content", body, "div") if self.chance(0.25) else body)
         if self.style != "plain":
             parts.append(self.some(footer=0.1, comments=0.1, menu=0.05))
-        return self.box("content", "".join(parts), "article" if self.chance(0.85) else "main")
+        whole = "".join(parts)
+        return whole if self.chance(0.08) else self.box("content", whole, "article" if self.chance(0.85) else "main")
 
     def flow(self, n_paragraphs: int) -> str:
         """Paragraphs, and what stands between them."""
