@@ -70,7 +70,8 @@ class PermutationIndex:
 
     def calibrate(self, queries: DataFrame, k: int, recall: float, sample_queries: int = 128) -> float:
         """The shortlist that holds at least the share ``recall`` of the true neighbours of a sample of the queries."""
-        sample = hash_sample(_usable(queries), ["vec_id"], sample_queries)
+        # Another hash than the pivots', or the sample would consist of pivots, whose neighbours are easier to find.
+        sample = hash_sample(_usable(queries), ["length", "vec_id"], sample_queries)
         depths = self._search(sample, k, EXHAUSTIVE).select("depth").collect()
         return float(np.quantile(depths, recall, method="higher")) if depths else EXHAUSTIVE
 

@@ -71,7 +71,7 @@ def test_few_rows_are_reranked_even_without_any_clusters(spark):
     points = dict(enumerate((points / np.linalg.norm(points, axis=1, keepdims=True)).tolist()))
     vectors = local_table(spark, points.items(), SCHEMA)
     index, asked = build_index(vectors), vectors.where(F.col("vec_id") % 40 == 0)
-    shortlist = index.calibrate(asked, 20, recall=0.96)
+    shortlist = index.calibrate(vectors, 20, recall=0.96)
     assert len(index.pivots[64]) == 1600 and shortlist < 0.15
     assert recall(index.search(asked, 20, shortlist).collect(), brute_force(points, range(0, 10_000, 40), 20)) >= 0.9
 
