@@ -219,7 +219,7 @@ def _unreadable_file(error: Exception) -> str | None:
 def _groups(names: Sequence[str], sizes: Mapping[str, int], limit: int) -> Iterator[list[str]]:
     """Large files alone and the largest first, so that none of them is left to run by itself at the end."""
     large = {name for name in names if sizes.get(name, 0) >= limit * _SHARE_OF_LARGE_FILE}
-    yield from ([name] for name in sorted(large, key=lambda name: (-sizes[name], name)))
+    yield from ([name] for name in sorted(large, key=lambda name: (-sizes.get(name, 0), name)))
     group, group_bytes = [], 0
     for name in (name for name in names if name not in large):
         if group_bytes + sizes.get(name, 0) > limit or len(group) == _FILES_PER_GROUP:

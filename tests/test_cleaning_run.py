@@ -71,6 +71,14 @@ def test_every_listed_file_gets_an_outcome(spark, raw_folder, tmp_path, caplog):
     assert tuple(spark.read.parquet(str(folder / "source=a")).columns) == CLEAN_COLUMNS
 
 
+@pytest.mark.parametrize("trim", [None, Trim()])
+@pytest.mark.parametrize("names", [[], ["absent.txt"], ["absent.txt", "empty.txt"], ["banner.txt"]])
+def test_a_run_without_any_record_is_finished_too(spark, raw_folder, tmp_path, names, trim):
+    run = clean_files(spark, raw_folder, names, tmp_path / "out", RUN_TIME, trim=trim)
+    assert run.is_finished()
+    assert_same_rows(run.report().select("source_file", "rows_in", "rows_out"), [(name, 0, 0) for name in names])
+
+
 def test_finished_runs_are_kept_and_never_overwritten(spark, raw_folder, tmp_path):
     first = clean_files(spark, raw_folder, ["a.txt"], tmp_path / "out", RUN_TIME, trim=None)
     before = fingerprint(first.folder)

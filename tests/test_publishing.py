@@ -115,6 +115,12 @@ def test_the_number_of_jobs_does_not_grow_with_the_datasets(spark, tmp_path):
     assert jobs_for(150) == jobs_for(450)
 
 
+def test_an_empty_folder_has_nothing_to_publish_or_to_report(spark, tmp_path):
+    (tmp_path / "empty").mkdir()
+    assert publish(spark, tmp_path / "empty", tmp_path / "copy").isEmpty()
+    assert stock(spark, tmp_path / "copy").isEmpty()
+
+
 def test_runs_without_records_of_their_attempts_are_reported_in_full(spark, runs, tmp_path):
     assert_same_rows(stock(spark, copytree(runs, tmp_path / "bare", ignore=ignore_patterns("_attempts"))), STOCK)
 
