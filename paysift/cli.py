@@ -276,7 +276,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = parser.parse_args(arguments)
     if args.command == "reports":
         for name, report in reports().items():
-            print(f"{name:32}{inspect.getdoc(report)}")
+            print(f"{name:34} {inspect.getdoc(report)}")
         return
     if args.command == "stream" and args.job == "scoring" and not args.model:
         parser.error("the scoring job needs --model")
