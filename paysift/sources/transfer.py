@@ -2,10 +2,12 @@
 
 A file that fits one range is compared, copied, verified and put in place by one task. The ranges of a larger
 one go to as many tasks, and the store joins them. The number of jobs does not depend on the number of files.
-Every step may be repeated, so a lost executor or a stop costs only the files that were not in place yet.
+Every step may be repeated, so a store's passing error costs one range, and a lost executor or a stop only the
+files that were not in place yet.
 """
 
 import logging
+import time
 from collections.abc import Callable, Collection, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -32,6 +34,7 @@ OUTCOME_COLUMNS = ("path", "size_bytes", "status", "error")
 
 _PENDING = "pending"
 _NAMES_IN_MESSAGE = 50
+_SECONDS_BEFORE_RETRIES = (0.1, 1.0)
 _RANGE_SCHEMA = (
     "path string, size_bytes bigint, offset bigint, length bigint, "
     "spans array<struct<path: string, size_bytes: bigint, start: bigint, length: bigint>>, status string, error string"
@@ -81,10 +84,12 @@ def copy_files(
     Raises ``FileNotFoundError`` without a source, and :class:`TransferError` after the others if a file fails.
     """
     transfer = Transfer(spark, source, destination, range_bytes, trust_sizes)
-    files = transfer.listing.files
+    files, total_bytes = transfer.listing.files, None
     if names is not None:
         files = files.join(local_table(spark, zip(names), "path string"), "path", "left_semi")
-    return transfer.copy(files).checked()
+        if len(names) < transfer.listing.n_files:
+            total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
+    return transfer.copy(files, total_bytes).checked()
 
 
 def write_lines(
@@ -135,14 +140,19 @@ class Transfer:
         if inner.startswith(outer):
             raise ValueError(f"Cannot copy {source} into itself")
         self.listing = list_objects(spark, source)
+        self.is_new_destination = not self._storage.exists(destination)
         self._storage.make_folder(destination)
         self.source, self.target = open_store(spark, source), open_store(spark, destination)
         self._range_bytes, self._trust_sizes = range_bytes, trust_sizes
         self._step = range_bytes if self.target.takes_ranges else WHOLE_FILES
 
-    def copy(self, files: DataFrame) -> Outcomes:
-        """Copy some rows of the listing, each to its own path."""
-        return self._send(in_ranges(files, F.lit(self._step)))
+    def copy(self, files: DataFrame, total_bytes: int | None = None) -> Outcomes:
+        """Copy some rows of the listing, each to its own path.
+
+        Their ``total_bytes``, by default those of the whole listing, set the number of tasks.
+        """
+        total_bytes = self.listing.total_bytes if total_bytes is None else total_bytes
+        return self._send(in_ranges(files, F.lit(self._step)), total_bytes)
 
     def join(self, files: DataFrame, target: Column, order: Column) -> Outcomes:
         """Copy some rows of the listing, those with the same ``target`` path end to end."""
@@ -159,29 +169,33 @@ class Transfer:
             F.sum("span.length").alias("length"),
             F.sort_array(F.collect_list(F.struct("offset", "span")))["span"].alias("spans"),
         )
-        return self._send(ranges)
+        return self._send(ranges, self.listing.total_bytes)
 
-    def _send(self, ranges: DataFrame) -> Outcomes:
+    def _send(self, ranges: DataFrame, total_bytes: int) -> Outcomes:
         is_part = F.col("length") < F.col("size_bytes")
         with self._storage.staging_folder(self.destination) as staging:
             steps = _Steps(self.source, self.target, staging.rpartition("/")[2], self._trust_sizes)
             sent, measured = measured_checkpoint(
-                self._apply(steps.begin, ranges),
-                n_parts=F.count_if(is_part),
+                self._apply(steps.begin, ranges, total_bytes),
+                bytes_in_parts=F.sum(F.when(is_part, F.col("length"))),
                 n_failed=F.count_if(~is_part & (F.col("status") == FAILED)),
             )
             outcomes = Outcomes(sent.where(~is_part).select(*OUTCOME_COLUMNS), measured["n_failed"])
-            if measured["n_parts"]:
-                return outcomes.together_with(self._send_in_parts(sent.where(is_part), steps))
+            if bytes_in_parts := measured["bytes_in_parts"]:
+                return outcomes.together_with(self._send_in_parts(sent.where(is_part), steps, bytes_in_parts))
             return outcomes
 
-    def _send_in_parts(self, compared: DataFrame, steps: "_Steps") -> Outcomes:
+    def _send_in_parts(self, compared: DataFrame, steps: "_Steps", total_bytes: int) -> Outcomes:
         """A file is written anew if any of its ranges differs, and is put in place only if all were written."""
         is_unchanged = F.bool_and(F.col("status") == UNCHANGED).over(Window.partitionBy("path"))
         status, no_error = F.when(is_unchanged, UNCHANGED).otherwise(_PENDING), F.lit(None).cast("string")
-        written = checkpoint(self._apply(steps.write_part, compared.withColumns({"status": status, "error": no_error})))
+        ranges = compared.withColumns({"status": status, "error": no_error})
+        written = checkpoint(self._apply(steps.write_part, ranges, total_bytes))
+        in_order = F.sort_array(F.collect_list(F.struct("offset", "spans")))
         files = written.groupBy("path", "size_bytes").agg(
-            F.sort_array(F.collect_list("offset")).alias("offsets"),
+            F.min("offset").alias("offset"),
+            in_order["offset"].alias("offsets"),
+            F.flatten(in_order["spans"]).alias("spans"),
             F.when(F.count("error") > 0, FAILED).otherwise(F.max("status")).alias("status"),
             F.max("error").alias("error"),
         )
@@ -191,8 +205,8 @@ class Transfer:
         placed, measured = measured_checkpoint(self._apply(steps.finish, files), n_failed=F.count("error"))
         return Outcomes(placed.select(*OUTCOME_COLUMNS), measured["n_failed"])
 
-    def _apply(self, step: Callable[[dict], str], rows: DataFrame) -> DataFrame:
-        spread = self.listing.spread(rows, -(-self.listing.total_bytes // self._range_bytes))
+    def _apply(self, step: Callable[[dict], str], rows: DataFrame, total_bytes: int = 0) -> DataFrame:
+        spread = self.listing.spread(rows, -(-total_bytes // self._range_bytes))
         return in_tasks(spread, partial(_attempt, step=step), _RANGE_SCHEMA)
 
     def _concatenate(self, file: Row, staging: str) -> None:
@@ -214,9 +228,8 @@ class _Steps(NamedTuple):
 
     def begin(self, row: dict) -> str:
         """Compare a range with what is there, and finish it if it is a whole file."""
-        if self.target.size_of(row["path"]) == row["size_bytes"]:
-            if self.trust_sizes or self.target.holds(row["path"], row["offset"], self._chunks(row)):
-                return UNCHANGED
+        if self._has_arrived(row, self.trust_sizes):
+            return UNCHANGED
         if row["length"] < row["size_bytes"]:
             return _PENDING
         self.target.put(row["path"], self._chunks(row), self.staging)
@@ -228,13 +241,20 @@ class _Steps(NamedTuple):
         return _PENDING
 
     def finish(self, row: dict) -> str:
+        """Put a draft in place. A task that was lost after doing so has left none, and the file is compared."""
         draft = draft_of(row["path"], self.staging)
-        if self.target.size_of(draft) != row["size_bytes"]:
+        if self.target.size_of(draft) == row["size_bytes"]:
+            self.target.place(draft, row["path"])
+        elif not self._has_arrived(row, trust_sizes=False):
             raise OSError("The store did not join the parts")
-        self.target.place(draft, row["path"])
         self.target.take_checksums(self.source, row["path"], self.staging)
         return COPIED
 
+    def _has_arrived(self, row: dict, trust_sizes: bool) -> bool:
+        if self.target.size_of(row["path"]) != row["size_bytes"]:
+            return False
+        return trust_sizes or self.target.holds(row["path"], row["offset"], self._chunks(row))
+
     def _chunks(self, row: dict) -> Iterator[bytes]:
         return self.source.chunks(Span(**span) for span in row["spans"])
 
@@ -244,7 +264,16 @@ def _attempt(rows: list[dict], step: Callable[[dict], str]) -> Iterator[tuple]:
     for row in rows:
         status, error = row.get("status", _PENDING), row.get("error")
         try:
-            status = step(row) if status == _PENDING else status
+            status = _with_retries(step, row) if status == _PENDING else status
         except OSError as failure:
             status, error = FAILED, str(failure)
         yield row["path"], row["size_bytes"], row.get("offset"), row.get("length"), row.get("spans"), status, error
+
+
+def _with_retries(step: Callable[[dict], str], row: dict) -> str:
+    for seconds in _SECONDS_BEFORE_RETRIES:
+        try:
+            return step(row)
+        except OSError:
+            time.sleep(seconds)
+    return step(row)

@@ -124,6 +124,42 @@ def test_a_task_may_write_its_range_twice(tmp_path, kind):
     assert store.read_bytes(stores.draft_of("file", "_staging", 0 if store.joins_parts else "whole")) == b"abc"
 
 
+@pytest.mark.parametrize("mishap", ["lost task", "passing error"])
+def test_every_step_may_be_taken_again(spark, source, tmp_path, monkeypatch, kind_of_store, mishap):
+    def attempt(rows, step):
+        from paysift.sources.transfer import _attempt
+
+        tried = []
+
+        def after_a_mishap(row):
+            if mishap == "lost task":
+                step(row)
+            elif row not in tried:
+                tried.append(row)
+                raise OSError("made-up slowdown of the store")
+            return step(row)
+
+        return _attempt(rows, after_a_mishap)
+
+    monkeypatch.setattr(transfer, "_attempt", attempt)
+    copy = write_tree(tmp_path / "copy", {"large.bin": bytes(len(LARGE))})
+    assert statuses(copy_files(spark, source, copy, range_bytes=16_000)).keys() == FILES.keys()
+    assert contents(copy) == FILES
+
+
+def test_an_old_copy_does_not_pass_for_parts_that_were_not_joined(spark, source, tmp_path, monkeypatch):
+    monkeypatch.setattr(transfer, "open_store", lambda spark, folder: stores.Store(fs.LocalFileSystem(), str(folder)))
+    monkeypatch.setattr(stores.Storage, "concatenate", lambda storage, parts, target: None)
+    copy = write_tree(tmp_path / "copy", {"large.bin": LARGE[:-1] + b"?"})
+    with pytest.raises(TransferError, match="1 of the files .* large.bin"):
+        copy_files(spark, source, copy, range_bytes=30_000)
+
+
+def test_files_that_are_not_asked_for_start_no_tasks(spark, source, tmp_path):
+    tasks = tasks_per_job(spark, lambda: copy_files(spark, source, tmp_path / "copy", ["plain.txt"], range_bytes=100))
+    assert max(tasks) <= spark.sparkContext.defaultParallelism
+
+
 def test_checksums_of_a_replaced_file_do_not_outlive_it(spark, tmp_path):
     spark.range(1, numPartitions=1).selectExpr("'old'").write.text(str(tmp_path / "copy"))
     (part,) = (tmp_path / "copy").glob("part-*")
