@@ -1,7 +1,8 @@
 """Publishing the output of runs or of a backfill to a second store, in a way that can be stopped and repeated.
 
 All objects are copied together, whatever datasets they belong to. Those that say that a folder is finished
-follow, the deepest first, and only where everything in their folder has arrived.
+follow, the deepest first, and only where everything in their folder has arrived. So a published marker vouches
+for the copies beside it that are older than itself, and a routine publication reads only what is new.
 """
 
 import logging
@@ -13,10 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.operators.lookups import measured_checkpoint
+from paysift.sources.listing import list_objects
 from paysift.sources.runs import RUN_REPORT
 from paysift.sources.storage import SUCCESS_MARKER
 from paysift.sources.stores import Store, in_tasks
-from paysift.sources.transfer import RANGE_BYTES, Outcomes, Transfer
+from paysift.sources.transfer import RANGE_BYTES, UNCHANGED, Outcomes, Transfer
 
 log = logging.getLogger(__name__)
 
@@ -24,26 +26,36 @@ WITHHELD = "withheld"
 
 
 def publish(
-    spark: SparkSession, source: str, destination: str, *, range_bytes: int = RANGE_BYTES, trust_sizes: bool = False
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    *,
+    range_bytes: int = RANGE_BYTES,
+    trust_sizes: bool = False,
+    recheck: bool = False,
 ) -> DataFrame:
     """Make ``destination`` hold every object below ``source``, and return each object's outcome.
 
     Reports, records and markers come too, so a published run counts as finished and can be audited alone.
-    The source and other runs at the destination are left as they are. Objects that have arrived before are
-    compared and stay untouched; a routine publication of a long history can ``trust_sizes`` instead.
+    The source and other runs at the destination are left as they are.
+
+    Objects that have arrived before stay untouched. In a finished dataset they are compared again only if a
+    size or time shows that the original or the copy has been written since; ``recheck`` compares them all,
+    and so finds decay too. With ``trust_sizes`` any copy of the right size is taken as it is.
+
     If an object fails, :class:`~paysift.sources.transfer.TransferError` is raised after all others, and the
     datasets and runs that hold it do not count as finished.
     """
-    return Publication(spark, source, destination, range_bytes, trust_sizes).run()
+    return Publication(spark, source, destination, range_bytes, trust_sizes).run(recheck)
 
 
 class Publication(Transfer):
     """The steps of :func:`publish`."""
 
-    def run(self) -> DataFrame:
-        is_marker = F.substring_index("path", "/", -1).isin(SUCCESS_MARKER, RUN_REPORT)
-        markers = self.listing.files.where(is_marker).withColumn("depth", F.size(_folders_around()))
-        outcomes = self.copy(self.listing.files.where(~is_marker))
+    def run(self, recheck: bool = False) -> DataFrame:
+        markers = self.listing.files.where(_is_marker()).withColumn("depth", F.size(_folders_around()))
+        others = self.listing.files.where(~_is_marker())
+        outcomes = self.copy(others) if recheck or self.is_new_destination else self._copy_unless_vouched_for(others)
         for depth in sorted(markers.agg(F.collect_set("depth")).first()[0], reverse=True):
             outcomes = outcomes.together_with(self.commit(markers.where(F.col("depth") == depth), outcomes))
         log.info("Published %d objects to %s; %d failed", self.listing.n_files, self.destination, outcomes.n_failed)
@@ -52,19 +64,39 @@ class Publication(Transfer):
     def commit(self, markers: DataFrame, so_far: Outcomes) -> Outcomes:
         """Copy the markers of the folders in which nothing has failed, and take back those of the others."""
         if not so_far.n_failed:
-            return self.copy(self._cleared(markers))
+            return self._copy_markers(markers)
         failures = so_far.files.where(F.col("error").isNotNull())
         spoiled = failures.select(F.explode(_folders_around()).alias("folder")).distinct()
         markers = markers.withColumn("folder", F.element_at(_folders_around(), -1))
         withdraw, schema = partial(_withdraw, target=self.target), so_far.files.schema.toDDL()
         withheld = in_tasks(self.listing.spread(markers.join(spoiled, "folder", "left_semi")), withdraw, schema)
         withheld, measured = measured_checkpoint(withheld, n=F.count("*"))
-        arrived = self.copy(self._cleared(markers.join(spoiled, "folder", "left_anti")))
+        arrived = self._copy_markers(markers.join(spoiled, "folder", "left_anti"))
         return arrived.together_with(Outcomes(withheld, measured["n"]))
 
-    def _cleared(self, markers: DataFrame) -> DataFrame:
+    def _copy_unless_vouched_for(self, files: DataFrame) -> Outcomes:
+        """Decides from the two listings alone. Equal times prove no order, so such objects are compared."""
+        there = list_objects(self.spark, self.destination).files
+        there = there.withColumn("folder", F.element_at(_folders_around(), -1))
+        finished = there.where(_is_marker()).groupBy("folder").agg(F.min("modified_at").alias("finished_at"))
+        copies = there.withColumnRenamed("modified_at", "copied_at").join(finished, "folder")
+        in_order = (F.col("modified_at") < F.col("copied_at")) & (F.col("copied_at") < F.col("finished_at"))
+        is_settled = F.coalesce(in_order, F.lit(False))
+        paired, measured = measured_checkpoint(
+            files.join(copies, ["path", "size_bytes"], "left"),
+            open_bytes=F.sum(F.when(~is_settled, F.col("size_bytes"))),
+        )
+        status, no_error = F.lit(UNCHANGED).alias("status"), F.lit(None).cast("string").alias("error")
+        settled = Outcomes(paired.where(is_settled).select("path", "size_bytes", status, no_error), n_failed=0)
+        return self.copy(paired.where(~is_settled), measured["open_bytes"] or 0).together_with(settled)
+
+    def _copy_markers(self, markers: DataFrame) -> Outcomes:
         clear = partial(_clear_leftovers, source=self.source, target=self.target)
-        return in_tasks(self.listing.spread(markers), clear, "path string, size_bytes bigint")
+        return self.copy(in_tasks(self.listing.spread(markers), clear, "path string, size_bytes bigint"), total_bytes=0)
+
+
+def _is_marker() -> Column:
+    return F.substring_index("path", "/", -1).isin(SUCCESS_MARKER, RUN_REPORT)
 
 
 def _folders_around() -> Column:

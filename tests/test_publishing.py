@@ -1,5 +1,6 @@
 """Publishing whole runs, and taking stock of the copy alone. The damaged bytes are made up."""
 
+import os
 from datetime import datetime, timedelta
 from shutil import copytree, ignore_patterns
 
@@ -83,6 +84,27 @@ def test_a_retry_copies_only_what_is_missing_or_damaged(spark, runs, tmp_path):
     assert contents(published) == contents(runs)
 
 
+def test_finished_datasets_are_read_again_only_where_something_was_written(spark, tmp_path):
+    names = ["decayed", "overwritten", "corrected", "cut", "intact"]
+    files = {f"done/{name}": b"good" for name in names} | {"done/_SUCCESS": b"", "unmarked/decayed": b"good"}
+    source, published = write_tree(tmp_path / "source", files), tmp_path / "published"
+    publish(spark, source, published)
+
+    for path, content in {"done/decayed": b"g00d", "unmarked/decayed": b"g00d", "done/cut": b"go"}.items():
+        before = (published / path).stat()
+        write_tree(published, {path: content})
+        os.utime(published / path, ns=(before.st_atime_ns, before.st_mtime_ns))
+    write_tree(published, {"done/overwritten": b"evil"})
+    write_tree(source, {"done/corrected": b"best", "new/part": b"new"})
+
+    outcomes = publish(spark, source, published)
+    noticed = ["done/corrected", "done/cut", "done/overwritten", "new/part", "unmarked/decayed"]
+    assert with_status(outcomes, "copied") == noticed
+    assert with_status(outcomes, "unchanged") == ["done/_SUCCESS", "done/decayed", "done/intact"]
+    assert with_status(publish(spark, source, published, recheck=True), "copied") == ["done/decayed"]
+    assert contents(published) == contents(source)
+
+
 def test_a_snapshot_that_was_written_anew_is_not_doubled(spark, runs, tmp_path):
     output, published = copytree(runs, tmp_path / "out"), copytree(runs, tmp_path / "published")
     clean_files(spark, runs.parent / "raw", None, output, SECOND, trim=None)
