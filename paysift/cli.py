@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.jobs import deliveries, exports, run_history
-from paysift.jobs.backfill import backfill
+from paysift.jobs.backfill import BYTES_PER_COMMIT, backfill
 from paysift.jobs.cleaning_run import BYTES_PER_GROUP, GROUPS_AT_ONCE, CleaningRun, clean_files
 from paysift.jobs.copy_audit import audit_copy
 from paysift.jobs.inspection import profile_folder
@@ -79,7 +79,7 @@ def _by_status(outcomes: DataFrame) -> DataFrame:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy what a second store still lacks of the runs or of a backfill, with the markers and reports last."""
-    return _by_status(publish(spark, args.source, args.destination, **_transfer_options(args)))
+    return _by_status(publish(spark, args.source, args.destination, recheck=args.recheck, **_transfer_options(args)))
 
 
 def _pseudonymise(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,7 +110,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stage a raw folder, clean each file into its own dataset, and publish the datasets."""
-    return backfill(spark, args.source, args.working, args.published, _trim(args), args.resume)
+    return backfill(spark, args.source, args.working, args.published, _trim(args), args.resume, args.batch_bytes)
 
 
 def _delivered(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -225,10 +225,9 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("--group-bytes", type=int, default=BYTES_PER_GROUP, help="the most input cleaned in one job")
     clean.add_argument("--groups-at-once", type=int, default=GROUPS_AT_ONCE, help="such jobs that run side by side")
     command(_audit, runs=runs).add_argument("--run-time", type=datetime.fromisoformat, required=True)
-    for transfer in (
-        command(_publish, source="output folder of runs or of a backfill", destination="folder to publish to"),
-        command(_copy, source="any folder", destination="folder to copy to"),
-    ):
+    publishing = command(_publish, source="output folder of runs or of a backfill", destination="folder to publish to")
+    publishing.add_argument("--recheck", action="store_true", help="compare the finished datasets' bytes again too")
+    for transfer in (publishing, command(_copy, source="any folder", destination="folder to copy to")):
         transfer.add_argument("--range-bytes", type=int, default=RANGE_BYTES, help="the most of a file for one task")
         transfer.add_argument("--trust-sizes", action="store_true", help="do not reread copies of the right size")
     command(_verify, source="the original folder", destination="its copy")
@@ -240,9 +239,11 @@ def _parser() -> argparse.ArgumentParser:
     command(_changes, runs=runs)
     refresh = command(_refresh, trims=True, input=raw, table="the clean table", progress="folder for saved progress")
     refresh.add_argument("--batch-bytes", type=int, default=BYTES_PER_BATCH, help="the most input that a stop costs")
-    command(
+    backfilling = command(
         _backfill, trims=True, source=raw, working="folder to stage and clean in", published="folder to publish to"
-    ).add_argument("--resume", action="store_true", help="go on after a stop, and keep the finished datasets")
+    )
+    backfilling.add_argument("--resume", action="store_true", help="go on after a stop, and keep the finished datasets")
+    backfilling.add_argument("--batch-bytes", type=int, default=BYTES_PER_COMMIT, help="the most that a stop costs")
     for loading in (
         command(_replace, input=raw, table="the clean table"),
         command(_merge, input=raw, folder="folder for the table and the records without an id"),

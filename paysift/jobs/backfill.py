@@ -1,5 +1,6 @@
 """The one-off backfill of a whole raw folder."""
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,14 @@ from paysift.sources.datasets import (
     write_datasets,
 )
 from paysift.sources.runs import file_stem
-from paysift.sources.storage import join_path
-from paysift.sources.text import file_sizes, read_transactions
+from paysift.sources.storage import Storage, join_path
+from paysift.sources.text import file_batches, file_sizes, read_transactions
 from paysift.sources.transfer import copy_files
 
+log = logging.getLogger(__name__)
+
+BYTES_PER_COMMIT = 1024**4
+
 
 def clean_into_datasets(
     raw: DataFrame, folder: str, trim: Trim | None = Trim(), datasets: Collection[str] | None = None
@@ -38,16 +43,22 @@ def backfill(
     published_folder: str,
     trim: Trim | None = Trim(),
     resume: bool = False,
+    bytes_per_batch: int = BYTES_PER_COMMIT,
 ) -> DataFrame:
     """Stage the raw files, clean and trim each into its own dataset, publish those, and summarise them.
 
     The files go to ``<working_folder>/raw`` and the datasets to ``<working_folder>/cleaned``. If a dataset
     exists there or in ``published_folder``, the job raises ``FileExistsError`` before it does any work.
     With ``resume`` it goes on after a stop instead, and leaves the finished datasets as they are.
-    Compressed files are staged as they are and decompressed while they are read.
+    Files are cleaned in batches that are each finished before the next, so a stop costs at most ``bytes_per_batch``.
+
+    Compressed files are staged as they are and decompressed while they are read. Two files that differ only in
+    their extension raise ``ValueError``.
     """
     raw_folder, cleaned_folder = join_path(working_folder, "raw"), join_path(working_folder, "cleaned")
     datasets = {name: file_stem(name) + SUFFIX for name in file_sizes(spark, source_folder)}
+    if len(set(datasets.values())) < len(datasets):
+        raise ValueError("Two file names differ only in their extension, and would share a dataset")
     if not resume:
         for folder in (cleaned_folder, published_folder):
             refuse_existing(spark, folder, datasets.values())
@@ -55,8 +66,12 @@ def backfill(
     cleaned = set(complete_datasets(spark, cleaned_folder, datasets.values()))
     pending = {name: dataset for name, dataset in datasets.items() if dataset not in cleaned}
     copy_files(spark, source_folder, raw_folder, pending)
-    staged = [join_path(raw_folder, name) for name in file_sizes(spark, raw_folder) if name in pending]
-    cleaned.update(clean_into_datasets(read_transactions(spark, staged), cleaned_folder, trim, pending.values()))
+    staged = {name: size for name, size in file_sizes(spark, raw_folder).items() if name in pending}
+    Storage(spark).make_folder(cleaned_folder)
+    for names in file_batches(staged, bytes_per_batch):
+        raw = read_transactions(spark, [join_path(raw_folder, name) for name in names])
+        cleaned.update(clean_into_datasets(raw, cleaned_folder, trim, [pending[name] for name in names]))
+        log.info("Cleaned %s to %s; %d datasets are finished", names[0], names[-1], len(cleaned))
     publish(spark, cleaned_folder, published_folder)
     return (
         read_datasets(spark, published_folder, sorted(cleaned))

@@ -27,7 +27,7 @@ from paysift.schema import CLEAN_COLUMNS, SOURCE
 from paysift.sources.runs import ATTEMPTS_FOLDER, RUN_REPORT, STEM, RunSnapshot, file_stem
 from paysift.sources.storage import Storage, in_parallel, join_path
 from paysift.sources.tables import local_table
-from paysift.sources.text import file_sizes, read_transactions
+from paysift.sources.text import file_batches, file_sizes, read_transactions
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,6 @@ GROUPS_AT_ONCE = 16
 
 # A file with this share of a group's bytes has tasks enough to be a group by itself.
 _SHARE_OF_LARGE_FILE = 1 / 8
-_FILES_PER_GROUP = 10_000
 _READ_ERROR = re.compile(r"\[FAILED_READ_FILE\S*\] Encountered error while reading file \S*/(\S+)\.(?:\s|$)")
 _REPORT_SCHEMA = f"{SOURCE} string, status string, rows_in bigint, rows_out bigint, attempt int"
 
@@ -192,8 +191,7 @@ class CleaningRun:
         return reduce(DataFrame.unionByName, named)
 
     def _attempt_paths(self) -> list[str]:
-        entries = self._storage.entries(self._attempts) if self._storage.exists(self._attempts) else []
-        return [join_path(self._attempts, entry.name) for entry in entries]
+        return [join_path(self._attempts, name) for name in self._storage.names(self._attempts)]
 
 
 def _judged(raw: DataFrame, trim: Trim | None) -> tuple[DataFrame, Column]:
@@ -220,12 +218,4 @@ def _groups(names: Sequence[str], sizes: Mapping[str, int], limit: int) -> Itera
     """Large files alone and the largest first, so that none of them is left to run by itself at the end."""
     large = {name for name in names if sizes.get(name, 0) >= limit * _SHARE_OF_LARGE_FILE}
     yield from ([name] for name in sorted(large, key=lambda name: (-sizes.get(name, 0), name)))
-    group, group_bytes = [], 0
-    for name in (name for name in names if name not in large):
-        if group_bytes + sizes.get(name, 0) > limit or len(group) == _FILES_PER_GROUP:
-            yield group
-            group, group_bytes = [], 0
-        group.append(name)
-        group_bytes += sizes.get(name, 0)
-    if group:
-        yield group
+    yield from file_batches({name: sizes.get(name, 0) for name in names if name not in large}, limit)

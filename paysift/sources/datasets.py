@@ -27,8 +27,7 @@ def dataset_of(file_name: Column) -> Column:
 def refuse_existing(spark: SparkSession, folder: str, datasets: Iterable[str]) -> None:
     """Raise ``FileExistsError`` if ``folder`` already holds one of the datasets."""
     storage = Storage(spark)
-    existing = {entry.name for entry in storage.entries(folder)} if storage.exists(folder) else set()
-    if taken := sorted(existing.union(storage.partitions(folder, DATASET)).intersection(datasets)):
+    if taken := sorted({*storage.names(folder), *storage.partitions(folder, DATASET)}.intersection(datasets)):
         raise FileExistsError(f"Refusing to overwrite {', '.join(taken)} in {folder}")
 
 

@@ -7,6 +7,7 @@ else commits it, so its records are written where they stay.
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timezone
+from itertools import compress
 from os.path import splitext
 from threading import Lock
 from typing import Any
@@ -110,7 +111,8 @@ class RunSnapshot:
     def markers(self) -> list[Any]:
         """The markers of the files that are finished."""
         paths = [join_path(self.folder, own, SUCCESS_MARKER) for own in self._stored().values()]
-        return in_parallel(self.spark, self._storage.read_document, filter(self._storage.exists, paths))
+        present = compress(paths, in_parallel(self.spark, self._storage.exists, paths))
+        return in_parallel(self.spark, self._storage.read_document, present)
 
     def read(self, stems: Iterable[str] | None = None) -> DataFrame:
         """The records of all files, or of those with given stems, each with its stem as ``source``."""

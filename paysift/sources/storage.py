@@ -25,6 +25,7 @@ NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 PENDING_FOLDER = "_temporary"
 
 _THREADS = 8
+_HIDDEN = (".", "_")
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -108,7 +109,17 @@ class Storage:
         if not system.exists(location):
             raise FileNotFoundError(f"No such folder: {folder}")
         found = (Entry(s.getPath().getName(), s.getLen(), s.isDirectory()) for s in system.listStatus(location))
-        return sorted(entry for entry in found if not entry.name.startswith((".", "_")))
+        return sorted(entry for entry in found if not entry.name.startswith(_HIDDEN))
+
+    def names(self, folder: str) -> list[str]:
+        """The names of :meth:`entries`, fetched from the JVM all at once; none if there is no such folder."""
+        system, location = self._open(folder)
+        if not system.exists(location):
+            return []
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        found = (path.rpartition("/")[2] for path in joined.split("\0") if path)
+        return sorted(name for name in found if not name.startswith(_HIDDEN))
 
     def concatenate(self, parts: Sequence[str], target: str) -> None:
         """Have the store make a new file of others in the same folder, whose blocks it takes over."""
@@ -154,10 +165,8 @@ class Storage:
 
     def partitions(self, folder: str, column: str = "") -> dict[str, str]:
         """The ``column=value`` folders that a partitioned write left in ``folder``, by value."""
-        if not self.exists(folder):
-            return {}
         prefix = column and f"{column}="
-        names = [entry.name for entry in self.entries(folder) if entry.is_folder and entry.name.startswith(prefix)]
+        names = [name for name in self.names(folder) if "=" in name and name.startswith(prefix)]
         return {unquote(name.partition("=")[2]): name for name in names}
 
     def create_document(self, path: str, content: Any) -> None:

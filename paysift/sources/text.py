@@ -1,7 +1,7 @@
 """Raw text files: finding them, and reading their lines together with the name of their file."""
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from paysift.schema import LINE, RAW_SUFFIX, SOURCE
 from paysift.sources.storage import Storage, join_path, literal_path
 from paysift.sources.tables import ANY_FILE_AGE, SCHEMAS, local_table
 
+_FILES_PER_BATCH = 10_000
+
 
 def stem_of(name: Column) -> Column:
     """A file name without its extension."""
@@ -23,6 +25,19 @@ def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return {entry.name: entry.size_bytes for entry in Storage(spark).entries(folder) if not entry.is_folder}
 
 
+def file_batches(sizes: Mapping[str, int], most_bytes: int) -> Iterator[list[str]]:
+    """The names in their order, in batches of a bounded size. A file beyond that size is a batch by itself."""
+    batch, batch_bytes = [], 0
+    for name, size in sizes.items():
+        if batch and (batch_bytes + size > most_bytes or len(batch) == _FILES_PER_BATCH):
+            yield batch
+            batch, batch_bytes = [], 0
+        batch.append(name)
+        batch_bytes += size
+    if batch:
+        yield batch
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`file_sizes` as a table. No file is opened."""
     return local_table(spark, file_sizes(spark, folder).items(), f"{SOURCE} string, size_bytes bigint")

@@ -251,6 +251,27 @@ def test_a_stopped_backfill_is_resumed_without_touching_finished_datasets(spark,
     assert before and fingerprint(finished) == before
 
 
+def test_a_backfill_that_fails_in_a_later_batch_keeps_the_earlier_ones(spark, tmp_path):
+    record = line(amount=7).encode()
+    source = write_tree(tmp_path / "raw", {"a.txt": record, "b.txt": record, "c.gz": b"made-up bytes, not gzip"})
+    run = partial(backfill, spark, source, tmp_path / "work", tmp_path / "to", None, bytes_per_batch=2 * len(record))
+    with pytest.raises(Exception, match="c.gz"):
+        run()
+    finished = fingerprint(tmp_path / "work" / "cleaned")
+    assert sum(path.endswith("/_SUCCESS") for path in finished) == 2
+
+    write_tree(source, {"c.gz": gzip.compress(record)})
+    assert_same_rows(run(resume=True).select("dataset", "n_rows"), [(f"{stem}.parquet", 1) for stem in "abc"])
+    assert fingerprint(tmp_path / "work" / "cleaned").items() > finished.items()
+
+
+def test_a_backfill_of_no_files_is_empty_and_one_of_namesakes_is_refused(spark, tmp_path):
+    source = write_tree(tmp_path / "raw", {"_notes": b""})
+    assert backfill(spark, source, tmp_path / "work", tmp_path / "to").isEmpty()
+    with pytest.raises(ValueError, match="share a dataset"):
+        backfill(spark, write_tree(source, {"a.txt": b"", "a.gz": b""}), tmp_path / "work", tmp_path / "to")
+
+
 def test_the_inventory_and_the_audits_read_the_folder_of_real_runs(spark, raw_folder, tmp_path):
     output, later = tmp_path / "out", RUN_TIME + timedelta(hours=5)
     clean_files(spark, raw_folder, [*LISTED, "unlisted.txt"], output, RUN_TIME)
