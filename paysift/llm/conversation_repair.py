@@ -6,7 +6,8 @@ A turn has the first of these faults that applies: it is ``blank`` if it holds o
 costs, and finds the cheapest; of equally cheap ones, those whose initials come first in the alphabet.
 
 Python sees one small symbol per turn and no text. A conversation too long for one row is cut into blocks
-that meet only as transfer matrices, so it is spread over many tasks and still gets its best repair.
+that meet only as transfer matrices, a bounded number at a time: their products go up a tree, and the states
+between them come down again. So it is spread over many tasks and still gets its best repair.
 """
 
 import hashlib
@@ -29,7 +30,12 @@ FAULTS = ("blank", "duplicate", "truncated")
 
 _WHITE_SPACE = " \t\n\v\f\r"
 _BLOCK = ["conversation", "block"]
+_SIBLINGS = ["conversation", "parent"]
+_STATES = ["first_state", "last_state"]
+_BLOCK_SCHEMA = "conversation struct<conv_id: bigint>, block int"
+_MATRIX_TYPE = "struct<cost: array<bigint>, rank: array<tinyint>>"
 _MATRIX_SIDE = 4
+_LEAST_FAN_IN = 8
 
 
 def repair_conversations(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
@@ -127,11 +133,23 @@ def _in_blocks(rows: DataFrame, block_turns: int) -> DataFrame:
             "is_last": place == F.col("total_n"),
         }
     )
-    blocks = checkpoint(_gathered(marked))
-    matrices = F.arrow_udf(_matrices, "struct<cost: array<bigint>, rank: array<tinyint>>")
-    states = blocks.select(*_BLOCK, matrices("symbols").alias("matrix")).groupBy("conversation")
-    schema = "conversation struct<conv_id: bigint>, block int, first_state int, last_state int"
-    return blocks.join(lookup(states.applyInArrow(_chain, schema)), _BLOCK).withColumn("is_whole", F.lit(False))
+    blocks, measured = measured_checkpoint(_gathered(marked), last_block=F.max("block"))
+    matrices = blocks.select(*_BLOCK, F.arrow_udf(_matrices, _MATRIX_TYPE)("symbols").alias("matrix"))
+    states = _states(matrices, measured["last_block"], max(block_turns, _LEAST_FAN_IN))
+    return blocks.join(lookup(states), _BLOCK).withColumn("is_whole", F.lit(False))
+
+
+def _states(matrices: DataFrame, last_block: int, fan_in: int) -> DataFrame:
+    """The states in which each block begins and ends. Every ``fan_in`` blocks are one block of the level above."""
+    children = matrices.withColumn("parent", F.call_function("div", F.col("block"), F.lit(fan_in)).cast("int"))
+    if last_block < fan_in:
+        children = children.withColumns(dict.fromkeys(_STATES, F.lit(START)))
+    else:
+        children = checkpoint(children)
+        parents = children.groupBy(*_SIBLINGS).applyInArrow(_product, f"{_BLOCK_SCHEMA}, matrix {_MATRIX_TYPE}")
+        outer = _states(parents, last_block // fan_in, fan_in).withColumnRenamed("block", "parent")
+        children = children.join(lookup(outer), _SIBLINGS)
+    return children.groupBy(*_SIBLINGS).applyInArrow(_inner_states, f"{_BLOCK_SCHEMA}, first_state int, last_state int")
 
 
 def _gathered(rows: DataFrame) -> DataFrame:
@@ -219,16 +237,29 @@ def _initial(turn: Column) -> Column:
 
 
 def _matrices(symbols: pa.Array) -> pa.Array:
-    transfers = turn_edits.solve(symbols).transfers()
+    return _packed(turn_edits.solve(symbols).transfers())
+
+
+def _packed(transfers: turn_edits.Transfers) -> pa.Array:
     entries = (pa.array(list(part.reshape(len(part), -1))) for part in transfers)
     return pa.StructArray.from_arrays(list(entries), transfers._fields)
 
 
-def _chain(blocks: pa.Table) -> pa.Table:
-    blocks = blocks.sort_by("block")
+def _chained(blocks: pa.Table) -> turn_edits.Solution:
     parts = blocks["matrix"].combine_chunks().flatten()
     matrices = (part.flatten().to_numpy().reshape(-1, _MATRIX_SIDE, _MATRIX_SIDE) for part in parts)
-    first, last = turn_edits.states_between(turn_edits.Transfers(*matrices))
+    return turn_edits.chain(turn_edits.Transfers(*matrices))
+
+
+def _product(siblings: pa.Table) -> pa.Table:
+    matrix = _packed(_chained(siblings.sort_by("block")).transfers())
+    return siblings.select(_SIBLINGS).slice(0, 1).rename_columns(_BLOCK).append_column("matrix", matrix)
+
+
+def _inner_states(siblings: pa.Table) -> pa.Table:
+    """Each block's own states, from those of their parent, which they all carry."""
+    blocks = siblings.sort_by("block")
+    first, last = _chained(blocks).unroll(*(blocks[state].to_numpy()[:1] for state in _STATES))
     return blocks.select(_BLOCK).append_column("first_state", [first]).append_column("last_state", [last])
 
 

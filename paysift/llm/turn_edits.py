@@ -102,11 +102,10 @@ def cheapest_steps(sequences: pa.ListArray, first: pa.Array, last: pa.Array) ->
     return pa.ListArray.from_arrays(per_turn.offsets.take(offsets_of(sizes)), steps)
 
 
-def states_between(blocks: Transfers) -> tuple[np.ndarray, np.ndarray]:
-    """The states in which the consecutive blocks of one conversation begin and end on its best way."""
-    n_blocks, at_start = len(blocks.cost), np.array([START], np.int32)
-    solution = Solution(blocks, np.empty((0, 2), int), np.arange(n_blocks), np.array([n_blocks]))
-    return solution.unroll(at_start, at_start)
+def chain(blocks: Transfers) -> Solution:
+    """Consecutive blocks of one conversation as the leaves of a single symbol."""
+    n_blocks = len(blocks.cost)
+    return Solution(blocks, np.empty((0, 2), int), np.arange(n_blocks), np.array([n_blocks]))
 
 
 def _single_turns() -> tuple[Transfers, pa.ListArray]:

@@ -91,6 +91,13 @@ def test_odd_rows_get_the_same_repair_in_blocks_as_whole(spark, block_turns, man
     assert_same_rows(repair_report(repair_conversations(turns, block_turns), expected), plain_reports(rows, [999]))
 
 
+def test_blocks_that_meet_over_several_levels_get_the_best_repair(spark):
+    random = Random(1)
+    rows = [row for count in (2, 8, 9, 63, 64, 65, 130) for row in random_turns(random, count, count)]
+    repairs = repair_conversations(local_table(spark, rows, SCHEMA), block_turns=1)
+    assert_same_rows(repair_report(repairs), plain_reports(rows))
+
+
 def test_the_repaired_turns_alternate(spark):
     said = [("system", "Be brief."), ("user", "Hi!"), ("user", "Hi!"), ("user", "Hello."), ("user", "And then")]
     turns = local_table(spark, [(7, no, *turn) for no, turn in enumerate(said)], SCHEMA)
