@@ -53,6 +53,8 @@ class _Layout:
     def site(self) -> str:
         top = self.some(header=0.5, menu=0.8, notice=0.3, advert=0.5)
         article = self.article() if self.style == "plain" or self.chance(0.97) else ""
+        if article.startswith("<article") and self.chance(0.35):
+            article += self.teasers() if self.chance(0.6) or "<h1" not in article else self.unnamed_box()
         middle = self.some(sidebar=0.2) + article + self.some(advert=0.2, comments=0.4, form=0.2, sidebar=0.4)
         for _ in range(self.random.choice([0, 0, 1, 2])):
             tag = "main" if self.style == "semantic" and self.chance(0.5) else "div"
@@ -120,6 +122,17 @@ class _Layout:
             inner += self.links(2) if self.chance(0.2) else ""
         return self.box(part, inner, _SEMANTIC_TAGS.get(part, "div"))
 
+    def teasers(self) -> str:
+        """Other articles' linked headings, each with its first words."""
+        tag, count = self.random.choice(["article", "div"]), self.random.randint(1, 5)
+        cards = (f'<{tag}><h3><a href="#">{self.words(8)}</a></h3><p>{self.words(40)}</{tag}>' for _ in range(count))
+        return f"<section><h2>{self.words(3)}</h2>{''.join(cards)}</section>"
+
+    def unnamed_box(self) -> str:
+        """Prose that only its place beside the article tells from the article's own."""
+        heading = f"<h2>{self.words(3)}</h2>" if self.chance(0.5) else ""
+        return f"<div>{heading}{''.join(f'<p>{self.words(60)}' for _ in range(self.random.randint(1, 4)))}</div>"
+
     def comment(self) -> str:
         text = f"<p>{self.words(60)}</p>"
         text = self.box("content", text, "div") if self.chance(0.2) else text

@@ -5,6 +5,7 @@ A whole name counts, not any word within it: ``comment-list`` is a comment secti
 """
 
 import re
+from functools import lru_cache
 
 CONTENT, HINT = "content", "hint"
 
@@ -16,14 +17,14 @@ PART_WORDS = {
     "footer": "footer contentinfo copyright legal colophon",
     "sidebar": "sidebar side aside widget rail complementary related recommended share sharing social",
     "notice": "cookie cookies consent gdpr notice alert popup modal dialog overlay paywall",
-    "advert": "ad ads advert advertisement adsbygoogle adslot sponsor sponsored promo",
+    "advert": "ad ads advert adverts advertisement advertising adsbygoogle adslot sponsor sponsored promo",
     "form": "form newsletter subscribe signup login search",
-    "comments": "comment comments commentlist reply replies discussion disqus",
+    "comments": "comment comments commentlist reply replies responses discussion disqus",
 }
 # Those of them that may just as well name what a text is about.
 EVERYDAY_WORDS = frozenset(
     "menu banner copyright legal side rail related recommended share sharing social cookie cookies consent notice "
-    "alert dialog sponsor form login search reply discussion".split()
+    "alert dialog sponsor form login search reply responses discussion advertising".split()
 )
 # Words that say what kind of box something is or where it lies.
 LAYOUT_WORDS = frozenset(
@@ -36,22 +37,31 @@ STATE_PREFIXES = frozenset("has with without no not is show hide category cat ta
 STATE_SUFFIXES = frozenset("open closed enabled disabled allowed free loaded".split())
 
 _PART_OF = {word: part for part, words in PART_WORDS.items() for word in words.split()}
+_KNOWN = LAYOUT_WORDS.union(_PART_OF)
+_LONGEST_WORD = max(map(len, _KNOWN))
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
-def parts_named(name: str, may_be_anchor: bool = False) -> set[str]:
+@lru_cache(maxsize=2**14)
+def parts_named(name: str, may_be_anchor: bool = False) -> frozenset[str]:
     """The parts that one name stands for, or :data:`HINT` if it merely holds a word of one.
 
     An id that ``may_be_anchor`` is often made from a heading's text, so it has to be unmistakable.
     """
-    words = [word.lower() for word in _WORD.findall(name)]
+    words = [word for written in _WORD.findall(name) for word in _taken_apart(written.lower())]
     if _PART_OF.keys().isdisjoint(words) or words[0] in STATE_PREFIXES or words[-1] in STATE_SUFFIXES:
-        return set()
+        return frozenset()
     telling = [word for word in words if _PART_OF.get(word, CONTENT) != CONTENT]
     if not telling:
-        return {CONTENT}
+        return frozenset([CONTENT])
     is_unmistakable = not EVERYDAY_WORDS.issuperset(telling)
-    known = [word in _PART_OF or word in LAYOUT_WORDS for word in words]
+    known = [word in _KNOWN for word in words]
     ends_the_name = all(known[words.index(telling[-1]) :])
     counts = is_unmistakable and all(known) if may_be_anchor else is_unmistakable or ends_the_name
-    return {_PART_OF[word] for word in telling} if counts else {HINT}
+    return frozenset(map(_PART_OF.get, telling) if counts else [HINT])
+
+
+def _taken_apart(word: str) -> tuple[str, ...]:
+    """Two known words that were run together, as in ``cookiebanner``, or else the word itself."""
+    cuts = () if word in _KNOWN else range(2, min(len(word), _LONGEST_WORD + 1))
+    return next(((word[:cut], word[cut:]) for cut in cuts if word[:cut] in _KNOWN and word[cut:] in _KNOWN), (word,))

@@ -33,9 +33,17 @@ TAG_GROUPS = {
     "notice": "dialog",
     "form": "form",
 }
-# Elements whose content a reader never sees as text, and elements without an end tag.
-SILENT_TAGS = frozenset("script style title noscript template svg iframe object button select textarea".split())
+# Elements whose content a reader never sees as text or that are controls, and elements without an end tag.
+SILENT_TAGS = frozenset(
+    "script style title noscript noframes template svg iframe object video audio canvas "
+    "button select textarea datalist label".split()
+)
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# The classes with which common style sheets keep text for screen readers only.
+UNSEEN_CLASSES = frozenset("sr-only screen-reader-text visually-hidden visuallyhidden".split())
+# Attributes whose values name an element, and attributes that only the slot of an advert has.
+NAMING_ATTRIBUTES = frozenset("class role itemprop itemtype data-component data-testid".split())
+ADVERT_ATTRIBUTES = frozenset("data-ad data-ad-client data-ad-slot data-ad-unit".split())
 
 _CUES = list(dict.fromkeys(["text", "inline", HINT, *TAG_GROUPS, *PART_WORDS]))
 _BIT = {cue: 1 << place for place, cue in enumerate(_CUES)}
@@ -43,6 +51,9 @@ _TAG_CUES = {tag: _BIT[cue] for cue, tags in TAG_GROUPS.items() for tag in tags.
 _ARTICLE = _BIT["article"] | _BIT["main"] | _BIT[CONTENT]
 _FURNITURE = sum(_BIT[part] for part in PART_WORDS if part != CONTENT)
 _HEADINGS = _BIT["title"] | _BIT["heading"]
+_TITLED_PROSE = _BIT["title"] | _BIT["paragraph"]
+# What only a subtree shows: an article with a title and paragraphs, and a heading that is a link, as a teaser's is.
+_STORY, _LINKED_HEADING = 1 << len(_CUES), 2 << len(_CUES)
 _ENDED_BY_NEXT = {tag: tags for tags in (("p",), ("li",), ("dt", "dd"), ("td", "th")) for tag in tags}
 # Eight digits are beyond Unicode already, and thousands of them would be refused as a number.
 _NUMERIC_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
@@ -61,7 +72,8 @@ class _Open(NamedTuple):
 class PageTree(HTMLParser):
     """Nodes in page order, so a parent comes before its children. Node 0 is the page.
 
-    As in a browser, paragraphs and items need no end tag, and stray or cut-off markup is ignored.
+    As in a browser, paragraphs and items need no end tag, and stray or cut-off markup is ignored. A link
+    without an end tag ends with the element around it.
     """
 
     def __init__(self, html: str):
@@ -70,7 +82,7 @@ class PageTree(HTMLParser):
         self._runs: list[tuple[int, int, str]] = []
         self._open, self._open_tags = [_Open("", 0, False, "")], Counter()
         self._run, self._run_links, self._block = [], 0, 0
-        self._in_link = self._in_code = False
+        self._link_depth, self._in_code = 0, False
         self.feed(_NUMERIC_REFERENCE.sub(r"&#\1", html))
         if not self.rawdata.startswith("<"):
             self.close()
@@ -100,7 +112,7 @@ class PageTree(HTMLParser):
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         named = {name: value or "" for name, value in attributes}
-        hidden = "hidden" in named or "style" in named and bool(_HIDDEN_STYLE.search(named["style"]))
+        hidden = bool(named) and _is_hidden(tag, named)
         if is_block := tag in _TAG_CUES:
             self._end_run()
             if self._open[-1].tag == "p":
@@ -109,7 +121,9 @@ class PageTree(HTMLParser):
                 self.handle_endtag(unended)
         if tag == "br":
             self._run.append(" ")
-        self._in_link |= tag == "a"
+        if tag == "a":
+            is_target_only = "href" not in named and ("name" in named or "id" in named)
+            self._link_depth = 0 if is_target_only else len(self._open)
         self._in_code |= tag == "code"
         if tag in VOID_TAGS:
             return
@@ -124,7 +138,8 @@ class PageTree(HTMLParser):
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        self._in_link &= tag != "a"
+        if tag == "a":
+            self._link_depth = 0
         self._in_code &= tag != "code"
         if self._open_tags[tag]:
             while self._close_last() != tag:
@@ -133,7 +148,7 @@ class PageTree(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_silent:
             self._run.append(data)
-            self._run_links += len(data) * self._in_link
+            self._run_links += len(data) * (self._link_depth > 0)
 
     def _cues_of(self, tag: str, attributes: dict[str, str]) -> int:
         """Nothing for an element that is no node. In code, a name such as ``comment`` only sets the colour."""
@@ -148,6 +163,8 @@ class PageTree(HTMLParser):
             self._end_run(ends_block=tag in _TAG_CUES)
         self._open.pop()
         self._open_tags[tag] -= 1
+        if len(self._open) < self._link_depth:
+            self._link_depth = 0
         return tag
 
     def _end_run(self, ends_block: bool = True) -> None:
@@ -187,12 +204,14 @@ def node_features(trees: list[PageTree]) -> np.ndarray:
     place[by_parent] = np.arange(len(own)) - (np.cumsum(children) - children)[parent[by_parent]]
     _, kind, alike = np.unique(parent << len(_CUES) | own, return_inverse=True, return_counts=True)
     title_below = below & _BIT["title"] > 0
+    beside_story = (below[page] & _STORY > 0) & ((above | below) & _STORY == 0)
     measures = [
         *(chars, chars / nodes, stops / (chars + 1), link_share, page_share, plain / (plain[parent] + 1)),
         *(depth, children, paragraphs, (chars_before - chars_before[page]) / (chars[page] + 1)),
         *(children[parent], place / children[parent], alike[kind] / children[parent], paragraphs[parent]),
         *(link_share[parent], page_share[parent], page_share[parent[parent]], (chars / nodes)[parent]),
         *(titles_before - titles_before[page], title_below, title_below[parent], title_below[parent[parent]]),
+        *(beside_story, above & _STORY > 0, below & _LINKED_HEADING > 0, below[parent] & _LINKED_HEADING > 0),
         *(cues & _FURNITURE > 0 for cues in (own, above, nearest, below)),
         *(cues & _ARTICLE > 0 for cues in (own, above, nearest, below, below[page])),
         *(cues & _BIT["article"] > 0 for cues in (above, below, below[page])),
@@ -206,10 +225,24 @@ def node_features(trees: list[PageTree]) -> np.ndarray:
     return np.array(measures, np.float32).T[np.where(fills_parent, parent, np.arange(len(own)))]
 
 
+def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
+    """Icons and permalinks are hidden from screen readers, but so is a whole page behind a dialog."""
+    return (
+        "hidden" in attributes
+        or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
+        or (tag != "h1" and not UNSEEN_CLASSES.isdisjoint(attributes.get("class", "").split()))
+        or (tag in ("a", "i") and attributes.get("aria-hidden") == "true")
+    )
+
+
 def _name_cues(tag: str, attributes: dict[str, str]) -> int:
-    """A custom element's tag is a name too. A heading's id is never more than an anchor."""
-    names = [name for key in ("class", "role", "itemprop") if key in attributes for name in attributes[key].split()]
+    """A custom element's tag is a name too. A heading's id is never more than an anchor, and a label is prose."""
+    names = [name for key in NAMING_ATTRIBUTES.intersection(attributes) for name in attributes[key].split()]
     parts = set().union(*map(parts_named, [*names, tag] if "-" in tag else names))
+    if not ADVERT_ATTRIBUTES.isdisjoint(attributes):
+        parts.add("advert")
+    if "aria-label" in attributes:
+        parts |= parts_named(attributes["aria-label"], may_be_anchor=True) - {CONTENT}
     if "id" in attributes and not _TAG_CUES.get(tag, 0) & _HEADINGS:
         parts |= parts_named(attributes["id"], may_be_anchor=tag in ("section", "p", "span", "a"))
     return sum(_BIT[part] for part in parts)
@@ -220,12 +253,19 @@ def _block_text(runs: Iterable[str]) -> str:
 
 
 def _totals(tree: PageTree) -> np.ndarray:
-    """Per node: sums and cues of its subtree, the cues on its path, the closest telling ones, and its depth."""
+    """Per node: sums and cues of its subtree, the cues on its path, the closest telling ones, and its depth.
+
+    An element around the title and most of the prose is a wrapper, and does not pass on a name of furniture.
+    """
     parents, n = tree.parents, len(tree.parents)
     chars, links, nodes, below = list(map(len, tree.texts)), list(tree.link_chars), [1] * n, list(tree.cues)
     stops = [text.count(".") + text.count(",") for text in tree.texts]
     for node in range(n - 1, 0, -1):
-        parent = parents[node]
+        parent, cues = parents[node], tree.cues[node]
+        if cues & _BIT["article"] and below[node] & _TITLED_PROSE == _TITLED_PROSE:
+            below[node] |= _STORY
+        if cues & _BIT["heading"] and links[node] >= chars[node] > 0:
+            below[node] |= _LINKED_HEADING
         chars[parent] += chars[node]
         links[parent] += links[node]
         stops[parent] += stops[node]
@@ -234,7 +274,9 @@ def _totals(tree: PageTree) -> np.ndarray:
     above, nearest, depth = [0] * n, [0] * n, [0] * n
     for node in range(1, n):
         parent, cues = parents[node], tree.cues[node]
-        above[node] = above[parent] | cues
+        if below[node] & _TITLED_PROSE == _TITLED_PROSE and 2 * (chars[node] - links[node]) > chars[0] - links[0]:
+            cues &= ~_FURNITURE | _BIT["header"]
+        above[node] = above[parent] | cues | (below[node] & _STORY if cues & _BIT["article"] else 0)
         nearest[node] = cues & (_ARTICLE | _FURNITURE) or nearest[parent]
         depth[node] = depth[parent] + 1
     return np.array([chars, links, stops, nodes, below, above, nearest, depth], np.int64)

@@ -36,6 +36,49 @@ MISLEADING = {
     "one paragraph": (f"<p>{FIRST}</p>", [FIRST]),
 }
 
+def _around(before: str, after: str = "") -> tuple[str, list[str]]:
+    return f"{before}<h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p>{after}", ["Flood", FIRST, SECOND]
+
+
+_MENU = f"<nav><ul>{LINKS}</ul></nav>"
+_TEASERS = f'<article class="teaser"><h3><a href="/t">Shops suffer</a></h3><p>{THIRD}</p></article>' * 2
+_CHINESE = ["洪水", "河水一夜之间上涨了两米，老桥在黎明时关闭。", "工程师预计星期五重新开放。"]
+
+QUIRKS = {
+    "video fallback": _article('<video src="v.mp4">Your browser does not support video.</video>'),
+    "audio fallback": _article('<audio src="a.mp3"><p>Your browser cannot play this, sorry.</p></audio>'),
+    "canvas fallback": _article("<canvas>Please upgrade your browser.</canvas>"),
+    "suggestions": _article('<input list="d"><datalist id="d"><option>Mill Lane<option>Quay</datalist>'),
+    "field without a form": _article('<div><label for="e">Your email address</label><input id="e"></div>'),
+    "closed dialog": _article("<dialog><p>Please turn off your ad blocker, or subscribe.</p></dialog>"),
+    "permalink": _article('<h2>Next<a class="headerlink" aria-hidden="true" href="#n">¶</a></h2>', ("Next",)),
+    "icon font": _article('<p><i class="icons" aria-hidden="true">event</i>On Friday.</p>', ("On Friday.",)),
+    "read aloud only": _article('<p>See it<span class="sr-only"> (opens a tab)</span>.</p>', ("See it.",)),
+    "labelled advert": _article('<div class="x1" aria-label="Advertisement"><p>Cheap flights, book today.</p></div>'),
+    "advert by its data": _article('<div data-ad-slot="7"><p>Cheap flights, book today.</p></div>'),
+    "component name": _article('<div class="x2" data-testid="newsletter-signup"><p>Our letter, daily.</p></div>'),
+    "run-together name": _article('<div class="cookiebanner"><p>We use cookies. Accept them?</p></div>'),
+    "advertising": _article('<div class="advertising"><p>Cheap flights, book today.</p></div>'),
+    "responses": _article(f'<section class="responses"><h3>Responses</h3><div><p>{REMARK}</p></div></section>'),
+    "typed comment": _article(f'<div itemscope itemtype="https://schema.org/Comment"><p>{REMARK}</p></div>'),
+    "commentary": _article(attributes='class="commentary"'),
+    "nested list": _article("<ul><li>Roads<ul><li>Mill Lane<li>Quay</ul></ul>", ("Roads", "Mill Lane", "Quay")),
+    "folded part": _article(f"<details><summary>More</summary><p>{THIRD}</p></details>", ("More", THIRD)),
+    "section header": _article(f"<section><header><h2>Trade</h2></header><p>{THIRD}</p></section>", ("Trade", THIRD)),
+    "named heading": _article(f'<h2 class="section-header">Trade</h2><p>{THIRD}</p>', ("Trade", THIRD)),
+    "unended anchor": _around(f'<div><ul>{LINKS}</ul></div><a name="top"><div>', "</div>"),
+    "unended link": _around('<div><ul><li><a href="/">Home<li><a href="/n">News</ul></div><div>', "</div>"),
+    "skip link": _around(f'<body><a class="skip-link" href="#m">Skip to content</a>{_MENU}<main id="m">', "</main>"),
+    "body named for its sidebar": _around(f'<body class="sidebar-left cookie-banner">{_MENU}<div>', "</div>"),
+    "wrapper named for both": _around(
+        f'{_MENU}<div class="content-sidebar-wrap"><div>', f"</div><aside><p>{REMARK}</p></aside></div>"
+    ),
+    "behind a paywall": _around(f'{_MENU}<article><div class="article-body paywall">', "</div></article>"),
+    "sponsored article": _article(attributes='class="post sponsored"'),
+    "teasers": _around(f"{_MENU}<main><article>", f"</article><section><h2>More</h2>{_TEASERS}</section></main>"),
+    "no spaces": ("{}<article><h1>{}</h1><p>{}<p>{}</article><footer>版权</footer>".format(_MENU, *_CHINESE), _CHINESE),
+}
+
 SITES = {
     "blog": (
         f"""<body class="single single-post has-sidebar"><div id="page" class="site"><header id="masthead">
@@ -89,6 +132,32 @@ SITES = {
         <div class="border-t py-8"><a href="/t">Terms</a> <a href="/p">Privacy</a></div></div>""",
         ["Our week", FIRST, "Next", SECOND],
     ),
+    "encyclopedia": (
+        f"""<body><a class="jump-link" href="#b">Jump to content</a><div id="panel"><nav><ul>{LINKS}</ul></nav></div>
+        <main id="content"><header class="titlebar"><h1>Old Bridge</h1></header><div id="bodyContent"><div>
+        <p>{FIRST}</p><div id="toc" class="toc"><h2>Contents</h2><ul>{LINKS}</ul></div><h2>History</h2><p>{SECOND}</p>
+        <h2>Trade</h2><p>{THIRD}</p></div></div></main><footer><ul><li>Last edited in May.</ul></footer>""",
+        ["Old Bridge", FIRST, "History", SECOND, "Trade", THIRD],
+    ),
+    "title above the article": (
+        f"""<body><header><ul>{LINKS}</ul></header><main><div class="hero"><h1>After the flood</h1></div>
+        <article class="prose"><p>{FIRST}</p><h2><a href="#next">What comes next</a></h2><p>{SECOND}</p></article>
+        <div id="disqus_thread"><p>{REMARK}</p></div></main><footer>Made up by us</footer>""",
+        ["After the flood", FIRST, "What comes next", SECOND],
+    ),
+    "live report": (
+        f"""<body><nav><ul>{LINKS}</ul></nav><main><h1>The flood, live</h1><article><h2>Dawn</h2><p>{FIRST}</p>
+        </article><article><h2>Noon</h2><p>{SECOND}</p></article><div class="adbox">Boots on sale</div><article>
+        <h2>Dusk</h2><p>{THIRD}</p></article></main><div class="sitefooter">Contact the desk</div>""",
+        ["The flood, live", "Dawn", FIRST, "Noon", SECOND, "Dusk", THIRD],
+    ),
+    "magazine": (
+        f"""<body><div class="topnav">{LINKS}</div><article><h1>Wet feet</h1><section><p>{FIRST}</p><figure>
+        <video controls>No video here.</video><figcaption>The quay.</figcaption></figure></section><section>
+        <h2><a href="/shops">The shops</a></h2><p>{THIRD}</p></section></article><div class="x9"><h2>The author</h2>
+        <p>{REMARK}</p></div><div role="dialog" aria-label="Privacy"><p>We value your privacy.</p></div>""",
+        ["Wet feet", FIRST, "The quay.", "The shops", THIRD],
+    ),
     "recipe": (
         f"""<body><nav class="navbar"><ul>{LINKS}</ul></nav><main><h1>Oat cookies</h1><p>{THIRD}</p>
         <div class="cookie-ingredients"><h2>You need</h2><ul><li>200 g oats<li>100 g butter</ul></div>

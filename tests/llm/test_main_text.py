@@ -17,7 +17,7 @@ from paysift.llm.page_tree import PageTree
 from paysift.llm.tables import read_corpus_table
 from paysift.sources.tables import local_table
 from tests.comparing import assert_same_rows
-from tests.llm.pages import FIRST, LINKS, MISLEADING, SECOND, SITES
+from tests.llm.pages import FIRST, LINKS, MISLEADING, QUIRKS, SECOND, SITES
 
 PAGES = {
     f"""<!DOCTYPE html><html><head><title>News</title><style>p {{margin: 0}}</style><script>var t = "</p>";</script>
@@ -60,6 +60,12 @@ def test_pages_with_misleading_names_and_furniture_within_the_text(spark, model)
     assert dict(zip(MISLEADING, found)) == {name: "\n".join(blocks) for name, (_, blocks) in MISLEADING.items()}
 
 
+def test_unseen_content_unended_links_and_names_in_other_attributes(spark, model):
+    found = dict(zip(QUIRKS, texts_of(spark, model, [markup for markup, _ in QUIRKS.values()])))
+    wrong = {name: found[name] for name, (_, blocks) in QUIRKS.items() if found[name] != "\n".join(blocks)}
+    assert not wrong, "\n".join(f"{name}: {[block[:30] for block in wrong[name].splitlines()]}" for name in wrong)
+
+
 def test_pages_as_common_site_builders_lay_them_out(spark, model):
     found = [text.split("\n") for text in texts_of(spark, model, [markup for markup, _ in SITES.values()])]
     wanted = [blocks for _, blocks in SITES.values()]
