@@ -206,8 +206,9 @@ class Transfer:
         return Outcomes(placed.select(*OUTCOME_COLUMNS), measured["n_failed"])
 
     def _apply(self, step: Callable[[dict], str], rows: DataFrame, total_bytes: int = 0) -> DataFrame:
-        spread = self.listing.spread(rows, -(-total_bytes // self._range_bytes))
-        return in_tasks(spread, partial(_attempt, step=step), _RANGE_SCHEMA)
+        n_ranges = -(-total_bytes // self._range_bytes)
+        n_tasks = n_ranges if self.target.takes_ranges else min(n_ranges, self.listing.n_files)
+        return in_tasks(self.listing.spread(rows, n_tasks), partial(_attempt, step=step), _RANGE_SCHEMA)
 
     def _concatenate(self, file: Row, staging: str) -> None:
         """Only Hadoop's client offers this call. It moves no bytes, and a draft that it leaves short is refused."""
