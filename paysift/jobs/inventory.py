@@ -17,6 +17,7 @@ from paysift.operators.store_audit import OWN_RUN, snapshot_folders, snapshot_ma
 from paysift.schema import RAW_SUFFIX, SOURCE
 from paysift.sources.listing import Listing, list_objects
 from paysift.sources.runs import ATTEMPTS_FOLDER, file_stem, time_of_label
+from paysift.sources.storage import HIDDEN_PREFIXES
 from paysift.sources.stores import Store, in_tasks, open_store
 from paysift.sources.tables import write_table
 
@@ -39,9 +40,9 @@ def inventory(spark: SparkSession, output_folder: str, store_name: str, table_pa
     ``status`` is ``complete``, ``incomplete`` or ``missing``. A snapshot ``is_superseded`` if a later
     run has a complete one of its file. A file that a run found without any records counts as missing.
 
-    Names and counts come from the snapshots' markers. Where a marker is empty, as other writers leave it, the
-    Parquet footers give the count. A snapshot that nothing in its run names is taken for the file that has
-    its stem in other runs, or else for a ``.txt`` file.
+    Names and counts come from the snapshots' markers. Where a marker is empty, as other writers leave it, or
+    damaged, the Parquet footers give the count. A snapshot that nothing in its run names is taken for the file
+    that has its stem in other runs, or else for a ``.txt`` file.
     """
     listing = list_objects(spark, output_folder)
     objects = _stored(listing, store_name, table_path)
@@ -101,18 +102,25 @@ def _noted(documents: list[dict], store: Store) -> Iterator[tuple]:
         label, stem, key = document["run_label"], document["stem"], document["object_key"]
         try:
             content = json.loads(store.read_bytes(key))
-        except ValueError:
-            content = {}
+        except (ValueError, FileNotFoundError):
+            content = None
         if stem is None:
-            yield from ((label, file_stem(name), name, None) for name in content)
-        elif "rows_out" in content:
+            names = content if isinstance(content, list) else []
+            yield from ((label, file_stem(name), name, None) for name in names if isinstance(name, str))
+        elif _is_outcome(content):
             yield label, stem, content[SOURCE], content["rows_out"]
         else:
             yield label, stem, None, _rows_in_footers(store, posixpath.dirname(key))
 
 
+def _is_outcome(marker: object) -> bool:
+    return isinstance(marker, dict) and isinstance(marker.get(SOURCE), str) and isinstance(marker.get("rows_out"), int)
+
+
 def _rows_in_footers(store: Store, folder: str) -> int | None:
-    parts = [entry.path for entry in store.entries(folder) if entry.is_file and entry.extension == "parquet"]
+    """Hidden files do not count, as Spark does not read them."""
+    visible = (entry for entry in store.entries(folder) if not entry.base_name.startswith(HIDDEN_PREFIXES))
+    parts = [entry.path for entry in visible if entry.is_file and entry.extension == "parquet"]
     try:
         return sum(pq.read_metadata(part, filesystem=store.files).num_rows for part in parts)
     except (ValueError, OSError):

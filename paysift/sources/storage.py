@@ -23,9 +23,10 @@ SUCCESS_MARKER = "_SUCCESS"
 NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 # Where Spark's writer keeps the output of finished tasks. The next job in that folder would commit what is left there.
 PENDING_FOLDER = "_temporary"
+# Spark's readers skip what is named like this.
+HIDDEN_PREFIXES = (".", "_")
 
 _THREADS = 8
-_HIDDEN = (".", "_")
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -109,7 +110,7 @@ class Storage:
         if not system.exists(location):
             raise FileNotFoundError(f"No such folder: {folder}")
         found = (Entry(s.getPath().getName(), s.getLen(), s.isDirectory()) for s in system.listStatus(location))
-        return sorted(entry for entry in found if not entry.name.startswith(_HIDDEN))
+        return sorted(entry for entry in found if not entry.name.startswith(HIDDEN_PREFIXES))
 
     def names(self, folder: str) -> list[str]:
         """The names of :meth:`entries`, fetched from the JVM all at once; none if there is no such folder."""
@@ -119,7 +120,7 @@ class Storage:
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
         joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
         found = (path.rpartition("/")[2] for path in joined.split("\0") if path)
-        return sorted(name for name in found if not name.startswith(_HIDDEN))
+        return sorted(name for name in found if not name.startswith(HIDDEN_PREFIXES))
 
     def concatenate(self, parts: Sequence[str], target: str) -> None:
         """Have the store make a new file of others in the same folder, whose blocks it takes over."""

@@ -147,6 +147,13 @@ def test_runs_without_records_of_their_attempts_are_reported_in_full(spark, runs
     assert_same_rows(stock(spark, copytree(runs, tmp_path / "bare", ignore=ignore_patterns("_attempts"))), STOCK)
 
 
+def test_damaged_markers_and_records_do_not_stop_the_inventory(spark, runs, tmp_path):
+    damage = {"source=a/_SUCCESS": b"7", "source=b/_SUCCESS": b'{"rows_out": "many"}', "_attempts/000001.json": b"[1]"}
+    folder = copytree(runs, tmp_path / "damaged")
+    write_tree(folder / FIRST_RUN, damage | {"source=a/._part.parquet": b"not data"})
+    assert_same_rows(stock(spark, folder), STOCK)
+
+
 def test_snapshots_of_other_writers_are_counted_from_their_footers(spark, tmp_path):
     old = "2024-02-01 10:00:00.250000"
     files = [f"{old}_a/_SUCCESS", f"{old}_b/part.parquet", "my_notes/readme", "run_id=20241345T000000/source=a/x"]
