@@ -8,14 +8,12 @@ soon as its group's records are in place. The run's folder also holds::
 """
 
 import logging
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
 from functools import partial, reduce
 from os.path import splitext
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -27,7 +25,7 @@ from paysift.schema import CLEAN_COLUMNS, SOURCE
 from paysift.sources.runs import ATTEMPTS_FOLDER, RUN_REPORT, STEM, RunSnapshot, file_stem
 from paysift.sources.storage import Storage, in_parallel, join_path
 from paysift.sources.tables import local_table
-from paysift.sources.text import file_batches, file_sizes, read_transactions
+from paysift.sources.text import file_batches, file_sizes, read_transactions, unreadable_file
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +35,6 @@ GROUPS_AT_ONCE = 16
 
 # A file with this share of a group's bytes has tasks enough to be a group by itself.
 _SHARE_OF_LARGE_FILE = 1 / 8
-_READ_ERROR = re.compile(r"\[FAILED_READ_FILE\S*\] Encountered error while reading file \S*/(\S+)\.(?:\s|$)")
 _REPORT_SCHEMA = f"{SOURCE} string, status string, rows_in bigint, rows_out bigint, attempt int"
 
 
@@ -154,7 +151,7 @@ class CleaningRun:
                 try:
                     return self._snapshot.write_files(*_judged(raw, trim), names, marker)
                 except (Py4JJavaError, PySparkException) as error:
-                    if (unreadable := _unreadable_file(error)) not in names:
+                    if (unreadable := unreadable_file(error)) not in names:
                         raise
                     log.error("%s: failed: %s", unreadable, error)
                     failures[unreadable] = error
@@ -209,11 +206,6 @@ def _outcome(name: str, rows_in: int, rows_out: int, sizes: Mapping[str, int], a
     return Outcome(name, status, rows_in, rows_out, attempt)._asdict()
 
 
-def _unreadable_file(error: Exception) -> str | None:
-    named = _READ_ERROR.search(str(error))
-    return named and unquote(named[1])
-
-
 def _groups(names: Sequence[str], sizes: Mapping[str, int], limit: int) -> Iterator[list[str]]:
     """Large files alone and the largest first, so that none of them is left to run by itself at the end."""
     large = {name for name in names if sizes.get(name, 0) >= limit * _SHARE_OF_LARGE_FILE}

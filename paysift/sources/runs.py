@@ -4,30 +4,25 @@ A snapshot is finished once its folder holds ``_SUCCESS``, a small document with
 else commits it, so its records are written where they stay.
 """
 
+import logging
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timezone
 from itertools import compress
 from os.path import splitext
-from threading import Lock
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, SOURCE
-from paysift.sources.storage import (
-    NO_MARKER,
-    PENDING_FOLDER,
-    SUCCESS_MARKER,
-    Storage,
-    in_parallel,
-    join_path,
-    literal_path,
-)
+from paysift.sources.joint_writes import DisturbedWriteError, JointFolder
+from paysift.sources.storage import NO_MARKER, SUCCESS_MARKER, Storage, in_parallel, join_path, literal_path
 from paysift.sources.tables import local_table
 from paysift.sources.text import stem_of
 
+log = logging.getLogger(__name__)
+
 RUN = "run_id"
 STEM = "source"
 RUN_REPORT = "_report.json"
@@ -68,7 +63,7 @@ class RunSnapshot:
         self.run_time = run_time.replace(tzinfo=None)
         self.folder = join_path(output_folder, f"{RUN}={run_label(self.run_time)}")
         self._storage = Storage(spark)
-        self._writing_to_folder = Lock()
+        self._joint_folder = JointFolder(spark, self.folder)
 
     def folder_of(self, file_name: str) -> str:
         """Where the records of a raw file belong."""
@@ -76,8 +71,7 @@ class RunSnapshot:
 
     def write(self, clean: DataFrame) -> None:
         """Store the clean records of all files at once. A run that exists already is refused."""
-        rows = clean.select(stem_of(F.col(SOURCE)).alias(STEM), *CLEAN_COLUMNS)
-        rows.write.partitionBy(STEM).mode("errorifexists").parquet(self.folder)
+        _by_file(clean).mode("errorifexists").parquet(self.folder)
 
     def write_files(
         self, records: DataFrame, kept: Column, names: Sequence[str], marker: Callable[[str, int, int], Any]
@@ -86,19 +80,21 @@ class RunSnapshot:
 
         ``marker`` makes the content of a file's marker from its name and its numbers of records and of
         kept ones, which are counted in the same pass. The files' folders must be clear. Several threads
-        may call this at once, for different files.
+        may call this at once, for different files. One whose output is lost through another's failure
+        writes it again, apart from the others.
         """
-        counted, flagged = Observation(), records.withColumn(_KEPT, F.coalesce(kept, F.lit(False)))
-        # With room for every name, the sketch's counts are exact.
-        tallies = (
-            F.call_function("approx_top_k", name, F.lit(len(names) + 1), F.lit(len(names) + 16)).alias(tally)
-            for tally, name in (("all", F.col(SOURCE)), ("dropped", F.when(~F.col(_KEPT), F.col(SOURCE))))
-        )
-        self._write_records(flagged.observe(counted, *tallies).where(_KEPT), names)
-        n_records, n_dropped = (Counter(dict(counted.get[tally])) for tally in ("all", "dropped"))
+        flagged = records.withColumn(_KEPT, F.coalesce(kept, F.lit(False)))
+        try:
+            n_records, n_kept = _counted(flagged, len(names), lambda rows: self._write_records(rows, names))
+            if len(names) > 1:
+                self._joint_folder.confirm(lambda: self.read(map(file_stem, names)), n_kept.total())
+        except DisturbedWriteError as error:
+            log.warning("%s; writing its %d files again", error, len(names))
+            self.clear(names)
+            n_records, n_kept = _counted(flagged, len(names), self._write_apart)
 
         def finish(name: str) -> None:
-            content = marker(name, n_records[name], n_records[name] - n_dropped[name])
+            content = marker(name, n_records[name], n_kept[name])
             self._storage.mark_complete(self.folder_of(name), content)
 
         in_parallel(self.spark, finish, names)
@@ -126,29 +122,38 @@ class RunSnapshot:
         return reader.parquet(*folders).select(STEM, *CLEAN_COLUMNS)
 
     def _write_records(self, records: DataFrame, names: Sequence[str]) -> None:
-        """Jobs that write to one folder would commit and discard each other's pending output.
-
-        So one file is written to its own folder, and several to the run's. Only while another job has
-        that one do they take the way through a staging folder.
-        """
-        by_file = records.select(stem_of(F.col(SOURCE)).alias(STEM), *CLEAN_COLUMNS).write.partitionBy(STEM)
+        """One file is written to its own folder, and several to the run's."""
         if len(names) == 1:
             records.select(*CLEAN_COLUMNS).write.options(**NO_MARKER).parquet(self.folder_of(names[0]))
-        elif self._writing_to_folder.acquire(blocking=False):
-            try:
-                self._storage.set_aside(join_path(self.folder, PENDING_FOLDER))
-                by_file.options(**NO_MARKER).mode("append").parquet(self.folder)
-            finally:
-                self._writing_to_folder.release()
         else:
-            with self._storage.staging_folder(self.folder) as staging:
-                by_file.parquet(staging)
-                for own in self._storage.partitions(staging).values():
-                    self._storage.rename(join_path(staging, own), join_path(self.folder, own))
+            self._joint_folder.append(_by_file(records))
+
+    def _write_apart(self, records: DataFrame) -> None:
+        with self._storage.staging_folder(self.folder) as staging:
+            _by_file(records).parquet(staging)
+            for own in self._storage.partitions(staging).values():
+                self._storage.rename(join_path(staging, own), join_path(self.folder, own))
 
     def _stored(self) -> dict[str, str]:
         return self._storage.partitions(self.folder, STEM)
 
 
+def _by_file(records: DataFrame) -> DataFrameWriter:
+    return records.select(stem_of(F.col(SOURCE)).alias(STEM), *CLEAN_COLUMNS).write.partitionBy(STEM)
+
+
+def _counted(flagged: DataFrame, n_files: int, write: Callable[[DataFrame], None]) -> tuple[Counter, Counter]:
+    """Write the kept records, and return each file's numbers of records and of kept ones."""
+    counted = Observation()
+    # With room for every name, the sketch's counts are exact.
+    tallies = (
+        F.call_function("approx_top_k", name, F.lit(n_files + 1), F.lit(n_files + 16)).alias(tally)
+        for tally, name in (("all", F.col(SOURCE)), ("dropped", F.when(~F.col(_KEPT), F.col(SOURCE))))
+    )
+    write(flagged.observe(counted, *tallies).where(_KEPT))
+    n_records, n_dropped = (Counter(dict(counted.get[tally])) for tally in ("all", "dropped"))
+    return n_records, n_records - n_dropped
+
+
 def _partition(file_name: str) -> str:
     return f"{STEM}=" + "".join(f"%{ord(c):02X}" if c in _ESCAPED else c for c in file_stem(file_name))

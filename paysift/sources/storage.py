@@ -155,9 +155,13 @@ class Storage:
         return self.exists(join_path(folder, SUCCESS_MARKER))
 
     @contextmanager
-    def staging_folder(self, parent: str) -> Iterator[str]:
-        """A new hidden path in ``parent`` to write to and rename from. What is left in it is removed."""
-        folder = join_path(parent, f"_staging-{uuid.uuid4().hex}")
+    def staging_folder(self, parent: str, name: str | None = None) -> Iterator[str]:
+        """A new hidden path in ``parent`` to write to and rename from. What is left in it is removed.
+
+        Where a committer prescribes the ``name``, what has it is set aside first, so the path is new too.
+        """
+        folder = join_path(parent, name or f"_staging-{uuid.uuid4().hex}")
+        self.set_aside(folder)
         try:
             yield folder
         finally:

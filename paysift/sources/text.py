@@ -1,7 +1,9 @@
 """Raw text files: finding them, and reading their lines together with the name of their file."""
 
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from paysift.sources.storage import Storage, join_path, literal_path
 from paysift.sources.tables import ANY_FILE_AGE, SCHEMAS, local_table
 
 _FILES_PER_BATCH = 10_000
+_READ_ERROR = re.compile(r"\[FAILED_READ_FILE\S*\] Encountered error while reading file \S*/(\S+)\.(?:\s|$)")
 
 
 def stem_of(name: Column) -> Column:
@@ -88,6 +91,12 @@ def read_transactions(spark: SparkSession, paths: str | os.PathLike | Iterable[s
     return parse_records(read_lines(spark, paths))
 
 
+def unreadable_file(error: Exception) -> str | None:
+    """The name of the file over which a Spark job failed, if that is why it did."""
+    named = _READ_ERROR.search(str(error))
+    return named and unquote(named[1])
+
+
 def stream_lines(spark: SparkSession, folder: str, pattern: str = f"*{RAW_SUFFIX}", **options: str | int) -> DataFrame:
     """The lines of the files that arrive in ``folder``, the oldest first. A batch always holds whole files.
 

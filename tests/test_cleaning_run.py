@@ -5,6 +5,7 @@ import json
 import logging
 from datetime import datetime, timedelta, timezone
 from functools import partial
+from itertools import count
 from pathlib import Path
 from threading import Barrier
 
@@ -165,6 +166,39 @@ def test_groups_are_written_side_by_side(spark, three_groups, tmp_path, monkeypa
     assert_same_rows(run.audit(), [(f"{no}.txt", "ok", 2, 1, 1, 42.5, True) for no in range(10, 40)])
 
 
+@pytest.fixture
+def three_writes_at_once(monkeypatch):
+    """Holds back the first three write jobs until all of them are about to start. Lists where each job writes."""
+    all_writing, paths, write = Barrier(3, timeout=120), [], DataFrameWriter.parquet
+    numbers = count()
+
+    def wait_and_write(writer, path):
+        paths.append(path)
+        if next(numbers) < all_writing.parties:
+            all_writing.wait()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", wait_and_write)
+    return paths
+
+
+def test_groups_that_overlap_all_write_to_the_final_folder(spark, three_groups, tmp_path, three_writes_at_once):
+    folder, group_bytes = three_groups
+    run = clean_files(spark, folder, None, tmp_path / "out", RUN_TIME, trim=None, bytes_per_group=group_bytes)
+    assert three_writes_at_once == [run.folder] * 3
+    assert {path.name for path in Path(run.folder).glob("_*")} == {"_attempts", "_report.json"}
+    assert_same_rows(run.rows().select("source_file", "transaction_id"), [(f"{no}.txt", no) for no in range(10, 40)])
+
+
+def test_a_job_that_fails_takes_no_rows_from_its_neighbours(spark, three_groups, tmp_path, three_writes_at_once):
+    folder, group_bytes = three_groups
+    Path(folder, "15 broken.gz").write_bytes(b"made-up, not gzip")
+    with pytest.raises(UnreadableFilesError, match="15 broken"):
+        clean_files(spark, folder, None, tmp_path / "out", RUN_TIME, trim=None, bytes_per_group=group_bytes + 20)
+    audit = CleaningRun(spark, tmp_path / "out", RUN_TIME).audit()
+    assert_same_rows(audit, [(f"{no}.txt", "ok", 2, 1, 1, 42.5, False) for no in range(10, 40)])
+
+
 def test_a_stop_costs_only_the_unfinished_groups(spark, three_groups, tmp_path, monkeypatch, passes):
     (folder, group_bytes), write = three_groups, RunSnapshot._write_records
 
