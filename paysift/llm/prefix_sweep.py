@@ -8,7 +8,7 @@ The order is cut into slices of similar size that are swept on their own. An int
 it overlaps, and a hash orders the rows of one key, so that a very common key is divided between slices too.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paysift.llm.batches import hash_sample
@@ -18,11 +18,12 @@ _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
 
 
-def enclosing_prefixes(points: DataFrame, key: Column, prefixes: DataFrame) -> DataFrame:
-    """``points`` with a ``stack``: the ``value`` of each ``prefix`` with which ``key`` starts, the longest last.
+def enclosing_prefixes(points: DataFrame, key: Column, prefixes: DataFrame, longest_only: bool = False) -> DataFrame:
+    """``points`` joined with the ``value`` of each ``prefix`` with which ``key`` starts, or of the longest one.
 
-    Keys and prefixes are valid UTF-8 and not null, and no prefix occurs twice. Both tables are read more
-    than once, and ``points`` is shuffled once. Only a sample of fixed size reaches the driver.
+    Keys and prefixes are valid UTF-8, nothing is null, and no prefix occurs twice. Both tables are read more
+    than once, and ``points`` is shuffled once. Only a sample of fixed size reaches the driver. Prefixes may be
+    nested to any depth: a key reads only the levels of the stack that it returns.
     """
     salt = F.shiftrightunsigned(F.xxhash64("*"), 1)
     visits = points.select(F.struct("*").alias("point"), _place(key.cast("binary"), salt).alias("place"))
@@ -35,23 +36,24 @@ def enclosing_prefixes(points: DataFrame, key: Column, prefixes: DataFrame) -> D
     bounds = prefixes.withColumn("slice", F.explode(overlapped)).select("slice", "value", F.inline(F.array(*ends)))
     visits = visits.withColumns({"slice": _slice_of(F.col("place"), cuts), "step": F.lit(_VISIT)})
 
-    so_far = Window.partitionBy("slice").orderBy("place.key", "place.salt").rowsBetween(Window.unboundedPreceding, 0)
-    height = F.sum("step").over(so_far).alias("height")
-    deepest = bounds.select(height).agg(F.max("height")).first()[0] or 1
-    # Each level of the stack holds what was last pushed onto it, and the height says how many are in use.
-    levels = (
-        F.last(F.when((F.col("step") == _PUSH) & (F.col("height") == level), F.col("value")), True).over(so_far)
-        for level in range(1, deepest + 1)
-    )
+    height, is_visit = F.col("height"), F.col("step") == _VISIT
+    lowest = height if longest_only else F.when(is_visit, 1).otherwise(height)
+    # The height says how many levels of the stack are in use, and each holds what was last pushed onto it.
     return (
         visits.unionByName(bounds, allowMissingColumns=True)
-        .select("*", height)
-        .withColumn("levels", F.array(*levels))
-        .where(F.col("step") == _VISIT)
-        .select("point.*", F.slice("levels", 1, F.col("height").cast("int")).alias("stack"))
+        .withColumn("height", F.sum("step").over(_so_far("slice")))
+        .where((F.col("step") != _POP) & (height > 0))
+        .withColumn("level", F.explode(F.sequence(lowest, height)))
+        .withColumn("value", F.last("value", ignorenulls=True).over(_so_far("slice", "level")))
+        .where(is_visit)
+        .select("point.*", "value")
     )
 
 
+def _so_far(*within: str) -> WindowSpec:
+    return Window.partitionBy(*within).orderBy("place.key", "place.salt").rowsBetween(Window.unboundedPreceding, 0)
+
+
 def _place(key: Column, salt: Column) -> Column:
     return F.struct(key.alias("key"), salt.cast("bigint").alias("salt"))
 

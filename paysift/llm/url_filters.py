@@ -58,17 +58,15 @@ def _judged(pages: DataFrame, rules: DataFrame, default: str) -> DataFrame:
 
 def _deciding_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     hosts = rules.select(F.col("host_key").alias("prefix"), F.col("host_key").alias("value")).distinct()
-    under_hosts = enclosing_prefixes(addresses, _host_key(), hosts)
-    under_hosts = checkpoint(under_hosts.select(*_ADDRESS, F.explode("stack").alias("host_key")))
+    under_hosts = checkpoint(enclosing_prefixes(addresses, _host_key(), hosts).withColumnRenamed("value", "host_key"))
 
     key, name = F.concat_ws("/", "host_key", "path"), F.concat("host", "path")
     strength = F.length(name).alias("length"), F.length("host").alias("host_length")
     paths = rules.select(key.alias("prefix"), F.struct(*strength, "verdict", name.alias("rule")).alias("value"))
     return (
-        enclosing_prefixes(under_hosts, key, paths)
-        .where(F.size("stack") > 0)
+        enclosing_prefixes(under_hosts, key, paths, longest_only=True)
         .groupBy(*_ADDRESS)
-        .agg(F.max(F.element_at("stack", -1)).alias("strongest"))
+        .agg(F.max("value").alias("strongest"))
         .select(*_ADDRESS, "strongest.rule", "strongest.verdict")
     )
 

@@ -48,6 +48,14 @@ def test_deeply_nested_and_tied_rules_over_many_slices(spark, many_tasks, no_bro
     assert_judged_plainly(spark, pages, [*rules, ("block", None, "/xx"), ("allow", "ab", None)])
 
 
+def test_rules_nested_thousands_deep(spark, many_tasks):
+    verdicts = ["allow", "block"]
+    rules = [(verdicts[depth % 2], "net", "/" + "x" * depth) for depth in range(3000)]
+    rules += [(verdicts[depth % 2], "a." * depth + "net", "/x") for depth in range(1, 120)]
+    pages = [(no, f"http://{'a.' * (no % 150)}net/{'x' * no}y") for no in range(0, 3100, 7)]
+    assert_judged_plainly(spark, pages, rules)
+
+
 def test_odd_urls(spark):
     urls = [None, "", "example.net/en/", "://", "http://example.net", "HTTP://WWW.Example.NET/en/a?b#c", "x://net/"]
     urls += ["http://example.net/EN/", "http://badexample.net/en/", "http://example.net:80/", "http://network/"]
@@ -77,8 +85,12 @@ def test_one_key_in_most_rows_is_swept_by_many_tasks(spark, many_tasks):
     points = spark.range(4000).withColumn("key", F.when(F.col("id") % 10 > 0, "hot").otherwise("cold"))
     prefixes = local_table(spark, [("", 0), ("h", 1), ("hot", 2), ("hotter", 3)], "prefix string, value int")
     swept = enclosing_prefixes(points, F.col("key"), prefixes)
-    assert_same_rows(swept.groupBy("key", "stack").count(), [("hot", [0, 1, 2], 3600), ("cold", [0], 400)])
-    assert swept.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 4000 / 3
+    stacks = swept.groupBy("id", "key").agg(F.sort_array(F.collect_list("value")).alias("stack"))
+    assert_same_rows(stacks.groupBy("key", "stack").count(), [("hot", [0, 1, 2], 3600), ("cold", [0], 400)])
+    longest = enclosing_prefixes(points, F.col("key"), prefixes, longest_only=True)
+    assert_same_rows(longest.groupBy("key", "value").count(), [("hot", 2, 3600), ("cold", 0, 400)])
+    assert swept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert longest.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 4000 / 3
 
 
 def test_the_query_matches_its_sql_and_runs_no_python(spark, sample_dir):
