@@ -91,8 +91,7 @@ class Publication(Transfer):
         return self.copy(paired.where(~is_settled), measured["open_bytes"] or 0).together_with(settled)
 
     def _copy_markers(self, markers: DataFrame) -> Outcomes:
-        clear = partial(_clear_leftovers, source=self.source, target=self.target)
-        return self.copy(in_tasks(self.listing.spread(markers), clear, "path string, size_bytes bigint"), total_bytes=0)
+        return self.copy(markers, total_bytes=0, prepare=_clear_leftovers)
 
 
 def _is_marker() -> Column:
@@ -105,14 +104,12 @@ def _folders_around() -> Column:
     return F.transform(depths, lambda depth: F.call_function("substring_index", F.col("path"), F.lit("/"), depth))
 
 
-def _clear_leftovers(markers: list[dict], source: Store, target: Store) -> Iterator[tuple]:
+def _clear_leftovers(source: Store, target: Store, marker: str) -> None:
     """A dataset that was published while unfinished may since have been written anew, under other file names."""
-    for marker in markers:
-        folder = posixpath.dirname(marker["path"])
-        if wanted := _data_files(source, folder):
-            for name in _data_files(target, folder) - wanted:
-                target.set_aside(posixpath.join(folder, name))
-        yield marker["path"], marker["size_bytes"]
+    folder = posixpath.dirname(marker)
+    if wanted := _data_files(source, folder):
+        for name in _data_files(target, folder) - wanted:
+            target.set_aside(posixpath.join(folder, name))
 
 
 def _data_files(store: Store, folder: str) -> set[str]:

@@ -40,6 +40,8 @@ _RANGE_SCHEMA = (
     "spans array<struct<path: string, size_bytes: bigint, start: bigint, length: bigint>>, status string, error string"
 )
 
+Preparation = Callable[[Store, Store, str], None]
+
 
 class TransferError(OSError):
     """Some files did not arrive, though all others did. ``outcomes`` has a row for every file."""
@@ -146,13 +148,14 @@ class Transfer:
         self._range_bytes, self._trust_sizes = range_bytes, trust_sizes
         self._step = range_bytes if self.target.takes_ranges else WHOLE_FILES
 
-    def copy(self, files: DataFrame, total_bytes: int | None = None) -> Outcomes:
+    def copy(self, files: DataFrame, total_bytes: int | None = None, prepare: Preparation | None = None) -> Outcomes:
         """Copy some rows of the listing, each to its own path.
 
-        Their ``total_bytes``, by default those of the whole listing, set the number of tasks.
+        Their ``total_bytes``, by default those of the whole listing, set the number of tasks. A task calls
+        ``prepare`` with both stores and a file's path before it looks at the file, and an error in it is the file's.
         """
         total_bytes = self.listing.total_bytes if total_bytes is None else total_bytes
-        return self._send(in_ranges(files, F.lit(self._step)), total_bytes)
+        return self._send(in_ranges(files, F.lit(self._step)), total_bytes, prepare)
 
     def join(self, files: DataFrame, target: Column, order: Column) -> Outcomes:
         """Copy some rows of the listing, those with the same ``target`` path end to end."""
@@ -171,10 +174,10 @@ class Transfer:
         )
         return self._send(ranges, self.listing.total_bytes)
 
-    def _send(self, ranges: DataFrame, total_bytes: int) -> Outcomes:
+    def _send(self, ranges: DataFrame, total_bytes: int, prepare: Preparation | None = None) -> Outcomes:
         is_part = F.col("length") < F.col("size_bytes")
         with self._storage.staging_folder(self.destination) as staging:
-            steps = _Steps(self.source, self.target, staging.rpartition("/")[2], self._trust_sizes)
+            steps = _Steps(self.source, self.target, staging.rpartition("/")[2], self._trust_sizes, prepare)
             sent, measured = measured_checkpoint(
                 self._apply(steps.begin, ranges, total_bytes),
                 bytes_in_parts=F.sum(F.when(is_part, F.col("length"))),
@@ -226,9 +229,12 @@ class _Steps(NamedTuple):
     target: Store
     staging: str
     trust_sizes: bool
+    prepare: Preparation | None
 
     def begin(self, row: dict) -> str:
         """Compare a range with what is there, and finish it if it is a whole file."""
+        if self.prepare and not row["offset"]:
+            self.prepare(self.source, self.target, row["path"])
         if self._has_arrived(row, self.trust_sizes):
             return UNCHANGED
         if row["length"] < row["size_bytes"]:

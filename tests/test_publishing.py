@@ -126,6 +126,14 @@ def test_a_failure_is_reported_and_leaves_its_dataset_and_run_unfinished(spark,
     assert {path for path in contents(output).keys() - contents(published) if "/." not in path} == {*blocked, *withheld}
 
 
+def test_a_leftover_that_cannot_be_cleared_keeps_only_its_own_dataset_unfinished(spark, tmp_path):
+    files = {f"{name}/{own}": b"x" for name in "ab" for own in ("new.parquet", "_SUCCESS")}
+    published = write_tree(tmp_path / "to", {"a/old.parquet": b"x", "_replaced": b"", "../_replaced": b""})
+    with pytest.raises(TransferError, match="1 of the files .* a/_SUCCESS"):
+        publish(spark, write_tree(tmp_path / "source", files), published)
+    assert files.keys() - contents(published).keys() == {"a/_SUCCESS"}
+
+
 def test_the_number_of_jobs_does_not_grow_with_the_datasets(spark, tmp_path):
     def jobs_for(n_datasets: int) -> int:
         names = (f"dataset={no}/{name}" for no in range(n_datasets) for name in ("part.parquet", "_SUCCESS"))
