@@ -20,7 +20,7 @@ from paysift.sources.datasets import (
 )
 from paysift.sources.runs import file_stem
 from paysift.sources.storage import Storage, join_path
-from paysift.sources.text import file_batches, file_sizes, read_transactions
+from paysift.sources.text import UnreadableFiles, file_batches, file_sizes, read_transactions
 from paysift.sources.transfer import copy_files
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,8 @@ def backfill(
     Files are cleaned in batches that are each finished before the next, so a stop costs at most ``bytes_per_batch``.
 
     Compressed files are staged as they are and decompressed while they are read. Two files that differ only in
-    their extension raise ``ValueError``.
+    their extension raise ``ValueError``. A file that cannot be read does not hold up the others: they are published
+    before :class:`~paysift.sources.text.UnreadableFilesError` names it, and ``resume`` stages it anew.
     """
     raw_folder, cleaned_folder = join_path(working_folder, "raw"), join_path(working_folder, "cleaned")
     datasets = {name: file_stem(name) + SUFFIX for name in file_sizes(spark, source_folder)}
@@ -68,11 +69,17 @@ def backfill(
     copy_files(spark, source_folder, raw_folder, pending)
     staged = {name: size for name, size in file_sizes(spark, raw_folder).items() if name in pending}
     Storage(spark).make_folder(cleaned_folder)
-    for names in file_batches(staged, bytes_per_batch):
+
+    def clean_batch(names: list[str]) -> None:
         raw = read_transactions(spark, [join_path(raw_folder, name) for name in names])
         cleaned.update(clean_into_datasets(raw, cleaned_folder, trim, [pending[name] for name in names]))
         log.info("Cleaned %s to %s; %d datasets are finished", names[0], names[-1], len(cleaned))
+
+    unreadable = UnreadableFiles()
+    for batch in file_batches(staged, bytes_per_batch):
+        unreadable.work_around(clean_batch, batch)
     publish(spark, cleaned_folder, published_folder)
+    unreadable.check()
     return (
         read_datasets(spark, published_folder, sorted(cleaned))
         .groupBy(DATASET)

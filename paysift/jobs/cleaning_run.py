@@ -15,8 +15,6 @@ from functools import partial, reduce
 from os.path import splitext
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +23,7 @@ from paysift.schema import CLEAN_COLUMNS, SOURCE
 from paysift.sources.runs import ATTEMPTS_FOLDER, RUN_REPORT, STEM, RunSnapshot, file_stem
 from paysift.sources.storage import Storage, in_parallel, join_path
 from paysift.sources.tables import local_table
-from paysift.sources.text import file_batches, file_sizes, read_transactions, unreadable_file
+from paysift.sources.text import UnreadableFiles, file_batches, file_sizes, read_transactions
 
 log = logging.getLogger(__name__)
 
@@ -48,10 +46,6 @@ class Outcome(NamedTuple):
     attempt: int
 
 
-class UnreadableFilesError(RuntimeError):
-    """Some files could not be cleaned. All others are finished, and a retry takes up only these."""
-
-
 def clean_files(
     spark: SparkSession,
     input_folder: str,
@@ -132,7 +126,8 @@ class CleaningRun:
     ) -> None:
         """Clean those of the files that no earlier attempt has finished.
 
-        Spark's error names a file that cannot be read, so its group is done once more without that one.
+        A group with a file that cannot be read is done once more without that one, and
+        :class:`~paysift.sources.text.UnreadableFilesError` is raised at the end.
         """
         if self.is_finished():
             raise FileExistsError(f"Refusing to overwrite the finished run at {self.folder}")
@@ -143,25 +138,15 @@ class CleaningRun:
             raise ValueError("Two file names differ only in their extension, and would share a snapshot")
 
         marker = partial(_outcome, sizes=sizes, attempt=self.begin_attempt(pending))
-        failures = {}
 
         def clean_group(names: list[str]) -> None:
-            while names:
-                raw = read_transactions(self.spark, [join_path(input_folder, n) for n in names if sizes.get(n)])
-                try:
-                    return self._snapshot.write_files(*_judged(raw, trim), names, marker)
-                except (Py4JJavaError, PySparkException) as error:
-                    if (unreadable := unreadable_file(error)) not in names:
-                        raise
-                    log.error("%s: failed: %s", unreadable, error)
-                    failures[unreadable] = error
-                    self._snapshot.clear(names)
-                    names = [name for name in names if name != unreadable]
+            raw = read_transactions(self.spark, [join_path(input_folder, name) for name in names if sizes.get(name)])
+            self._snapshot.write_files(*_judged(raw, trim), names, marker)
 
         self._snapshot.clear(pending)
-        in_parallel(self.spark, clean_group, _groups(pending, sizes, bytes_per_group), groups_at_once)
-        if failures:
-            raise UnreadableFilesError(f"Could not clean {', '.join(failures)}") from next(iter(failures.values()))
+        unreadable, groups = UnreadableFiles(self._snapshot.clear), _groups(pending, sizes, bytes_per_group)
+        in_parallel(self.spark, partial(unreadable.work_around, clean_group), groups, groups_at_once)
+        unreadable.check()
 
     def begin_attempt(self, file_names: Sequence[str]) -> int:
         """Record which files an attempt is about to clean, and return its number."""

@@ -1,10 +1,13 @@
 """Raw text files: finding them, and reading their lines together with the name of their file."""
 
+import logging
 import os
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +16,47 @@ from paysift.schema import LINE, RAW_SUFFIX, SOURCE
 from paysift.sources.storage import Storage, join_path, literal_path
 from paysift.sources.tables import ANY_FILE_AGE, SCHEMAS, local_table
 
+log = logging.getLogger(__name__)
+
 _FILES_PER_BATCH = 10_000
 _READ_ERROR = re.compile(r"\[FAILED_READ_FILE\S*\] Encountered error while reading file \S*/(\S+)\.(?:\s|$)")
 
 
+class UnreadableFilesError(RuntimeError):
+    """Some files could not be cleaned. All others are finished, and a retry takes up only these."""
+
+
+class UnreadableFiles:
+    """Collects the files that a job cannot read, so that they stop it only after all others are done.
+
+    ``clear`` takes back what a failed pass over some files may have written.
+    """
+
+    def __init__(self, clear: Callable[[list[str]], None] = lambda names: None):
+        self._clear = clear
+        self._errors: dict[str, Exception] = {}
+
+    def work_around(self, work: Callable[[list[str]], object], names: list[str]) -> None:
+        """Do ``work`` on a group of files. Spark's error names an unreadable one, which costs one more pass."""
+        while names:
+            try:
+                work(names)
+                return
+            except (Py4JJavaError, PySparkException) as error:
+                if (unreadable := unreadable_file(error)) not in names:
+                    raise
+                log.error("%s: failed: %s", unreadable, error)
+                self._errors[unreadable] = error
+                self._clear(names)
+                names = [name for name in names if name != unreadable]
+
+    def check(self) -> None:
+        """Raise :class:`UnreadableFilesError` if there were any."""
+        if self._errors:
+            names = sorted(self._errors)
+            raise UnreadableFilesError(f"Could not clean {', '.join(names)}") from self._errors[names[0]]
+
+
 def stem_of(name: Column) -> Column:
     """A file name without its extension."""
     extension = F.substring_index(name, ".", -1)

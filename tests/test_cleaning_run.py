@@ -17,16 +17,17 @@ from pyspark.sql import DataFrameWriter
 from paysift import Trim, clean_files, clean_transactions, read_transactions
 from paysift.jobs import cleaning_run
 from paysift.jobs.backfill import backfill, clean_into_datasets
-from paysift.jobs.cleaning_run import CleaningRun, UnreadableFilesError
+from paysift.jobs.cleaning_run import CleaningRun
 from paysift.jobs.inventory import inventory
 from paysift.jobs.run_history import current_records, latest_changes
 from paysift.operators import store_audit
 from paysift.operators.parsing import parse_records
 from paysift.schema import CLEAN_COLUMNS
+from paysift.sources.datasets import complete_datasets
 from paysift.sources.runs import RunSnapshot
 from paysift.sources.storage import Storage
 from paysift.sources.tables import local_table
-from paysift.sources.text import read_folder
+from paysift.sources.text import UnreadableFilesError, read_folder
 from tests.awkward import line, write_files
 from tests.comparing import assert_same_rows
 from tests.stored import fingerprint, stop_before_commit, stop_before_publishing, write_tree
@@ -299,6 +300,23 @@ def test_a_backfill_that_fails_in_a_later_batch_keeps_the_earlier_ones(spark, tm
     assert fingerprint(tmp_path / "work" / "cleaned").items() > finished.items()
 
 
+@pytest.mark.parametrize("trim", [None, Trim()])
+def test_unreadable_files_do_not_keep_the_rest_of_their_batch_from_being_published(spark, tmp_path, trim):
+    record, published = line(amount=7).encode(), tmp_path / "to"
+    # Made-up damage: an archive that is cut short, and one that is none.
+    damaged = {"b.gz": gzip.compress(record)[:20], "d.gz": b"not gzip"}
+    source = write_tree(tmp_path / "raw", {"a.txt": record, "c.txt": record} | damaged)
+    with pytest.raises(UnreadableFilesError, match="b.gz, d.gz"):
+        backfill(spark, source, tmp_path / "work", published, trim)
+    datasets, before = [f"{stem}.parquet" for stem in "abcd"], fingerprint(published)
+    assert complete_datasets(spark, published, datasets) == ["a.parquet", "c.parquet"]
+
+    write_tree(source, dict.fromkeys(damaged, gzip.compress(record)))
+    summary = backfill(spark, source, tmp_path / "work", published, trim, resume=True)
+    assert_same_rows(summary.select("dataset", "n_rows"), [(dataset, 1) for dataset in datasets])
+    assert fingerprint(published).items() > before.items()
+
+
 def test_a_backfill_of_no_files_is_empty_and_one_of_namesakes_is_refused(spark, tmp_path):
     source = write_tree(tmp_path / "raw", {"_notes": b""})
     assert backfill(spark, source, tmp_path / "work", tmp_path / "to").isEmpty()
