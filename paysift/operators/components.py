@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.operators.lookups import lookup, measured_checkpoint
+from paysift.operators.lookups import lookup, measured_table
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     labelled = rows.withColumn("component", F.col(node))
     edges = edges.toDF("a", "b")
     for pass_no in count():
-        edges, measured = measured_checkpoint(_simplified(edges), n_edges=F.count("*"))
+        edges, measured = measured_table(_simplified(edges), "edges", n_edges=F.count("*"))
         if not measured["n_edges"]:
             return labelled
         merges = lookup(_merges(edges, pass_no))

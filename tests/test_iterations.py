@@ -3,7 +3,10 @@
 import random
 import statistics
 
+from pyspark.sql import functions as F
+
 from paysift.operators.clipping import clip_amounts
+from paysift.operators.components import with_component
 from paysift.operators.networks import fraud_rings
 from paysift.sources.tables import local_table
 from tests.comparing import assert_same_rows
@@ -25,6 +28,19 @@ def test_rings_follow_long_chains_and_keep_customers_and_terminals_apart(spark,
     assert_same_rows(fraud_rings(table), expected)
 
 
+def largest_estimate(rows) -> int:
+    """The greatest size in bytes that Spark assumes for any of the tables from which ``rows`` are computed."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return max(tables.apply(no).stats().sizeInBytes() for no in range(tables.size()))
+
+
+def test_size_estimates_do_not_compound_over_the_passes_of_a_contraction(spark):
+    chain = spark.range(40).select("id", (F.col("id") + 1).alias("next"))
+    labelled = with_component(spark.range(43), "id", chain)
+    assert_same_rows(labelled.groupBy("component").count().select("count"), [(41,), (1,), (1,)])
+    assert largest_estimate(labelled) < 10**6
+
+
 def clipped(amounts: list[float]) -> tuple:
     kept, n_rounds = amounts, 0
     while len(kept) > 1:
