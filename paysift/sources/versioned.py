@@ -30,6 +30,9 @@ from paysift.sources.tables import local_table
 
 # A partition may consist of this many small pieces before it is worth bringing them together.
 _MAX_PIECES = 32
+# Changed ids are tracked in blocks of this many. A block with far more rows than that repeats its ids.
+_BLOCK_IDS = 256
+_CROWDED_BLOCK_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -39,11 +42,13 @@ class Partitioning:
     The name states the parameters, so that a table cannot be continued with another layout by mistake.
     With ``regroup``, rows that a wide shuffle has scattered are brought together before they are written,
     which avoids a small file per task and partition. Adaptive execution splits large partitions again.
+    ``block``, if given, is a number that a few neighbouring keys share.
     """
 
     name: str
     value: Column
     regroup: bool = True
+    block: Column | None = None
 
     @classmethod
     def whole(cls) -> "Partitioning":
@@ -63,7 +68,8 @@ class Partitioning:
     @classmethod
     def by_range(cls, column: str, width: int = 2**24, count: int = 4096) -> "Partitioning":
         """Runs of ``width`` ids, dealt in turn to ``count`` partitions, so that nearby ids stay together."""
-        return cls(f"{column}_per_{width}_of_{count}", F.pmod(floor_div(F.col(column), width), F.lit(count)))
+        value = F.pmod(floor_div(F.col(column), width), F.lit(count))
+        return cls(f"{column}_per_{width}_of_{count}", value, block=floor_div(F.col(column), _BLOCK_IDS))
 
 
 class VersionedTable:
@@ -161,11 +167,15 @@ class VersionedTable:
         """Insert the rows with new keys, and update the stored rows with known ones. Null keys are equal.
 
         ``changes`` has the table's columns, and its keys determine its partitions. Its rows take the place
-        of the stored ones, or ``combine`` reduces both together. Only the touched partitions are read.
+        of the stored ones, or ``combine`` reduces both together. It must group by the keys, and give the
+        same rows if it is applied again or to parts first. Only the touched partitions are read.
         If the changed keys can be broadcast, the other rows in them are copied without a shuffle.
         """
+        if combine:
+            self._merge_combining(changes, keys, combine, notes)
+            return
         if not self.partitions():
-            self.replace(combine(changes) if combine else changes, **notes)
+            self.replace(changes, **notes)
             return
         changed = changes.select(*keys).distinct()
         changed, measured = measured_checkpoint(changed, size_bytes=size_in_memory(changed))
@@ -175,13 +185,43 @@ class VersionedTable:
 
         stored = self.read(touched)
         others = stored.join(changed, same_key, "left_anti")
-        merged = combine(stored.join(changed, same_key, "left_semi").unionByName(changes)) if combine else changes
         if fits_broadcast(self.spark, measured["size_bytes"]):
-            placed = self._placed(others, regroup=False).unionByName(self._placed(merged))
+            placed = self._placed(others, regroup=False).unionByName(self._placed(changes))
         else:
-            placed = self._placed(others.unionByName(merged))
+            placed = self._placed(others.unionByName(changes))
         self._commit(placed, touched, notes, stored.schema)
 
+    def _merge_combining(
+        self, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], notes: dict[str, Any]
+    ) -> None:
+        """One shuffle by ranges of keys both groups the rows for ``combine`` and lays them out for writing.
+
+        Stored rows take part if their block has changes, or all of them if those blocks are too many to
+        broadcast. Where a key is repeated enough to swamp a task, the changes are first reduced by themselves.
+        """
+        block = F.xxhash64(*keys) if self.partitioning.block is None else self.partitioning.block
+        partition = self.partitioning.value.cast("string")
+        blocks = changes.groupBy(partition.alias("partition"), block.alias("changed_block")).count()
+        blocks, measured = measured_checkpoint(
+            blocks,
+            size_bytes=size_in_memory(blocks.select("changed_block")),
+            n_crowded=F.count_if(F.col("count") > _CROWDED_BLOCK_ROWS),
+        )
+        versions = combine(changes) if measured["n_crowded"] else changes
+
+        touched, others = [], None
+        if self.partitions():
+            touched = [row[0] for row in blocks.select("partition").distinct().collect()]
+            stored = self.read(touched)
+            if fits_broadcast(self.spark, measured["size_bytes"]):
+                changed = F.broadcast(blocks.select("changed_block"))
+                same_block = block.eqNullSafe(F.col("changed_block"))
+                others, stored = (stored.join(changed, same_block, how) for how in ("left_anti", "left_semi"))
+            versions = stored.unionByName(versions)
+        merged = combine(versions.repartitionByRange(*keys))
+        rows = merged if others is None else others.unionByName(merged)
+        self._commit(self._placed(rows, regroup=False), touched, notes, rows.schema)
+
     def _placed(self, rows: DataFrame, regroup: bool = True) -> DataFrame:
         placed = rows.withColumn(self.partitioning.name, self.partitioning.value)
         is_scattered = int(self.spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_PIECES

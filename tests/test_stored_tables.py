@@ -1,5 +1,6 @@
 """Tables that are updated: resent files, merges by key, rebuilds and the quarantine."""
 
+import re
 from datetime import timedelta
 
 import pytest
@@ -97,6 +98,50 @@ def test_transactions_are_merged_alike_in_any_order(spark, awkward_dir, tmp_path
     assert_matches_sql(set_aside, without_id, awkward_dir)
 
 
+@pytest.fixture
+def shuffles(monkeypatch) -> list[list[str]]:
+    """For each write of the table of transactions, the kinds of shuffle in its plan, last one first."""
+    commit, seen = VersionedTable._commit, []
+
+    def note_and_commit(table: VersionedTable, placed, *args) -> None:
+        if table.path.endswith("table"):
+            seen.append(re.findall(r"\bExchange (\w+)", placed._jdf.queryExecution().executedPlan().toString()))
+        commit(table, placed, *args)
+
+    monkeypatch.setattr(VersionedTable, "_commit", note_and_commit)
+    return seen
+
+
+@pytest.mark.parametrize("broadcast_limit", [1_000, -1])
+def test_a_large_delivery_is_merged_in_one_shuffle(spark, tmp_path, configure, shuffles, broadcast_limit):
+    configure({"spark.paysift.broadcastLimitBytes": broadcast_limit, "spark.sql.shuffle.partitions": 40})
+    original, corrected = range(-300, 900), [*range(100, 400, 2), 2**31 - 1]
+    transactions = deliveries.KeyedTransactions(spark, tmp_path)
+    transactions.merge(delivery(spark, 1, {"a": [line(no, amount=10) for no in original]}))
+    transactions.merge(delivery(spark, 2, {"a": [line(no, amount=11) for no in corrected]}))
+
+    expected = dict.fromkeys(original, 10.0) | dict.fromkeys(corrected, 11.0)
+    assert_same_rows(transactions.read().select("transaction_id", "tx_amount"), list(expected.items()))
+    assert shuffles == [["rangepartitioning"]] * 2
+
+
+def test_only_blocks_with_changes_are_combined(spark, tmp_path, configure):
+    configure({"spark.paysift.broadcastLimitBytes": 1_000})
+    table = VersionedTable(spark, tmp_path, Partitioning.by_range("id"))
+    table.overwrite(spark.range(2_000).withColumn("is_combined", F.lit(False)))
+    changes = spark.range(300, 600).withColumn("is_combined", F.lit(False))
+    table.merge(changes, ["id"], lambda rows: rows.select("id").distinct().withColumn("is_combined", F.lit(True)))
+    assert_same_rows(table.read(), [(no, 256 <= no < 768) for no in range(2_000)])
+
+
+def test_a_much_repeated_id_is_reduced_before_its_rows_meet(spark, tmp_path, monkeypatch, shuffles):
+    monkeypatch.setattr(versioned, "_CROWDED_BLOCK_ROWS", 20)
+    transactions = deliveries.KeyedTransactions(spark, tmp_path)
+    transactions.merge(delivery(spark, 1, {"a": [line(2, amount=5), *(line(1, amount=no) for no in range(10, 60))]}))
+    assert_same_rows(transactions.read().select("transaction_id", "tx_amount"), [(1, 59.0), (2, 5.0)])
+    assert shuffles == [["rangepartitioning", "hashpartitioning"]]
+
+
 def test_a_stopped_merge_leaves_the_earlier_table(spark, tmp_path):
     transactions = deliveries.KeyedTransactions(spark, tmp_path)
     transactions.merge(delivery(spark, 1, {"a": [line(1, amount=10), line(2, amount=20)]}))
